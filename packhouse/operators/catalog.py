@@ -44,10 +44,10 @@ def drop_unnamed(columns: DataFrame) -> DataFrame:
 
 
 def item_headers(rounds: DataFrame, baskets: Sequence[Basket]) -> DataFrame:
-    """Each round's named items, with the headers of basket forms rewritten for pricing."""
+    """Each round's named items. On basket forms ``header`` is rewritten for pricing; ``written`` is not."""
     header = F.col("header")
     rewritten = F.when(F.col("layout") == BASKET_LAYOUT, headers.rewrite_header(header)).otherwise(header)
-    return drop_unnamed(header_table(rounds, baskets)).withColumn("header", rewritten)
+    return drop_unnamed(header_table(rounds, baskets)).withColumns({"header": rewritten, "written": header})
 
 
 def price_items(items: DataFrame) -> DataFrame:

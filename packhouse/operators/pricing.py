@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.distributed.joins import broadcast_if_small
@@ -19,22 +19,30 @@ def clean_responses(responses: DataFrame) -> DataFrame:
     return responses.withColumns({field: clean(field) for field in FIXED_FIELDS})
 
 
+def encode_baskets(baskets: Sequence[Basket]) -> Column:
+    """A response's basket choice as one answer per basket: ``1`` or ``0``, or null without a choice."""
+    choice = F.col("cesta")
+    flags = [F.when(choice == basket.choice_text, "1").when(choice.isNotNull(), "0") for basket in baskets]
+    return F.array(*flags).cast("array<string>")
+
+
+def filter_answered(cells: DataFrame) -> DataFrame:
+    """The cells that hold an answer."""
+    return cells.where("resp IS NOT NULL")
+
+
 def melt_answers(responses: DataFrame, baskets: Sequence[Basket]) -> DataFrame:
     """One row per filled cell, with the answer as ``resp`` and its place in the list as ``cell_no``.
 
-    A basket choice becomes a 1 or a 0 for every basket. These cells count down from -1, so that
-    surplus answers can never be taken for them.
+    The baskets' cells count down from -1, so that surplus answers can never be taken for them.
     """
-    choice = F.col("cesta")
-    flags = [(choice == basket.choice_text).cast("int").cast("string") for basket in reversed(baskets)]
-    cells = F.concat(F.array(*flags, F.lit(None).cast("string")), F.coalesce("answers", F.array()))
-    return (
+    no_cell_zero = F.array(F.lit(None))
+    cells = F.concat(encode_baskets(baskets[::-1]), no_cell_zero, F.coalesce("answers", F.array()))
+    cell_no = (F.col("index") - len(baskets)).alias("cell_no")
+    return filter_answered(
         responses.select(*RESPONSE_KEY, "nome", F.posexplode(cells).alias("index", "cell"))
         .where("cell IS NOT NULL")
-        .select(
-            *RESPONSE_KEY, "nome", (F.col("index") - len(baskets)).alias("cell_no"), clean("cell").alias("resp")
-        )
-        .where("resp IS NOT NULL")
+        .select(*RESPONSE_KEY, "nome", cell_no, clean("cell").alias("resp"))
     )
 
 

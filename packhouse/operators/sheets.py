@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.distributed.joins import broadcast_if_small
+from packhouse.distributed.joins import attach, broadcast_if_small
 from packhouse.form import LAYOUT_HEADERS, WIDE_LAYOUT
 from packhouse.functions.cells import clean
 from packhouse.operators.catalog import drop_unnamed, header_table
@@ -49,10 +49,7 @@ def profile_columns(exports: DataFrame, downloads: DataFrame) -> DataFrame:
         .otherwise("text")
     )
     filled = (
-        scan_records(exports, downloads)
-        .where("row_no > 0")
-        .select("export_id", F.posexplode_outer("cells").alias("index", "cell"))
-        .where(cell.isNotNull())
+        _filled_cells(exports, downloads)
         .groupBy("export_id", "index", "cell")
         .count()
         .groupBy("export_id", "index")
@@ -70,3 +67,17 @@ def profile_columns(exports: DataFrame, downloads: DataFrame) -> DataFrame:
         .fillna({"n_filled": 0, "n_distinct": 0, "guessed_type": "empty", "n_leading_zero": 0})
         .withColumn("col_no", F.col("index") + 1)
     )
+
+
+def named_cells(exports: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The downloads' filled cells with their column's name and type. An unnamed column is ``X<position>``."""
+    name = F.coalesce("header", F.concat(F.lit("X"), "col_no")).alias("column_name")
+    columns = profile_columns(exports, downloads).select("export_id", "index", "col_no", name, "guessed_type")
+    cells = attach(_filled_cells(exports, downloads), columns, ["export_id", "index"])
+    return cells.select("export_id", "row_no", "col_no", "column_name", "guessed_type", "cell")
+
+
+def _filled_cells(exports: DataFrame, downloads: DataFrame) -> DataFrame:
+    records = scan_records(exports, downloads).where("row_no > 0")
+    cells = records.select("export_id", "row_no", F.posexplode_outer("cells").alias("index", "cell"))
+    return cells.where("cell IS NOT NULL")

@@ -1,5 +1,6 @@
 """The service's input tables and their schemas."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,7 +15,7 @@ WIDE_ITEM_COLUMNS = tuple(f"x{number}" for number in range(len(IDENTITY_FIELDS)
 MAX_BASKETS = 1000
 
 
-def text_columns(names: tuple[str, ...]) -> str:
+def text_columns(names: Iterable[str]) -> str:
     """A schema fragment that declares the named columns as text."""
     return ", ".join(f"{name} string" for name in names)
 
