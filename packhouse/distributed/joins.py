@@ -5,7 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+
+# A key with more rows than this is salted, if it is among this many of the most frequent.
+ROWS_PER_SALT = 2_000
+_MAX_HOT_KEYS = 10_000
 
 _FIELD_BYTES = 8
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
@@ -22,23 +26,50 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, salt_by: str) -> DataFrame:
+    """An inner `attach` for the heaviest joins: broadcast if the table measures small, else salted.
+
+    A hot key's rows are spread by the hash of their ``salt_by`` column, which a retry computes alike,
+    and only that key's table row is copied. A stream cannot be counted in advance and is not salted.
+    """
+    if _is_small(table):
+        return attach(rows, F.broadcast(table), keys)
+    if rows.isStreaming:
+        return attach(rows, table.hint("merge"), keys)
+
+    max_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = F.col("count")
+    hot = rows.groupBy(*keys).count().where(size > ROWS_PER_SALT).orderBy(size.desc(), *keys).limit(_MAX_HOT_KEYS)
+    hot = F.broadcast(hot.select(*keys, F.least(F.ceil(size / ROWS_PER_SALT), F.lit(max_salts)).alias("_n_salts")))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    salted = attach(rows, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), n_salts))
+    copies = attach(table, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return attach(salted, copies.hint("merge"), [*keys, "_salt"]).drop("_n_salts", "_salt")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a lookup table and mark it for a broadcast join, or else for a sort-merge join.
+    """Mark a table for a broadcast join if it measures small, or else for a sort-merge join."""
+    return table.hint("broadcast" if _is_small(table) else "merge")
+
+
+def _is_small(table: DataFrame) -> bool:
+    """Whether the table's rows fit the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Spark estimates an exploded table from its compressed file, which is far too low. The measured
-    size is held against the session's own ``spark.sql.autoBroadcastJoinThreshold`` instead. Measuring
-    reads the table, so checkpoint a costly one first.
+    Spark estimates a table of lists from its compressed file, which is far too low. Measuring reads
+    the table, so a costly one should be checkpointed first.
     """
-    row_bytes = " + ".join(_field_bytes(field) for field in table.schema)
-    size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return table.hint("broadcast" if size <= _broadcast_limit(table.sparkSession) else "merge")
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in table.schema)
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= _broadcast_limit(table.sparkSession)
 
 
-def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
-        return f"{_FIELD_BYTES} + coalesce(octet_length(`{field.name}`), 0)"
-    if isinstance(field.dataType, ArrayType | MapType | StructType):
-        return f"{_FIELD_BYTES} + coalesce(octet_length(to_json(`{field.name}`)), 0)"
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the memory that a value takes."""
+    if isinstance(kind, StringType):
+        return f"{_FIELD_BYTES} + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 0L, (size, item) -> size + {_bytes_of('item', kind.elementType)}), 0)"
     return str(_FIELD_BYTES)
 
 

@@ -15,7 +15,8 @@ _FORM_TIME = r"\A(\d\d)/(\d\d)/(?!0000)(\d{4}) ((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\
 
 def clean(cell: ColumnOrName) -> Column:
     """The cell without outer spaces and tabs, or null if that leaves nothing or ``NA``."""
-    text = F.btrim(cell, F.lit(" \t"))
+    # Trimming only spaces is several times faster, and hardly any cell holds a tab.
+    text = F.when(F.contains(cell, F.lit("\t")), F.btrim(cell, F.lit(" \t"))).otherwise(F.trim(cell))
     return F.when(~text.isin("", MISSING), text)
 
 

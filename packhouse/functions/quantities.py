@@ -29,8 +29,11 @@ def count_choices(answer: ColumnOrName) -> Column:
 
 def extract_digits(answer: ColumnOrName) -> Column:
     """All digits of the answer read as one whole number; null without digits or above eleven of them."""
-    joined = digits(answer)
-    return F.when(joined != "", joined).try_cast("bigint").try_cast(_QUANTITY_TYPE)
+    # Nearly all answers are one digit and a word, and recognising that is far cheaper than rewriting them.
+    joined = F.when(mentions(answer, r"\A\d\D*+\z"), F.substring(answer, 1, 1)).when(
+        mentions(answer, r"\d"), digits(answer)
+    )
+    return joined.try_cast("bigint").try_cast(_QUANTITY_TYPE)
 
 
 def parse_quantity(answer: ColumnOrName, pulp: Column) -> Column:

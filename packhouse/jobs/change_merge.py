@@ -39,7 +39,7 @@ def merge_downloads(exports: DataFrame, rounds: DataFrame, output: str) -> None:
     base_table = StoredTable(spark, f"{output}/merged_downloads", EXPORTS_SCHEMA, key=["round_id"])
     bases = base_table.read()
     exports = downloads.newer_than(exports, bases).unionByName(bases)
-    history = checkpoint(downloads.accepted(downloads.validate_exports(exports, rounds)))
+    history = downloads.accepted(downloads.validate_exports(exports, rounds))
     previous = F.lag("export_id").over(Window.partitionBy("round_id").orderBy(*SNAPSHOT_ORDER))
     steps = downloads.newer_than(history.select("round_id", *SNAPSHOT_ORDER, previous.alias("previous_id")), bases)
 

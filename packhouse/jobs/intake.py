@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packhouse.distributed.checkpoints import checkpoint
 from packhouse.form import FIXED_FIELDS
 from packhouse.operators import downloads
 from packhouse.operators.sheets import unpivot_responses
@@ -30,25 +29,18 @@ def staged_rounds_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/staged_rounds", schema, key=["round_id"])
 
 
-def set_aside(exports: DataFrame, rejections: DataFrame, output: str) -> None:
-    """Put the downloads named in ``rejections`` into quarantine."""
-    texts = exports.select("export_id", "csv_text")
-    reasons = rejections.select("export_id", "round_id", "status", "header")
-    quarantine_table(exports.sparkSession, output).write(texts.join(reasons, "export_id").distinct())
-
-
 def screen_downloads(exports: DataFrame, rounds: DataFrame, output: str) -> DataFrame:
     """Validate the downloads, quarantine the rejected ones and return all verdicts."""
-    verdicts = checkpoint(downloads.validate_exports(exports, rounds))
-    set_aside(exports, downloads.rejected(verdicts), output)
+    verdicts = downloads.validate_exports(exports, rounds)
+    quarantine_table(exports.sparkSession, output).write(downloads.rejected(verdicts), clear=verdicts)
     return verdicts
 
 
 def scan_downloads(exports: DataFrame, output: str) -> DataFrame:
     """Return the records of all readable downloads, whatever their headers, and quarantine the others."""
-    files = downloads.inspect_files(exports)
-    set_aside(exports, files.where("status IS NOT NULL").withColumn("header", F.lit(None)), output)
-    return downloads.scan_records(exports, files.where("status IS NULL"))
+    verdicts = downloads.check_files(exports)
+    quarantine_table(exports.sparkSession, output).write(downloads.rejected(verdicts))
+    return downloads.scan_records(exports, downloads.accepted(verdicts))
 
 
 def stage_rounds(exports: DataFrame, rounds: DataFrame, output: str, title: str | None = None) -> None:
@@ -60,17 +52,18 @@ def stage_rounds(exports: DataFrame, rounds: DataFrame, output: str, title: str
     staged = staged_rounds_table(exports.sparkSession, output).read()
     current = downloads.current_downloads(downloads.newer_than(verdicts, staged))
     if not current.isEmpty():
-        store_snapshots(current, downloads.bind_identity(exports, current), output)
+        store_snapshots(current, downloads.as_responses(exports, current), output)
 
 
-def store_snapshots(current: DataFrame, submissions: DataFrame, output: str) -> None:
+def store_snapshots(current: DataFrame, responses: DataFrame, output: str) -> None:
     """Make the given downloads their rounds' snapshots.
 
     The cells are written first. After a stop between the two writes, the rounds still look outdated
     and are staged again.
     """
     spark = current.sparkSession
-    staged_cells_table(spark, output).write(unpivot_responses(submissions, current), clear=current)
+    cells = unpivot_responses(responses, current).withColumnRenamed("response_id", "row_no")
+    staged_cells_table(spark, output).write(cells, clear=current)
     staged_rounds_table(spark, output).write(current.withColumn("n_items", F.size(F.array_compact("headers"))))
 
 

@@ -35,7 +35,7 @@ def build_reports(
     current = downloads.current_downloads(intake.screen_downloads(exports, rounds, output))
     book = OrderBook.from_downloads(exports, current, baskets, store_lines=True)
     if snapshots:
-        intake.store_snapshots(current, book.responses.withColumnRenamed("response_id", "row_no"), output)
+        intake.store_snapshots(current, book.responses, output)
     if audit:
         audit_table(exports.sparkSession, output).write(submission_audit(book.responses), clear=current)
     return publishing.publish(book, output)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.distributed.checkpoints import checkpoint
-from packhouse.distributed.joins import attach
+from packhouse.distributed.joins import attach, broadcast_if_small
 from packhouse.form import FIXED_FIELDS, IDENTITY_HEADERS, LAYOUT_HEADERS
 from packhouse.functions import csv_text
 
@@ -18,54 +18,35 @@ ACCEPTED = "accepted"
 SNAPSHOT_ORDER = ("downloaded_at", "export_id")
 
 
-def inspect_files(exports: DataFrame) -> DataFrame:
-    """One row per download with its header record as ``columns`` and its number of other records.
+def check_files(exports: DataFrame) -> DataFrame:
+    """One stored verdict per download on its text alone: ``malformed``, ``empty`` or ``accepted``.
 
-    ``status`` is ``malformed`` or ``empty`` for a file that cannot be read, and otherwise null.
+    An accepted download has its header record as ``columns`` and its number of other records as
+    ``n_rows``. A rejected one keeps its ``csv_text``.
     """
-    records = F.when(csv_text.is_well_formed("text"), csv_text.split_records("text"))
-    status = F.when(F.isnull("n_records"), "malformed").when(F.col("n_records") == 0, "empty")
-    return checkpoint(
-        _with_text(exports)
-        .withColumn("records", records)
-        .select("round_id", *SNAPSHOT_ORDER, F.array_size("records").alias("n_records"), F.get("records", 0).alias("top"))
-        .distinct()
-        .select(
-            "round_id",
-            *SNAPSHOT_ORDER,
-            status.alias("status"),
-            csv_text.split_cells("top").alias("columns"),
-            (F.col("n_records") - 1).cast("bigint").alias("n_rows"),
-        )
-    )
+    return _verdicts(_opened(exports), F.col("problem"), F.lit(None).cast("string"))
 
 
 def validate_exports(exports: DataFrame, rounds: DataFrame) -> DataFrame:
-    """One verdict per download: ``accepted``, or why not, with the ``header`` that is at fault."""
+    """The verdicts of `check_files` after also checking the round, and each required ``header``."""
     required = F.array_compact(_fixed_headers())
-    missing = F.get(F.array_except(required, "columns"), 0)
-    repeated = F.get(F.filter(required, lambda header: _occurrences(header) > 1), 0)
-    status = F.coalesce(
+    faults = {
+        "missing": F.get(F.array_except(required, "columns"), 0),
+        "repeated": F.get(F.filter(required, lambda header: _occurrences(header) > 1), 0),
+    }
+    problem = F.coalesce(
         F.when(F.isnull("layout"), "unknown_round"),
-        "status",
-        F.when(missing.isNotNull(), "missing_header").when(repeated.isNotNull(), "repeated_header"),
-        F.lit(ACCEPTED),
-    )
-    return (
-        attach(inspect_files(exports), rounds.select("round_id", "layout", "file_name"), ["round_id"], "left")
-        .withColumn("status", status)
-        .withColumns(
-            {
-                "header": F.when(F.col("status").endswith("_header"), F.coalesce(missing, repeated)),
-                "n_rows": F.when(F.col("status") == ACCEPTED, F.col("n_rows")),
-            }
-        )
+        "problem",
+        *(F.when(F.isnotnull(fault), f"{fault}_header") for fault in faults),
     )
+    files = attach(_opened(exports), rounds.select("round_id", "layout", "file_name"), ["round_id"], "left")
+    header = F.when(F.isnotnull("layout"), F.coalesce(*faults))
+    return _verdicts(files.withColumns(faults), problem, header, "layout", "file_name")
 
 
 def accepted(verdicts: DataFrame) -> DataFrame:
-    """The downloads that may be billed."""
-    return verdicts.where(F.col("status") == ACCEPTED).drop("status", "header")
+    """The downloads that may be used."""
+    return verdicts.where(F.col("status") == ACCEPTED).drop("status", "header", "csv_text")
 
 
 def rejected(verdicts: DataFrame) -> DataFrame:
@@ -74,7 +55,7 @@ def rejected(verdicts: DataFrame) -> DataFrame:
 
 
 def current_downloads(verdicts: DataFrame) -> DataFrame:
-    """Each round's newest accepted download, with its item ``headers``."""
+    """Each round's newest accepted download, stored, with its item ``headers``."""
     newest = F.max_by(F.struct("*"), F.struct(*SNAPSHOT_ORDER)).alias("download")
     current = accepted(verdicts).groupBy("round_id").agg(newest).select("download.*")
     return checkpoint(_with_positions(current).withColumn("headers", _item_cells("columns")).drop("positions"))
@@ -88,14 +69,14 @@ def newer_than(downloads: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def scan_records(exports: DataFrame, downloads: DataFrame, *carry: str) -> DataFrame:
-    """The records of the given readable downloads as ``cells``, numbered from 0 for the header.
+    """The records of the given accepted downloads as ``cells``, numbered from 0 for the header.
 
     One shuffle drops the copies of a download and deals its records out over the cluster, so that the
     costly splitting into cells does not wait for the largest file.
     """
     shapes = downloads.select("export_id", F.size("columns").alias("width"), *carry)
     return (
-        _with_text(exports.select("export_id", "csv_text").join(shapes, "export_id"))
+        _with_text(exports.select("export_id", "csv_text").join(broadcast_if_small(shapes), "export_id"))
         .select(*shapes.columns, F.posexplode(csv_text.split_records("text")).alias("row_no", "record"))
         .distinct()
         .select(
@@ -109,16 +90,49 @@ def scan_records(exports: DataFrame, downloads: DataFrame, *carry: str) -> DataF
 
 def bind_identity(exports: DataFrame, downloads: DataFrame) -> DataFrame:
     """The submissions of accepted downloads: fixed fields found by header, other cells as ``answers``."""
-    records = scan_records(exports, _with_positions(downloads), "round_id", "positions")
-    fields = [F.get("cells", F.get("positions", index)).alias(name) for index, name in enumerate(FIXED_FIELDS)]
-    answers = _item_cells("cells").alias("answers")
-    return records.where("row_no > 0").select("export_id", "row_no", "round_id", *fields, answers)
+    records = scan_records(exports, _with_positions(downloads), "round_id", "positions").where("row_no > 0")
+    fields = [F.expr(f"get(cells, positions[{index}]) AS {name}") for index, name in enumerate(FIXED_FIELDS)]
+    return records.select("export_id", "row_no", "round_id", *fields, _item_cells("cells").alias("answers"))
+
+
+def as_responses(exports: DataFrame, current: DataFrame) -> DataFrame:
+    """The submissions of one download per round, with their row numbers as response ids."""
+    return bind_identity(exports, current).withColumnRenamed("row_no", "response_id")
 
 
 def _with_text(exports: DataFrame) -> DataFrame:
     return exports.withColumn("text", csv_text.without_byte_order_mark(F.coalesce("csv_text", F.lit(""))))
 
 
+def _opened(exports: DataFrame) -> DataFrame:
+    """Add each file's ``columns`` and ``n_rows``, or the ``problem`` that keeps it from being read."""
+    n_records = F.array_size("records")
+    return (
+        _with_text(exports)
+        .withColumn("records", F.when(csv_text.is_well_formed("text"), csv_text.split_records("text")))
+        .select(
+            *exports.columns,
+            F.when(n_records.isNull(), "malformed").when(n_records == 0, "empty").alias("problem"),
+            csv_text.split_cells(F.get("records", 0)).alias("columns"),
+            (n_records - 1).cast("bigint").alias("n_rows"),
+        )
+    )
+
+
+def _verdicts(files: DataFrame, problem: Column, header: Column, *keep: str) -> DataFrame:
+    verdicts = files.select(
+        "round_id",
+        *SNAPSHOT_ORDER,
+        *keep,
+        "columns",
+        F.coalesce(problem, F.lit(ACCEPTED)).alias("status"),
+        header.alias("header"),
+        F.when(problem.isNull(), F.col("n_rows")).alias("n_rows"),
+        F.when(problem.isNotNull(), F.col("csv_text")).alias("csv_text"),
+    )
+    return checkpoint(verdicts.distinct())
+
+
 def _fixed_headers() -> Column:
     """The header of every fixed field, or null for a question that the row's layout does not ask."""
     optional = [F.when(F.col("layout") == layout, header) for layout, header in LAYOUT_HEADERS.values()]

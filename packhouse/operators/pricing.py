@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.distributed.joins import broadcast_if_small
+from packhouse.distributed.checkpoints import checkpoint
+from packhouse.distributed.joins import look_up
 from packhouse.form import FIXED_FIELDS, Basket
 from packhouse.functions.cells import clean
 from packhouse.functions.quantities import line_total, parse_quantity, relabel_choices
@@ -31,40 +32,34 @@ def filter_answered(cells: DataFrame) -> DataFrame:
     return cells.where("resp IS NOT NULL")
 
 
-def melt_answers(responses: DataFrame, baskets: Sequence[Basket]) -> DataFrame:
-    """One row per filled cell, with the answer as ``resp`` and its place in the list as ``cell_no``.
-
-    The baskets' cells count down from -1, so that surplus answers can never be taken for them.
-    """
-    no_cell_zero = F.array(F.lit(None))
-    cells = F.concat(encode_baskets(baskets[::-1]), no_cell_zero, F.coalesce("answers", F.array()))
-    cell_no = (F.col("index") - len(baskets)).alias("cell_no")
-    return filter_answered(
-        responses.select(*RESPONSE_KEY, "nome", F.posexplode(cells).alias("index", "cell"))
-        .where("cell IS NOT NULL")
-        .select(*RESPONSE_KEY, "nome", cell_no, clean("cell").alias("resp"))
-    )
-
-
-def item_lookup(items: DataFrame) -> DataFrame:
-    """The items, ready for `join_catalog`.
-
-    Price lists grow with the number of rounds, so they are broadcast only while they measure small.
-    """
-    return broadcast_if_small(items.withColumn("cell_no", F.coalesce(-F.col("basket_no"), F.col("item_no"))))
+def price_lists(items: DataFrame, round_columns: Sequence[str], item_columns: Sequence[str]) -> DataFrame:
+    """One stored row per round with its ``items`` in a list, which is as long as the form is wide."""
+    item = F.struct("item_no", "basket_no", "is_basket", "is_pulp", "preco", *item_columns)
+    return checkpoint(items.groupBy("round_id", *round_columns).agg(F.collect_list(item).alias("items")))
 
 
-def join_catalog(cells: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Give every cell its item, dropping the cells under no named header.
+def join_catalog(responses: DataFrame, lists: DataFrame, baskets: Sequence[Basket]) -> DataFrame:
+    """One row per response and item of its round's price list that it answers, with the answer as ``resp``.
 
-    The key includes the cell's position, which spreads a large round over many tasks.
+    The join comes before the melt. So only responses are ever shuffled, never cells, and the lines of
+    a round come out together, where sums by response, customer or product collapse them at once.
     """
-    return cells.join(lookup, ["round_id", "cell_no"]).drop("cell_no")
+    sheets = responses.select(*RESPONSE_KEY, "nome", encode_baskets(baskets).alias("chosen"), "answers")
+    is_basket, answer = F.col("is_basket"), F.try_element_at("answers", "item_no")
+    cell = F.when(is_basket, F.try_element_at("chosen", "basket_no")).otherwise(clean(answer))
+    return filter_answered(
+        look_up(sheets, lists, ["round_id"], salt_by="response_id")
+        .select("*", F.inline("items"))
+        # Nine cells in ten are null, and are dropped before any text is touched.
+        .where(is_basket | answer.isNotNull())
+        .withColumn("resp", _computed_once(cell))
+        .drop("items", "chosen", "answers")
+    )
 
 
 def price_cells(answered: DataFrame) -> DataFrame:
     """Add the billed quantity ``qt`` and the exact value ``total`` to cells that know their item."""
-    counted = answered.withColumn("qt", parse_quantity("resp", F.col("is_pulp")))
+    counted = answered.withColumn("qt", _computed_once(parse_quantity("resp", F.col("is_pulp"))))
     return counted.withColumn("total", line_total(F.col("qt"), F.col("preco")))
 
 
@@ -78,3 +73,8 @@ def explode_choices(answered: DataFrame, separator: str = ", ") -> DataFrame:
     """One row per flavour named in a pulp answer, as ``choice`` and, from 1, ``choice_no``."""
     choices = F.posexplode(F.split("resp", separator)).alias("choice_no", "choice")
     return answered.where("is_pulp").select("*", choices).withColumn("choice_no", F.col("choice_no") + 1)
+
+
+def _computed_once(value: Column) -> Column:
+    """The value as a one-row generator. Spark would otherwise copy its expression into any filter on it."""
+    return F.explode(F.array(value))

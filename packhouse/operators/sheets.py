@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.distributed.joins import attach, broadcast_if_small
+from packhouse.distributed.joins import attach, look_up
 from packhouse.form import LAYOUT_HEADERS, WIDE_LAYOUT
 from packhouse.functions.cells import clean
-from packhouse.operators.catalog import drop_unnamed, header_table
+from packhouse.operators.catalog import drop_unnamed
 from packhouse.operators.downloads import scan_records
 from packhouse.sources.tables import WIDE_ITEM_COLUMNS
 
@@ -28,13 +28,14 @@ def wide_as_responses(wide: DataFrame) -> DataFrame:
 
 def unpivot_responses(responses: DataFrame, rounds: DataFrame) -> DataFrame:
     """One row per response and cell under a named header, blanks included, with the header as written."""
-    named = drop_unnamed(header_table(rounds)).select("round_id", "item_no", "header")
-    cells = (
-        responses.select("*", F.posexplode("answers").alias("item_no", "resp"))
-        .drop("answers")
-        .withColumns({"item_no": F.col("item_no") + 1, "resp": clean("resp")})
+    headers = rounds.select("round_id", F.transform("headers", clean).alias("headers"))
+    columns = F.posexplode("headers").alias("index", "header")
+    return (
+        drop_unnamed(look_up(responses, headers, ["round_id"], salt_by="response_id").select("*", columns))
+        .where("index < size(answers)")
+        .withColumns({"item_no": F.col("index") + 1, "resp": clean(F.get("answers", "index"))})
+        .drop("headers", "answers", "index")
     )
-    return cells.join(broadcast_if_small(named), ["round_id", "item_no"])
 
 
 def profile_columns(exports: DataFrame, downloads: DataFrame) -> DataFrame:

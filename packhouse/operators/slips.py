@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from packhouse import form
 from packhouse.distributed.checkpoints import checkpoint
-from packhouse.distributed.joins import attach, broadcast_if_small
+from packhouse.distributed.joins import attach, look_up
 from packhouse.distributed.ordering import number_rows, pin_order
 from packhouse.functions.contacts import contact_line, delivery_line, postcode_key
 from packhouse.functions.formatting import format_money, format_quantity, format_raw, or_missing, with_currency
@@ -59,9 +59,9 @@ def customer_slips(orders: DataFrame, rounds: DataFrame) -> DataFrame:
     return _with_contact_lines(slips.select("*", "route.*", *details).drop("route", "source"))
 
 
-def print_customer_slips(slips: DataFrame, lines: DataFrame) -> DataFrame:
+def print_customer_slips(slips: DataFrame, lines: DataFrame, *carry: str) -> DataFrame:
     """The printed rows of the customers' slips, unsorted but with all sort keys."""
-    return stack_sections(slips, lines, CUSTOMER_KEY, ROUTE_ORDER)
+    return stack_sections(slips, lines, CUSTOMER_KEY, [*ROUTE_ORDER, *carry])
 
 
 def print_submission_slips(orders: DataFrame, lines: DataFrame, rounds: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def stack_sections(
     """
     kept = (*key, *carry)
     slips = checkpoint(slips.select(*kept, "windowed", *CONTACT_LINES, "qt", "total"))
-    placed_lines = attach(lines, broadcast_if_small(slips.select(*kept, "windowed")), key)
+    placed_lines = look_up(lines, slips.select(*kept, "windowed"), key, salt_by="response_id")
     return slip_header(slips, kept).unionByName(slip_lines(placed_lines, kept)).unionByName(slip_footer(slips, kept))
 
 

@@ -14,9 +14,6 @@ from packhouse.form import Basket
 from packhouse.operators import catalog, demand, downloads, orders, pricing, slips
 from packhouse.sources.tables import Tables
 
-_PRICING_COLUMNS = ("round_id", "item_no", "basket_no", "is_basket", "is_pulp", "preco")
-_ITEM_COLUMNS = (*_PRICING_COLUMNS, "header", "listed", "produto", "medida")
-_OFFER_COLUMNS = (*_PRICING_COLUMNS, "hub_id", "delivery_date", "product", "unit", "promo")
 _REPORTED_COLUMNS = ("round_id", "response_id", "item_no", "nome", "produto", "medida", "preco", "qt", "total")
 
 
@@ -41,22 +38,23 @@ class Forms:
     @cached_property
     def items(self) -> DataFrame:
         """One row per named item of a round, with what its header says."""
-        return catalog.price_items(catalog.item_headers(spread(self.rounds), self.baskets))
+        return catalog.price_items(catalog.item_headers(spread(self.rounds, "round_id"), self.baskets))
 
     @cached_property
     def offers(self) -> DataFrame:
-        """One stored row per item that has a price, under names that hold across rounds."""
-        return checkpoint(catalog.product_offers(self.items).select(*_OFFER_COLUMNS))
+        """One row per item that has a price, under names that hold across rounds."""
+        return self.offer_lists.select("*", F.inline("items")).drop("items")
 
     @cached_property
-    def item_lookup(self) -> DataFrame:
-        """The items, stored and sized once for any number of joins."""
-        return pricing.item_lookup(checkpoint(self.items.select(*_ITEM_COLUMNS)))
+    def item_lists(self) -> DataFrame:
+        """The items of each round in one stored row, parsed once for any number of uses."""
+        return pricing.price_lists(self.items, [], ["header", "listed", "produto", "medida"])
 
     @cached_property
-    def offer_lookup(self) -> DataFrame:
-        """The offers, sized once for any number of joins."""
-        return pricing.item_lookup(self.offers)
+    def offer_lists(self) -> DataFrame:
+        """The offers of each round in one stored row."""
+        offers = catalog.product_offers(self.items)
+        return pricing.price_lists(offers, ["hub_id", "delivery_date"], ["product", "unit", "promo"])
 
 
 @dataclass(frozen=True)
@@ -80,9 +78,8 @@ class OrderBook:
     def from_downloads(
         cls, exports: DataFrame, current: DataFrame, baskets: tuple[Basket, ...], *, store_lines: bool = False
     ) -> Self:
-        """The rounds of `downloads.current_downloads`, read once, with row numbers as response ids."""
-        responses = checkpoint(downloads.bind_identity(exports, current)).withColumnRenamed("row_no", "response_id")
-        return cls(Forms(current, baskets), responses, store_lines)
+        """The rounds of `downloads.current_downloads`, whose files are read once."""
+        return cls(Forms(current, baskets), checkpoint(downloads.as_responses(exports, current)), store_lines)
 
     def for_customer(self, name: str | None) -> Self:
         """Only the responses of one exact name. Other customers are dropped before any pricing."""
@@ -99,15 +96,10 @@ class OrderBook:
         """One row per round."""
         return self.forms.rounds
 
-    @cached_property
-    def cells(self) -> DataFrame:
-        """One row per filled cell, whether or not it lies under a header."""
-        return pricing.melt_answers(self.responses, self.forms.baskets)
-
     @cached_property
     def answered(self) -> DataFrame:
         """One row per answer, with its item."""
-        return pricing.join_catalog(self.cells, self.forms.item_lookup)
+        return pricing.join_catalog(self.responses, self.forms.item_lists, self.forms.baskets)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -128,7 +120,7 @@ class OrderBook:
     @cached_property
     def offered_lines(self) -> DataFrame:
         """One row per answer to an offer, with its quantity and value."""
-        return pricing.price_cells(pricing.join_catalog(self.cells, self.forms.offer_lookup))
+        return pricing.price_cells(pricing.join_catalog(self.responses, self.forms.offer_lists, self.forms.baskets))
 
     @cached_property
     def purchases(self) -> DataFrame:

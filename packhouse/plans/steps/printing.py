@@ -42,13 +42,13 @@ def first_contact(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response's name, district and phone as one line."""
     line = contacts.contact_line("nome", "bairro", "celular").alias("contact_line")
-    return load_responses(spark, data_dir).select("response_id", line)
+    return load_responses(spark, data_dir).select("response_id", "round_id", line)
 
 
 def delivery_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response's address and delivery window as one line."""
     line = contacts.delivery_line("endereco", "entrega").alias("delivery_line")
-    return load_responses(spark, data_dir).select("response_id", line)
+    return load_responses(spark, data_dir).select("response_id", "round_id", line)
 
 
 def slip_totals(spark: SparkSession, data_dir: str) -> DataFrame:

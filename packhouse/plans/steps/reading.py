@@ -18,7 +18,7 @@ _CELL_COLUMNS = ("response_id", "item_no", "round_id", "nome", "header", "resp")
 def scan_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every filled cell of every readable CSV file, with its column's name and guessed type."""
     files = land_downloads(Tables(spark, data_dir).exports, f"{output_folder(spark, data_dir, output)}/landed")
-    return sheets.named_cells(files, downloads.inspect_files(files).where("status IS NULL"))
+    return sheets.named_cells(files, downloads.accepted(downloads.check_files(files)))
 
 
 def stage_round(spark: SparkSession, data_dir: str, output: str | None = None, title: str | None = None) -> DataFrame:

@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Java lower-cases Portuguese text just as ICU does, in a fraction of the time.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # One report run compiles more classes than the default keeps, and streams repeat them every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -1,6 +1,9 @@
-"""Comparing a Spark result with the same result computed by DuckDB."""
+"""Looking at Spark results, and computing them a second way."""
 
+import io
 import math
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -30,6 +33,27 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The frame's formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def joined_parts(folder: str) -> str:
+    """The text of a folder's part files, in name order."""
+    return "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))
+
+
+def smallest_connected(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """The smallest node that each node is connected to."""
+    groups = {node: {node} for node in nodes}
+    for one, other in links:
+        merged = groups[one] | groups[other]
+        groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
+
+
 def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
     """Fail unless the frame has the statement's columns and rows. Only doubles may differ, by rounding."""
     actual, expected = frame.toArrow(), run_sql(statement, folder)
