@@ -30,12 +30,10 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, salt_by:
     """An inner `attach` for the heaviest joins: broadcast if the table measures small, else salted.
 
     A hot key's rows are spread by the hash of their ``salt_by`` column, which a retry computes alike,
-    and only that key's table row is copied. A stream cannot be counted in advance and is not salted.
+    and only that key's table row is copied.
     """
     if _is_small(table):
         return attach(rows, F.broadcast(table), keys)
-    if rows.isStreaming:
-        return attach(rows, table.hint("merge"), keys)
 
     max_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = F.col("count")

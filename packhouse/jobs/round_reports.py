@@ -33,7 +33,7 @@ def build_reports(
     makes the downloads used the rounds' staged snapshots.
     """
     current = downloads.current_downloads(intake.screen_downloads(exports, rounds, output))
-    book = OrderBook.from_downloads(exports, current, baskets, store_lines=True)
+    book = OrderBook.from_downloads(exports, current, baskets)
     if snapshots:
         intake.store_snapshots(current, book.responses, output)
     if audit:
@@ -52,7 +52,7 @@ def refresh_reports(
     current = downloads.current_downloads(intake.screen_downloads(exports, rounds, output))
     outdated = checkpoint(current.join(built, ["round_id", "export_id"], "left_anti"))
     if not outdated.isEmpty():
-        publishing.publish(OrderBook.from_downloads(exports, outdated, baskets, store_lines=True), output, run_no)
+        publishing.publish(OrderBook.from_downloads(exports, outdated, baskets), output, run_no)
 
 
 def describe_reports(spark: SparkSession, output: str) -> DataFrame:

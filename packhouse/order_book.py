@@ -62,7 +62,7 @@ class OrderBook:
     """Forms and their cleaned responses, with everything that follows from the two.
 
     With ``store_lines`` the order lines are priced once and checkpointed, for reports that read them
-    several times. The responses may be a stream, as far as `lines` and `purchases`.
+    several times.
     """
 
     forms: Forms
@@ -75,11 +75,15 @@ class OrderBook:
         return cls(Forms.load(spark, folder), load_responses(spark, folder), store_lines)
 
     @classmethod
-    def from_downloads(
-        cls, exports: DataFrame, current: DataFrame, baskets: tuple[Basket, ...], *, store_lines: bool = False
-    ) -> Self:
+    def from_downloads(cls, exports: DataFrame, current: DataFrame, baskets: tuple[Basket, ...]) -> Self:
         """The rounds of `downloads.current_downloads`, whose files are read once."""
-        return cls(Forms(current, baskets), checkpoint(downloads.as_responses(exports, current)), store_lines)
+        return cls(Forms(current, baskets), checkpoint(downloads.as_responses(exports, current)))
+
+    @classmethod
+    def for_arrivals(cls, forms: Forms, raw_responses: DataFrame) -> Self:
+        """A batch of new responses with only the forms that they answer, so that no others are parsed."""
+        answered = forms.rounds.join(raw_responses.select("round_id").distinct(), "round_id", "left_semi")
+        return cls(replace(forms, rounds=checkpoint(answered)), pricing.clean_responses(raw_responses))
 
     def for_customer(self, name: str | None) -> Self:
         """Only the responses of one exact name. Other customers are dropped before any pricing."""

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,18 +30,22 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table's rows as of now. Later writes do not affect the returned frame."""
-        versions = self._live_versions()
-        if not versions:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
-            return self.spark.range(1).select(*nulls).limit(0)
-        rows = self._scan(versions[-1:])
-        if len(versions) > 1:
-            rows = rows.unionByName(self._not_replaced(versions))
-        return rows.where("NOT _deleted").select(*self._fields.names)
+        return self._current_rows(self._live_versions(), F.lit(True))
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with some row of ``keys`` in all of its columns."""
-        return attach(self.read(), keys.distinct(), keys.columns, "left_semi")
+        """The rows that agree with some row of ``keys`` in all of its columns.
+
+        The range of its first column is pushed to the files, so that a batch of recent keys skips old data.
+        """
+        versions = self._live_versions()
+        if not versions:
+            return self.read()
+        name, kind = keys.dtypes[0]
+        in_range = F.lit(True)
+        if name in self.key or not self.key:
+            ends = keys.selectExpr(f"string(min({name}))", f"string(max({name}))").first()
+            in_range = F.isnull(name) | F.col(name).between(*(F.lit(end).cast(kind) for end in ends))
+        return attach(self._current_rows(versions, in_range), keys.distinct(), keys.columns, "left_semi")
 
     def write(self, rows: DataFrame, *, clear: DataFrame | None = None, load: str | None = None) -> None:
         """Store the rows in place of those with the same keys.
@@ -62,9 +66,11 @@ class StoredTable:
         return any(version.load == load for version in self._folder.versions())
 
     def compact(self, min_versions: int = 2) -> None:
-        """Rewrite the table as one version if it has at least so many. Older ones are then never read."""
+        """Rewrite the table as one version, in key order, if it has so many. Older ones are then never read."""
         if len(self._live_versions()) >= min_versions:
-            self._add_version(self.read().withColumn("_deleted", F.lit(False)), _COMPACTION)
+            rows = self.read().withColumn("_deleted", F.lit(False))
+            # The hash lets a range partition end inside a key that owns a large share of the rows.
+            self._add_version(rows.orderBy(*self.key, F.xxhash64(*self._fields.names)), _COMPACTION)
 
     @cached_property
     def _fields(self) -> StructType:
@@ -82,14 +88,19 @@ class StoredTable:
     def _add_version(self, changes: DataFrame, load: str) -> None:
         changes.write.partitionBy(*self.partition_by).parquet(self._folder.next_path(load))
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, version int, load string")
-        return reader.option("basePath", self.path).parquet(*(version.path for version in versions))
-
-    def _not_replaced(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows of all versions but the last whose keys no later version names."""
-        older = self._scan(versions[:-1])
-        if not self.key:
-            return older
-        newest = self._scan(versions[1:]).groupBy(*self.key).agg(F.max("version").alias("_newest"))
-        return attach(older, newest, self.key, "left").where("_newest IS NULL OR version = _newest").drop("_newest")
+    def _current_rows(self, versions: Sequence[Version], key_filter: Column) -> DataFrame:
+        """The last version's rows, and those of earlier ones whose keys no later version names."""
+        if not versions:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
+            return self.spark.range(1).select(*nulls).limit(0)
+
+        def scan(chosen: Sequence[Version]) -> DataFrame:
+            reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, version int, load string")
+            return reader.option("basePath", self.path).parquet(*(version.path for version in chosen)).where(key_filter)
+
+        rows = scan(versions[-1:] if self.key else versions)
+        if self.key and len(versions) > 1:
+            newest = scan(versions[1:]).groupBy(*self.key).agg(F.max("version").alias("_newest"))
+            older = attach(scan(versions[:-1]), newest, self.key, "left")
+            rows = rows.unionByName(older.where("_newest IS NULL OR version = _newest").drop("_newest"))
+        return rows.where("NOT _deleted").select(*self._fields.names)

@@ -14,7 +14,7 @@ from packhouse.operators.slips import CUSTOMER_KEY
 from packhouse.order_book import Forms, OrderBook
 from packhouse.sources.stored_table import StoredTable
 from packhouse.sources.tables import RESPONSES_SCHEMA
-from packhouse.streaming.arrivals import for_each_batch, upsert_into
+from packhouse.streaming.arrivals import for_each_batch
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -46,7 +46,9 @@ def raise_repeat_alerts(responses: DataFrame, output: str) -> DataStreamWriter:
         )
         .where("qt_dist_ts > 1")
     )
-    return upsert_into(alerts, alerts_table(responses.sparkSession, output))
+    table = alerts_table(responses.sparkSession, output)
+    # A replayed batch must be read again for its state to be saved, and just writes the same rows.
+    return for_each_batch(alerts, lambda changed, _: table.write(changed), [table])
 
 
 def hours_table(spark: SparkSession, output: str) -> StoredTable:
@@ -73,9 +75,9 @@ def track_hourly_intake(responses: DataFrame, forms: Forms, output: str) -> Data
     log = StoredTable(spark, f"{output}/timed_orders", schema)
 
     def add_batch(batch: DataFrame, load: str) -> None:
-        book = OrderBook(forms, clean_responses(batch))
+        book = OrderBook.for_arrivals(forms, batch)
         undated.write(with_sent_at(book.responses).where("sent_at IS NULL"), load=load)
-        timed = attach(book.orders.where("sent_at IS NOT NULL"), forms.rounds.select("round_id", "hub_id"), ["round_id"])
+        timed = attach(book.orders.where("sent_at IS NOT NULL"), book.rounds.select("round_id", "hub_id"), ["round_id"])
         as_orders = {
             "hour_start": F.window("sent_at", "1 hour").start,
             "n_responses": F.lit(1),

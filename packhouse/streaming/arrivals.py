@@ -53,8 +53,3 @@ def for_each_batch(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     return writer.option("checkpointLocation", f"{tables[0].path}/_checkpoint")
-
-
-def upsert_into(changes: DataFrame, table: StoredTable) -> DataStreamWriter:
-    """Upsert the changed rows of a streaming aggregation. A replayed batch just writes the same rows again."""
-    return for_each_batch(changes, lambda batch, _: table.write(batch), [table])

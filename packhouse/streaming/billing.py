@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from packhouse.operators.pricing import clean_responses
+from packhouse.distributed.checkpoints import checkpoint
+from packhouse.functions.sums import strict_sum
 from packhouse.operators.totals import PRODUCT_KEY, sum_lines
 from packhouse.order_book import Forms, OrderBook
 from packhouse.sources.stored_table import StoredTable
-from packhouse.streaming.arrivals import for_each_batch, upsert_into
+from packhouse.streaming.arrivals import for_each_batch
 
 # The tables that order lines are appended to, with the lines that each one takes.
 _DESTINATIONS = {"priced": "total IS NOT NULL", "quarantine": "total IS NULL"}
@@ -25,11 +26,12 @@ def append_lines(responses: DataFrame, forms: Forms, output: str) -> DataStreamW
     """Append the lines of every arriving response to the priced or the quarantine table."""
     tables = {name: lines_table(responses.sparkSession, output, name) for name in _DESTINATIONS}
 
-    def append(lines: DataFrame, load: str) -> None:
+    def append(batch: DataFrame, load: str) -> None:
+        lines = OrderBook.for_arrivals(forms, batch).lines
         for name, table in tables.items():
             table.write(lines.where(_DESTINATIONS[name]), load=load)
 
-    return for_each_batch(OrderBook(forms, clean_responses(responses)).lines, append, list(tables.values()))
+    return for_each_batch(responses, append, list(tables.values()))
 
 
 def read_lines(spark: SparkSession, output: str) -> DataFrame:
@@ -48,6 +50,13 @@ def product_totals_table(spark: SparkSession, output: str) -> StoredTable:
 
 
 def track_product_totals(responses: DataFrame, forms: Forms, output: str) -> DataStreamWriter:
-    """Keep the product totals current. The state counts null terms too, so a void sum stays void."""
-    totals = sum_lines(OrderBook(forms, clean_responses(responses)).lines, PRODUCT_KEY)
-    return upsert_into(totals, product_totals_table(responses.sparkSession, output))
+    """Add each batch's sums to the stored totals that it touches. A void sum stays void."""
+    table = product_totals_table(responses.sparkSession, output)
+
+    def add_batch(batch: DataFrame, load: str) -> None:
+        arrived = checkpoint(sum_lines(OrderBook.for_arrivals(forms, batch).lines, PRODUCT_KEY))
+        both = arrived.unionByName(table.read_matching(arrived.select(*PRODUCT_KEY)))
+        sums = (strict_sum(column).alias(column) for column in ("n_lines", "qt", "total"))
+        table.write(both.groupBy(*PRODUCT_KEY).agg(*sums), load=load)
+
+    return for_each_batch(responses, add_batch, [table])

@@ -60,7 +60,8 @@ def random_orders() -> list[set[str]]:
 
 
 @pytest.mark.parametrize(("min_orders", "one_in"), [(20, 200), (1, 43), (400, 200)])
-def test_frequent_sets_are_complete_and_exact(spark, min_orders, one_in):
+def test_frequent_sets_are_complete_and_exact(spark, min_orders, one_in, monkeypatch):
+    monkeypatch.setattr(affinity, "CANDIDATES_PER_PASS", 25)
     orders = random_orders()
     subsets = (itertools.combinations(sorted(order), size) for order in orders[:-1] for size in range(2, 7))
     expected = [
@@ -74,11 +75,12 @@ def test_frequent_sets_are_complete_and_exact(spark, min_orders, one_in):
     assert rows_of(affinity.frequent_product_sets(purchases, min_orders, one_in)) == sorted(expected)
 
 
-def test_pair_counts_survive_splitting_a_batch_with_many_products(spark):
+def test_pair_counts_survive_splitting_a_batch_with_many_products(spark, monkeypatch):
+    monkeypatch.setattr(affinity, "MAX_MATRIX_COLUMNS", 8)
     orders = random_orders()
     pairs = Counter(pair for order in orders for pair in itertools.combinations_with_replacement(sorted(order), 2))
     table = frame(spark, "products array<string>", [(list(order),) for order in orders])
-    assert rows_of(affinity.co_occurrences(table, max_columns=8)) == sorted((*pair, n) for pair, n in pairs.items())
+    assert rows_of(affinity.co_occurrences(table)) == sorted((*pair, n) for pair, n in pairs.items())
 
 
 @pytest.mark.parametrize("block_size", [7, 1024])

@@ -102,7 +102,7 @@ def published(spark, output: str) -> dict[str, str]:
 
 def test_basket_sheet_gives_the_three_reports_and_a_broken_file_is_set_aside(spark, inbox, output, tmp_path, capsys):
     (inbox / "Feira (respostas).csv").write_text(BASKET_SHEET, encoding="utf-8")
-    (inbox / "Pão + 50% cortado.CSV").write_text(BASKET_SHEET[:150], encoding="utf-8")
+    (inbox / "Pão + 50% cortado.CSV").write_text(BASKET_SHEET.partition("Cenoura")[0], encoding="utf-8")
     (tmp_path / "baskets.csv").write_text(BASKETS, encoding="utf-8")
 
     main(["reports", str(inbox), output, "--layout", "basket", "--baskets", str(tmp_path / "baskets.csv")])
