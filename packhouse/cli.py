@@ -13,11 +13,14 @@ from packhouse.jobs import intake, publishing, round_reports
 from packhouse.session import build_session
 from packhouse.sources.csv_files import read_basket_file, read_sheet_folder
 from packhouse.sources.folders import refuse_overlap
+from packhouse.sources.tables import Tables
+
+Query = Callable[..., DataFrame]
 
 _ROWS_SHOWN = 60
 
 
-def find_queries() -> dict[str, Callable[..., DataFrame]]:
+def find_queries() -> dict[str, Query]:
     """The public functions of `packhouse.plans` that take a folder of tables to a DataFrame, by name."""
     queries = {}
     for module_info in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
@@ -53,6 +56,12 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--baskets", help="CSV file of the ready baskets, with columns basket, slot, choice_text")
     reports.set_defaults(command=_reports)
 
+    summary = "Rebuild the reports of the rounds that have a new valid download in the input tables."
+    refresh = commands.add_parser("refresh", help=summary, description=summary)
+    refresh.add_argument("data_dir", help="folder with the input tables")
+    refresh.add_argument("output", help="folder for the reports")
+    refresh.set_defaults(command=_refresh)
+
     for name, query in sorted(find_queries().items()):
         command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
         command.add_argument("data_dir", help="folder with the input tables")
@@ -80,9 +89,15 @@ def _reports(spark: SparkSession, input_dir: str, output: str, layout: str, bask
         rejections.join(rounds, "round_id").select("file_name", "status", "header").show(_ROWS_SHOWN, truncate=False)
 
 
-def _query(
-    spark: SparkSession, query: Callable[..., DataFrame], data_dir: str, save: str | None, rows: int, **parameters: object
-) -> None:
+def _refresh(spark: SparkSession, data_dir: str, output: str) -> None:
+    tables = Tables(spark, data_dir)
+    refuse_overlap(spark, output, tables.paths)
+    run_no = round_reports.last_run(spark, output) + 1
+    n_rounds = round_reports.refresh_reports(tables.exports, tables.rounds, tables.baskets, output, run_no)
+    print(f"Rebuilt the reports of {n_rounds} rounds below {output}.")
+
+
+def _query(spark: SparkSession, query: Query, data_dir: str, save: str | None, rows: int, **parameters: object) -> None:
     result = query(spark, data_dir, **parameters)
     if save is None:
         result.orderBy(*result.columns).show(rows, truncate=False)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packhouse.distributed.checkpoints import checkpoint
-from packhouse.distributed.joins import attach
+from packhouse.distributed.joins import attach, broadcast_if_small
 from packhouse.functions import ColumnOrName
 
 POSITION = "_position"
@@ -35,7 +35,7 @@ def number_rows(pinned: DataFrame, group: Sequence[str], name: str) -> DataFrame
     last_number = F.sum("size").over(Window.partitionBy(*group).orderBy(_PART))
     shifts = pieces.select(_PART, *group, (last_number - F.col("last")).alias("_shift"))
     return (
-        attach(pinned, shifts, [_PART, *group], "left")
+        attach(pinned, broadcast_if_small(checkpoint(shifts)), [_PART, *group], "left")
         .withColumn(name, F.col(POSITION) + F.col("_shift"))
         .drop(_PART, POSITION, "_shift")
     )

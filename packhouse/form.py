@@ -43,8 +43,8 @@ HEADER_REWRITES = (
 )
 
 # Words and patterns that give a header or an answer a special meaning.
-PRICE_SEPARATOR = r" - R\$ ?"
-WINDOW_PRICE_SEPARATOR = r" - R\$ "
+PRICE_SEPARATOR = " - R$"
+WINDOW_PRICE_SEPARATOR = " - R$ "
 PROMOTION_MARK = "PROMOÇÃO"
 PAYMENT_WORD = "pagamento"
 PULP_WORDS = "polpa de fruta"

@@ -20,6 +20,11 @@ def clean(cell: ColumnOrName) -> Column:
     return F.when(~text.isin("", MISSING), text)
 
 
+def computed_once(value: Column) -> Column:
+    """The value as a one-row generator. Spark would otherwise copy its expression into later filters and lambdas."""
+    return F.explode(F.array(value))
+
+
 def mentions(text: ColumnOrName, pattern: str) -> Column:
     """Whether the text holds the pattern anywhere, in any case."""
     return F.regexp_like(text, F.lit(f"(?i){pattern}"))

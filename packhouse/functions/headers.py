@@ -7,7 +7,7 @@ from packhouse import form
 from packhouse.functions import ColumnOrName
 from packhouse.functions.cells import mentions
 
-_PRICE = r"\A *(?:\d+(?:[.,]\d*)?|[.,]\d+) *\z"
+_PRICE = r"\A(?:\d+(?:[.,]\d*)?|[.,]\d+)\z"
 
 # The text before the label's last non-empty parentheses, inside them and after them.
 _UNIT_GROUP = r"(?s)\A(.*)\((.+)\)([^)]*)\z"
@@ -26,11 +26,10 @@ def is_payment_question(header: ColumnOrName) -> Column:
 
 
 def split_header(header: ColumnOrName, layout: Column) -> tuple[Column, Column]:
-    """The header's label and its price text, which is null when no price is announced."""
-    pieces = F.when(layout == form.WINDOW_LAYOUT, F.split(header, form.WINDOW_PRICE_SEPARATOR)).otherwise(
-        F.split(header, form.PRICE_SEPARATOR)
-    )
-    return F.get(pieces, 0), F.get(pieces, 1)
+    """The header's label and its first price text, without outer spaces; that is null if none is announced."""
+    separator = F.when(layout == form.WINDOW_LAYOUT, form.WINDOW_PRICE_SEPARATOR).otherwise(form.PRICE_SEPARATOR)
+    price_text = F.when(F.contains(header, separator), F.trim(F.split_part(header, separator, F.lit(2))))
+    return F.split_part(header, separator, F.lit(1)), price_text
 
 
 def parse_price(price_text: ColumnOrName) -> Column:

@@ -1,4 +1,4 @@
-"""Sums that say what becomes of missing terms."""
+"""Aggregates of order lines, and what becomes of missing terms in them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,3 +19,11 @@ def sum_or_zero(term: ColumnOrName) -> Column:
 def to_cents(amount: ColumnOrName) -> Column:
     """The amount rounded half up to cents."""
     return F.round(amount, 2).cast("decimal(35,2)")
+
+
+def count_orders(may_repeat: Column) -> Column:
+    """The exact number of distinct responses, given which lines can share a group with another of their response.
+
+    Only those few lines take the shuffle that a distinct count needs. All others are simply counted.
+    """
+    return F.count_if(~may_repeat) + F.count_distinct(F.when(may_repeat, F.col("response_id")))

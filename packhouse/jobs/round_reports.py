@@ -27,7 +27,7 @@ def build_reports(
     audit: bool = True,
     snapshots: bool = False,
 ) -> DataFrame:
-    """Publish the reports of every round from its newest valid download, and return their records.
+    """Publish the reports of every round from its newest valid download, and return their sorted records.
 
     Rejected downloads go to quarantine. ``audit`` also stores the submission audit, and ``snapshots``
     makes the downloads used the rounds' staged snapshots.
@@ -43,16 +43,23 @@ def build_reports(
 
 def refresh_reports(
     exports: DataFrame, rounds: DataFrame, baskets: tuple[form.Basket, ...], output: str, run_no: int
-) -> None:
-    """Rebuild only the rounds whose newest valid download is not the one their reports came from.
+) -> int:
+    """Rebuild the rounds whose newest valid download is not the one their reports came from, and count them.
 
     The index of the reports is the record of their sources, so the two cannot drift apart.
     """
     built = publishing.index_table(exports.sparkSession, output).read()
     current = downloads.current_downloads(intake.screen_downloads(exports, rounds, output))
     outdated = checkpoint(current.join(built, ["round_id", "export_id"], "left_anti"))
-    if not outdated.isEmpty():
+    n_outdated = outdated.count()
+    if n_outdated:
         publishing.publish(OrderBook.from_downloads(exports, outdated, baskets), output, run_no)
+    return n_outdated
+
+
+def last_run(spark: SparkSession, output: str) -> int:
+    """The number of the last refresh that built anything, or 0."""
+    return publishing.index_table(spark, output).read().agg(F.max("built_in_run")).first()[0] or 0
 
 
 def describe_reports(spark: SparkSession, output: str) -> DataFrame:

@@ -33,8 +33,9 @@ def intended_quantities(offered_lines: DataFrame) -> DataFrame:
 
 
 def _read(wordings: DataFrame) -> DataFrame:
-    answer, unit = F.col("answer_text"), F.col("unit_text")
-    return wordings.withColumns({"answer_text": amounts.in_figures("resp"), "unit_text": amounts.in_figures("unit")}).select(
+    texts = {"answer_text": amounts.in_figures("resp"), "unit_text": amounts.in_figures("unit")}
+    answer, unit = map(F.col, texts)
+    return wordings.withColumns(texts).select(
         *wordings.columns,
         amounts.stated_amount(answer).alias("amount"),
         amounts.alternative_amount(answer).alias("alternative"),

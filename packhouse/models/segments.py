@@ -1,5 +1,7 @@
 """Grouping regular customers by what they buy, with k-means on their product profiles."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -7,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from packhouse.distributed.checkpoints import checkpoint
-from packhouse.distributed.joins import attach
+from packhouse.distributed.joins import attach, look_up
 from packhouse.distributed.ordering import number_rows, pin_order
+from packhouse.functions.cells import computed_once
 
 _SEED = 2024
 _MAX_ITERATIONS = 60
-_PROFILES_PER_PARTITION = 25_000
+_PROFILES_PER_PARTITION = 10_000
 
 
 def segment_customers(purchases: DataFrame, n_segments: int = 6, min_lines: int = 10) -> tuple[DataFrame, DataFrame]:
@@ -22,24 +25,27 @@ def segment_customers(purchases: DataFrame, n_segments: int = 6, min_lines: int
     """
     counts = checkpoint(purchases.where("nome IS NOT NULL").groupBy("nome", "product").count())
     products = checkpoint(number_rows(pin_order(counts.select("product").distinct(), ["product"]), [], "product_no"))
-    profiles = checkpoint(_profiles(attach(counts, products, ["product"]), min_lines))
+    profiles = checkpoint(_profiles(look_up(counts, products, ["product"], salt_by="nome"), min_lines))
     members = checkpoint(_cluster(profiles, products.count() + 1, n_segments))
 
     entries = members.select("nome", "n_lines", "segment", F.inline("profile"))
     sums = entries.groupBy("segment", "product_no").agg(F.sum("weight").alias("sum"))
-    means = checkpoint(
-        attach(sums, members.groupBy("segment").count(), ["segment"]).selectExpr("segment", "product_no", "sum / count AS mean")
-    )
-    lengths = means.groupBy("segment").agg(F.expr("sum(mean * mean) AS squared_length"))
-    overlaps = (
-        attach(entries, means, ["segment", "product_no"], "left")
-        .groupBy("nome", "n_lines", "segment")
-        .agg(F.expr("sum(weight * mean) AS overlap"))
-    )
-    customers = attach(overlaps, lengths, ["segment"], "left").selectExpr(
-        "nome", "n_lines", "segment", "greatest(1 - 2 * overlap + squared_length, 0) AS distance"
+    sizes = members.groupBy("segment").count()
+    means = checkpoint(attach(sums, sizes, ["segment"]).selectExpr("segment", "product_no", "sum / count AS mean"))
+    return _distances(entries, means), means.join(products, "product_no").select("segment", "product", "mean")
+
+
+def fill_empty_segments(members: DataFrame, empty: list[int]) -> DataFrame:
+    """Give each empty segment one profile of its own, as far as other segments can spare one."""
+    if not empty:
+        return members
+    kept = members.groupBy("segment").agg(F.min("profile").alias("profile")).drop("segment")
+    spare = members.select("profile").subtract(kept).orderBy("profile").limit(len(empty))
+    moves = spare.agg(F.sort_array(F.collect_list("profile")).alias("spare")).select(
+        F.inline(F.arrays_zip("spare", F.lit(empty))).alias("profile", "moved_to")
     )
-    return customers, means.join(products, "product_no").select("segment", "product", "mean")
+    moved = attach(members, moves, ["profile"], "left")
+    return moved.withColumn("segment", F.coalesce("moved_to", "segment")).drop("moved_to")
 
 
 def _profiles(counts: DataFrame, min_lines: int) -> DataFrame:
@@ -47,17 +53,21 @@ def _profiles(counts: DataFrame, min_lines: int) -> DataFrame:
 
     Scaling goes through shares of the total, which makes proportional counts equal to the last bit.
     """
+
+    def share(entry: Column) -> Column:
+        return entry["count"] / F.col("n_lines")
+
+    def scaled(entry: Column) -> Column:
+        return F.struct(entry.product_no.alias("product_no"), (share(entry) / F.col("length")).alias("weight"))
+
+    bought = F.sort_array(F.collect_list(F.struct("product_no", "count")))
+    length = F.sqrt(F.aggregate("bought", F.lit(0.0), lambda squares, entry: squares + share(entry) ** 2))
     return (
         counts.groupBy("nome")
-        .agg(F.sum("count").alias("n_lines"), F.sort_array(F.collect_list(F.struct("product_no", "count"))).alias("bought"))
+        .agg(F.sum("count").alias("n_lines"), bought.alias("bought"))
         .where(F.col("n_lines") >= min_lines)
-        .withColumn("length", F.expr("sqrt(aggregate(bought, 0D, (sum, b) -> sum + pow(b.count / n_lines, 2)))"))
-        .selectExpr(
-            "nome",
-            "n_lines",
-            "length",
-            "transform(bought, b -> struct(b.product_no AS product_no, b.count / n_lines / length AS weight)) AS profile",
-        )
+        .withColumn("length", computed_once(length))
+        .select("nome", "n_lines", F.transform("bought", scaled).alias("profile"))
     )
 
 
@@ -68,7 +78,7 @@ def _cluster(profiles: DataFrame, dimensions: int, n_segments: int) -> DataFrame
         return profiles.withColumn("segment", F.lit(1))
     features = _sparse_vector(F.col("profile"), dimensions)
     training = (
-        profiles.repartition(-(-n_profiles // _PROFILES_PER_PARTITION), "nome")
+        profiles.repartition(math.ceil(n_profiles / _PROFILES_PER_PARTITION), "nome")
         .sortWithinPartitions("nome")
         .select(features.alias("features"))
     )
@@ -76,20 +86,21 @@ def _cluster(profiles: DataFrame, dimensions: int, n_segments: int) -> DataFrame
     assigned = model.transform(profiles.withColumn("features", features))
     members = assigned.select("nome", "n_lines", "profile", (F.col("prediction") + 1).alias("segment"))
     used = {number for number, size in enumerate(model.summary.clusterSizes, 1) if size}
-    return _fill_segments(members, sorted(set(range(1, n_segments + 1)) - used))
+    return fill_empty_segments(members, sorted(set(range(1, n_segments + 1)) - used))
 
 
-def _fill_segments(members: DataFrame, empty: list[int]) -> DataFrame:
-    """Give each empty segment one profile of its own, as far as other segments can spare one."""
-    if not empty:
-        return members
-    kept = members.groupBy("segment").agg(F.min("profile").alias("profile")).drop("segment")
-    spare = members.select("profile").subtract(kept).orderBy("profile").limit(len(empty))
-    moves = spare.agg(F.sort_array(F.collect_list("profile")).alias("spare")).select(
-        F.inline(F.arrays_zip("spare", F.lit(empty))).alias("profile", "moved_to")
+def _distances(entries: DataFrame, means: DataFrame) -> DataFrame:
+    """For a profile of length 1, the squared distance to a mean is 1 - 2 (profile . mean) + mean . mean."""
+    lengths = means.groupBy("segment").agg(F.expr("sum(mean * mean) AS squared_length"))
+    overlaps = (
+        look_up(entries, means, ["segment", "product_no"], salt_by="nome")
+        .groupBy("nome", "n_lines", "segment")
+        .agg(F.expr("sum(weight * mean) AS overlap"))
+    )
+    # One row per segment.
+    return attach(overlaps, F.broadcast(lengths), ["segment"]).selectExpr(
+        "nome", "n_lines", "segment", "greatest(1 - 2 * overlap + squared_length, 0) AS distance"
     )
-    moved = attach(members, moves, ["profile"], "left")
-    return moved.withColumn("segment", F.coalesce("moved_to", "segment")).drop("moved_to")
 
 
 def _sparse_vector(profile: Column, dimensions: int) -> Column:

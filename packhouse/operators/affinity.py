@@ -4,6 +4,7 @@ No order is ever expanded into its pairs or subsets, and no product's orders mee
 batch of orders becomes a 0/1 matrix that is counted where it lies, and Spark adds up the batches.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -103,7 +104,7 @@ def _larger_candidates(frequent: DataFrame, size: int) -> DataFrame:
 def _count_candidates(orders: DataFrame, candidates: DataFrame) -> DataFrame | None:
     """The candidates with their ``n_orders``, or None if there are none. Many take several passes."""
     numbered = checkpoint(candidates.withColumn("id", F.monotonically_increasing_id()))
-    n_passes = -(-numbered.count() // CANDIDATES_PER_PASS)
+    n_passes = math.ceil(numbered.count() / CANDIDATES_PER_PASS)
     if n_passes == 0:
         return None
     counts = (_count_sets(orders, numbered.where(batch_of("id", n_passes) == each)) for each in range(n_passes))

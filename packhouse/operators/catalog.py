@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from packhouse.form import BASKET_LAYOUT, PROMOTION_MARK, Basket
 from packhouse.functions import headers
-from packhouse.functions.cells import clean
+from packhouse.functions.cells import clean, computed_once
 from packhouse.functions.quantities import is_pulp
 
 
@@ -47,7 +47,8 @@ def item_headers(rounds: DataFrame, baskets: Sequence[Basket]) -> DataFrame:
     """Each round's named items. On basket forms ``header`` is rewritten for pricing; ``written`` is not."""
     header = F.col("header")
     rewritten = F.when(F.col("layout") == BASKET_LAYOUT, headers.rewrite_header(header)).otherwise(header)
-    return drop_unnamed(header_table(rounds, baskets)).withColumns({"header": rewritten, "written": header})
+    named = drop_unnamed(header_table(rounds, baskets))
+    return named.withColumn("written", header).withColumn("header", computed_once(rewritten))
 
 
 def price_items(items: DataFrame) -> DataFrame:
@@ -60,13 +61,8 @@ def price_items(items: DataFrame) -> DataFrame:
     return (
         items.withColumn("listed", ~headers.is_payment_question("header"))
         .withColumns({"label": label, "price_text": price_text})
-        .withColumns(
-            {
-                "produto": headers.extract_product("label"),
-                "medida": headers.extract_unit("label"),
-                "preco": headers.parse_price("price_text"),
-            }
-        )
+        .withColumn("preco", computed_once(headers.parse_price("price_text")))
+        .withColumns({"produto": headers.extract_product("label"), "medida": headers.extract_unit("label")})
         .withColumn("is_pulp", is_pulp("produto"))
     )
 
@@ -85,3 +81,8 @@ def product_offers(items: DataFrame) -> DataFrame:
             "promo": F.col("header").contains(PROMOTION_MARK),
         }
     )
+
+
+def mark_repeated_products(offers: DataFrame) -> DataFrame:
+    """Add ``repeated``: whether the round offers the same product under another header as well."""
+    return offers.withColumn("repeated", F.count("*").over(Window.partitionBy("round_id", "product")) > 1)

@@ -7,6 +7,7 @@ from packhouse.distributed.joins import attach, broadcast_if_small
 from packhouse.functions.cells import digits
 from packhouse.functions.contacts import POSTCODE_DIGITS, valid_postcode
 from packhouse.functions.sums import sum_or_zero, to_cents
+from packhouse.operators.orders import with_hub
 
 # Zones are looked up by sector, the first four digits of a postal code.
 _SECTOR_SIZE = 10_000
@@ -39,9 +40,11 @@ def delivery_fees(slips: DataFrame, zones: DataFrame) -> DataFrame:
     """
     code = F.col("code")
     zone = F.get(F.filter("zones", lambda each: code.between(each.cep_from, each.cep_to)), 0)
-    located = slips.select(
-        "round_id", "nome", "cep", to_cents("total").alias("goods_total"), valid_postcode("cep").cast("int").alias("code")
-    ).withColumn("sector", F.floor(code / _SECTOR_SIZE))
+    located = (
+        slips.select("round_id", "nome", "cep", to_cents("total").alias("goods_total"))
+        .withColumn("code", valid_postcode("cep").cast("int"))
+        .withColumn("sector", F.floor(code / _SECTOR_SIZE))
+    )
     return (
         attach(located, broadcast_if_small(_zones_by_sector(zones)), ["sector"], "left")
         .withColumn("zone", zone)
@@ -55,9 +58,7 @@ def postcode_repair(responses: DataFrame, rounds: DataFrame) -> DataFrame:
 
     The response's own digits come first, then the hub's usual code for its address, then for its district.
     """
-    located = attach(responses, rounds.select("round_id", "hub_id"), ["round_id"]).withColumn(
-        "code", valid_postcode("cep")
-    )
+    located = with_hub(responses, rounds).withColumn("code", valid_postcode("cep"))
     own_digits = digits("cep")
     repaired = located.where("code IS NULL").withColumn(
         "digits", F.when(F.length(own_digits) == POSTCODE_DIGITS, own_digits)

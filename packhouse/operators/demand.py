@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from packhouse.functions.sums import count_orders
+
 GOODS = ("product", "unit")
 SERIES = ("hub_id", *GOODS)
 
@@ -28,7 +30,7 @@ def product_demand(calendar: DataFrame, offers: DataFrame, purchases: DataFrame)
     """What each round sold of each product on offer, zeros included, with a four-round moving average."""
     key = ["round_id", *GOODS]
     offered = offers.groupBy(*key).agg(F.min("preco").alias("preco"), F.bool_or("promo").alias("promo"))
-    sold = purchases.groupBy(*key).agg(F.count_distinct("response_id").alias("n_orders"), F.sum("qt").alias("qt"))
+    sold = purchases.groupBy(*key).agg(count_orders(F.col("repeated")).alias("n_orders"), F.sum("qt").alias("qt"))
     return (
         offered.join(sold, key, "left")
         .join(calendar, "round_id")

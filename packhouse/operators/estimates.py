@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from packhouse.distributed.checkpoints import checkpoint
 from packhouse.distributed.joins import attach
+from packhouse.operators.orders import with_hub
 from packhouse.operators.sales import with_delivery_month
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8%.
@@ -45,7 +46,7 @@ def reach_between(sketches: DataFrame, first_month: date | None = None, last_mon
 def order_quantiles(orders: DataFrame, rounds: DataFrame) -> DataFrame:
     """Median and upper quantiles of the value of fully priced orders, per hub and, under null, overall."""
     valued = orders.where("n_lines > 0 AND total IS NOT NULL")
-    values = checkpoint(attach(valued, rounds.select("round_id", "hub_id"), ["round_id"]).select("hub_id", "total"))
+    values = checkpoint(with_hub(valued, rounds).select("hub_id", "total"))
     grouped = values.select(
         F.explode(F.array("hub_id", F.lit(None))).alias("hub_id"), "total", F.col("total").cast("double").alias("value")
     )

@@ -5,34 +5,41 @@ from pyspark.sql import functions as F
 
 from packhouse.distributed.checkpoints import checkpoint
 from packhouse.distributed.components import with_component
-from packhouse.distributed.joins import attach
+from packhouse.distributed.joins import attach, look_up
 from packhouse.distributed.near_matches import one_edit_pairs
 from packhouse.functions.addresses import normalise_address, split_address
 from packhouse.functions.cells import digits, fold
 from packhouse.functions.contacts import mail_key, phone_key
+from packhouse.operators.orders import with_hub
+
+_ADDRESS_KEY = ("hub_id", "street", "house_no")
 
 # Shorter street names, such as "rua a" and "rua b", are too alike for one edit to be a typing error.
-_MIN_FUZZY_STREET = r"\S{5,}\z"
+_LONG_STREET_NAME = r"\S{5}\z"
 
 
 def name_variants(responses: DataFrame, rounds: DataFrame) -> DataFrame:
     """The pairs of names in a hub that are equal but for case, accents and spacing, or one edit apart."""
     names = checkpoint(
-        _with_hub(responses.where("nome IS NOT NULL"), rounds)
+        with_hub(responses.where("nome IS NOT NULL"), rounds)
         .groupBy("hub_id", "nome")
         .agg(F.count("*").alias("n"), F.min("response_id").alias("first_id"))
         .withColumn("text", fold("nome"))
     )
-    forms = checkpoint(names.groupBy("hub_id", "text").agg(F.min("first_id").alias("id"), F.count("*").alias("n_names")))
-    equal = forms.where("n_names > 1").selectExpr("id AS id_a", "id AS id_b", "0 AS distance")
-    related = equal.unionByName(one_edit_pairs(forms, ["hub_id"]).withColumn("distance", F.lit(1)))
+    folded = checkpoint(
+        names.groupBy("hub_id", "text").agg(F.min("first_id").alias("id"), F.count("*").alias("n_names"))
+    )
+    equal = folded.where("n_names > 1").selectExpr("id AS id_a", "id AS id_b", "0 AS distance")
+    related = equal.unionByName(one_edit_pairs(folded, ["hub_id"]).withColumn("distance", F.lit(1)))
 
-    spellings = attach(names, forms, ["hub_id", "text"]).select("id", F.struct("nome", "n"), "hub_id")
+    # Each pair of folded forms now becomes the pairs of their spellings, all of which are results.
+    spellings = attach(names, folded, ["hub_id", "text"]).select("id", F.struct("nome", "n"), "hub_id")
     pairs = attach(related, spellings.toDF("id_a", "one", "hub_id"), ["id_a"])
     pairs = attach(pairs, spellings.drop("hub_id").toDF("id_b", "other"), ["id_b"])
-    first, second = F.least("one", "other"), F.greatest("one", "other")
-    return pairs.where("distance = 1 OR one < other").select(
-        "hub_id", first.nome.alias("nome_a"), second.nome.alias("nome_b"), "distance", first.n.alias("n_a"), second.n.alias("n_b")
+    return (
+        pairs.where("distance = 1 OR one < other")
+        .withColumns({"a": F.least("one", "other"), "b": F.greatest("one", "other")})
+        .selectExpr("hub_id", "a.nome AS nome_a", "b.nome AS nome_b", "distance", "a.n AS n_a", "b.n AS n_b")
     )
 
 
@@ -42,16 +49,27 @@ def household_clusters(responses: DataFrame) -> DataFrame:
     A phone or mailbox is represented by its first response. Most responses then link a representative
     only to itself, which leaves a graph far smaller than the table.
     """
-    keyed = responses.select("response_id", "nome", phone_key("celular").alias("phone"), mail_key("email").alias("mail"))
-    linked = keyed
-    for key in ("phone", "mail"):
-        firsts = keyed.dropna(subset=key).groupBy(key).agg(F.min("response_id").alias(f"{key}_id"))
-        linked = attach(linked, firsts, [key], "left").drop(key)
-    linked = checkpoint(linked.withColumn("node", F.coalesce("phone_id", "mail_id", "response_id")))
+    keys = {"phone": phone_key("celular"), "mail": mail_key("email")}
+    # A response without either key stands for itself, so that such responses do not form one contact.
+    alone = F.when(F.coalesce(*keys).isNull(), F.col("response_id"))
+    contact = (*keys, "alone")
+    keyed = checkpoint(responses.withColumns(keys).select("response_id", "nome", *keys, alone.alias("alone")))
+    users = checkpoint(
+        keyed.groupBy(*contact, "nome").agg(F.min("response_id").alias("first_id"), F.count("*").alias("n"))
+    )
 
+    linked = users
+    for key in keys:
+        firsts = users.dropna(subset=key).groupBy(key).agg(F.min("first_id").alias(f"{key}_id"))
+        linked = attach(linked, firsts, [key], "left")
+    linked = checkpoint(linked.withColumn("node", F.coalesce("phone_id", "mail_id", "first_id")))
     members = with_component(linked, "node", linked.select("phone_id", "mail_id"), "household_id")
-    sizes = members.groupBy("household_id").agg(F.count("*").alias("n_responses"), F.count_distinct("nome").alias("n_names"))
-    return attach(members.select("response_id", "household_id"), sizes, ["household_id"], "left")
+
+    sizes = members.groupBy("household_id").agg(
+        F.sum("n").alias("n_responses"), F.count_distinct("nome").alias("n_names")
+    )
+    households = checkpoint(attach(members.select(*contact, "household_id").distinct(), sizes, ["household_id"]))
+    return look_up(keyed, households, contact, salt_by="response_id").drop("nome", *contact)
 
 
 def address_matching(responses: DataFrame, rounds: DataFrame) -> DataFrame:
@@ -62,38 +80,36 @@ def address_matching(responses: DataFrame, rounds: DataFrame) -> DataFrame:
     street's name. ``doorstep`` is the most used spelling and ``doorstep_id`` the first response sent there.
     """
     street, house_no = split_address(F.col("address"))
-    place = ("hub_id", "text", "house_no")
     addressed = checkpoint(
-        _with_hub(responses.where("endereco IS NOT NULL"), rounds)
+        with_hub(responses.where("endereco IS NOT NULL"), rounds)
         .withColumn("address", normalise_address("endereco"))
-        .withColumns({"text": street, "house_no": house_no})
-        .select("response_id", "round_id", "nome", "endereco", "bairro", *place)
-    ).where("text != ''")
-    spellings = checkpoint(
-        addressed.groupBy(*place, "bairro")
-        .agg(F.count("*").alias("n"), F.min("response_id").alias("id"))
-        .groupBy(*place)
-        .agg(
-            F.sum("n").alias("n"),
-            F.min("id").alias("id"),
-            fold(F.max_by("bairro", F.struct(F.isnotnull("bairro"), "n", "bairro"))).alias("district"),
-        )
-    )
-    comparable = spellings.where(F.col("text").rlike(_MIN_FUZZY_STREET)).withColumn("street_digits", digits("text"))
-    typos = one_edit_pairs(comparable, ["hub_id", "district", "house_no", "street_digits"])
-    resolved = with_component(spellings, "id", typos, "doorstep_id")
-    labels = resolved.groupBy("doorstep_id").agg(
-        F.max_by(F.concat_ws(", ", "text", "house_no"), F.struct("n", -F.col("id"))).alias("doorstep")
-    )
-    doorsteps = attach(resolved.select(*place, "doorstep_id"), labels, ["doorstep_id"])
+        .withColumns({"street": street, "house_no": house_no})
+        .select("response_id", "round_id", "nome", "endereco", "bairro", *_ADDRESS_KEY)
+    ).where("street != ''")
+    placed = checkpoint(look_up(addressed, _doorsteps(addressed), _ADDRESS_KEY, salt_by="response_id"))
 
-    placed = checkpoint(attach(addressed, doorsteps, place, "left"))
     drop = ("round_id", "doorstep_id")
-    drops = placed.groupBy(*drop).agg(F.count_distinct(F.struct("nome")).alias("n_slips"))
-    return attach(placed, drops, drop, "left").select(
+    drops = checkpoint(placed.groupBy(*drop).agg(F.count_distinct(F.struct("nome")).alias("n_slips")))
+    return look_up(placed, drops, drop, salt_by="response_id").select(
         "response_id", "round_id", "hub_id", "nome", "endereco", "doorstep_id", "doorstep", "n_slips"
     )
 
 
-def _with_hub(responses: DataFrame, rounds: DataFrame) -> DataFrame:
-    return attach(responses, rounds.select("round_id", "hub_id"), ["round_id"])
+def _doorsteps(addressed: DataFrame) -> DataFrame:
+    """One stored row per distinct street and number, with the doorstep that it is a spelling of."""
+    usual_district = fold(F.max_by("bairro", F.struct(F.isnotnull("bairro"), "n", "bairro")))
+    spellings = checkpoint(
+        addressed.groupBy(*_ADDRESS_KEY, "bairro")
+        .agg(F.count("*").alias("n"), F.min("response_id").alias("id"))
+        .groupBy(*_ADDRESS_KEY)
+        .agg(F.sum("n").alias("n"), F.min("id").alias("id"), usual_district.alias("district"))
+    )
+    comparable = spellings.where(F.col("street").rlike(_LONG_STREET_NAME)).withColumns(
+        {"text": F.col("street"), "street_digits": digits("street")}
+    )
+    typos = one_edit_pairs(comparable, ["hub_id", "district", "house_no", "street_digits"])
+    resolved = with_component(spellings, "id", typos, "doorstep_id")
+
+    most_used = F.max_by(F.concat_ws(", ", "street", "house_no"), F.struct("n", "street"))
+    labels = resolved.groupBy("doorstep_id").agg(most_used.alias("doorstep"))
+    return checkpoint(attach(resolved.select(*_ADDRESS_KEY, "doorstep_id"), labels, ["doorstep_id"]))

@@ -17,6 +17,11 @@ def with_sent_at(responses: DataFrame) -> DataFrame:
     return responses.withColumn("sent_at", parse_form_time("ts"))
 
 
+def with_hub(responses: DataFrame, rounds: DataFrame) -> DataFrame:
+    """The responses of known rounds, with their ``hub_id``."""
+    return attach(responses, rounds.select("round_id", "hub_id"), ["round_id"])
+
+
 def order_totals(responses: DataFrame, lines: DataFrame) -> DataFrame:
     """Every response with the sums of its lines; a response without lines sums to zero.
 

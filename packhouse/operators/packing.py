@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from packhouse.distributed.joins import attach
 from packhouse.distributed.ordering import pin_order, running_sum
 from packhouse.form import Basket
+from packhouse.functions.sums import count_orders
 from packhouse.operators.pricing import explode_choices
 from packhouse.operators.slips import CUSTOMER_KEY
 
@@ -25,12 +26,13 @@ def harvest_list(purchases: DataFrame, baskets: Sequence[Basket]) -> DataFrame:
     """How much of each product all hubs need per delivery day, with baskets broken into their contents."""
     is_basket = F.col("is_basket")
     products = F.when(is_basket, basket_contents(baskets)).otherwise(F.array("product"))
+    may_repeat = F.col("repeated") | (F.col("unit") == _BASKET_UNIT)
     key = ("delivery_date", "product", "unit")
     return (
         purchases.withColumn("unit", F.when(is_basket, _BASKET_UNIT).otherwise(F.col("unit")))
         .withColumn("product", F.explode(products))
         .groupBy(*key, "hub_id")
-        .agg(F.sum("qt").alias("qt"), F.count_distinct("response_id").alias("n_orders"))
+        .agg(F.sum("qt").alias("qt"), count_orders(may_repeat).alias("n_orders"))
         .groupBy(*key)
         .agg(
             F.sum("qt").cast("decimal(22,1)").alias("qt"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from packhouse.distributed.checkpoints import checkpoint
 from packhouse.distributed.joins import look_up
 from packhouse.form import FIXED_FIELDS, Basket
-from packhouse.functions.cells import clean
+from packhouse.functions.cells import clean, computed_once
 from packhouse.functions.quantities import line_total, parse_quantity, relabel_choices
 
 # Row numbers serve as response ids in downloaded sheets, so an id is unique only within its round.
@@ -52,14 +52,14 @@ def join_catalog(responses: DataFrame, lists: DataFrame, baskets: Sequence[Baske
         .select("*", F.inline("items"))
         # Nine cells in ten are null, and are dropped before any text is touched.
         .where(is_basket | answer.isNotNull())
-        .withColumn("resp", _computed_once(cell))
+        .withColumn("resp", computed_once(cell))
         .drop("items", "chosen", "answers")
     )
 
 
 def price_cells(answered: DataFrame) -> DataFrame:
     """Add the billed quantity ``qt`` and the exact value ``total`` to cells that know their item."""
-    counted = answered.withColumn("qt", _computed_once(parse_quantity("resp", F.col("is_pulp"))))
+    counted = answered.withColumn("qt", computed_once(parse_quantity("resp", F.col("is_pulp"))))
     return counted.withColumn("total", line_total(F.col("qt"), F.col("preco")))
 
 
@@ -73,8 +73,3 @@ def explode_choices(answered: DataFrame, separator: str = ", ") -> DataFrame:
     """One row per flavour named in a pulp answer, as ``choice`` and, from 1, ``choice_no``."""
     choices = F.posexplode(F.split("resp", separator)).alias("choice_no", "choice")
     return answered.where("is_pulp").select("*", choices).withColumn("choice_no", F.col("choice_no") + 1)
-
-
-def _computed_once(value: Column) -> Column:
-    """The value as a one-row generator. Spark would otherwise copy its expression into any filter on it."""
-    return F.explode(F.array(value))

@@ -1,16 +1,12 @@
-"""Revenue by hub, month and product, and what customers are worth over time."""
+"""Revenue by hub, month and product."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from packhouse.distributed.checkpoints import checkpoint
-from packhouse.distributed.ordering import pin_order, running_sum
+from packhouse.functions.sums import count_orders
 
-_REVENUE_TYPE = "decimal(35,3)"
-_TOP_SCORE = 5
-
-# The subtotals of the revenue report, by the name of their grain.
-_SUBTOTALS = {"hub_month": ["hub_id", "delivery_month"], "hub": ["hub_id"], "month": ["delivery_month"], "all": []}
+# The subtotals of the revenue report, in the order of the grouping ids of a cube over hub and month.
+_SUBTOTAL_GRAINS = ["hub_month", "hub", "month", "all"]
 
 
 def with_delivery_month(purchases: DataFrame) -> DataFrame:
@@ -24,28 +20,26 @@ def revenue_rollup(purchases: DataFrame) -> DataFrame:
     An order has one hub, month and name. Lines are therefore first summed per name, after which order
     counts simply add up and only those far fewer rows are copied for the subtotals.
     """
+    hub_month = ("hub_id", "delivery_month")
     sums = [F.sum(measure).alias(measure) for measure in ("n_lines", "n_orders", "revenue")]
-    order = ("hub_id", "delivery_month", "nome", "response_id")
-    by_name = (
-        with_delivery_month(purchases)
-        .groupingSets([[*order, "product"], order], *order, "product")
-        .agg(F.count("*").alias("n_lines"), F.lit(1).alias("n_orders"), F.sum("total").alias("revenue"))
-        .groupBy("hub_id", "delivery_month", "product", "nome")
-        .agg(*sums)
+
+    def by_name(n_orders: Column, *detail: str) -> DataFrame:
+        grouped = with_delivery_month(purchases).groupBy(*hub_month, *detail, "nome")
+        return grouped.agg(F.count("*").alias("n_lines"), n_orders.alias("n_orders"), F.sum("total").alias("revenue"))
+
+    products = (
+        by_name(count_orders(F.col("repeated")), "product")
+        .groupBy(*hub_month, "product")
+        .agg(F.lit("hub_month_product").alias("grain"), *sums, F.count("nome").alias("n_customers"))
     )
-    grain = F.col("grain")
-    grains = F.when(F.isnull("product"), F.lit(list(_SUBTOTALS))).otherwise(F.lit(["hub_month_product"]))
-    blanked = {
-        column: F.when(~grain.isin([name for name, kept in _SUBTOTALS.items() if column not in kept]), F.col(column))
-        for column in ("hub_id", "delivery_month")
-    }
-    key = ("grain", "hub_id", "delivery_month", "product")
-    return (
-        by_name.withColumn("grain", F.explode(grains))
-        .withColumns(blanked)
-        .groupBy(*key)
-        .agg(*sums, F.count_distinct("nome").alias("n_customers"))
-        .select(*key, "n_lines", "n_orders", "n_customers", F.col("revenue").cast(_REVENUE_TYPE))
+    grain = F.get(F.lit(_SUBTOTAL_GRAINS), F.grouping_id().cast("int")).alias("grain")
+    subtotals = (
+        by_name(F.count_distinct("response_id"))
+        .cube(*hub_month)
+        .agg(grain, *sums, F.count_distinct("nome").alias("n_customers"))
+    )
+    return products.unionByName(subtotals, allowMissingColumns=True).select(
+        "grain", *hub_month, "product", "n_lines", "n_orders", "n_customers", F.col("revenue").cast("decimal(35,3)")
     )
 
 
@@ -61,70 +55,7 @@ def top_products(purchases: DataFrame, places: int = 10) -> DataFrame:
         with_delivery_month(purchases)
         .groupBy("hub_id", "delivery_month", "product", "unit")
         .agg(F.sum("total").alias("revenue"))
-        .select("hub_id", "delivery_month", place.alias("place"), "product", "unit", "revenue", share.alias("revenue_share"))
+        .withColumns({"place": place, "revenue_share": share})
         .where(F.col("place") <= places)
+        .select("hub_id", "delivery_month", "place", "product", "unit", "revenue", "revenue_share")
     )
-
-
-def customer_retention(purchases: DataFrame) -> DataFrame:
-    """For each hub's monthly cohort of new customers, how many ordered in each month since."""
-    cohort = ("hub_id", "cohort_month")
-    # Every window and list below holds at most one entry per month, or per pair of months.
-    active = (
-        with_delivery_month(purchases.where("nome IS NOT NULL"))
-        .select("hub_id", "nome", "delivery_month")
-        .distinct()
-        .withColumn("cohort_month", F.min("delivery_month").over(Window.partitionBy("hub_id", "nome")))
-        .groupBy(*cohort, "delivery_month")
-        .count()
-    )
-    cohorts = (
-        active.withColumn("last_month", F.max("delivery_month").over(Window.partitionBy("hub_id")))
-        .groupBy(*cohort, "last_month")
-        .agg(F.map_from_entries(F.collect_list(F.struct(_months_since_cohort("delivery_month"), "count"))).alias("active"))
-    )
-    return (
-        cohorts.withColumn("months_since", F.explode(F.sequence(F.lit(0), _months_since_cohort("last_month"))))
-        .selectExpr(*cohort, "months_since", "active[0] AS cohort_size", "coalesce(active[months_since], 0) AS n_active")
-        .withColumn("retention", F.col("n_active") / F.col("cohort_size"))
-    )
-
-
-def customer_value(purchases: DataFrame) -> DataFrame:
-    """Recency, frequency and spending of every name, each with an exact quintile score from 1 to 5."""
-    by_name = checkpoint(
-        purchases.groupBy("nome").agg(
-            F.max("delivery_date").alias("last_date"),
-            F.count_distinct("round_id").alias("n_rounds"),
-            F.sum("total").alias("spend"),
-        )
-    )
-    today = F.lit(by_name.agg(F.max("last_date")).first()[0]).cast("date")
-    days_since = F.datediff(today, "last_date").alias("days_since")
-    customers = by_name.where("nome IS NOT NULL").select("nome", days_since, "n_rounds", "spend")
-    merits = {"recency_score": -F.col("days_since"), "frequency_score": F.col("n_rounds"), "spend_score": F.col("spend")}
-    return customers.withColumns(_quintile_scores(customers, merits))
-
-
-def _months_since_cohort(month: str) -> Column:
-    return F.months_between(month, "cohort_month").cast("int")
-
-
-def _quintile_scores(rows: DataFrame, merits: dict[str, Column]) -> dict[str, Column]:
-    """Score each merit by the share of rows that are strictly worse.
-
-    Only the lowest value of each score is collected, which is five values per merit at most.
-    """
-    histogram = (
-        rows.select(*(merit.cast(_REVENUE_TYPE).alias(name) for name, merit in merits.items()))
-        .unpivot([], list(merits), "merit", "value")
-        .groupBy("merit", "value")
-        .count()
-    )
-    score = F.expr(f"1 + {_TOP_SCORE} * (running - count) DIV overall").alias("score")
-    ranked = running_sum(pin_order(histogram, ["merit", "value"]), ["merit"], "count")
-    floors = ranked.groupBy("merit", score).agg(F.min("value")).collect()
-    scores = dict.fromkeys(merits, F.lit(1))
-    for name, reached, floor in sorted(floors):
-        scores[name] = F.when(merits[name] >= floor, reached).otherwise(scores[name])
-    return scores

@@ -12,7 +12,7 @@ from packhouse.distributed.ordering import number_rows, pin_order
 from packhouse.functions.contacts import contact_line, delivery_line, postcode_key
 from packhouse.functions.formatting import format_money, format_quantity, format_raw, or_missing, with_currency
 from packhouse.functions.sums import strict_sum
-from packhouse.operators.orders import with_submission_id
+from packhouse.operators.orders import order_totals, with_submission_id
 from packhouse.operators.pricing import RESPONSE_KEY
 
 CUSTOMER_KEY = ("round_id", "nome")
@@ -43,7 +43,7 @@ def number_stops(customers: DataFrame) -> DataFrame:
     return number_rows(pin_order(customers, ["round_id", *ROUTE_ORDER]), ["round_id"], "stop_no")
 
 
-def customer_slips(orders: DataFrame, rounds: DataFrame) -> DataFrame:
+def customer_slips(responses: DataFrame, lines: DataFrame, rounds: DataFrame) -> DataFrame:
     """One row per round and name, with its place on the route, its contact details and its sums.
 
     All contact details come from one source response: the first to answer the leftmost item that the
@@ -51,7 +51,7 @@ def customer_slips(orders: DataFrame, rounds: DataFrame) -> DataFrame:
     """
     source = F.min(F.struct(F.isnull("first_item"), "first_item", "response_id", *_CONTACT_FIELDS))
     slips = (
-        with_layout(orders, rounds)
+        order_totals(with_layout(responses, rounds), lines)
         .groupBy(*CUSTOMER_KEY, "windowed")
         .agg(_first_on_route().alias("route"), source.alias("source"), *_slip_sums())
     )

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse.distributed.checkpoints import checkpoint
-from packhouse.distributed.joins import attach
 from packhouse.distributed.partitions import spread
 from packhouse.form import Basket
 from packhouse.operators import catalog, demand, downloads, orders, pricing, slips
@@ -53,8 +52,8 @@ class Forms:
     @cached_property
     def offer_lists(self) -> DataFrame:
         """The offers of each round in one stored row."""
-        offers = catalog.product_offers(self.items)
-        return pricing.price_lists(offers, ["hub_id", "delivery_date"], ["product", "unit", "promo"])
+        offers = catalog.mark_repeated_products(catalog.product_offers(self.items))
+        return pricing.price_lists(offers, ["hub_id", "delivery_date"], ["product", "unit", "promo", "repeated"])
 
 
 @dataclass(frozen=True)
@@ -90,10 +89,8 @@ class OrderBook:
         return replace(self, responses=self.responses.where(F.col("nome") == F.lit(name)))
 
     def for_rounds(self, condition: Column) -> Self:
-        """Only the rounds that meet a condition, with their responses."""
-        rounds = self.rounds.where(condition)
-        responses = attach(self.responses, rounds.select("round_id"), ["round_id"], "left_semi")
-        return replace(self, forms=replace(self.forms, rounds=rounds), responses=responses)
+        """Only the forms that meet a condition. Responses to other rounds then give no lines and no slips."""
+        return replace(self, forms=replace(self.forms, rounds=self.rounds.where(condition)))
 
     @property
     def rounds(self) -> DataFrame:
@@ -119,7 +116,7 @@ class OrderBook:
     @cached_property
     def slips(self) -> DataFrame:
         """One row per round and customer, with all that their slip shows besides its lines."""
-        return slips.customer_slips(self.orders, self.rounds)
+        return slips.customer_slips(self.responses, self.lines, self.rounds)
 
     @cached_property
     def offered_lines(self) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.distributed.partitions import batch_of
 from packhouse.jobs import history
-from packhouse.operators import matching, sales
+from packhouse.operators import loyalty, matching
 from packhouse.order_book import OrderBook, load_responses
 from packhouse.plans.outputs import output_folder
 from packhouse.sources.tables import Tables
@@ -22,12 +22,12 @@ def customer_directory(spark: SparkSession, data_dir: str, output: str | None =
 
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each hub's new customers of a month keep ordering in the months after."""
-    return sales.customer_retention(OrderBook.load(spark, data_dir).purchases)
+    return loyalty.customer_retention(OrderBook.load(spark, data_dir).purchases)
 
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's scores for recency, frequency and spending."""
-    return sales.customer_value(OrderBook.load(spark, data_dir).purchases)
+    return loyalty.customer_value(OrderBook.load(spark, data_dir).purchases)
 
 
 def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse import form
-from packhouse.jobs import change_merge, consolidation, intake, round_reports
+from packhouse.jobs import change_merge, consolidation, intake, publishing, round_reports
 from packhouse.operators import downloads, sheets
 from packhouse.plans.outputs import output_folder
 from packhouse.sources.csv_files import land_downloads
@@ -98,4 +98,5 @@ def _layout_reports(
     output = output_folder(tables.spark, tables.folder, output)
     rounds = tables.rounds.where(F.col("layout") == layout)
     landed = land_downloads(tables.exports.join(rounds, "round_id", "left_semi"), f"{output}/landed")
-    return round_reports.build_reports(landed, rounds, baskets, output, audit=audit, snapshots=snapshots)
+    records = round_reports.build_reports(landed, rounds, baskets, output, audit=audit, snapshots=snapshots)
+    return publishing.as_written(records)

@@ -1,5 +1,6 @@
 WITH prices AS (
-    SELECT round_id AS source, hub_id, delivery_date, product, unit, min(preco) AS preco FROM {product_offers} GROUP BY ALL
+    SELECT round_id AS source, hub_id, delivery_date, product, unit, min(preco) AS preco
+    FROM {product_offers} GROUP BY ALL
 ), steps AS (
     SELECT source AS round_id, lag(source) OVER (PARTITION BY hub_id ORDER BY delivery_date, source) AS prev_round_id
     FROM (SELECT DISTINCT source, hub_id, delivery_date FROM prices)

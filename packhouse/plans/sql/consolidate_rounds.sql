@@ -4,7 +4,8 @@ chosen AS (
     UNION ALL BY NAME
     SELECT 'responses' AS source, * FROM form_responses ANTI JOIN kept USING (round_id)
     UNION ALL BY NAME
-    SELECT 'wide' AS source, * FROM {wide_sheet_rows} ANTI JOIN kept USING (round_id) ANTI JOIN form_responses USING (round_id)
+    SELECT 'wide' AS source, * FROM {wide_sheet_rows}
+    ANTI JOIN kept USING (round_id) ANTI JOIN form_responses USING (round_id)
 )
 SELECT round_id, row_number() OVER (PARTITION BY round_id ORDER BY response_id) AS row_no, source,
     nullif(nullif(trim(COLUMNS(['ts', 'nome', 'cep']), e' \t'), ''), 'NA'),

@@ -3,7 +3,8 @@ WITH active AS (
         max(delivery_month) OVER (PARTITION BY hub_id) AS last_month
     FROM (SELECT DISTINCT hub_id, nome, delivery_month FROM {monthly_purchases} WHERE nome IS NOT NULL)
 ), months AS (
-    SELECT hub_id, cohort_month, unnest(generate_series(0, date_diff('month', cohort_month, last_month))) AS months_since
+    SELECT hub_id, cohort_month,
+        unnest(generate_series(0, date_diff('month', cohort_month, last_month))) AS months_since
     FROM (SELECT DISTINCT hub_id, cohort_month, last_month FROM active)
 )
 SELECT hub_id, cohort_month, months_since::INTEGER AS months_since, count(DISTINCT nome) AS cohort_size,

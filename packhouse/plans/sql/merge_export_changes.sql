@@ -2,7 +2,8 @@ WITH steps AS (
     SELECT round_id, export_id, lag(export_id) OVER (PARTITION BY round_id ORDER BY downloaded_at, export_id) AS before
     FROM {download_verdicts} WHERE status = 'accepted'
 ), sheet_rows AS (
-    SELECT export_id AS source, row_no, ts, nome, row_number() OVER (PARTITION BY export_id, ts, nome ORDER BY row_no) AS k,
+    SELECT export_id AS source, row_no, ts, nome,
+        row_number() OVER (PARTITION BY export_id, ts, nome ORDER BY row_no) AS k,
         to_json([celular, email, endereco, bairro, cep, pagamento, entrega, cesta] || answers)::VARCHAR AS content
     FROM {bind_identity}
 ),

@@ -1,5 +1,6 @@
 SELECT round_id, nome, count(*) OVER customer AS n_responses, response_id AS last_response_id, total AS last_total,
-    CASE WHEN count(total) OVER customer = n_responses THEN sum(total) OVER customer END::DECIMAL(35, 3) AS billed_total,
+    CASE WHEN count(total) OVER customer = n_responses THEN sum(total) OVER customer END::DECIMAL(35, 3)
+        AS billed_total,
     (billed_total - total)::DECIMAL(35, 3) AS excess
 FROM {order_totals}
 WHERE nome IS NOT NULL

@@ -32,9 +32,10 @@ def stage_round(spark: SparkSession, data_dir: str, output: str | None = None, t
 
 def encode_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every response to a basket form and every basket: 1 if chosen, 0 if not, null without a choice."""
-    book = OrderBook.load(spark, data_dir).for_rounds(F.col("layout") == BASKET_LAYOUT)
+    book = OrderBook.load(spark, data_dir)
+    asked = book.responses.join(book.rounds.where(F.col("layout") == BASKET_LAYOUT), "round_id", "left_semi")
     flags = F.posexplode(pricing.encode_baskets(book.forms.baskets)).alias("index", "chosen")
-    return book.responses.select("response_id", "round_id", flags).selectExpr(
+    return asked.select("response_id", "round_id", flags).selectExpr(
         "response_id", "index + 1 AS basket_no", "round_id", "int(chosen) AS chosen"
     )
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from packhouse.distributed.checkpoints import checkpoint
-from packhouse.distributed.joins import attach
-from packhouse.operators.orders import with_sent_at
+from packhouse.operators.orders import with_hub, with_sent_at
 from packhouse.operators.pricing import clean_responses
 from packhouse.operators.slips import CUSTOMER_KEY
 from packhouse.order_book import Forms, OrderBook
@@ -77,7 +76,7 @@ def track_hourly_intake(responses: DataFrame, forms: Forms, output: str) -> Data
     def add_batch(batch: DataFrame, load: str) -> None:
         book = OrderBook.for_arrivals(forms, batch)
         undated.write(with_sent_at(book.responses).where("sent_at IS NULL"), load=load)
-        timed = attach(book.orders.where("sent_at IS NOT NULL"), book.rounds.select("round_id", "hub_id"), ["round_id"])
+        timed = with_hub(book.orders.where("sent_at IS NOT NULL"), book.rounds)
         as_orders = {
             "hour_start": F.window("sent_at", "1 hour").start,
             "n_responses": F.lit(1),
@@ -86,11 +85,8 @@ def track_hourly_intake(responses: DataFrame, forms: Forms, output: str) -> Data
         arrived = checkpoint(_merge_double_clicks(timed.withColumns(as_orders)))
         log.write(arrived, load=load)
         touched = _merge_double_clicks(log.read_matching(arrived.select(*_HOUR_KEY)))
-        hours.write(
-            touched.groupBy(*_HOUR_KEY).agg(
-                F.sum("n_responses").alias("n_responses"), F.count("*").alias("n_orders"), F.sum("worth").alias("order_value")
-            )
-        )
+        figures = ("sum(n_responses) AS n_responses", "count(*) AS n_orders", "sum(worth) AS order_value")
+        hours.write(touched.groupBy(*_HOUR_KEY).agg(*map(F.expr, figures)))
 
     return for_each_batch(responses, add_batch, [hours, undated, log])
 

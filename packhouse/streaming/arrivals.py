@@ -1,5 +1,6 @@
 """Reading arriving files as a stream, and handing its batches to a stored table."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ def replay(table: DataFrame, id_column: str, folder: str, n_batches: int = 3) ->
     if not copy.versions():
         table.withColumn("batch", batch_of(id_column, n_batches)).write.partitionBy("batch").parquet(copy.next_path())
     n_files = len(spark.read.schema(table.schema).parquet(copy.current_path()).inputFiles())
-    return read_arrivals(spark, copy.current_path(), table.schema, max(1, -(-n_files // n_batches)))
+    return read_arrivals(spark, copy.current_path(), table.schema, max(1, math.ceil(n_files / n_batches)))
 
 
 def for_each_batch(

@@ -67,7 +67,7 @@ FIELDS = {
     "entrega": ["Entre 7h e 10h", "ENTREGA livre", "enentretre"],
     "cesta": ["cesta média", "CESTA PEQUENA ou CESTA GRANDE", "CESTA MEDIA"],
 }
-FILE_NAMES = ["respostas.csv", "respostas.csv", "Feira.CSV", "respostas/respostas: 50%.csv.csv", "", "çã" * 200, "x.csv\n"]
+FILE_NAMES = [*["respostas.csv"] * 2, "Feira.CSV", "respostas/respostas: 50%.csv.csv", "", "çã" * 200, "x.csv\n"]
 LAYOUTS = ["basket", "window", "wide", "basket", "other"]
 
 FIRST_ID = 9_000_000
@@ -149,12 +149,13 @@ def _wide_rows(chance: random.Random) -> list[dict]:
 def _exports(chance: random.Random, rounds: list[dict], choice_texts: list[str]) -> list[dict]:
     texts = [(each["round_id"], text) for each in rounds[:5] for text in _snapshots(chance, each, choice_texts)]
     top = ",".join(IDENTITY_HEADERS.values())
-    unsound = [None, "", BYTE_ORDER_MARK, "\r\n\n", " ", "<html>500</html>", f'{top}\n"cut', f'{top}\na"b"', f'{top}\n"a"b']
+    unsound = [None, "", BYTE_ORDER_MARK, "\r\n\n", " ", "<html>500</html>"]
+    unsound += [f'{top}\n"cut', f'{top}\na"b"', f'{top}\n"a"b']
     unsound += [f'{top}\n"a"\r', 2 * BYTE_ORDER_MARK + top, f"{top},CEP,BAIRRO", top.replace("CEP", "cep") + ",BAIRRO"]
     texts += [(FIRST_ID + 2, text) for text in unsound]
     texts += [(UNKNOWN_ROUND, top), (UNKNOWN_ROUND, '"'), (UNKNOWN_ROUND, "CEP"), (FIRST_ID + 9, f"{top},Figo - R$ 1")]
     texts += [(FIRST_ID + 14, f'\n{top}\r\n\r\n,,,\n""\n \n"""",a\rb," NA ",,,,"1\r\n2",x\r')]
-    exports = [an_export(-index, round_id, text, chance.randrange(3)) for index, (round_id, text) in enumerate(texts, 1)]
+    exports = [an_export(-index, *download, hour=chance.randrange(3)) for index, download in enumerate(texts, 1)]
     return exports + chance.choices(exports, k=8)
 
 

@@ -26,7 +26,8 @@ def test_households_are_the_connected_responses(spark, awkward_tables):
     for response_id, row in responses.items():
         names[household[response_id]].append(row["nome"])
 
-    expected = [(member, first, len(names[first]), len(set(names[first]) - {None})) for member, first in household.items()]
+    sizes = {first: (len(given), len(set(given) - {None})) for first, given in names.items()}
+    expected = [(member, first, *sizes[first]) for member, first in household.items()]
     assert rows_of(customers.household_clusters(spark, awkward_tables)) == sorted(expected)
 
 
@@ -47,7 +48,8 @@ def test_spellings_of_one_address_share_a_doorstep(spark):
         for number, address in enumerate([*typed, None, "NA", "???"])
     ]
     responses.append(a_response(99, round_id=2, endereco=typed[0], bairro="Centro"))
-    matched = matching.address_matching(responses_of(spark, *responses), rounds_of(spark, a_round(1), a_round(2, hub_id=2)))
+    rounds = rounds_of(spark, a_round(1), a_round(2, hub_id=2))
+    matched = matching.address_matching(responses_of(spark, *responses), rounds)
 
     expected = [(typed.index(address), typed.index(same[0]), len(same)) for same in doorsteps for address in same]
     assert rows_of(matched, "response_id", "doorstep_id", "n_slips") == [*expected, (99, 99, 1)]
@@ -86,7 +88,8 @@ def test_pair_counts_survive_splitting_a_batch_with_many_products(spark, monkeyp
 @pytest.mark.parametrize("block_size", [7, 1024])
 def test_vehicle_runs_do_not_depend_on_how_the_route_is_split(spark, block_size):
     chance, capacity = random.Random(13), 20
-    routes = {1: [chance.choice([0, 1, 1, 2, 5, 20, 33]) for _ in range(300)], 2: [1] * 60 + [0] * 60 + [1], 3: [4], 4: [0]}
+    mixed = [chance.choice([0, 1, 1, 2, 5, 20, 33]) for _ in range(300)]
+    routes = {1: mixed, 2: [1] * 60 + [0] * 60 + [1], 3: [4], 4: [0]}
     expected = []
     for round_id, loads in routes.items():
         runs = []

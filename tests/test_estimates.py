@@ -48,14 +48,15 @@ def test_quantiles_are_totals_near_the_right_rank(spark, medium_tables):
 
 
 def test_a_quantile_too_long_for_a_double_is_still_one_of_the_totals(spark):
-    huge = Decimal("999999999989000000000.015")
-    orders = frame(spark, "round_id bigint, n_lines bigint, total decimal(35,3)", [(1, 1, Decimal("0.105")), (1, 1, huge)])
+    tiny, huge = Decimal("0.105"), Decimal("999999999989000000000.015")
+    orders = frame(spark, "round_id bigint, n_lines bigint, total decimal(35,3)", [(1, 1, tiny), (1, 1, huge)])
     quantiles = rows_of(order_quantiles(orders, rounds_of(spark, a_round(1))), "p50", "p99")
-    assert quantiles == [(Decimal("0.105"), huge)] * 2
+    assert quantiles == [(tiny, huge)] * 2
 
 
 def test_common_answers_miss_no_frequent_text_and_report_no_rare_one(spark, medium_tables):
-    baskets = {(item["round_id"], item["item_no"]) for item in expected_rows("item_headers", medium_tables) if item["is_basket"]}
+    items = expected_rows("item_headers", medium_tables)
+    baskets = {(item["round_id"], item["item_no"]) for item in items if item["is_basket"]}
     cells = expected_rows("answered_cells", medium_tables)
     exact = Counter(cell["resp"] for cell in cells if (cell["round_id"], cell["item_no"]) not in baskets)
 

@@ -25,7 +25,8 @@ def test_only_spaces_tabs_and_exact_na_are_cleaned_away(spark):
 
 
 def test_form_times_are_wall_clock_and_strict(spark):
-    unreadable = ["31/02/2024 10:00:00", "1/3/2024 10:00:00", "10/03/2024", "10/03/2024 24:00:00", "2024-03-10 10:00:00"]
+    unreadable = ["31/02/2024 10:00:00", "1/3/2024 10:00:00", "10/03/2024", "10/03/2024 24:00:00"]
+    unreadable.append("2024-03-10 10:00:00")
     examples = {"10/03/2024 02:30:00": datetime(2024, 3, 10, 2, 30), **dict.fromkeys(unreadable)}
     assert_maps(spark, cells.parse_form_time, examples)
 
@@ -82,7 +83,11 @@ def test_postal_keys_ignore_only_hyphens(spark):
 
 
 def test_report_names_never_equal_the_sheets(spark):
-    examples = {"respostas (respostas).csv": "pedidos (pedidos)", "Respostas.csv": "Respostas_pedidos", "a.CSV": "a.CSV_pedidos"}
+    examples = {
+        "respostas (respostas).csv": "pedidos (pedidos)",
+        "Respostas.csv": "Respostas_pedidos",
+        "a.CSV": "a.CSV_pedidos",
+    }
     assert_maps(spark, lambda name: formatting.report_target(name, F.lit("pedidos")), examples)
 
 
@@ -104,7 +109,9 @@ def test_csv_splitting_agrees_with_the_standard_library(spark):
 
     texts = [csv_of([[cell() for _ in range(3)] for _ in range(4)], chance.choice(["\n", "\r\n"])) for _ in range(200)]
     texts.append(csv_of([['a "long", cell\n' * 8_000, "b"], *[["c", 'd"']] * 30_000]))
-    examples = {text: [[cell or None for cell in row] for row in csv.reader(io.StringIO(text, newline=""))] for text in texts}
+    examples = {
+        text: [[value or None for value in row] for row in csv.reader(io.StringIO(text, newline=""))] for text in texts
+    }
 
     def split(text):
         return F.when(csv_text.is_well_formed(text), F.transform(csv_text.split_records(text), csv_text.split_cells))

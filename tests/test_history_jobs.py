@@ -11,7 +11,8 @@ from tests.stopping import stopped_at
 
 def test_reloading_a_round_replaces_only_its_purchases(spark, output):
     rounds = [a_round(number) for number in (1, 2, 3)]
-    history.load_purchases(book_of(spark, rounds, [a_response(number, round_id=number) for number in (1, 2, 3)]), output)
+    responses = [a_response(number, round_id=number) for number in (1, 2, 3)]
+    history.load_purchases(book_of(spark, rounds, responses), output)
     postponed = a_round(1, delivery_date=date(2024, 6, 9))
     history.load_purchases(book_of(spark, [postponed, a_round(3)], [a_response(1, answers=["5"])]), output)
 

@@ -12,7 +12,7 @@ from packhouse.models.demand_forecast import forecast_demand
 from packhouse.models.intended_quantities import intended_quantities
 from packhouse.models.recommendations import recommend_products
 from packhouse.models.reorder import predict_reorders
-from packhouse.models.segments import segment_customers
+from packhouse.models.segments import fill_empty_segments, segment_customers
 from packhouse.order_book import OrderBook
 from packhouse.plans import estimates
 from packhouse.sources.folders import VersionedFolder
@@ -30,7 +30,8 @@ def held_out(medium_tables) -> set[int]:
 def tampered(spark_at_scale, medium_tables, held_out) -> OrderBook:
     """The sample rounds, partitioned differently, with other and fewer responses in the held-out ones."""
     book, is_held_out = OrderBook.load(spark_at_scale, medium_tables), F.col("round_id").isin(held_out)
-    changed = book.responses.where(is_held_out & F.col("nome").contains("e")).withColumn("answers", F.reverse("answers"))
+    fewer = book.responses.where(is_held_out & F.col("nome").contains("e"))
+    changed = fewer.withColumn("answers", F.reverse("answers"))
     return OrderBook(book.forms, book.responses.where(~is_held_out).unionByName(changed))
 
 
@@ -38,7 +39,7 @@ def evaluation(spark, output: str, model: str) -> list:
     return spark.read.json(VersionedFolder(spark, f"{output}/evaluations/{model}").current_path()).collect()
 
 
-def test_the_forecast_beats_the_last_quantity_without_seeing_the_round(spark, medium_tables, held_out, tampered, output):
+def test_forecast_beats_the_last_quantity_without_seeing_the_round(spark, medium_tables, held_out, tampered, output):
     last_sold, expected = {}, []
     for row in sorted(expected_rows("product_demand", medium_tables), key=lambda row: row["round_no"]):
         series = (row["product"], row["unit"], row["hub_id"])
@@ -69,7 +70,8 @@ def test_suggestions_beat_the_best_sellers_without_seeing_the_round(spark, mediu
 
     suggested = rows_of(estimates.product_recommendations(spark, medium_tables, output))
     assert [row[:3] for row in suggested] == [(*customer, place) for customer in sorted(known) for place in range(1, 6)]
-    assert len({(hub, name, product) for hub, name, _, product, _ in suggested if product in offered[hub]}) == len(suggested)
+    on_offer = {(hub, name, product) for hub, name, _, product, _ in suggested if product in offered[hub]}
+    assert len(on_offer) == len(suggested)
     assert all(hit == ((hub, name, product) in bought) for hub, name, _, product, hit in suggested)
     [scores] = evaluation(spark, output, "product_recommendations")
     assert scores.baseline_hits == sum((hub, name, product) in bought for hub, name in known for product in best[hub])
@@ -107,7 +109,8 @@ def test_reorder_chances_beat_plain_rules_without_seeing_the_round(spark, medium
 @pytest.mark.parametrize("n_rounds", [1, 4])
 def test_models_cope_with_a_history_that_teaches_nothing(spark, n_rounds):
     numbers = range(1, n_rounds + 1)
-    book = book_of(spark, [a_round(number) for number in numbers], [a_response(number, round_id=number) for number in numbers])
+    responses = [a_response(number, round_id=number) for number in numbers]
+    book = book_of(spark, [a_round(number) for number in numbers], responses)
     tested = n_rounds >= 4
     assert [0 <= row[-1] < 2 for row in rows_of(forecast_demand(book.demand))] == [True, True] * tested
     assert [0.5 < row[-1] <= 1 for row in rows_of(predict_reorders(book.responses, book.calendar))] == [True] * tested
@@ -148,6 +151,11 @@ def test_equal_profiles_share_a_segment_and_none_is_needlessly_empty(spark, n_ta
     assert len(tastes) == len({segment for _, segment in tastes}) == n_tastes
 
 
+def test_an_empty_segment_takes_a_whole_profile_that_another_can_spare(spark):
+    members = frame(spark, "profile array<int>, segment int", [([1], 1), ([2], 1), ([2], 1), ([3], 2)])
+    assert rows_of(fill_empty_segments(members, [3, 4])) == [([1], 1), ([2], 3), ([2], 3), ([3], 2)]
+
+
 def test_intended_quantities_read_answers_as_a_person_would(spark):
     headers = ["Tomate (kg) - R$ 2", "Ovos (dúzia) - R$ 2", "Couve (maço) - R$ 2", "Café (250 g) - R$ 2", "Cará - R$ 2"]
     meant = {
@@ -184,7 +192,7 @@ def test_intended_quantities_read_answers_as_a_person_would(spark):
 
 def test_hidden_quantities_are_mostly_recovered(spark, medium_tables):
     plain = OrderBook.load(spark, medium_tables).offered_lines.where(F.col("resp").rlike(r"\A\d( \p{L}+)?\z"))
-    hidden = plain.withColumn("resp", F.when(F.hash("response_id", "item_no") % 10 == 0, "sim").otherwise(F.col("resp")))
+    hidden = plain.withColumn("resp", F.expr("IF(hash(response_id, item_no) % 10 = 0, 'sim', resp)"))
     hits = intended_quantities(hidden).groupBy(F.col("resp") == "sim").agg(F.expr("avg(int(intended_qt = qt))"))
     [(_, when_stated), (_, when_hidden)] = rows_of(hits)
     assert when_stated > 0.99

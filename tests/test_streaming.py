@@ -88,7 +88,8 @@ def test_a_late_response_joins_two_sessions(spark, feed, output):
         return rows_of(activity.sessions_table(spark, output).read(), "first_response_id", "n_responses")
 
     times = {1: "08:00:00", 2: "09:00:00", 3: "09:30:01"}
-    assert sessions_after(*(a_response(number, ts=at(time)) for number, time in times.items())) == [(1, 1), (2, 1), (3, 1)]
+    apart = [a_response(number, ts=at(time)) for number, time in times.items()]
+    assert sessions_after(*apart) == [(1, 1), (2, 1), (3, 1)]
     with stopped_at("order_sessions", after_writing=True):
         sessions_after(a_response(4, ts=at("08:30:00")))
     assert sessions_after() == [(1, 3), (3, 1)]
@@ -102,5 +103,6 @@ def test_a_late_older_download_does_not_replace_the_snapshot(spark, feed, forms,
     with stopped_at("round_snapshots"):
         arrive(newest, broken)
     arrive(an_export(3, 1, a_sheet(["Zoe", "9", "9"]), hour=1), newest, broken)
-    assert rows_of(snapshots.snapshots_table(spark, output).read(), "export_id", "n_lines", "priced_total") == [(1, 1, 5)]
+    stored = snapshots.snapshots_table(spark, output).read()
+    assert rows_of(stored, "export_id", "n_lines", "priced_total") == [(1, 1, 5)]
     assert rows_of(quarantine_table(spark, output).read(), "export_id", "status") == [(2, "empty")]
