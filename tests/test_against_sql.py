@@ -1,5 +1,6 @@
 """Every query with an exact result must equal its restatement in plain SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -26,9 +27,21 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_tables) -> dict[str, Future]:
+    """The selected comparisons, run side by side because a small Spark job spends its time waiting."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, awkward_tables), plain_sql(STATEMENTS[name]), awkward_tables)
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, awkward_tables, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_tables), plain_sql(STATEMENTS[name]), awkward_tables)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(
