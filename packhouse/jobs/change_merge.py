@@ -38,8 +38,10 @@ def merge_downloads(exports: DataFrame, rounds: DataFrame, output: str) -> None:
     spark = exports.sparkSession
     base_table = StoredTable(spark, f"{output}/merged_downloads", EXPORTS_SCHEMA, key=["round_id"])
     bases = base_table.read()
-    exports = downloads.newer_than(exports, bases).unionByName(bases)
+    fresh = downloads.newer_than(exports, bases)
+    exports = fresh.unionByName(bases.join(fresh.select("round_id").distinct(), "round_id", "left_semi"))
     history = downloads.accepted(downloads.validate_exports(exports, rounds))
+    # The window sees one row of three numbers per download, never the downloads' records.
     previous = F.lag("export_id").over(Window.partitionBy("round_id").orderBy(*SNAPSHOT_ORDER))
     steps = downloads.newer_than(history.select("round_id", *SNAPSHOT_ORDER, previous.alias("previous_id")), bases)
 
@@ -58,6 +60,7 @@ def _differences(submissions: DataFrame, steps: DataFrame) -> DataFrame:
     """Pair each step's rows with those of its previous download, and keep the pairs that differ.
 
     A row that has only moved is kept with a null ``change``, since its stored position must follow.
+    The window is no larger than the one file that its rows came from.
     """
     occurrence = F.row_number().over(Window.partitionBy("export_id", "ts", "nome").orderBy("row_no"))
     rows = checkpoint(

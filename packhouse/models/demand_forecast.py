@@ -15,6 +15,8 @@ from packhouse.distributed.joins import attach
 from packhouse.models.holdout import with_rounds_to_test
 from packhouse.operators.demand import GOODS, SERIES, series_in_time
 
+# A holiday round says little about ordinary weeks, so no round counts as more than this many typical ones.
+_MAX_ROUND_WEIGHT = 1.5
 # The product's overall order rate counts as much as this many responses of the hub itself.
 _PRIOR_RESPONSES = 50.0
 # Each round counts this much less than the next when a hub's number of responses is estimated.
@@ -27,28 +29,28 @@ _MEDIAN_SHIFT = 1 / 6
 
 def forecast_demand(demand: DataFrame) -> DataFrame:
     """The forecast for every offer of a test round, beside the actual and the last sold quantity."""
-    rows = checkpoint(_with_history(demand))
+    rows = checkpoint(_compare_with_past(_with_evidence(demand)))
     history = rows.where("NOT is_test")
     effect = _price_effect(history)
 
-    size = F.log(F.try_divide(F.col("qt").cast("double"), "n_orders"))
-    overall = [
-        (F.sum("n_orders") / F.sum("n_responses")).alias("usual_rate"),
-        F.exp(F.try_divide(F.sum(size * F.col("n_orders")), F.sum("n_orders"))).alias("order_size"),
+    # Geometric means keep a misread quantity such as "300g" from inflating later forecasts.
+    usual = [
+        F.expr("sum(orders) / sum(responses) AS usual_rate"),
+        _geometric_mean(F.expr("try_divide(double(qt), n_orders)"), F.col("orders")).alias("order_size"),
     ]
-    any_product = history.agg(*overall).first()
-    by_product = history.groupBy(*GOODS).agg(*overall)
-    weight = F.pow(_ROUND_DECAY, "rounds_to_test")
-    by_hub = history.groupBy("hub_id").agg(F.exp(F.sum(weight * F.log("n_responses")) / F.sum(weight)).alias("turnout"))
+    any_product = {name: value or 0.0 for name, value in history.agg(*usual).first().asDict().items()}
+    by_product = history.groupBy(*GOODS).agg(*usual)
+    by_hub = history.groupBy("hub_id").agg(
+        _geometric_mean(F.col("responses"), F.pow(_ROUND_DECAY, "rounds_to_test")).alias("turnout")
+    )
     by_series = history.groupBy(*SERIES).agg(
-        F.sum("n_orders").alias("ordered"), F.sum(F.col("n_responses") * effect).alias("exposure")
+        F.sum("orders").alias("ordered"), F.sum(F.col("responses") * effect).alias("exposure")
     )
 
     offers = rows.where("is_test")
     for learned, key in ((by_series, SERIES), (by_product, GOODS), (by_hub, ["hub_id"])):
         offers = attach(offers, learned, key, "left")
-    offers = offers.fillna({name: value or 0.0 for name, value in any_product.asDict().items()})
-    offers = offers.fillna(0, ["ordered", "exposure", "turnout"])
+    offers = offers.fillna(any_product).fillna(0, ["ordered", "exposure", "turnout"])
     rate = (F.col("ordered") + _PRIOR_RESPONSES * F.col("usual_rate")) / (F.col("exposure") + _PRIOR_RESPONSES)
     n_orders = F.greatest(F.col("turnout") * rate * effect - _MEDIAN_SHIFT, F.lit(0.0))
     forecast = F.round(n_orders * F.col("order_size"), 2).alias("forecast_qt")
@@ -64,29 +66,33 @@ def evaluate_forecast(forecast: DataFrame) -> DataFrame:
     )
 
 
-def _with_history(demand: DataFrame) -> DataFrame:
-    """Mark the test rows, and say how each row's price and promotion differ from its series' past."""
-    series = Window.partitionBy(*SERIES)
-
-    def past(value: Column) -> Column:
-        return F.when(~F.col("is_test"), value)
-
-    def unusual(value: Column) -> Column:
-        return F.coalesce(value - F.avg(past(value)).over(series), F.lit(0.0))
-
-    past_rate = F.sum(past(F.col("n_orders"))).over(series) / F.sum(past(F.col("n_responses"))).over(series)
+def _with_evidence(demand: DataFrame) -> DataFrame:
+    """Mark the test rows, and give only the others the weighted ``responses`` and ``orders`` to learn from."""
+    size = F.when(~F.col("is_test"), F.col("n_responses"))
+    most = _MAX_ROUND_WEIGHT * F.median(size).over(Window.partitionBy("hub_id"))
     return (
         with_rounds_to_test(demand.drop("moving_qt"))
         .withColumn("is_test", F.col("rounds_to_test").eqNullSafe(0))
-        .withColumns(
-            {
-                "baseline_qt": F.coalesce(F.lag("qt").over(series_in_time()), F.lit(0)),
-                # tanh leaves ordinary changes as they are and keeps a mistyped price from running away.
-                "price_change": F.tanh(unusual(F.log("preco"))),
-                "promo_change": unusual(F.col("promo").cast("double")),
-                "usual_orders": past(F.col("n_responses")) * past_rate,
-            }
-        )
+        .withColumn("responses", F.when(~F.col("is_test"), F.least(size, most)))
+        .withColumn("orders", F.expr("n_orders * responses / n_responses"))
+    )
+
+
+def _compare_with_past(rows: DataFrame) -> DataFrame:
+    """Say how each row's price and promotion differ from its series' past, and what that past would sell."""
+    series = Window.partitionBy(*SERIES)
+
+    def change(value: Column) -> Column:
+        return F.coalesce(value - F.avg(F.when(~F.col("is_test"), value)).over(series), F.lit(0.0))
+
+    return rows.withColumns(
+        {
+            "baseline_qt": F.coalesce(F.lag("qt").over(series_in_time()), F.lit(0)),
+            # tanh leaves ordinary changes as they are and keeps a mistyped price from running away.
+            "price_change": F.tanh(change(F.log("preco"))),
+            "promo_change": change(F.col("promo").cast("double")),
+            "usual_orders": F.col("responses") * F.sum("orders").over(series) / F.sum("responses").over(series),
+        }
     )
 
 
@@ -94,8 +100,12 @@ def _price_effect(history: DataFrame) -> Column:
     """The factor by which a row's price and promotion change its orders, by weighted least squares."""
     inputs = [F.col("price_change"), F.col("promo_change")]
     weight = F.col("usual_orders")
-    surprise = F.log((F.col("n_orders") + 0.5) / (weight + 0.5))
+    surprise = F.log((F.col("orders") + 0.5) / (weight + 0.5))
     sums = history.agg(*(F.sum(weight * left * right) for left in inputs for right in (*inputs, surprise))).first()
     moments = np.array([value or 0.0 for value in sums]).reshape(len(inputs), -1)
     slopes = np.linalg.solve(moments[:, :-1] + _RIDGE * np.eye(len(inputs)), moments[:, -1]).round(6)
     return F.exp(sum(float(slope) * column for slope, column in zip(slopes, inputs, strict=True)))
+
+
+def _geometric_mean(value: Column, weight: Column) -> Column:
+    return F.exp(F.try_divide(F.sum(weight * F.log(value)), F.sum(weight)))

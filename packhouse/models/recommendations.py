@@ -23,7 +23,8 @@ def recommend_products(
     The baseline suggests the hub's best sellers to everyone. Only those and a customer's own products
     can reach the top places, so no other candidates are formed.
     """
-    tested = checkpoint(with_rounds_to_test(calendar.join(offers, "round_id", "left_semi"))).dropna()
+    selling = calendar.join(offers.select("round_id").distinct(), "round_id", "left_semi")
+    tested = checkpoint(with_rounds_to_test(selling)).dropna()
     earlier = F.col("rounds_to_test") > 0
     habits = checkpoint(
         attach(purchases, tested.select("round_id", "rounds_to_test"), ["round_id"])

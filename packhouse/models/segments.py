@@ -13,7 +13,8 @@ from packhouse.distributed.joins import attach, look_up
 from packhouse.distributed.ordering import number_rows, pin_order
 from packhouse.functions.cells import computed_once
 
-_SEED = 2024
+# k-means can settle on a poor grouping, so it is started from several seeds and the tightest result is kept.
+_SEEDS = (1, 2, 3)
 _MAX_ITERATIONS = 60
 _PROFILES_PER_PARTITION = 10_000
 
@@ -73,16 +74,21 @@ def _profiles(counts: DataFrame, min_lines: int) -> DataFrame:
 
 def _cluster(profiles: DataFrame, dimensions: int, n_segments: int) -> DataFrame:
     """Add ``segment``. The training rows are laid out by content alone, so the result is repeatable."""
-    n_profiles = profiles.count()
-    if n_profiles == 0:
-        return profiles.withColumn("segment", F.lit(1))
+    distinct = checkpoint(profiles.groupBy("profile").count())
+    n_profiles = distinct.count()
+    if n_profiles <= n_segments:
+        return fill_empty_segments(profiles.withColumn("segment", F.lit(1)), list(range(2, n_profiles + 1)))
+
     features = _sparse_vector(F.col("profile"), dimensions)
-    training = (
-        profiles.repartition(math.ceil(n_profiles / _PROFILES_PER_PARTITION), "nome")
-        .sortWithinPartitions("nome")
-        .select(features.alias("features"))
+    training = checkpoint(
+        distinct.repartition(math.ceil(n_profiles / _PROFILES_PER_PARTITION), "profile")
+        .sortWithinPartitions("profile")
+        .select(features.alias("features"), "count")
     )
-    model = KMeans(k=n_segments, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=1e-3).fit(checkpoint(training))
+    # The default start favours far-off profiles, which then stay segments of one customer.
+    k_means = KMeans(k=n_segments, initMode="random", weightCol="count", maxIter=_MAX_ITERATIONS, tol=1e-3)
+    tries = (k_means.setSeed(seed).fit(training) for seed in _SEEDS)
+    model = min(tries, key=lambda tried: round(tried.summary.trainingCost / n_profiles, 9))
     assigned = model.transform(profiles.withColumn("features", features))
     members = assigned.select("nome", "n_lines", "profile", (F.col("prediction") + 1).alias("segment"))
     used = {number for number, size in enumerate(model.summary.clusterSizes, 1) if size}

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.distributed.joins import attach
 from packhouse.distributed.ordering import pin_order, running_sum
 from packhouse.form import Basket
+from packhouse.functions.baskets import basket_contents
 from packhouse.functions.sums import count_orders
 from packhouse.operators.pricing import explode_choices
 from packhouse.operators.slips import CUSTOMER_KEY
@@ -16,12 +17,6 @@ from packhouse.operators.slips import CUSTOMER_KEY
 _BASKET_UNIT = "cesta"
 
 
-def basket_contents(baskets: Sequence[Basket]) -> Column:
-    """The products, in lower case, of the ready basket that a row's ``basket_no`` names."""
-    contents = [F.array(*(F.lower(F.lit(product)) for product in basket.contents)) for basket in baskets]
-    return F.get(F.array(*contents).cast("array<array<string>>"), F.col("basket_no") - 1)
-
-
 def harvest_list(purchases: DataFrame, baskets: Sequence[Basket]) -> DataFrame:
     """How much of each product all hubs need per delivery day, with baskets broken into their contents."""
     is_basket = F.col("is_basket")

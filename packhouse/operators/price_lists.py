@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from packhouse.form import Basket
+from packhouse.functions.baskets import basket_contents, basket_name
 from packhouse.functions.sums import sum_or_zero
 from packhouse.operators.demand import GOODS, SERIES
-from packhouse.operators.packing import basket_contents
 
 
 def round_prices(offers: DataFrame) -> DataFrame:
@@ -58,10 +58,9 @@ def catalog_changes(offers: DataFrame) -> DataFrame:
 
 def basket_savings(offers: DataFrame, baskets: Sequence[Basket]) -> DataFrame:
     """Each ready basket's price against the cheapest way to buy its contents in the same round."""
-    names = F.array(*(F.lit(basket.name) for basket in baskets)).cast("array<string>")
     contents = offers.where("is_basket").select(
         "round_id",
-        F.element_at(names, F.col("basket_no")).alias("basket"),
+        basket_name(baskets).alias("basket"),
         F.col("preco").alias("basket_price"),
         F.explode_outer(basket_contents(baskets)).alias("product"),
     )

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.distributed.checkpoints import checkpoint
 from packhouse.distributed.joins import look_up
 from packhouse.form import FIXED_FIELDS, Basket
+from packhouse.functions.baskets import encode_baskets
 from packhouse.functions.cells import clean, computed_once
 from packhouse.functions.quantities import line_total, parse_quantity, relabel_choices
 
@@ -20,13 +21,6 @@ def clean_responses(responses: DataFrame) -> DataFrame:
     return responses.withColumns({field: clean(field) for field in FIXED_FIELDS})
 
 
-def encode_baskets(baskets: Sequence[Basket]) -> Column:
-    """A response's basket choice as one answer per basket: ``1`` or ``0``, or null without a choice."""
-    choice = F.col("cesta")
-    flags = [F.when(choice == basket.choice_text, "1").when(choice.isNotNull(), "0") for basket in baskets]
-    return F.array(*flags).cast("array<string>")
-
-
 def filter_answered(cells: DataFrame) -> DataFrame:
     """The cells that hold an answer."""
     return cells.where("resp IS NOT NULL")

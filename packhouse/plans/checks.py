@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.jobs.history import review_table
-from packhouse.operators import billing_checks, submission_checks
+from packhouse.models.intended_quantities import intended_quantities
+from packhouse.operators import billing_checks, corrections, submission_checks
 from packhouse.order_book import OrderBook, load_responses
 from packhouse.plans.outputs import output_folder
 from packhouse.sources.tables import Tables
@@ -59,3 +60,15 @@ def contact_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders sent after the form closed or entered out of time order, which an early run would miss."""
     return submission_checks.late_submissions(load_responses(spark, data_dir), Tables(spark, data_dir).rounds)
+
+
+def bill_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposed refunds and extra charges per line: for double orders, misread quantities and missed baskets."""
+    book = OrderBook.load(spark, data_dir)
+    return corrections.bill_corrections(
+        book.offered_lines,
+        submission_checks.double_submissions(book.responses, book.lines),
+        intended_quantities(book.offered_lines),
+        billing_checks.unknown_baskets(book.responses, book.rounds, book.forms.baskets),
+        book.forms.baskets,
+    )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from packhouse import form
 from packhouse.jobs import change_merge, consolidation, intake, publishing, round_reports
-from packhouse.operators import downloads, sheets
+from packhouse.operators import corrections, downloads, sheets
+from packhouse.order_book import OrderBook
 from packhouse.plans.outputs import output_folder
 from packhouse.sources.csv_files import land_downloads
 from packhouse.sources.tables import Tables
@@ -92,6 +93,17 @@ def refresh_reports(spark: SparkSession, data_dir: str, output: str | None = Non
     return round_reports.describe_reports(spark, output)
 
 
+def slips_to_reprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slips that each round's newest download adds, cancels or changes against the download before it."""
+    tables = Tables(spark, data_dir)
+    verdicts = downloads.validate_exports(tables.exports, tables.rounds)
+    current = downloads.current_downloads(verdicts)
+    previous = downloads.current_downloads(verdicts.join(current, "export_id", "left_anti"))
+    old = OrderBook.from_downloads(tables.exports, previous, tables.baskets)
+    new = OrderBook.from_downloads(tables.exports, current.join(previous, "round_id", "left_semi"), tables.baskets)
+    return corrections.changed_slips(old.slips, old.lines, new.slips, new.lines)
+
+
 def _layout_reports(
     tables: Tables, layout: str, baskets: tuple[form.Basket, ...], output: str | None, *, audit: bool, snapshots: bool
 ) -> DataFrame:

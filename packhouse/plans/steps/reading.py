@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse.form import BASKET_LAYOUT
+from packhouse.functions import baskets
 from packhouse.jobs import intake
 from packhouse.operators import downloads, pricing, sheets
 from packhouse.operators.totals import busiest_customer
@@ -34,7 +35,7 @@ def encode_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every response to a basket form and every basket: 1 if chosen, 0 if not, null without a choice."""
     book = OrderBook.load(spark, data_dir)
     asked = book.responses.join(book.rounds.where(F.col("layout") == BASKET_LAYOUT), "round_id", "left_semi")
-    flags = F.posexplode(pricing.encode_baskets(book.forms.baskets)).alias("index", "chosen")
+    flags = F.posexplode(baskets.encode_baskets(book.forms.baskets)).alias("index", "chosen")
     return asked.select("response_id", "round_id", flags).selectExpr(
         "response_id", "index + 1 AS basket_no", "round_id", "int(chosen) AS chosen"
     )

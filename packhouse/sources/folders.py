@@ -65,6 +65,12 @@ def refuse_overlap(spark: SparkSession, output: str, inputs: Iterable[str]) -> N
             raise ValueError(f"refusing to write to {output}, which overlaps the input {path}")
 
 
+def allows_accents(spark: SparkSession, path: str) -> bool:
+    """Whether names below the path may be more than ASCII. On a local disk, Java needs a UTF-8 locale for that."""
+    is_local = _qualified(spark, path).startswith("file:")
+    return not is_local or spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     file_system, location = _resolve(spark, path)
     return str(file_system.makeQualified(location)).rstrip("/") + "/"

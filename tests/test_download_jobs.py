@@ -6,7 +6,18 @@ import pytest
 
 from packhouse.jobs import change_merge, consolidation, intake, publishing, round_reports
 from packhouse.sources.tables import WIDE_SCHEMA
-from tests.builders import HEADERS, a_response, a_round, a_sheet, an_export, exports_of, frame, responses_of, rounds_of
+from tests.builders import (
+    HEADERS,
+    a_response,
+    a_round,
+    a_sheet,
+    an_export,
+    book_of,
+    exports_of,
+    frame,
+    responses_of,
+    rounds_of,
+)
 from tests.comparing import joined_parts, rows_of
 from tests.stopping import stopped_at
 
@@ -58,6 +69,14 @@ def test_refreshing_rebuilds_only_changed_rounds_and_survives_a_stop(spark, roun
     assert rows_of(round_reports.describe_reports(spark, output)) == [(1, 5, 4, 0, 0, 0), (2, 6, 1, 9, 1, 1)]
 
 
+def test_reports_stay_findable_where_folder_names_must_be_ascii(spark, output, monkeypatch):
+    monkeypatch.setattr(publishing, "allows_accents", lambda *_: False)
+    publishing.publish(book_of(spark, [a_round(1, file_name="Roça 1/2.csv")], [a_response(1)]), output)
+    folder = publishing.find_report(spark, output, 1, "Roça 1/2_clientes")
+    assert folder.endswith("/target=Ro_a 1_2_clientes")
+    assert joined_parts(folder).splitlines()[1:] == ['Ana,1,"R$ 2,50"']
+
+
 def test_nothing_is_published_without_a_valid_download(spark, rounds, output):
     round_reports.refresh_reports(exports_of(spark, BROKEN), rounds, (), output, 1)
     assert rows_of(round_reports.describe_reports(spark, output)) == []
