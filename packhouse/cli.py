@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("input_dir", help="folder with one CSV file per round")
     reports.add_argument("output", help="folder for the reports")
     reports.add_argument("--layout", choices=form.LAYOUTS, required=True)
-    reports.add_argument("--baskets", help="CSV file of the ready baskets, with columns basket, slot, choice_text")
+    reports.add_argument("--baskets", help="CSV or Parquet file of the ready baskets: basket, slot, choice_text")
     reports.set_defaults(command=_reports)
 
     summary = "Rebuild the reports of the rounds that have a new valid download in the input tables."

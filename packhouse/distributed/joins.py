@@ -1,4 +1,4 @@
-"""Many-to-one joins that are safe for hot keys and for lookup tables of unknown size."""
+"""Joins that are safe for hot keys and for lookup tables of unknown size."""
 
 import re
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join each row to the table's row with the same keys, null being a key like any other.
+    """Join each row to the table's rows with the same keys, null being a key like any other.
 
     The null-safe comparison also protects against skew. It gives each side an exchange that no
     neighbouring aggregation shares, which is what adaptive execution needs to split a hot key.

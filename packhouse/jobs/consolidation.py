@@ -50,7 +50,7 @@ def consolidate(
     numbered = number_rows(pin_order(chosen, RESPONSE_KEY), ["round_id"], "row_no").drop("response_id")
     cleaned = clean_responses(numbered).withColumn("answers", F.transform("answers", clean))
 
-    submissions = downloaded.unionByName(cleaned).withColumn("n_answers", F.size(F.array_compact("answers")))
+    submissions = downloaded.unionByName(cleaned).withColumn("n_answers", F.array_size(F.array_compact("answers")))
     spark = rounds.sparkSession
     responses_table(spark, output).write(submissions.fillna({"n_answers": 0}), clear=rounds)
     headers_table(spark, output).write(downloaded_headers.unionByName(loaded_headers), clear=rounds)

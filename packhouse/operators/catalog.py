@@ -18,14 +18,12 @@ def header_table(rounds: DataFrame, baskets: Sequence[Basket] = ()) -> DataFrame
     that list, from 1, and ``basket_no`` the position among the baskets, or null for other items.
     """
     basket_names = F.array(*(F.lit(basket.name) for basket in baskets))
-    listed = F.when(F.col("layout") == BASKET_LAYOUT, F.concat("headers", basket_names)).otherwise(
-        F.col("headers")
-    )
+    columns = F.when(F.col("layout") == BASKET_LAYOUT, F.concat("headers", basket_names)).otherwise(F.col("headers"))
     item_no = F.col("index") + 1
     is_basket = item_no > F.col("n_headers")
     return (
         rounds.withColumn("n_headers", F.size("headers"))
-        .select("*", F.posexplode(listed).alias("index", "header"))
+        .select("*", F.posexplode(columns).alias("index", "header"))
         .withColumns(
             {
                 "item_no": item_no,
