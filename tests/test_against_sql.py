@@ -50,3 +50,20 @@ def test_query_matches_its_sql(comparisons, name):
 def test_salted_joins_and_split_groups_give_the_same_rows(spark_at_scale, awkward_tables, name, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     assert_matches_sql(QUERIES[name](spark_at_scale, awkward_tables), plain_sql(name), awkward_tables)
+
+
+def test_slips_survive_losing_all_that_executors_hold(spark_at_scale, awkward_tables, monkeypatch):
+    environment = spark_at_scale._jvm.org.apache.spark.SparkEnv.get()
+    frame_class = type(spark_at_scale.range(1))
+    checkpoint = frame_class.checkpoint
+
+    def checkpoint_and_lose_the_executor(rows):
+        stored = checkpoint(rows)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark_at_scale._jsc.getPersistentRDDs().values():
+            environment.blockManager().master().removeRdd(cached.id(), True)
+        return stored
+
+    monkeypatch.setattr(frame_class, "checkpoint", checkpoint_and_lose_the_executor)
+    slips = QUERIES["window_slips"](spark_at_scale, awkward_tables)
+    assert_matches_sql(slips, plain_sql("window_slips"), awkward_tables)
