@@ -65,14 +65,16 @@ def prepare_workers(spark: SparkSession) -> None:
         context.environment["PYTHONPATH"] = os.pathsep.join([*folders, home])
 
 
-def map_texts(docs: DataFrame, text_col: str, compute: TextFunction, schema: str) -> DataFrame:
+def map_texts(
+    docs: DataFrame, text_col: str, compute: TextFunction, schema: str, slice_bytes: int = _SLICE_BYTES
+) -> DataFrame:
     """Add the columns that ``compute`` makes from a list of whole UTF-8 texts. Only the text goes to Python."""
     prepare_workers(docs.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
     def compute_batch(texts: pa.Array) -> pa.Array:
-        results = map(compute, text_slices(texts))
+        results = map(compute, text_slices(texts, slice_bytes))
         parts = [[pa.array(result[field.name], field.type) for field in fields] for result in results]
         return pa.concat_arrays([pa.StructArray.from_arrays(part, fields=fields) for part in parts])
 
@@ -81,13 +83,13 @@ def map_texts(docs: DataFrame, text_col: str, compute: TextFunction, schema: str
     return with_fields(docs, udf(text_of(text_col)))
 
 
-def text_slices(batch: pa.Array) -> Iterator[list[bytes]]:
-    """The whole texts of a batch without nulls, in order, in lists of a convenient size."""
+def text_slices(batch: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[list[bytes]]:
+    """The whole texts of a batch without nulls, in order, in lists of about so many bytes."""
     texts = batch.cast(pa.large_binary()).to_pylist()
     first = size = 0
     for end, text in enumerate(texts, 1):
         size += len(text)
-        if size >= _SLICE_BYTES or end == len(texts):
+        if size >= slice_bytes or end == len(texts):
             yield texts[first:end]
             first, size = end, 0
 

@@ -7,21 +7,25 @@ planned places. `assemble_sequences` joins their ids.
 
 import functools
 import math
+import re
 from array import array
 from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from packhouse.llm.bin_slack import plan_windows
 from packhouse.llm.frames import column, literal_table, map_texts, stored
-from packhouse.llm.segment_cache import SegmentCache, use_task_threads
+from packhouse.llm.segment_cache import TEXT_BYTES_AT_ONCE, SegmentCache, use_task_threads
 
 CAPACITY = 4_096
 
 _ID_BYTES = 4
+_STOP_AFTER_LETTER = re.compile(rb"[,.](?<=[A-Za-z].)")
 _SPACING_PROBE = " One  word,\tthen\nanother. It's 42\r\n"
 
 
@@ -38,15 +42,15 @@ def cut_documents(
     """Tokenise each whole text, append ``end_id``, and cut the ids after every ``capacity`` of them.
 
     A piece has its document's id, the number of ids before it ``start``, its ``length``, the document's ``doc_tokens``
-    and its ``ids`` as little-endian 32-bit numbers. For a tokenizer that splits at white space and drops it,
-    ``by_word`` gives the same ids several times faster, by encoding each distinct word once.
+    and its ``ids`` as little-endian 32-bit numbers. For a tokenizer that drops white space and splits there and before
+    punctuation, ``by_word`` gives the same ids several times faster, by encoding each distinct word once.
 
     A null or empty text is the end id alone. Repeated rows, and rows without an id, are cut like any other. Other
     columns are ignored, and an empty table gives no pieces.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     if by_word and not _ignores_spacing(Tokenizer.from_str(definition)):
-        raise ValueError("this tokenizer encodes white space, so it cannot be used word by word")
+        raise ValueError("white space matters to this tokenizer, so it cannot be used word by word")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     end, step = end_id.to_bytes(_ID_BYTES, "little"), capacity * _ID_BYTES
 
@@ -58,7 +62,7 @@ def cut_documents(
         }
 
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
-    encoded = map_texts(texts, "text", cut, "doc_tokens long, pieces array<binary>")
+    encoded = map_texts(texts, "text", cut, "doc_tokens long, pieces array<binary>", TEXT_BYTES_AT_ONCE)
     return encoded.select("id", "doc_tokens", F.posexplode("pieces").alias("number", "ids")).select(
         F.col("id").alias(id_col),
         (F.col("number").cast("long") * capacity).alias("start"),
@@ -141,8 +145,15 @@ def _frame_of_numbers(spark: SparkSession, rows: list[tuple[int, ...]], *names:
     return literal_table(spark, [dict(zip(names, row)) for row in rows], ", ".join(f"{name} long" for name in names))
 
 
+def _words(texts: list[bytes]) -> pa.ListArray:
+    """Each text's words. A comma or full stop after a letter opens a new one, which makes for fewer distinct words."""
+    spaced = pa.array([_STOP_AFTER_LETTER.sub(rb" \g<0>", text) for text in texts], pa.binary())
+    return pc.ascii_split_whitespace(spaced.view(pa.string()))
+
+
 def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    whole, *words = tokenizer.encode_batch([_SPACING_PROBE, *_SPACING_PROBE.split()], add_special_tokens=False)
+    parts = _words([_SPACING_PROBE.encode()]).flatten().to_pylist()
+    whole, *words = tokenizer.encode_batch([_SPACING_PROBE, *parts], add_special_tokens=False)
     return whole.ids == [token for word in words for token in word.ids]
 
 
@@ -158,5 +169,7 @@ def _encoder(definition: str, by_word: bool) -> Callable[[list[bytes]], list[byt
         for encoding in tokenizer.encode_batch_fast(segments, add_special_tokens=False):
             yield array("I", encoding.ids).tobytes()
 
+    if not by_word:
+        return lambda texts: list(encode_segments([text.decode(errors="replace") for text in texts]))
     cache = SegmentCache(encode_segments)
-    return lambda texts: cache.encode([text.split() if by_word else [text] for text in texts])
+    return lambda texts: cache.encode(_words(texts))

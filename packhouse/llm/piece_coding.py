@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 
 from packhouse.llm.frames import column, map_texts, prepare_workers
 from packhouse.llm.piece_model import MARKER, Kind, PieceModel
-from packhouse.llm.segment_cache import SegmentCache, use_task_threads
+from packhouse.llm.segment_cache import TEXT_BYTES_AT_ONCE, SegmentCache, use_task_threads
 
 # The first space after a word, unless the text ends with it. The next segment's dummy prefix takes its place.
 _WORD_END = re.compile(rb" (?<=[^ ] )(?<!%b )(?!\Z)" % MARKER.encode())
@@ -36,7 +36,7 @@ def encode_pieces(docs: DataFrame, model_path: str, *, text_col: str = "text") -
     """
     proto = _share_model(docs.sparkSession, model_path)
     schema = "ids array<int>, n_tokens long, n_byte_tokens long, parity boolean"
-    return map_texts(docs, text_col, lambda texts: _encoder(proto.value).encode(texts), schema)
+    return map_texts(docs, text_col, lambda texts: _encoder(proto.value).encode(texts), schema, TEXT_BYTES_AT_ONCE)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, *, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -73,7 +73,7 @@ class _Encoder:
         self._cache = SegmentCache(self._encode_segments)
 
     def encode(self, texts: list[bytes]) -> dict:
-        segments = [_WORD_END.split(text) if self._by_word else [text] for text in texts]
+        segments = pa.array([_WORD_END.split(text) if self._by_word else [text] for text in texts], pa.list_(pa.binary()))
         marked = [np.frombuffer(encoded, np.int32) for encoded in self._cache.encode(segments)]
         ids = [own[own != _DISAGREEMENT] for own in marked]
         return {

@@ -1,11 +1,16 @@
 """Tokenising texts segment by segment, so that a frequent word goes through the tokenizer only once."""
 
-import itertools
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 
+# The more text is encoded at once, the more of its words are repeats that Arrow can fold.
+TEXT_BYTES_AT_ONCE = 4 << 20
+
+_SEGMENTS_AT_ONCE = 2_048
 _ENTRY_OVERHEAD_BYTES = 130
 
 
@@ -19,21 +24,28 @@ def use_task_threads() -> None:
 class SegmentCache:
     """Remembers what ``encode`` made of each segment, within a bound on memory. The bound never changes a result."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], max_bytes: int = 160 << 20) -> None:
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], max_bytes: int = 224 << 20) -> None:
         self._encode = encode
         self._max_bytes = max_bytes
         self._known: dict[bytes, bytes] = {}
         self._n_bytes = 0
 
-    def encode(self, texts: Sequence[Sequence[bytes]]) -> list[bytes]:
-        """For each text, given as its UTF-8 segments, their joined encodings."""
+    def encode(self, texts: pa.ListArray) -> list[bytes]:
+        """For each text, given as the list of its UTF-8 segments, their joined encodings."""
         while self._n_bytes > self._max_bytes:
             self._forget_newest_quarter()
-        new = list(set(itertools.filterfalse(self._known.__contains__, itertools.chain.from_iterable(texts))))
-        encoded = list(self._encode([segment.decode(errors="replace") for segment in new]))
-        self._known.update(zip(new, encoded, strict=True))
-        self._n_bytes += sum(map(len, new)) + sum(map(len, encoded)) + _ENTRY_OVERHEAD_BYTES * len(new)
-        return [b"".join(map(self._known.__getitem__, segments)) for segments in texts]
+        segments = texts.flatten().cast(pa.binary()).dictionary_encode()
+        distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [segment for segment in distinct if segment not in self._known]
+        for start in range(0, len(new), _SEGMENTS_AT_ONCE):
+            self._learn(new[start : start + _SEGMENTS_AT_ONCE])
+        encodings = pa.array(list(map(self._known.__getitem__, distinct)), pa.binary()).take(segments.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, encodings), b"").to_pylist()
+
+    def _learn(self, segments: list[bytes]) -> None:
+        encoded = list(self._encode([segment.decode(errors="replace") for segment in segments]))
+        self._known.update(zip(segments, encoded, strict=True))
+        self._n_bytes += sum(map(len, segments)) + sum(map(len, encoded)) + _ENTRY_OVERHEAD_BYTES * len(segments)
 
     def _forget_newest_quarter(self) -> None:
         """Frequent words turn up early, so the latest entries are the least likely to be needed again."""

@@ -34,7 +34,7 @@ ODD_TEXTS = (
     "Éé İı ẞß ΟΔΟΣ K é ́ 日本語のテキスト 😀😀 𐍈",
     "line\nline\n\n \n \nline\r\nline\r\n#*$%&|<>",
     "  two  spaces   and ▁marks▁ ▁ at the end  ",
-    "<s> </s> <unk> <0x41> <|endoftext|> it's",
+    "<s> </s> <unk> <0x41> <|endoftext|> it's a.,b x.'s e.g. y,́ z's.",
     "x" * 20_000,
     "again and again " * 2_000,
     prose(0, 60_000),

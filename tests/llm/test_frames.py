@@ -4,6 +4,7 @@ import itertools
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ def test_a_full_cache_forgets_segments_but_gives_the_same_results():
     cache = SegmentCache(lambda segments: [segment.upper().encode() for segment in segments], max_bytes=500)
     for start in range(20):
         words = [f"w{number}".encode() for number in range(start, start + 9)]
-        assert cache.encode([words, []]) == [b"".join(words).upper(), b""]
+        assert cache.encode(pa.array([words, []])) == [b"".join(words).upper(), b""]
 
 
 def test_every_active_row_faces_every_row_in_exactly_one_small_tile(spark):
