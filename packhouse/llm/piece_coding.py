@@ -24,19 +24,28 @@ _DISAGREEMENT = -1
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def encode_pieces(docs: DataFrame, model_path: str, *, text_col: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, *, text_col: str = "text", round_trip: bool = False) -> DataFrame:
     """Add each whole text's ``ids``, ``n_tokens``, how many are fallback bytes ``n_byte_tokens``, and ``parity``.
 
     Where the model allows it, a text is cut after every word, and each distinct segment is encoded once, in batches on
     ``spark.task.cpus`` threads. The sentencepiece library encodes every segment too, and ``parity`` tells whether it
-    agreed on all of a text's. No start or end id is added. Nothing is shuffled.
+    agreed on all of a text's. With ``round_trip`` the ids are decoded again in the same pass, and a column of that name
+    tells whether this gave the text back. No start or end id is added. Nothing is shuffled.
 
     A null or empty text has no ids. Each row is encoded alone, so repeated rows stay and agree, and an empty table
     stays empty. Other columns are kept, unless a result of the same name replaces them.
     """
     proto = _share_model(docs.sparkSession, model_path)
-    schema = "ids array<int>, n_tokens long, n_byte_tokens long, parity boolean"
-    return map_texts(docs, text_col, lambda texts: _encoder(proto.value).encode(texts), schema, TEXT_BYTES_AT_ONCE)
+
+    def encode(texts: list[bytes]) -> dict:
+        columns = _encoder(proto.value).encode(texts)
+        if round_trip:
+            decoded = _decoder(proto.value).decode(pa.array(columns["ids"], pa.list_(pa.int32())))
+            columns["round_trip"] = [again.encode() == text for again, text in zip(decoded.to_pylist(), texts)]
+        return columns
+
+    schema = "ids array<int>, n_tokens long, n_byte_tokens long, parity boolean" + ", round_trip boolean" * round_trip
+    return map_texts(docs, text_col, encode, schema, TEXT_BYTES_AT_ONCE)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, *, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -73,7 +82,7 @@ class _Encoder:
         self._cache = SegmentCache(self._encode_segments)
 
     def encode(self, texts: list[bytes]) -> dict:
-        segments = pa.array([_WORD_END.split(text) if self._by_word else [text] for text in texts], pa.list_(pa.binary()))
+        segments = pa.array([_WORD_END.split(text) if self._by_word else [text] for text in texts])
         marked = [np.frombuffer(encoded, np.int32) for encoded in self._cache.encode(segments)]
         ids = [own[own != _DISAGREEMENT] for own in marked]
         return {

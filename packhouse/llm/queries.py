@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse.llm import embedding_dedup, language_id, licenses, packing, piece_coding, quality, secrets, toxicity
-from packhouse.llm.frames import only_ids, text_of
+from packhouse.llm.frames import only_ids
 from packhouse.llm.text_dedup import Similarity, group_near_duplicates
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -26,10 +26,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, whether both libraries agree on them, and whether they decode to its text."""
     model_path = model_path or _tokenizer_file(PIECE_MODEL)
-    encoded = piece_coding.encode_pieces(_texts(spark, data_dir), model_path)
-    round_trip = (F.col("decoded") == text_of("text")).alias("round_trip")
-    decoded = piece_coding.decode_pieces(encoded, model_path)
-    return decoded.select("doc_id", "ids", "n_tokens", "n_byte_tokens", "parity", round_trip)
+    return piece_coding.encode_pieces(_texts(spark, data_dir), model_path, round_trip=True).drop("text")
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:

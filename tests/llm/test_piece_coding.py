@@ -91,3 +91,9 @@ def test_files_that_cannot_be_rebuilt_are_refused(tokenizer_path):
     for proto in (b"", b"\xff", Path(tokenizer_path).read_bytes(), with_own_piece):
         with pytest.raises(ValueError):
             PieceModel.parse(proto)
+
+
+def test_a_literal_marker_is_reported_as_not_coming_back(spark, piece_model_path):
+    docs = documents(spark, [None, " two  spaces ", f"a{MARKER}b"])
+    encoded = encode_pieces(docs, piece_model_path, round_trip=True)
+    assert [row.round_trip for row in encoded.collect()] == [True, True, False]
