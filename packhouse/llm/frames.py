@@ -20,8 +20,8 @@ _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW_BATCH_BYTES = 4 << 20
 # So much text is worked on at once that NumPy's temporary arrays still fit a processor cache.
 _SLICE_BYTES = 256 << 10
-# The id filter has this many 64-bit words at most, however many ids there are.
-_FILTER_WORDS = 1 << 18
+# Up to this many ids are broadcast as they are. More are summed up in a filter of at most as many 64-bit words.
+MAX_BROADCAST_IDS = 1 << 20
 
 
 def column(name: str) -> Column:
@@ -102,24 +102,32 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def only_ids(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in the one-column frame ``ids``. A bounded filter spares most others the shuffle."""
-    wanted, possible, _ = _screen(docs, id_col, ids)
-    return possible.join(wanted, column(id_col) == F.col(wanted.columns[0]), "left_semi")
+    """The documents whose id is in the one-column frame ``ids``, found with as little shuffling of texts as can be."""
+    return _split_by_ids(docs, id_col, ids)[0]
 
 
 def without_ids(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
-    """The documents that `only_ids` leaves out. Those that the filter rules out are never shuffled."""
-    unwanted, possible, others = _screen(docs, id_col, ids)
-    return others.union(possible.join(unwanted, column(id_col) == F.col(unwanted.columns[0]), "left_anti"))
+    """The documents that `only_ids` leaves out."""
+    return _split_by_ids(docs, id_col, ids)[1]
 
 
-def _screen(docs: DataFrame, id_col: str, ids: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The ids, the documents that a blocked Bloom filter of them lets through, and those that it rules out."""
-    key, word, bits = (f"_{uuid.uuid4().hex}" for _ in range(3))
-    ids = ids.select(column(ids.columns[0]).cast(docs.schema[id_col].dataType).alias(key))
+def _split_by_ids(docs: DataFrame, id_col: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ids that count few are broadcast. Otherwise only the documents that pass a filter of them are shuffled."""
+    key = f"_{uuid.uuid4().hex}"
+    ids = ids.select(column(ids.columns[0]).cast(docs.schema[id_col].dataType).alias(key)).distinct()
+    same_id = column(id_col) == F.col(key)
+    if ids.count() <= MAX_BROADCAST_IDS:
+        return docs.join(F.broadcast(ids), same_id, "left_semi"), docs.join(F.broadcast(ids), same_id, "left_anti")
+    possible, others = _screen(docs, id_col, ids)
+    return possible.join(ids, same_id, "left_semi"), others.union(possible.join(ids, same_id, "left_anti"))
+
+
+def _screen(docs: DataFrame, id_col: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that a blocked Bloom filter of the ids lets through, and those that it rules out."""
+    key, word, bits = ids.columns[0], f"_{uuid.uuid4().hex}", f"_{uuid.uuid4().hex}"
 
     def word_of(value: Column) -> Column:
-        return F.pmod(F.xxhash64(value), F.lit(_FILTER_WORDS))
+        return F.pmod(F.xxhash64(value), F.lit(MAX_BROADCAST_IDS))
 
     def bits_of(value: Column) -> Column:
         places = (F.shiftrightunsigned(F.xxhash64(value), shift).cast("int") for shift in (52, 58))
@@ -129,4 +137,4 @@ def _screen(docs: DataFrame, id_col: str, ids: DataFrame) -> tuple[DataFrame, Da
     words = ids.groupBy(word_of(F.col(key)).alias(word)).agg(F.bit_or(bits_of(F.col(key))).alias(bits))
     marked = docs.join(F.broadcast(words), word_of(column(id_col)) == F.col(word), "left")
     passes = F.col(bits).bitwiseAND(bits_of(column(id_col))).eqNullSafe(bits_of(column(id_col)))
-    return ids, marked.where(passes).drop(word, bits), marked.where(~passes).drop(word, bits)
+    return marked.where(passes).drop(word, bits), marked.where(~passes).drop(word, bits)

@@ -5,10 +5,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from packhouse.llm import frames
 from packhouse.llm.array_functions import running
 from packhouse.llm.frames import keep_rows, only_ids, without_ids
 from packhouse.llm.sampling import labelled_sample
@@ -50,8 +52,10 @@ def test_every_active_row_faces_every_row_in_exactly_one_small_tile(spark):
     assert max(len(right) for *_, right in sides) < 50
 
 
-def test_id_filters_are_exact_and_keep_repeated_and_null_ids(spark_at_scale):
-    docs = spark_at_scale.range(200_000).toDF("doc_id").union(documents(spark_at_scale, "abc", [None, 3, 4]).drop("text"))
+@pytest.mark.parametrize("max_broadcast_ids", [10_000, 1_000_000])
+def test_id_filters_are_exact_and_keep_repeated_and_null_ids(spark_at_scale, max_broadcast_ids, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", max_broadcast_ids)
+    docs = documents(spark_at_scale, "abc", [None, 3, 4]).drop("text").union(spark_at_scale.range(200_000))
     ids = spark_at_scale.range(0, 300_000, 2).select(F.col("id").cast("int"))
     summary = (F.count("*"), F.sum(F.col("doc_id") % 2))
     assert tuple(only_ids(docs, "doc_id", ids).agg(*summary).first()) == (100_001, 0)
