@@ -82,7 +82,7 @@ def format_chats(
     # Inside a struct, null is a key like any other.
     chat, stretch = F.struct(column(id_col).alias("id")), F.struct(F.floor(number / _STRETCH_TURNS).alias("number"))
     rows = turns.select(chat.alias("chat"), stretch.alias("stretch"), turn.alias("turn"))
-    windows = _with_context(_spans(_with_prefix_sums(rows), budget), budget)
+    windows = _with_context(_spans_with_history(_with_prefix_sums(rows), budget), budget)
     return _render(windows, budget).withColumnRenamed("id", id_col)
 
 
@@ -114,13 +114,28 @@ def _with_prefix_sums(rows: DataFrame) -> DataFrame:
         (F.sum("tokens").over(whole.orderBy(F.asc_nulls_last("stretch.number"))) - F.col("tokens")).alias("before"),
         F.sum("tokens").over(whole).alias("total"),
         F.min("system").over(whole).alias("system"),
+        (F.count("*").over(whole) > 1).alias("is_split"),
     )
     so_far = Window.partitionBy("chat", "stretch").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
     joined = rows.join(stretches.hint("merge"), ["chat", "stretch"])
     return joined.withColumn("end", F.col("before") + F.sum(tokens).over(so_far))
 
 
-def _spans(turns: DataFrame, budget: Budget) -> DataFrame:
+def _spans_with_history(turns: DataFrame, budget: Budget) -> DataFrame:
+    """The spans, each with the last turns of the one before. Only conversations of several stretches shuffle again."""
+    tail = F.filter("new", lambda placed: placed["start"] >= F.col("end") - budget.history_tokens)
+    in_order = Window.partitionBy("chat", "stretch").orderBy("span")
+    whole = _spans(turns.where("NOT is_split"), budget, "chat", "stretch")
+    split = _spans(turns.where("is_split"), budget, "chat")
+    tails = split.select("chat", F.col("end").alias("position"), tail.alias("history"))
+    return (
+        whole.withColumn("history", F.lag(tail).over(in_order))
+        .drop("stretch")
+        .unionByName(split.join(tails.hint("merge"), ["chat", "position"], "left"))
+    )
+
+
+def _spans(turns: DataFrame, budget: Budget, *keys: str) -> DataFrame:
     """Gather the turns that are new in one window.
 
     A conversation that is too long is measured off in strides, which leave room for the system turn and history. A
@@ -136,21 +151,16 @@ def _spans(turns: DataFrame, budget: Budget) -> DataFrame:
         .when(start >= (last_stride + 1) * stride - room, 2 * last_stride)
         .otherwise(2 * F.floor(start / stride) + 1)
     )
-    return turns.groupBy("chat", span.alias("span")).agg(
+    return turns.groupBy(*keys, span.alias("span")).agg(
         F.min(start).alias("position"),
         F.max(end).alias("end"),
-        F.first("total").alias("total"),
         F.first("system").alias("system"),
         F.sort_array(F.collect_list(F.struct(start.alias("start"), "turn"))).alias("new"),
     )
 
 
 def _with_context(spans: DataFrame, budget: Budget) -> DataFrame:
-    """Add the turns that each span repeats: the system turn, and the end of the span before it."""
-    tail = F.filter("new", lambda placed: placed["start"] >= F.col("end") - budget.history_tokens)
-    tails = spans.where("end < total").select("chat", F.col("end").alias("position"), tail.alias("history"))
-    spans = spans.join(tails.hint("merge"), ["chat", "position"], "left")
-
+    """Choose the turns that each span repeats: the system turn, and as much of its history as fits."""
     system = F.when(F.col("system") < F.col("new")[0]["turn"], F.col("system"))
     earliest = F.col("end") - (budget.max_tokens - 1 - F.coalesce(system["tokens"], F.lit(0)))
     history = F.filter("history", lambda placed: (placed["start"] >= earliest) & ~placed["turn"].eqNullSafe(system))
