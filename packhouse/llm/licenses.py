@@ -122,7 +122,7 @@ def _verify(chains: DataFrame, min_score: float) -> DataFrame:
     covered = F.array_distinct(F.flatten(F.transform("votes", lambda at: F.sequence(at, at + GRAM_WORDS - 1))))
     score = F.size(covered) / F.greatest(wording["n_words"], F.col("end") - F.col("start"))
     holds = (F.size(F.array_except(wording["required"], "votes")) == 0) & (score >= min_score)
-    span = F.struct("start", "end", wording["label"].alias("label"), wording["base"].alias("base"), score.alias("score"))
+    span = F.struct("start", "end", "wording.label", "wording.base", score.alias("score"))
     return chains.withColumn("license", F.when(holds, span))
 
 

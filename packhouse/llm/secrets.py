@@ -39,7 +39,7 @@ class Battery:
 
 
 def find_secrets(docs: DataFrame, battery: Battery = Battery(), *, text_col: str = "text") -> DataFrame:
-    """Add the ``secrets`` of each whole text: their ``kind``, and ``start`` and exclusive ``end`` in code points from 0.
+    """Add the ``secrets`` of each whole text: their ``kind``, ``start`` and exclusive ``end`` in code points from 0.
 
     Spans are ordered by start and then by kind. Those of one kind never overlap. A token that lies inside a base span
     is not reported again as `RANDOM`. A null or empty text has none. Each row is scanned alone, so repeated rows stay

@@ -28,7 +28,8 @@ def read_back(windows):
 
 def assert_round_trip(rows, conversations):
     expected = defaultdict(list)
-    for conv_id, _, role, text in sorted(rows, key=lambda row: (row[1] is None, row[1] or 0, row[2] or "", row[3] or "")):
+    in_order = sorted(rows, key=lambda row: (row[1] is None, row[1] or 0, row[2] or "", row[3] or ""))
+    for conv_id, _, role, text in in_order:
         expected[conv_id].append((role or "", text or ""))
     assert conversations.keys() == expected.keys()
     for conv_id, windows in conversations.items():

@@ -70,7 +70,8 @@ def test_documents_can_be_read_back_from_the_sequences(spark_at_scale, tokenizer
 def test_only_a_power_of_two_is_left_unpadded(spark, tokenizer_path, text, size):
     packed = pack_pieces(cut_documents(documents(spark, [text]), tokenizer_path, end_id=2, capacity=16), capacity=16)
     sequence = assemble_sequences(packed, pad_id=513, capacity=16).first()
-    assert np.frombuffer(sequence.ids, "<u4")[sequence.n_tokens - 1 :].tolist() == [2] + [513] * (size - sequence.n_tokens)
+    ids = np.frombuffer(sequence.ids, "<u4").tolist()
+    assert ids[sequence.n_tokens - 1 :] == [2] + [513] * (size - sequence.n_tokens)
 
 
 def test_the_query_lists_every_id_once_with_almost_no_padding(spark, small_tables, tokenizer_path):

@@ -57,7 +57,8 @@ def test_a_byte_pair_model_on_odd_texts(spark, piece_model_path):
 def test_unigram_models_on_odd_texts(spark, tmp_path, byte_fallback, rule):
     settings = {"trimmed": b"", "bare": b"\x18\x00\x20\x00"}
     if rule not in settings:
-        settings[rule] = SentencePieceNormalizer(rule_name=rule).serialized_normalizer_spec() + b"\x18\x01\x20\x01\x28\x01"
+        character_map = SentencePieceNormalizer(rule_name=rule).serialized_normalizer_spec()
+        settings[rule] = character_map + b"\x18\x01\x20\x01\x28\x01"
     path = tmp_path / "unigram.model"
     path.write_bytes(unigram_model(byte_fallback=byte_fallback, normalizer=settings[rule]))
     assert_codes_like_sentencepiece(spark, str(path), [*ODD_TEXTS[:-3], prose(1, 300), *random_texts(1_000)])
