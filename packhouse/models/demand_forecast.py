@@ -15,8 +15,6 @@ from packhouse.distributed.joins import attach
 from packhouse.models.holdout import with_rounds_to_test
 from packhouse.operators.demand import GOODS, SERIES, series_in_time
 
-# A holiday round says little about ordinary weeks, so no round counts as more than this many typical ones.
-_MAX_ROUND_WEIGHT = 1.5
 # The product's overall order rate counts as much as this many responses of the hub itself.
 _PRIOR_RESPONSES = 50.0
 # Each round counts this much less than the next when a hub's number of responses is estimated.
@@ -33,10 +31,12 @@ def forecast_demand(demand: DataFrame) -> DataFrame:
     history = rows.where("NOT is_test")
     effect = _price_effect(history)
 
-    # Geometric means keep a misread quantity such as "300g" from inflating later forecasts.
+    # A round weighs by the root of its size, so that one holiday round does not set every hub's rates. Geometric means
+    # keep a misread quantity such as "300g", or one freak turnout, from inflating later forecasts.
+    weight = F.sqrt("responses")
     usual = [
-        F.expr("sum(orders) / sum(responses) AS usual_rate"),
-        _geometric_mean(F.expr("try_divide(double(qt), n_orders)"), F.col("orders")).alias("order_size"),
+        (F.sum(F.col("orders") / weight) / F.sum(weight)).alias("usual_rate"),
+        _geometric_mean(F.expr("try_divide(double(qt), n_orders)"), F.col("orders") / weight).alias("order_size"),
     ]
     any_product = {name: value or 0.0 for name, value in history.agg(*usual).first().asDict().items()}
     by_product = history.groupBy(*GOODS).agg(*usual)
@@ -67,14 +67,12 @@ def evaluate_forecast(forecast: DataFrame) -> DataFrame:
 
 
 def _with_evidence(demand: DataFrame) -> DataFrame:
-    """Mark the test rows, and give only the others the weighted ``responses`` and ``orders`` to learn from."""
-    size = F.when(~F.col("is_test"), F.col("n_responses"))
-    most = _MAX_ROUND_WEIGHT * F.median(size).over(Window.partitionBy("hub_id"))
+    """Mark the test rows, and give only the others the ``responses`` and ``orders`` to learn from."""
     return (
         with_rounds_to_test(demand.drop("moving_qt"))
         .withColumn("is_test", F.col("rounds_to_test").eqNullSafe(0))
-        .withColumn("responses", F.when(~F.col("is_test"), F.least(size, most)))
-        .withColumn("orders", F.expr("n_orders * responses / n_responses"))
+        .withColumn("responses", F.when(~F.col("is_test"), F.col("n_responses").cast("double")))
+        .withColumn("orders", F.when(~F.col("is_test"), F.col("n_orders")))
     )
 
 

@@ -1,6 +1,6 @@
 """Predicting which known customers will order in a hub's next round.
 
-The rounds just before the test round serve as examples: what was known of a customer when each
+All rounds before the test round serve as examples: what was known of a customer when each
 opened, and whether they then ordered. A logistic regression learns from those.
 """
 
@@ -14,7 +14,6 @@ from packhouse.distributed.joins import attach
 from packhouse.distributed.ordering import pin_order, running_sum
 from packhouse.models.holdout import with_rounds_to_test
 
-_EXAMPLE_ROUNDS = 4
 _HISTORY = ("n_rounds", "rounds_since", "rounds_known")
 
 # Recency, experience, regularity, and how unlikely the present gap is for someone of that regularity.
@@ -28,7 +27,7 @@ _FEATURES = (
 
 def predict_reorders(responses: DataFrame, calendar: DataFrame) -> DataFrame:
     """For every name that a hub knew before its test round: the probability of an order, and the outcome."""
-    cases = checkpoint(_cases(responses, with_rounds_to_test(calendar).dropna()))
+    cases = _cases(responses, with_rounds_to_test(calendar).dropna())
     probability = _fit(cases.where("cutoff > 0")).alias("probability")
     return cases.where("cutoff = 0").select("hub_id", "nome", "n_rounds", "rounds_since", "ordered", probability)
 
@@ -59,14 +58,14 @@ def evaluate_reorders(predictions: DataFrame) -> DataFrame:
 
 def _cases(responses: DataFrame, tested: DataFrame) -> DataFrame:
     """One row per customer and ``cutoff`` round, counted back from the test round, that they had ordered before."""
-    visits = (
+    visits = checkpoint(
         attach(responses.where("nome IS NOT NULL"), tested.select("round_id", "hub_id", "rounds_to_test"), ["round_id"])
         .groupBy("hub_id", "nome")
         # At most one entry per round of the hub, however often the name submits.
         .agg(F.collect_set("rounds_to_test").alias("visits"))
     )
     return (
-        visits.withColumn("cutoff", F.explode(F.sequence(F.lit(0), F.lit(_EXAMPLE_ROUNDS))))
+        visits.withColumn("cutoff", F.explode(F.sequence(F.lit(0), F.array_max("visits"))))
         .withColumn("seen", F.expr("filter(visits, visit -> visit > cutoff)"))
         .where("size(seen) > 0")
         .selectExpr(

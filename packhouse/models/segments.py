@@ -15,7 +15,9 @@ from packhouse.functions.cells import computed_once
 
 # k-means can settle on a poor grouping, so it is started from several seeds and the tightest result is kept.
 _SEEDS = (1, 2, 3)
-_MAX_ITERATIONS = 60
+# No step of k-means loosens the grouping, so it always settles. It runs until no mean moves any more than this.
+_SETTLED = 1e-3
+_UNLIMITED_STEPS = 2**31 - 1
 _PROFILES_PER_PARTITION = 10_000
 
 
@@ -86,7 +88,7 @@ def _cluster(profiles: DataFrame, dimensions: int, n_segments: int) -> DataFrame
         .select(features.alias("features"), "count")
     )
     # The default start favours far-off profiles, which then stay segments of one customer.
-    k_means = KMeans(k=n_segments, initMode="random", weightCol="count", maxIter=_MAX_ITERATIONS, tol=1e-3)
+    k_means = KMeans(k=n_segments, initMode="random", weightCol="count", maxIter=_UNLIMITED_STEPS, tol=_SETTLED)
     tries = (k_means.setSeed(seed).fit(training) for seed in _SEEDS)
     model = min(tries, key=lambda tried: round(tried.summary.trainingCost / n_profiles, 9))
     assigned = model.transform(profiles.withColumn("features", features))
