@@ -1,4 +1,4 @@
-"""Reducing a typed address to its street and house number."""
+"""Reducing a typed address to its street and its place on that street."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,21 +18,35 @@ _STREET_KINDS = {
     "travessa": "tr|trav|tv",
 }
 
-# The house number is the first number after at least two words, so "rua 7 de maio 120" keeps its 7.
-_STREET_AND_NUMBER = r"\A(\S+ .+?)(?: (?:n|no|num|numero))? 0*(\d+[a-z]?)(?: |\z)"
+# A flat within a building.
+_FLAT = r" (?:(?:ap|apt|apto|apartamento|sala) ?\d+[a-z]?|\d+o? andar)\b"
+
+# Directions that follow a number. They end where a numbered house, lot or block is named.
+_DIRECTIONS = (
+    r"(?<=\d[a-z]?) (?:seguir|virar|depois|antes|perto|proximo|ao lado|em frente|atras|esquina|portao|fundos|tocar)\b"
+    r".*?(?= (?:casa|lote|quadra|conjunto|bloco|numero) \d|\z)"
+)
+
+# The place starts at the first number after at least two words, so "rua 7 de maio 120" keeps its 7.
+_STREET_AND_NUMBER = r"\A(\S+ .+?)(?: (?:n|no|num|numero))? 0*(\d+[a-z]?(?: .*)?)\z"
 
 
 def normalise_address(address: ColumnOrName) -> Column:
-    """Plain lower-case words with single spaces between them, and the kind of street written out."""
+    """Plain lower-case words with the kind of street written out, and without flat numbers and directions."""
     unmarked = F.regexp_replace(fold(address), r"[\p{M}ºª°]", "")
     words = F.trim(F.regexp_replace(unmarked, r"[^\p{L}\p{N}]+", " "))
     for kind, abbreviations in _STREET_KINDS.items():
         words = F.regexp_replace(words, rf"\A(?:{abbreviations}) ", f"{kind} ")
-    return words
+    return F.regexp_replace(F.regexp_replace(words, _FLAT, ""), _DIRECTIONS, "")
 
 
 def split_address(normalised: Column) -> tuple[Column, Column]:
-    """The street and the house number. Without a number, the street is the whole address."""
+    """The street, and the house number with all that follows it. Without a number, the street is the whole address."""
     street = F.nullif(F.regexp_extract(normalised, _STREET_AND_NUMBER, 1), F.lit(""))
     house_no = F.nullif(F.regexp_extract(normalised, _STREET_AND_NUMBER, 2), F.lit(""))
     return F.coalesce(street, normalised), house_no
+
+
+def street_marks(street: ColumnOrName) -> Column:
+    """The street's one-letter words and words with digits, in which one edit makes another street."""
+    return F.array_join(F.filter(F.split(street, " "), lambda word: word.rlike(r"\A.\z|\d")), " ")

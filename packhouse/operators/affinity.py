@@ -1,28 +1,23 @@
 """Products that are ordered together.
 
-No order is ever expanded into its pairs or subsets, and no product's orders meet in one task. Each
-batch of orders becomes a 0/1 matrix that is counted where it lies, and Spark adds up the batches.
+No order is ever expanded into its pairs or subsets. For pairs, each batch of orders becomes a 0/1 matrix
+that is counted where it lies, and Spark adds up the batches. Larger sets are mined by parallel FP-growth.
 """
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.distributed.checkpoints import checkpoint
 from packhouse.distributed.joins import attach
-from packhouse.distributed.partitions import batch_of
 
-# Bounds on memory, never on results: the most products in one matrix, the most candidate sets sent to
-# the executors for one pass, and the most sets whose bit rows a task holds at a time.
+# The most products in one matrix: a bound on memory, never on results.
 MAX_MATRIX_COLUMNS = 512
-CANDIDATES_PER_PASS = 200_000
-_CANDIDATES_PER_STEP = 512
 
 
 def product_sets(purchases: DataFrame) -> DataFrame:
@@ -46,19 +41,21 @@ def product_pairs(purchases: DataFrame, min_orders: int = 5) -> DataFrame:
 def frequent_product_sets(purchases: DataFrame, min_orders: int = 20, one_in: int = 200) -> DataFrame:
     """The sets of two or more loose products in at least ``min_orders`` orders and one in ``one_in`` of all.
 
-    Sets grow by one product per pass over the orders (Apriori), until none is frequent any more.
+    Each task folds its orders into prefix trees before they are shuffled, and the sets never leave the executors.
+    Only the frequent single products are gathered: at most ``one_in`` times as many as an average order has.
     """
     orders = product_sets(purchases.where("NOT is_basket"))
-    n_all = orders.count()
-    is_frequent = (F.col("n_orders") >= min_orders) & (F.col("n_orders") * one_in >= n_all)
-    pairs = co_occurrences(orders).where("product_a < product_b")
-    counted = pairs.selectExpr("array(product_a, product_b) AS products", "n_both AS n_orders")
-    levels = []
-    while counted is not None:
-        levels.append(checkpoint(counted.where(is_frequent)))
-        counted = _count_candidates(orders, _larger_candidates(levels[-1], size=len(levels) + 1))
-    return reduce(DataFrame.unionByName, levels).select(
-        "products", F.size("products").alias("n_products"), "n_orders", (F.col("n_orders") / n_all).alias("support")
+    n_all = max(orders.count(), 1)
+    needed = max(min_orders, math.ceil(n_all / one_in))
+    n_partitions = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The miner rounds its share up to whole orders, so half an order less is safe from rounding errors.
+    miner = FPGrowth(itemsCol="products", minSupport=min((needed - 0.5) / n_all, 1.0), numPartitions=n_partitions)
+    frequent = miner.fit(orders).freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= needed))
+    return frequent.select(
+        F.sort_array("items").alias("products"),
+        F.size("items").alias("n_products"),
+        F.col("freq").alias("n_orders"),
+        (F.col("freq") / n_all).alias("support"),
     )
 
 
@@ -87,53 +84,3 @@ def co_occurrences(orders: DataFrame) -> DataFrame:
         .groupBy(F.least("left", "right").alias("product_a"), F.greatest("left", "right").alias("product_b"))
         .agg(F.sum("n").alias("n_both"))
     )
-
-
-def _larger_candidates(frequent: DataFrame, size: int) -> DataFrame:
-    """The sorted sets, larger by one, that are frequent without their first, second or last product."""
-    heads = frequent.selectExpr("products[0] AS first", f"slice(products, 2, {size - 1}) AS middle")
-    tails = frequent.selectExpr("products AS rest", f"slice(products, 1, {size - 1}) AS middle")
-    return (
-        heads.join(tails, "middle")
-        .withColumn("products", F.array_prepend(F.slice("rest", 2, size - 1), F.col("first")))
-        .join(frequent, "products", "left_semi")
-        .select(F.array_prepend("rest", F.col("first")).alias("products"))
-    )
-
-
-def _count_candidates(orders: DataFrame, candidates: DataFrame) -> DataFrame | None:
-    """The candidates with their ``n_orders``, or None if there are none. Many take several passes."""
-    numbered = checkpoint(candidates.withColumn("id", F.monotonically_increasing_id()))
-    n_passes = math.ceil(numbered.count() / CANDIDATES_PER_PASS)
-    if n_passes == 0:
-        return None
-    counts = (_count_sets(orders, numbered.where(batch_of("id", n_passes) == each)) for each in range(n_passes))
-    totals = reduce(DataFrame.unionByName, counts).groupBy("id").agg(F.sum("n").alias("n_orders"))
-    return numbered.join(totals, "id").drop("id")
-
-
-def _count_sets(orders: DataFrame, sets: DataFrame) -> DataFrame:
-    """How many orders of each partition hold each set, by intersecting one row of bits per product."""
-    table = sets.toArrow()
-    encoded = table["products"].combine_chunks().flatten().dictionary_encode()
-    shared = orders.sparkSession.sparkContext.broadcast(
-        (table["id"].to_numpy(), encoded.indices.to_numpy().reshape(len(table), -1), encoded.dictionary)
-    )
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, members, names = shared.value
-        counts = np.zeros(len(ids), np.int64)
-        for batch in batches:
-            lists = batch["products"]
-            # Products that are in no set share one spare row, and the orders are padded to whole words.
-            rows = pc.index_in(lists.flatten(), names).fill_null(len(names))
-            matrix = np.zeros((len(names) + 1, len(lists) + -len(lists) % 64), bool)
-            matrix[rows, np.repeat(np.arange(len(lists)), lists.value_lengths())] = True
-            bits = np.packbits(matrix, axis=1).view(np.uint64)
-            for start in range(0, len(ids), _CANDIDATES_PER_STEP):
-                step = slice(start, start + _CANDIDATES_PER_STEP)
-                in_all = np.bitwise_and.reduce(bits[members[step]], axis=1)
-                counts[step] += np.bitwise_count(in_all).sum(axis=1, dtype=np.int64)
-        yield pa.record_batch([ids[counts > 0], counts[counts > 0]], ["id", "n"])
-
-    return orders.mapInArrow(count_partition, "id bigint, n bigint")

@@ -7,16 +7,13 @@ from packhouse.distributed.checkpoints import checkpoint
 from packhouse.distributed.components import with_component
 from packhouse.distributed.joins import attach, look_up
 from packhouse.distributed.near_matches import one_edit_pairs
-from packhouse.functions.addresses import normalise_address, split_address
-from packhouse.functions.cells import digits, fold
+from packhouse.functions.addresses import normalise_address, split_address, street_marks
+from packhouse.functions.cells import fold
 from packhouse.functions.contacts import mail_key, phone_key
 from packhouse.operators.orders import with_hub
 
 _ADDRESS_KEY = ("hub_id", "street", "house_no")
 
-# Shorter street names, such as "rua a" and "rua b", are too alike for one edit to be a typing error.
-_LONG_STREET_NAME = r"\S{5}\z"
-
 
 def name_variants(responses: DataFrame, rounds: DataFrame) -> DataFrame:
     """The pairs of names in a hub that are equal but for case, accents and spacing, or one edit apart."""
@@ -104,10 +101,8 @@ def _doorsteps(addressed: DataFrame) -> DataFrame:
         .groupBy(*_ADDRESS_KEY)
         .agg(F.sum("n").alias("n"), F.min("id").alias("id"), usual_district.alias("district"))
     )
-    comparable = spellings.where(F.col("street").rlike(_LONG_STREET_NAME)).withColumns(
-        {"text": F.col("street"), "street_digits": digits("street")}
-    )
-    typos = one_edit_pairs(comparable, ["hub_id", "district", "house_no", "street_digits"])
+    comparable = spellings.withColumns({"text": F.col("street"), "marks": street_marks("street")})
+    typos = one_edit_pairs(comparable, ["hub_id", "district", "house_no", "marks"])
     resolved = with_component(spellings, "id", typos, "doorstep_id")
 
     most_used = F.max_by(F.concat_ws(", ", "street", "house_no"), F.struct("n", "street"))

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from packhouse.operators import affinity, matching, vehicle_runs
-from packhouse.plans import customers
+from packhouse.plans import customers, products
 from tests.builders import a_response, a_round, frame, responses_of, rounds_of
 from tests.comparing import expected_rows, rows_of, smallest_connected
 
@@ -41,6 +41,11 @@ def test_spellings_of_one_address_share_a_doorstep(spark):
         ["Rua 7 de Setembro, 5"],
         ["Rua 8 de Setembro, 5"],
         ["Sítio Alegre", "sitio alegre."],
+        ["Quadra 5 Conjunto 3 Casa 10", "Qd. 5, conjunto 3, perto da escola, casa 10, ap. 2"],
+        ["Quadra 5 Conjunto 3 Casa 44"],
+        ["SHIS QI 15 conjunto 2 casa 1"],
+        ["SHIS QI 15 conjunto 9 casa 30"],
+        ["Rua Marechal Deodoro Lima, 10", "Rua Marechal Deodro Lima, 10"],
     ]
     typed = [address for spellings in doorsteps for address in spellings]
     responses = [
@@ -62,13 +67,12 @@ def random_orders() -> list[set[str]]:
 
 
 @pytest.mark.parametrize(("min_orders", "one_in"), [(20, 200), (1, 43), (400, 200)])
-def test_frequent_sets_are_complete_and_exact(spark, min_orders, one_in, monkeypatch):
-    monkeypatch.setattr(affinity, "CANDIDATES_PER_PASS", 25)
+def test_frequent_sets_are_complete_and_exact(spark, min_orders, one_in):
     orders = random_orders()
     subsets = (itertools.combinations(sorted(order), size) for order in orders[:-1] for size in range(2, 7))
     expected = [
-        (list(products), len(products), count, count / len(orders))
-        for products, count in Counter(itertools.chain.from_iterable(subsets)).items()
+        (list(items), len(items), count, count / len(orders))
+        for items, count in Counter(itertools.chain.from_iterable(subsets)).items()
         if count >= min_orders and count * one_in >= len(orders)
     ]
     lines = [(number, product, False) for number, order in enumerate(orders) for product in order]
@@ -77,6 +81,19 @@ def test_frequent_sets_are_complete_and_exact(spark, min_orders, one_in, monkeyp
     assert rows_of(affinity.frequent_product_sets(purchases, min_orders, one_in)) == sorted(expected)
 
 
+def test_the_frequent_sets_of_the_sample_tables_are_those_of_a_plain_search(spark, small_tables):
+    buyers = defaultdict(set)
+    for line in expected_rows("purchase_facts", small_tables):
+        if not line["is_basket"]:
+            buyers[line["product"]].add(line["response_id"])
+    level, expected = {(name,): orders for name, orders in buyers.items()}, []
+    while level:
+        grown = {(*items, name): level[items] & buyers[name] for items in level for name in buyers if name > items[-1]}
+        level = {items: orders for items, orders in grown.items() if len(orders) >= 20}
+        expected += [(list(items), len(orders)) for items, orders in level.items()]
+    assert rows_of(products.frequent_product_sets(spark, small_tables), "products", "n_orders") == sorted(expected)
+
+
 def test_pair_counts_survive_splitting_a_batch_with_many_products(spark, monkeypatch):
     monkeypatch.setattr(affinity, "MAX_MATRIX_COLUMNS", 8)
     orders = random_orders()
