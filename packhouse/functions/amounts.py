@@ -7,20 +7,16 @@ from packhouse.form import HALF_WORD
 from packhouse.functions import ColumnOrName
 from packhouse.functions.cells import fold
 
-# Portuguese number words and fraction signs, with the figures they stand for.
+# Portuguese number words from 1 to 19, the tens from 20 and the hundreds, and the fraction signs.
+_UNITS = """um|uma dois|duas tres quatro cinco seis sete oito nove dez
+    onze doze treze catorze|quatorze quinze dezesseis dezessete dezoito dezenove"""
+_TENS = "vinte trinta quarenta cinquenta sessenta setenta oitenta noventa"
+_HUNDREDS = "cem|cento duzentos trezentos quatrocentos quinhentos seiscentos setecentos oitocentos novecentos mil"
 _FIGURES = {
-    "um|uma": "1",
-    "dois|duas": "2",
-    "tres": "3",
-    "quatro": "4",
-    "cinco": "5",
-    "seis": "6",
-    "sete": "7",
-    "oito": "8",
-    "nove": "9",
-    "dez": "10",
-    "onze": "11",
-    "doze": "12",
+    word: str(number * step)
+    for series, first, step in ((_UNITS, 1, 1), (_TENS, 2, 10), (_HUNDREDS, 1, 100))
+    for number, spellings in enumerate(series.split(), first)
+    for word in spellings.split("|")
 }
 _FRACTION_SIGNS = {"¼": "1/4", "½": "1/2", "¾": "3/4"}
 
@@ -38,7 +34,17 @@ _MEASURES = {
 }
 
 _NUMBER = r"(?<!\d)\d++(?:\.\d++)?"
-_REFUSAL = r"\A(?:(?:nao|nada|nenhum|nenhuma|zero)\b|(?:na|n/a|-+)\z)"
+# A point before three digits groups thousands, except before the measures that scales print with three decimals.
+_THOUSANDS_POINT = r"(?<=(?<![\d.,])[1-9]\d{0,2})\.(?=\d{3}(?!\d| ?(?:kg|quilo|kilo|l)))"
+
+# Words that may stand before an amount, that turn an item down, and that simply ask for it.
+_LEAD_IN = r"(?:(?:eu|quero|queria|gostaria de|mande|manda|so|apenas|somente|mais|uns|umas|sim|por favor|x),? ?)*+"
+_OPENS_WITH_AMOUNT = rf"\A{_LEAD_IN}(?:\d++(?![ºª°])|{HALF_WORD}\b)"
+_REFUSAL = (
+    r"\b(?:nada|nenhuma?|zero|cancel\p{L}+|dispens\p{L}+)\b|\A(?:na|n/a|-+)\z"
+    r"|\bnao(?: (?:precis[ao]|quero|mand[ae]r?|vou querer|obrigad[ao])\b| ?[,.!]|\z)"
+)
+_YES = r"\A(?:(?:sim|s|ok|x|quero|pode ser|pode mandar|o de sempre|por favor)\b[,.! ]*+)++\z"
 
 
 def in_figures(answer: ColumnOrName) -> Column:
@@ -46,9 +52,30 @@ def in_figures(answer: ColumnOrName) -> Column:
     text = F.translate(fold(answer), "０１２３４５６７８９", "0123456789")
     for sign, fraction in _FRACTION_SIGNS.items():
         text = F.regexp_replace(text, f" ?{sign}", f" {fraction}")
-    for words, figure in _FIGURES.items():
-        text = F.regexp_replace(text, rf"\b(?:{words})\b", figure)
-    return F.trim(F.regexp_replace(text, r"(?<=\d),(?=\d)", "."))
+    figures = F.str_to_map(F.lit(",".join(f"{word}:{figure}" for word, figure in _FIGURES.items())))
+    text = F.array_join(F.transform(F.split(text, r"\b"), lambda word: F.coalesce(figures[word], word)), "")
+    # "200 e 50 e 5" is 255.
+    text = F.regexp_replace(text, r"(?<=\b[2-9]|\b[1-9]0)0 e (?=[1-9]\b(?!/))", "")
+    text = F.regexp_replace(text, r"(?<=\b[1-9])00 e (?=[1-9]\d\b)", "")
+    text = F.regexp_replace(text, r"(?<=\b1)000 e (?=[1-9]\d\d\b)", "")
+    return F.trim(F.regexp_replace(F.regexp_replace(text, _THOUSANDS_POINT, ""), r"(?<=\d),(?=\d)", "."))
+
+
+def opens_with_amount(text: Column) -> Column:
+    """Whether a text `in_figures` is an order of some amount, and not a message that happens to hold a number."""
+    return text.rlike(_OPENS_WITH_AMOUNT)
+
+
+def refuses(text: Column, product: ColumnOrName) -> Column:
+    """Whether a text `in_figures` turns the product down anywhere, as ``hoje não`` and ``sem tomate`` do."""
+    left_out = F.regexp_extract_all(text, F.lit(r"\bsem (?:[oa]s? )?(\p{L}{3,}?)s?\b"), 1)
+    product_words = F.regexp_extract_all(fold(product), F.lit(r"\b(\p{L}{3,}?)s?\b"), 1)
+    return text.rlike(_REFUSAL) | F.arrays_overlap(left_out, F.slice(product_words, 1, 1))
+
+
+def says_yes(text: Column) -> Column:
+    """Whether a text `in_figures` asks for the product and says nothing else."""
+    return text.rlike(_YES)
 
 
 def stated_amount(text: Column) -> Column:
@@ -60,7 +87,6 @@ def stated_amount(text: Column) -> Column:
     fraction = r"(?<!\d)(?:(\d++) (?:e )?)?(\d++)/(\d++)"
     product = rf"({_NUMBER}) ?x ?({_NUMBER})"
     return F.coalesce(
-        F.when(text.rlike(_REFUSAL), 0.0),
         F.coalesce(number(fraction), F.lit(0)) + F.try_divide(number(fraction, 2), number(fraction, 3)),
         number(rf"({_NUMBER}) ?\p{{L}}* e {HALF_WORD}\b") + 0.5,
         number(product) * number(product, 2),

@@ -2,7 +2,8 @@
 
 An answer is first read for what it states. What that leaves open is learned from all other answers
 for the same product: the measure that an unclear header is sold in, the likelier of two amounts, and
-the usual amount, which stands in for a bare "sim" and tells 300 grams from 300 kilos.
+the usual amount, which stands in for a bare "sim" and suggests that a bare 300 means grams. An amount that
+is stated is never replaced, and text that cannot be read gives no quantity.
 """
 
 from pyspark.sql import DataFrame
@@ -13,31 +14,44 @@ from packhouse.distributed.joins import attach, broadcast_if_small
 from packhouse.functions import amounts
 from packhouse.operators.demand import GOODS
 
-# An amount this many times the usual one is not taken at its word.
-_IMPLAUSIBLE = 100
+# The bases on which the customer's own words fix the quantity. All others are guesses.
+CERTAIN_BASES = ("stated", "converted", "refused")
+
+# An amount this many times the usual one is flagged as unusual.
+_UNUSUAL = 100
 
 
 def intended_quantities(offered_lines: DataFrame) -> DataFrame:
     """Every free-text line with its billed and its ``intended_qt``, the ``basis`` and the ``overcharge``.
 
-    The bases are ``stated``, ``converted`` (from another measure), ``likelier`` (of two amounts) and
-    ``usual``. Each distinct wording is read once per product, not once per line.
+    The bases are ``stated``, ``converted`` (from another measure) and ``refused``, the guesses ``likelier`` (of two
+    amounts), ``grams`` (a large bare number) and ``usual``, and ``unknown``, which has no quantity. Only the certain
+    ones have an overcharge. ``unusual`` flags a very large amount. Each wording is read once per product.
     """
     lines = offered_lines.where("NOT is_pulp AND NOT is_basket")
     key = (*GOODS, "resp")
     readings = _resolve(checkpoint(_in_item_units(checkpoint(_read(lines.groupBy(*key).count())))))
-    overcharge = (F.col("total") - F.col("intended_qt") * F.col("preco")).cast("decimal(25,3)")
+    difference = (F.col("total") - F.col("intended_qt") * F.col("preco")).cast("decimal(25,3)")
+    overcharge = F.when(F.col("basis").isin(*CERTAIN_BASES), difference).alias("overcharge")
     return attach(lines, broadcast_if_small(checkpoint(readings)), key, "left").select(
-        "response_id", "item_no", "round_id", *key, "qt", "intended_qt", "basis", overcharge.alias("overcharge")
+        "response_id", "item_no", "round_id", *key, "qt", "intended_qt", "basis", "unusual", overcharge
     )
 
 
 def _read(wordings: DataFrame) -> DataFrame:
     texts = {"answer_text": amounts.in_figures("resp"), "unit_text": amounts.in_figures("unit")}
     answer, unit = map(F.col, texts)
+    refusal = amounts.refuses(answer, "product")
+    kind = (
+        F.when(refusal & amounts.opens_with_amount(answer), "contradiction")
+        .when(refusal, "refusal")
+        .when(amounts.says_yes(answer), "yes")
+        .when(answer.rlike(r"\A\d+\z"), "bare number")
+    )
     return wordings.withColumns(texts).select(
         *wordings.columns,
-        amounts.stated_amount(answer).alias("amount"),
+        F.when(amounts.opens_with_amount(answer), amounts.stated_amount(answer)).alias("amount"),
+        kind.alias("kind"),
         amounts.alternative_amount(answer).alias("alternative"),
         amounts.stated_measure(answer).alias("measure"),
         amounts.stated_measure(unit).alias("header_measure"),
@@ -59,6 +73,7 @@ def _in_item_units(wordings: DataFrame) -> DataFrame:
         *GOODS,
         "resp",
         "count",
+        "kind",
         (F.col("amount") * factor).alias("amount"),
         (F.col("alternative") * factor).alias("alternative"),
         (factor != 1).alias("converted"),
@@ -73,20 +88,27 @@ def _resolve(wordings: DataFrame) -> DataFrame:
     for choice in ("amount", "alternative"):
         informed = attach(informed, frequency.toDF(*GOODS, choice, f"n_{choice}"), [*GOODS, choice], "left")
 
-    limit = _IMPLAUSIBLE * F.col("usual")
+    kind, amount, limit = F.col("kind"), F.col("amount"), _UNUSUAL * F.col("usual")
     likelier = F.expr("IF(coalesce(n_alternative, 0) > coalesce(n_amount, 0), alternative, amount)")
     rules = [
-        ("likelier", F.isnotnull("alternative") & (likelier < limit), likelier),
-        ("converted", F.col("converted") & (F.col("amount") < limit), F.col("amount")),
-        ("stated", F.col("amount") < limit, F.col("amount")),
-        ("converted", F.col("if_grams") < limit, F.col("if_grams")),
-        ("usual", F.lit(True), F.col("usual")),
+        ("unknown", kind == "contradiction", F.lit(None).cast("double")),
+        ("refused", kind == "refusal", F.lit(0.0)),
+        ("usual", kind == "yes", F.col("usual")),
+        ("grams", (kind == "bare number") & (amount >= limit) & (F.col("if_grams") < limit), F.col("if_grams")),
+        ("likelier", amount.isNotNull() & F.isnotnull("alternative"), likelier),
+        ("converted", F.col("converted"), amount),
+        ("stated", F.lit(True), amount),
     ]
     reading = F.coalesce(
         *(F.when(applies, F.struct(value.alias("qt"), F.lit(basis).alias("basis"))) for basis, applies, value in rules)
     )
+    quantity = F.col("reading.qt").try_cast("decimal(12,3)")
     return informed.withColumn("reading", reading).select(
-        *GOODS, "resp", F.col("reading.qt").try_cast("decimal(12,3)").alias("intended_qt"), "reading.basis"
+        *GOODS,
+        "resp",
+        quantity.alias("intended_qt"),
+        F.when(quantity.isNull(), "unknown").otherwise(F.col("reading.basis")).alias("basis"),
+        F.coalesce(amount >= limit, F.lit(False)).alias("unusual"),
     )
 
 

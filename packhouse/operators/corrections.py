@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.distributed.checkpoints import checkpoint
@@ -11,6 +11,7 @@ from packhouse.distributed.joins import broadcast_if_small
 from packhouse.form import Basket
 from packhouse.functions.baskets import basket_name
 from packhouse.functions.sums import to_cents
+from packhouse.models.intended_quantities import CERTAIN_BASES
 from packhouse.operators.slips import CONTACT_LINES, CUSTOMER_KEY
 
 _LINE_CONTENT = (*CUSTOMER_KEY, "produto", "medida", "preco", "qt")
@@ -61,31 +62,42 @@ def bill_corrections(
 
     A line of a double submission is only refunded, whatever else is wrong with it, so nothing is
     settled twice. An unknown basket choice is billed as 0 of every basket; the likely one becomes 1.
+    A quantity is settled only if the customer's words fix it. Guesses and unread answers are listed as
+    ``unclear_quantity`` with their ``basis`` and no amount, for someone to ask about.
     """
-    misread = intended.where("qt IS DISTINCT FROM intended_qt")
-    meant = F.map_from_entries(F.collect_list(F.when(F.isnotnull("item_no"), F.struct("item_no", "intended_qt"))))
+    misread = intended.where(F.expr("qt IS DISTINCT FROM intended_qt") | ~F.col("basis").isin(*CERTAIN_BASES))
+    entry = F.struct("item_no", F.struct("intended_qt", "basis"))
+    meant = F.map_from_entries(F.collect_list(F.when(F.isnotnull("item_no"), entry)))
     findings = (
         _stacked(
             copies.select("response_id", "original_id"),
-            misread.select("response_id", "item_no", "intended_qt"),
+            misread.select("response_id", "item_no", "intended_qt", "basis"),
             unknown_baskets.select("response_id", "likely_basket"),
         )
         .groupBy("response_id")
         .agg(F.max("original_id").alias("original_id"), meant.alias("meant"), F.max("likely_basket").alias("basket"))
     )
-    proposals = {
-        "double_submission": F.when(F.isnotnull("original_id"), 0),
-        "misread_quantity": F.try_element_at("meant", "item_no"),
-        "uncharged_basket": F.when(F.col("basket") == basket_name(baskets), 1),
-    }
-    reason = F.coalesce(*(F.when(quantity.isNotNull(), name) for name, quantity in proposals.items()))
+
+    def proposal(reason: str, quantity: Column, basis: Column) -> Column:
+        corrected = quantity.cast("decimal(12,3)").alias("corrected_qt")
+        return F.struct(F.lit(reason).alias("reason"), corrected, basis.cast("string").alias("basis"))
+
+    reading = F.try_element_at("meant", "item_no")
+    quantity, basis = reading["intended_qt"], reading["basis"]
+    chosen = (
+        F.when(F.isnotnull("original_id"), proposal("double_submission", F.lit(0), F.lit(None)))
+        .when(basis.isin(*CERTAIN_BASES), proposal("misread_quantity", quantity, basis))
+        .when(basis.isNotNull(), proposal("unclear_quantity", quantity, basis))
+        .when(F.col("basket") == basket_name(baskets), proposal("uncharged_basket", F.lit(1), F.lit(None)))
+    )
+    unclear = F.col("reason") == "unclear_quantity"
     amount = ((F.col("corrected_qt") - F.coalesce("qt", F.lit(0))) * F.col("preco")).cast("decimal(25,3)")
     return (
         offered_lines.join(broadcast_if_small(checkpoint(findings)), "response_id")
-        .withColumns({"reason": reason, "corrected_qt": F.coalesce(*proposals.values()).cast("decimal(12,3)")})
-        .where("reason IS NOT NULL AND qt IS DISTINCT FROM corrected_qt")
-        .withColumn("amount", amount)
-        .select("response_id", "item_no", *CUSTOMER_KEY, "product", "reason", "qt", "corrected_qt", "amount")
+        .select("*", F.inline(F.array(chosen)))
+        .where(unclear | F.expr("reason IS NOT NULL AND qt IS DISTINCT FROM corrected_qt"))
+        .withColumn("amount", F.when(~unclear, amount))
+        .select("response_id", "item_no", *CUSTOMER_KEY, "product", "reason", "basis", "qt", "corrected_qt", "amount")
     )
 
 

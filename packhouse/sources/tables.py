@@ -27,14 +27,16 @@ WIDE_SCHEMA = f"row_id bigint, round_id bigint, {text_columns(IDENTITY_FIELDS +
 EXPORTS_SCHEMA = "export_id bigint, round_id bigint, downloaded_at timestamp_ntz, csv_text string"
 BASKETS_SCHEMA = "basket string, slot bigint, choice_text string"
 ZONES_SCHEMA = "zone_id bigint, cep_from int, cep_to int, fee decimal(12,2)"
+LOTS_SCHEMA = "lot_id bigint, delivery_date date, product string, unit string, qt decimal(12,1)"
 
-_SCHEMAS = {
+SCHEMAS = {
     "form_rounds": ROUNDS_SCHEMA,
     "form_responses": RESPONSES_SCHEMA,
     "wide_responses": WIDE_SCHEMA,
     "form_exports": EXPORTS_SCHEMA,
     "basket_options": BASKETS_SCHEMA,
     "delivery_zones": ZONES_SCHEMA,
+    "harvest_lots": LOTS_SCHEMA,
 }
 
 
@@ -78,6 +80,11 @@ class Tables:
         """Delivery fees by range of postal codes."""
         return self._read("delivery_zones")
 
+    @cached_property
+    def lots(self) -> DataFrame:
+        """One row per lot that growers bring in for a delivery day."""
+        return self._read("harvest_lots")
+
     @cached_property
     def baskets(self) -> tuple[Basket, ...]:
         """The ready baskets that basket forms offer."""
@@ -86,10 +93,10 @@ class Tables:
     @property
     def paths(self) -> list[str]:
         """Where the tables lie, for jobs that must not write over them."""
-        return [self._path(table) for table in _SCHEMAS]
+        return [self._path(table) for table in SCHEMAS]
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[table]).parquet(self._path(table))
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))

@@ -4,8 +4,10 @@ import csv
 import io
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +15,7 @@ from pyspark.sql.types import StructType
 from packhouse.form import IDENTITY_HEADERS, Basket
 from packhouse.operators.pricing import clean_responses
 from packhouse.order_book import Forms, OrderBook
+from packhouse.sources import tables
 from packhouse.sources.tables import EXPORTS_SCHEMA, RESPONSES_SCHEMA, ROUNDS_SCHEMA
 
 HEADERS = ["Alface (unidade) - R$ 2,50", "Tomate (kg) - R$ 7,00"]
@@ -20,9 +23,23 @@ HEADERS = ["Alface (unidade) - R$ 2,50", "Tomate (kg) - R$ 7,00"]
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
     """A frame from tuples, or from dicts whose absent keys are null."""
+    return spark.createDataFrame(_arrow_table(schema, rows), StructType.fromDDL(schema))
+
+
+def add_to_tables(folder: Path, **rows: Iterable[dict | tuple]) -> str:
+    """Add a file of rows to each named input table of a folder, creating all tables that it lacks."""
+    for name, schema in tables.SCHEMAS.items():
+        table = folder / f"{name}.parquet"
+        if name in rows or not table.exists():
+            table.mkdir(parents=True, exist_ok=True)
+            pq.write_table(_arrow_table(schema, rows.get(name, [])), table / f"{len(list(table.iterdir()))}.parquet")
+    return str(folder)
+
+
+def _arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     fields = StructType.fromDDL(schema)
     named = [row if isinstance(row, dict) else dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+    return pa.Table.from_pylist(named, to_arrow_schema(fields))
 
 
 def a_round(round_id: int, **fields) -> dict:

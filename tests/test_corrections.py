@@ -5,7 +5,7 @@ from decimal import Decimal
 from packhouse.operators.corrections import changed_slips
 from packhouse.plans.checks import bill_corrections
 from packhouse.sources.tables import BASKETS_SCHEMA
-from tests.builders import a_response, a_round, book_of, frame, responses_of, rounds_of
+from tests.builders import a_response, a_round, add_to_tables, book_of, frame, responses_of, rounds_of
 from tests.comparing import rows_of
 
 
@@ -45,3 +45,15 @@ def test_each_wrong_line_is_settled_once(spark, tmp_path):
         (3, "alface", "misread_quantity", Decimal("2.50")),
         (3, "cesta pequena", "uncharged_basket", Decimal("70.65")),
     ]
+
+
+def test_guesses_are_listed_for_review_and_never_charged(spark, tmp_path):
+    answers = ["1 kg", "1 kg", "120 kg", "cancelar", "sim", "2 ou 3", "ligar antes"]
+    responses = [a_response(number, f"Cliente {number}", [None, text]) for number, text in enumerate(answers)]
+    folder = add_to_tables(tmp_path, form_rounds=[a_round(1)], form_responses=responses)
+    assert rows_of(bill_corrections(spark, folder), "response_id", "reason", "basis", "amount") == [
+        (3, "misread_quantity", "refused", 0),
+        (4, "unclear_quantity", "usual", None),
+        (5, "unclear_quantity", "likelier", None),
+        (6, "unclear_quantity", "unknown", None),
+    ]

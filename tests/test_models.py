@@ -172,13 +172,28 @@ def test_intended_quantities_read_answers_as_a_person_would(spark):
         (1, "750"): "0.75",
         (1, "2 ou 3"): "3",
         (1, "sim"): "3",
-        (1, "igual ao pedido 20240000123456"): "3",
-        (1, "9" * 400): "3",
+        (1, "igual ao pedido 20240000123456"): None,
+        (1, "9" * 400): None,
+        (1, "Tocar duas vezes"): None,
+        (1, "Trazer sem embalagem"): None,
+        (1, "2 kg, aliás cancelar"): None,
+        (1, "2 kg, não muito maduros"): "2",
+        (1, "120 kg"): "120",
+        (1, "400 kg"): "400",
+        (1, "1.000 g"): "1",
+        (1, "1.500 kg"): "1.5",
+        (1, "vinte"): "20",
+        (1, "quero vinte e cinco"): "25",
+        (1, "duzentos e cinquenta gramas"): "0.25",
+        (1, "hoje não"): "0",
+        (1, "sem tomate"): "0",
+        (1, "cancelar"): "0",
+        (1, "dispenso"): "0",
         (1, "não precisa"): "0",
         (2, "Meia dúzia"): "0.5",
         (2, "6 unidades"): "0.5",
         (3, "2 maços"): "2",
-        (3, "300g"): "1",
+        (3, "300g"): None,
         (4, "meio quilo"): "2",
         (4, "2 unidades"): "2",
         (5, "500 gramas"): "0.5",
@@ -187,7 +202,9 @@ def test_intended_quantities_read_answers_as_a_person_would(spark):
     odd = [a_response(number, answers=[None] * (item - 1) + [text]) for number, (item, text) in enumerate(meant)]
     read = intended_quantities(book_of(spark, [a_round(1, headers=headers)], usual + odd).offered_lines)
     found = rows_of(read.where("response_id >= 0"), "item_no", "resp", "intended_qt")
-    assert found == sorted((*answer, Decimal(quantity)) for answer, quantity in meant.items())
+    assert found == sorted((*answer, quantity and Decimal(quantity)) for answer, quantity in meant.items())
+    flagged = read.where("unusual AND intended_qt IS NOT NULL")
+    assert rows_of(flagged, "resp", "basis") == [("400 kg", "stated"), ("750", "grams")]
 
 
 def test_hidden_quantities_are_mostly_recovered(spark, medium_tables):
