@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from packhouse.distributed.checkpoints import checkpoint
+
 # A key with more rows than this is salted, if it is among this many of the most frequent.
 ROWS_PER_SALT = 2_000
 _MAX_HOT_KEYS = 10_000
@@ -30,15 +32,16 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, salt_by:
     """An inner `attach` for the heaviest joins: broadcast if the table measures small, else salted.
 
     A hot key's rows are spread by the hash of their ``salt_by`` column, which a retry computes alike,
-    and only that key's table row is copied.
+    and only that key's table row is copied. The hot keys are counted once, however often the result is used.
     """
-    if _is_small(table):
+    if is_small(table):
         return attach(rows, F.broadcast(table), keys)
 
     max_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = F.col("count")
     hot = rows.groupBy(*keys).count().where(size > ROWS_PER_SALT).orderBy(size.desc(), *keys).limit(_MAX_HOT_KEYS)
-    hot = F.broadcast(hot.select(*keys, F.least(F.ceil(size / ROWS_PER_SALT), F.lit(max_salts)).alias("_n_salts")))
+    hot = hot.select(*keys, F.least(F.ceil(size / ROWS_PER_SALT), F.lit(max_salts)).alias("_n_salts"))
+    hot = F.broadcast(checkpoint(hot))
     n_salts = F.coalesce("_n_salts", F.lit(1))
     salted = attach(rows, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), n_salts))
     copies = attach(table, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
@@ -47,10 +50,10 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, salt_by:
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a table for a broadcast join if it measures small, or else for a sort-merge join."""
-    return table.hint("broadcast" if _is_small(table) else "merge")
+    return table.hint("broadcast" if is_small(table) else "merge")
 
 
-def _is_small(table: DataFrame) -> bool:
+def is_small(table: DataFrame) -> bool:
     """Whether the table's rows fit the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark estimates a table of lists from its compressed file, which is far too low. Measuring reads

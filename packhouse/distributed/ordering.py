@@ -6,13 +6,15 @@ worked on by itself and corrected by what the group's other pieces hold. The onl
 group sees one row per piece, so it is bounded by the number of partitions.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packhouse.distributed.checkpoints import checkpoint
-from packhouse.distributed.joins import attach, broadcast_if_small
+from packhouse.distributed.joins import attach, is_small
 from packhouse.functions import ColumnOrName
 
 POSITION = "_position"
@@ -30,15 +32,22 @@ def pin_order(rows: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
 
 
 def number_rows(pinned: DataFrame, group: Sequence[str], name: str) -> DataFrame:
-    """Number the pinned rows from 1 within each group, in a new column."""
-    pieces = pinned.groupBy(_PART, *group).agg(F.count("*").alias("size"), F.max(POSITION).alias("last"))
-    last_number = F.sum("size").over(Window.partitionBy(*group).orderBy(_PART))
-    shifts = pieces.select(_PART, *group, (last_number - F.col("last")).alias("_shift"))
-    return (
-        attach(pinned, broadcast_if_small(checkpoint(shifts)), [_PART, *group], "left")
-        .withColumn(name, F.col(POSITION) + F.col("_shift"))
-        .drop(_PART, POSITION, "_shift")
-    )
+    """Number the pinned rows from 1 within each group, in a new column, without shuffling them.
+
+    If one offset per piece measures small, the offsets are broadcast. Otherwise every task counts through its own
+    pieces, and only the offsets of groups that continue from an earlier partition are broadcast.
+    """
+    key = [_PART, *group]
+    pieces = pinned.groupBy(*key).agg(F.count("*").alias("size"), F.min(POSITION).alias("_first"))
+    earlier = F.sum("size").over(Window.partitionBy(*group).orderBy(_PART)) - F.col("size")
+    offsets = checkpoint(pieces.select(*key, "_first", earlier.alias("_earlier")))
+    if is_small(offsets):
+        placed = attach(pinned, F.broadcast(offsets), key, "left").withColumn(name, F.col(POSITION) - F.col("_first"))
+    else:
+        counted = pinned.withColumn(name, _place_in_run(F.to_json(F.struct(*key))))
+        placed = attach(counted, F.broadcast(offsets.where("_earlier > 0")), key, "left")
+    number = F.col(name) + F.coalesce("_earlier", F.lit(0)) + 1
+    return placed.withColumn(name, number).drop(_PART, POSITION, "_first", "_earlier")
 
 
 def running_sum(pinned: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -59,6 +68,23 @@ def max_before(pinned: DataFrame, group: Sequence[str], value: str, name: str) -
     return _across_pieces(pinned, group, F.max, value, {name: largest})
 
 
+def _place_in_run(label: Column) -> Column:
+    """How many rows directly before each one in its partition have the same label."""
+
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_label, next_place = None, 0
+        for batch in batches:
+            labels, rows = batch.to_numpy(zero_copy_only=False), np.arange(len(batch))
+            opens = np.append(labels[0] != last_label, labels[1:] != labels[:-1])
+            places = rows - np.maximum.accumulate(np.where(opens, rows, -next_place))
+            last_label, next_place = labels[-1], places[-1] + 1
+            yield pa.array(places)
+
+    # The result depends on the neighbouring rows, so no filter may be moved ahead of it.
+    return count.asNondeterministic()(label)
+
+
 def _across_pieces(
     pinned: DataFrame,
     group: Sequence[str],

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from packhouse.distributed.checkpoints import checkpoint
 from packhouse.distributed.joins import attach
 from packhouse.distributed.ordering import pin_order, running_sum
 from packhouse.form import BASKET_LAYOUT, CURRENCY_PREFIX, Basket
@@ -19,18 +20,18 @@ from packhouse.operators.totals import PRODUCT_KEY
 def unpriced_lines(lines: DataFrame, responses: DataFrame) -> DataFrame:
     """The lines without a value, with the ``reason``, a phone to call and the lines they hold up."""
     reason = F.when(~F.col("listed"), "not_in_catalog").when(F.isnull("preco"), "no_price").otherwise("no_quantity")
-    held = (
-        lines.groupBy(*CUSTOMER_KEY)
-        .agg(F.count("total").alias("n_held"), F.count("*").alias("n_lines"))
-        .where("n_held < n_lines")
-    )
-    unpriced = lines.where("total IS NULL").join(responses.select(*RESPONSE_KEY, "celular"), list(RESPONSE_KEY))
-    return attach(unpriced, held, CUSTOMER_KEY).withColumn("reason", reason)
-
-
-def median_quantities(lines: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The exact ``median_qt`` per key, read off a histogram so that no product's lines meet in one task."""
-    histogram = lines.groupBy(*key, "qt").count()
+    # One pass sums up each customer's priced lines and keeps the others apart.
+    line = F.when(F.isnull("total"), F.struct("response_id", "item_no", "header", "resp", reason.alias("reason")))
+    counted = checkpoint(lines.withColumn("line", line).groupBy(*CUSTOMER_KEY, "line").count())
+    held = counted.where("line IS NULL").select(*CUSTOMER_KEY, F.col("count").alias("n_held"))
+    unpriced = counted.where("line IS NOT NULL").select(*CUSTOMER_KEY, "line.*")
+    reachable = unpriced.join(responses.select(*RESPONSE_KEY, "celular"), list(RESPONSE_KEY))
+    return attach(reachable, held, CUSTOMER_KEY, "left").fillna({"n_held": 0})
+
+
+def median_quantities(counted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The exact ``median_qt`` per key of quantities with a ``count``. No product's lines meet in one task."""
+    histogram = counted.groupBy(*key, "qt").agg(F.sum("count").alias("count"))
     ranked = running_sum(pin_order(histogram, [*key, "qt"]), key, "count")
     lower = F.min(F.when(F.expr("2 * running >= overall"), F.col("qt")))
     upper = F.min(F.when(F.expr("2 * running > overall"), F.col("qt")))
@@ -47,10 +48,14 @@ def doubtful_quantities(lines: DataFrame, outlier_factor: int = 10) -> DataFrame
         .when(answer.rlike(r"-\d"), "negative")
     )
     outlier = F.when(quantity > outlier_factor * F.greatest("median_qt", F.lit(1)), "outlier")
-    considered = lines.where("qt IS NOT NULL AND NOT is_pulp")
-    suspects = considered.where(wording.isNotNull() | (quantity > outlier_factor))
+    # One pass counts the quantities and keeps the suspect lines apart.
+    is_suspect = wording.isNotNull() | (quantity > outlier_factor)
+    line = F.when(is_suspect, F.struct("response_id", "item_no", "round_id", "resp", "total"))
+    considered = lines.where("qt IS NOT NULL AND NOT is_pulp").withColumn("line", line)
+    counted = checkpoint(considered.groupBy(*product, "qt", "line").count())
+    suspects = counted.where("line IS NOT NULL").select(*product, "qt", "line.*")
     return (
-        attach(suspects, median_quantities(considered, product), product, "left")
+        attach(suspects, median_quantities(counted, product), product, "left")
         .withColumn("reason", F.coalesce(wording, outlier))
         .where("reason IS NOT NULL")
         .select("response_id", "item_no", "round_id", "resp", "qt", "total", "median_qt", "reason")

@@ -1,8 +1,9 @@
 """Revenue by hub, month and product."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from packhouse.distributed.checkpoints import checkpoint
 from packhouse.functions.sums import count_orders
 
 # The subtotals of the revenue report, in the order of the grouping ids of a cube over hub and month.
@@ -17,24 +18,33 @@ def with_delivery_month(purchases: DataFrame) -> DataFrame:
 def revenue_rollup(purchases: DataFrame) -> DataFrame:
     """Exact lines, orders, customers and revenue by hub, month and product, with subtotals.
 
-    An order has one hub, month and name. Lines are therefore first summed per name, after which order
-    counts simply add up and only those far fewer rows are copied for the subtotals.
+    An order has one hub, month and name. One pass sums the lines per order and per name and product, after
+    which order counts simply add up and only one row per name is copied for the subtotals.
     """
     hub_month = ("hub_id", "delivery_month")
+    customer = (*hub_month, "nome")
     sums = [F.sum(measure).alias(measure) for measure in ("n_lines", "n_orders", "revenue")]
-
-    def by_name(n_orders: Column, *detail: str) -> DataFrame:
-        grouped = with_delivery_month(purchases).groupBy(*hub_month, *detail, "nome")
-        return grouped.agg(F.count("*").alias("n_lines"), n_orders.alias("n_orders"), F.sum("total").alias("revenue"))
-
+    summed = checkpoint(
+        with_delivery_month(purchases)
+        .withColumn("order", F.col("response_id"))
+        .groupingSets([(*customer, "product"), (*customer, "order")], *customer, "product", "order")
+        .agg(
+            F.count("*").alias("n_lines"),
+            count_orders(F.col("repeated")).alias("n_orders"),
+            F.sum("total").alias("revenue"),
+        )
+    )
     products = (
-        by_name(count_orders(F.col("repeated")), "product")
+        summed.where(F.isnull("order"))
         .groupBy(*hub_month, "product")
         .agg(F.lit("hub_month_product").alias("grain"), *sums, F.count("nome").alias("n_customers"))
     )
     grain = F.get(F.lit(_SUBTOTAL_GRAINS), F.grouping_id().cast("int")).alias("grain")
     subtotals = (
-        by_name(F.count_distinct("response_id"))
+        summed.where(F.isnotnull("order"))
+        .withColumn("n_orders", F.lit(1))
+        .groupBy(*customer)
+        .agg(*sums)
         .cube(*hub_month)
         .agg(grain, *sums, F.count_distinct("nome").alias("n_customers"))
     )
