@@ -5,11 +5,13 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from packhouse import form, plans
-from packhouse.jobs import intake, publishing, round_reports
+from packhouse.jobs import consolidation, erasure, handover, intake, publishing, round_reports
+from packhouse.order_book import Forms
 from packhouse.session import build_session
 from packhouse.sources.csv_files import read_basket_file, read_sheet_folder
 from packhouse.sources.folders import refuse_overlap
@@ -54,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("output", help="folder for the reports")
     reports.add_argument("--layout", choices=form.LAYOUTS, required=True)
     reports.add_argument("--baskets", help="CSV or Parquet file of the ready baskets: basket, slot, choice_text")
+    reports.add_argument("--single-files", action="store_true", help="write each report as one CSV file")
     reports.set_defaults(command=_reports)
 
     summary = "Rebuild the reports of the rounds that have a new valid download in the input tables."
@@ -62,6 +65,23 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("output", help="folder for the reports")
     refresh.set_defaults(command=_refresh)
 
+    summary = "Write the reports of sheets in the input tables as one CSV file each, and show who submitted twice."
+    hand_over = commands.add_parser("handover", help=summary, description=summary)
+    hand_over.add_argument("data_dir", help="folder with the input tables")
+    hand_over.add_argument("output", help="folder for the files")
+    hand_over.set_defaults(command=_handover)
+
+    for command in (reports, refresh, hand_over):
+        command.add_argument("--title", dest="titles", action="append", help="only sheets of this title; repeatable")
+        command.add_argument("--settings", help="JSON file with header_spellings and basket_prices")
+
+    summary = "Erase the details of lapsed customers from the responses that consolidate_rounds stored."
+    erase = commands.add_parser("erase", help=summary, description=summary)
+    erase.add_argument("data_dir", help="folder with the input tables")
+    erase.add_argument("output", help="the output folder of consolidate_rounds")
+    erase.add_argument("--cutoff", type=date.fromisoformat, required=True, help="first delivery day that counts")
+    erase.set_defaults(command=_erase)
+
     for name, query in sorted(find_queries().items()):
         command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
         command.add_argument("data_dir", help="folder with the input tables")
@@ -74,27 +94,72 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _reports(spark: SparkSession, input_dir: str, output: str, layout: str, baskets: str | None) -> None:
+def _reports(
+    spark: SparkSession,
+    input_dir: str,
+    output: str,
+    layout: str,
+    baskets: str | None,
+    single_files: bool,
+    titles: list[str] | None,
+    settings: str | None,
+) -> None:
     refuse_overlap(spark, output, [input_dir])
-    exports, rounds = read_sheet_folder(spark, input_dir, layout)
-    ready_baskets = () if baskets is None else read_basket_file(spark, baskets)
-    round_reports.build_reports(exports, rounds, ready_baskets, output, audit=True, snapshots=True)
-
-    print(f"Published below {output}:")
-    published = publishing.index_table(spark, output).read().join(exports, "export_id", "left_semi")
-    published.select("folder").orderBy("folder").show(_ROWS_SHOWN, truncate=False)
-    rejections = intake.quarantine_table(spark, output).read().join(exports, "export_id", "left_semi")
-    if not rejections.isEmpty():
-        print("Set aside:")
-        rejections.join(rounds, "round_id").select("file_name", "status", "header").show(_ROWS_SHOWN, truncate=False)
+    exports, rounds = _chosen(*read_sheet_folder(spark, input_dir, layout), titles)
+    forms = Forms(rounds, () if baskets is None else read_basket_file(spark, baskets), form.Settings.of(settings))
+    if single_files:
+        _hand_over(exports, forms, output, titles)
+    else:
+        round_reports.build_reports(exports, rounds, forms.baskets, output, snapshots=True, settings=forms.settings)
+        published = publishing.index_table(spark, output).read().join(exports, "export_id", "left_semi")
+        _show(f"Published below {output}:", published.select("folder"))
+        repeats = round_reports.audit_table(spark, output).read().where("qt_dist_ts > 1").join(rounds, "round_id")
+        _show("Submitted more than once:", repeats.select("title", "nome", "qt_dist_ts"))
+    rejections = intake.read_quarantine(spark, output).join(exports, "export_id", "left_semi")
+    _show("Set aside:", rejections.join(rounds, "round_id").select("file_name", "status", "header"))
 
 
-def _refresh(spark: SparkSession, data_dir: str, output: str) -> None:
+def _refresh(spark: SparkSession, data_dir: str, output: str, titles: list[str] | None, settings: str | None) -> None:
     tables = Tables(spark, data_dir)
     refuse_overlap(spark, output, tables.paths)
+    exports, rounds = _chosen(tables.exports, tables.rounds, titles)
     run_no = round_reports.last_run(spark, output) + 1
-    n_rounds = round_reports.refresh_reports(tables.exports, tables.rounds, tables.baskets, output, run_no)
-    print(f"Rebuilt the reports of {n_rounds} rounds below {output}.")
+    n_built = round_reports.refresh_reports(exports, rounds, tables.baskets, output, run_no, form.Settings.of(settings))
+    print(f"Rebuilt the reports of {n_built} rounds below {output}.")
+
+
+def _handover(spark: SparkSession, data_dir: str, output: str, titles: list[str] | None, settings: str | None) -> None:
+    tables = Tables(spark, data_dir)
+    refuse_overlap(spark, output, tables.paths)
+    exports, rounds = _chosen(tables.exports, tables.rounds, titles)
+    _hand_over(exports, Forms(rounds, tables.baskets, form.Settings.of(settings)), output, titles)
+
+
+def _erase(spark: SparkSession, data_dir: str, output: str, cutoff: date) -> None:
+    tables, table = Tables(spark, data_dir), consolidation.responses_table(spark, output)
+    refuse_overlap(spark, output, tables.paths)
+    if not table.exists():
+        raise ValueError(f"{output} holds no consolidated responses")
+    if left_over := erasure.erase_lapsed(table, tables.rounds, cutoff):
+        print("To finish the erasure, delete these folders of earlier runs:", *left_over, sep="\n")
+
+
+def _chosen(exports: DataFrame, rounds: DataFrame, titles: list[str] | None) -> tuple[DataFrame, DataFrame]:
+    return intake.with_titles(exports, rounds, *titles) if titles else (exports, rounds)
+
+
+def _hand_over(exports: DataFrame, forms: Forms, output: str, titles: list[str] | None) -> None:
+    files, repeats = handover.hand_over(exports, forms, output)
+    _show(f"Written below {output}:", files.select("path"))
+    _show("Submitted more than once:", repeats)
+    for title in handover.missing_titles(files, titles) if titles else ():
+        print(f"No accepted download: {title}")
+
+
+def _show(heading: str, rows: DataFrame) -> None:
+    if not rows.isEmpty():
+        print(heading)
+        rows.orderBy(*rows.columns).show(_ROWS_SHOWN, truncate=False)
 
 
 def _query(spark: SparkSession, query: Query, data_dir: str, save: str | None, rows: int, **parameters: object) -> None:

@@ -1,6 +1,10 @@
 """What the order form looks like: its layouts, its fixed questions and the wording of its reports."""
 
-from dataclasses import dataclass
+import json
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from pathlib import Path
 
 # A basket form also asks for a ready basket and a window form for a delivery window.
 # Every other layout is read like the wide one, which asks for neither.
@@ -34,13 +38,12 @@ FIXED_FIELDS = (*IDENTITY_HEADERS, *LAYOUT_HEADERS)
 # How a missing value is spelled in sheets and reports.
 MISSING = "NA"
 
-# Literal replacements made, in this order, in the item headers of a basket form.
-HEADER_REWRITES = (
-    ("PROMOÇÃO", "PROMOÇÃO -"),
-    ("cesta_pequena", "cesta pequena - R$ 70,65"),
-    ("cesta_media", "cesta média - R$ 94,95"),
-    ("cesta_grande", "cesta grande - R$ 156,15"),
-)
+# The standard ready baskets: column name -> (printed name, price).
+STANDARD_BASKETS = {
+    "cesta_pequena": ("cesta pequena", "70,65"),
+    "cesta_media": ("cesta média", "94,95"),
+    "cesta_grande": ("cesta grande", "156,15"),
+}
 
 # Words and patterns that give a header or an answer a special meaning.
 PRICE_SEPARATOR = " - R$"
@@ -56,6 +59,7 @@ SLIP_REPORT = "pedidos"
 PRODUCT_REPORT = "produtos"
 CUSTOMER_REPORT = "clientes"
 REPORTS = (SLIP_REPORT, PRODUCT_REPORT, CUSTOMER_REPORT)
+REPEATS_REPORT = "repetidos"
 RESPONSES_WORD = "respostas"
 
 # Texts printed in the reports.
@@ -96,3 +100,34 @@ class Basket:
         """The products listed after the title, as written and with repeats."""
         listed = self.choice_text.partition(" - ")[2].split(", ")
         return [product for piece in listed if (product := piece.strip(" "))]
+
+
+@dataclass(frozen=True)
+class Settings:
+    """How a hub's own form differs from the standard one. Whatever is left out stays as it is.
+
+    ``header_spellings`` maps a header as the hub writes it to the standard header that it counts as.
+    ``basket_prices`` maps the name of any ready basket to its price, such as ``"74,90"``.
+    """
+
+    header_spellings: Mapping[str, str] = field(default_factory=dict)
+    basket_prices: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        standard = {*IDENTITY_HEADERS.values(), *(header for _, header in LAYOUT_HEADERS.values())}
+        for spelling, header in self.header_spellings.items():
+            if header not in standard or spelling in standard - {header}:
+                raise ValueError(f"{spelling!r} cannot count as {header!r}")
+        for basket, price in self.basket_prices.items():
+            if not re.fullmatch(r"[0-9]+([.,][0-9]+)?", str(price)):
+                raise ValueError(f"{price!r} is not a price for {basket}")
+
+    @classmethod
+    def of(cls, given: "Settings | str | None") -> "Settings":
+        """The given settings, those in the JSON file at that path, or for None the standard ones."""
+        if isinstance(given, str):
+            return cls(**json.loads(Path(given).read_text(encoding="utf-8")))
+        return given or cls()
+
+
+STANDARD = Settings()

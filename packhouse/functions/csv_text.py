@@ -42,3 +42,13 @@ def split_cells(record: ColumnOrName) -> Column:
 def fit_width(cells: Column, width: ColumnOrName) -> Column:
     """The cells padded with nulls, or cut, to the given width."""
     return F.slice(F.concat(cells, F.array_repeat(F.lit(None).cast("string"), width)), 1, width)
+
+
+def join_cells(cells: Column) -> Column:
+    """The record of these cells with its line feed. Only cells with a comma, a quote or a line break are quoted."""
+
+    def written(cell: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike(r'[,"\r\n]'), quoted).otherwise(cell)
+
+    return F.concat(F.array_join(F.transform(cells, written), ","), F.lit("\n"))

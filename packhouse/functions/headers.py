@@ -13,11 +13,20 @@ _PRICE = r"\A(?:\d+(?:[.,]\d*)?|[.,]\d+)\z"
 _UNIT_GROUP = r"(?s)\A(.*)\((.+)\)([^)]*)\z"
 
 
-def rewrite_header(header: Column) -> Column:
+def rewrite_header(header: Column, settings: form.Settings = form.STANDARD) -> Column:
     """Repair promotion headers and give the ready baskets their prices. Apply it only once."""
-    for old, new in form.HEADER_REWRITES:
-        header = F.replace(header, F.lit(old), F.lit(new))
-    return header
+
+    def priced(label: str, price: str) -> Column:
+        return F.lit(f"{label}{form.PRICE_SEPARATOR} {price}")
+
+    rewritten = F.replace(header, F.lit(form.PROMOTION_MARK), F.lit(f"{form.PROMOTION_MARK} -"))
+    for name, (label, price) in form.STANDARD_BASKETS.items():
+        rewritten = F.replace(rewritten, F.lit(name), priced(label, settings.basket_prices.get(name, price)))
+    for name, price in settings.basket_prices.items():
+        if name not in form.STANDARD_BASKETS:
+            label = name.partition(form.PRICE_SEPARATOR)[0]
+            rewritten = F.when(header == name, priced(label, price)).otherwise(rewritten)
+    return rewritten
 
 
 def is_payment_question(header: ColumnOrName) -> Column:

@@ -30,30 +30,46 @@ def changes_table(spark: SparkSession, output: str) -> StoredTable:
 
 
 def merge_downloads(exports: DataFrame, rounds: DataFrame, output: str) -> None:
-    """Merge the accepted downloads that are newer than their round's last merged one, in time order.
+    """Merge the accepted downloads that have not been merged yet, each at its place in time.
 
-    That last download is kept as the base of the next comparison, and is advanced only at the very
-    end. After a stop, the same changes are therefore found and written again.
+    A download that arrives late is compared with the one before it, and the one after it is compared
+    anew, so the log is that of a single run. Merged downloads are kept for this, and are recorded only at
+    the very end. After a stop, the same changes are therefore found and written again.
     """
     spark = exports.sparkSession
-    base_table = StoredTable(spark, f"{output}/merged_downloads", EXPORTS_SCHEMA, key=["round_id"])
-    bases = base_table.read()
-    fresh = downloads.newer_than(exports, bases)
-    exports = fresh.unionByName(bases.join(fresh.select("round_id").distinct(), "round_id", "left_semi"))
+    merged_table = StoredTable(spark, f"{output}/merged_downloads", EXPORTS_SCHEMA)
+    merged = merged_table.read()
+    fresh = exports.join(merged.select("export_id"), "export_id", "left_anti")
+    exports = fresh.unionByName(merged.join(fresh.select("round_id").distinct(), "round_id", "left_semi"))
     history = downloads.accepted(downloads.validate_exports(exports, rounds))
-    # The window sees one row of three numbers per download, never the downloads' records.
-    previous = F.lag("export_id").over(Window.partitionBy("round_id").orderBy(*SNAPSHOT_ORDER))
-    steps = downloads.newer_than(history.select("round_id", *SNAPSHOT_ORDER, previous.alias("previous_id")), bases)
+    steps = checkpoint(_steps_to_compare(history, merged))
 
-    differences = checkpoint(_differences(downloads.bind_identity(exports, history), steps))
-    changes_table(spark, output).write(differences.where("change IS NOT NULL"))
+    compared = steps.select(F.explode(F.array("export_id", "previous_id")).alias("export_id"))
+    submissions = downloads.bind_identity(exports, history.join(compared, "export_id", "left_semi"))
+    differences = checkpoint(_differences(submissions, steps))
+    changes_table(spark, output).write(differences.where("change IS NOT NULL"), clear=steps)
 
+    advancing = differences.join(steps.where("advances"), "export_id", "left_semi")
     final_row = F.max_by(F.struct(F.col("new_row_no").alias("row_no"), "new.*"), F.struct(*SNAPSHOT_ORDER))
-    final = differences.groupBy(*_ROW_KEY).agg(final_row.alias("row")).select(*_ROW_KEY, "row.*")
+    final = advancing.groupBy(*_ROW_KEY).agg(final_row.alias("row")).select(*_ROW_KEY, "row.*")
     responses_table(spark, output).write(final.where("row_no IS NOT NULL"), clear=final.where("row_no IS NULL"))
+    merged_table.write(fresh.join(history, "export_id", "left_semi").distinct())
 
-    newest = history.groupBy("round_id").agg(F.max_by("export_id", F.struct(*SNAPSHOT_ORDER)).alias("export_id"))
-    base_table.write(exports.join(newest, "export_id", "left_semi").distinct())
+
+def _steps_to_compare(history: DataFrame, merged: DataFrame) -> DataFrame:
+    """The downloads that are new or follow a new one. One that no merged download follows ``advances`` its round.
+
+    The window sees one row of three numbers per download, never the downloads' records.
+    """
+    in_time, is_new = Window.partitionBy("round_id").orderBy(*SNAPSHOT_ORDER), F.isnull("was_merged")
+    marked = history.join(merged.select("export_id", F.lit(True).alias("was_merged")), "export_id", "left")
+    return marked.select(
+        "round_id",
+        *SNAPSHOT_ORDER,
+        F.lag("export_id").over(in_time).alias("previous_id"),
+        F.bool_or(is_new).over(in_time.rowsBetween(-1, 0)).alias("is_due"),
+        F.bool_and(is_new).over(in_time.rowsBetween(0, Window.unboundedFollowing)).alias("advances"),
+    ).where("is_due")
 
 
 def _differences(submissions: DataFrame, steps: DataFrame) -> DataFrame:

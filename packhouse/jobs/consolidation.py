@@ -18,7 +18,7 @@ from packhouse.sources.tables import text_columns
 def responses_table(spark: SparkSession, output: str) -> StoredTable:
     """Every submission with cleaned cells, numbered within its round."""
     schema = f"""round_id bigint, row_no bigint, source string, {text_columns(FIXED_FIELDS)},
-        answers array<string>, n_answers int"""
+        answers array<string>, n_answers int, erased boolean"""
     return StoredTable(spark, f"{output}/consolidated_responses", schema, key=["round_id"])
 
 
@@ -52,5 +52,6 @@ def consolidate(
 
     submissions = downloaded.unionByName(cleaned).withColumn("n_answers", F.array_size(F.array_compact("answers")))
     spark = rounds.sparkSession
-    responses_table(spark, output).write(submissions.fillna({"n_answers": 0}), clear=rounds)
+    submissions = submissions.fillna({"n_answers": 0}).withColumn("erased", F.lit(False))
+    responses_table(spark, output).write(submissions, clear=rounds)
     headers_table(spark, output).write(downloaded_headers.unionByName(loaded_headers), clear=rounds)

@@ -40,6 +40,13 @@ def review_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/unpriced_lines", schema, key=["round_id"])
 
 
+def notices_table(spark: SparkSession, output: str) -> StoredTable:
+    """The customers to tell that they get less than they ordered, in a folder per delivery day."""
+    schema = """response_id bigint, product string, unit string, round_id bigint, nome string, celular string,
+        email string, ordered decimal(22,1), allocated decimal(22,1), delivery_date date"""
+    return StoredTable(spark, f"{output}/shortage_notices", schema, partition_by=["delivery_date"])
+
+
 def reach_table(spark: SparkSession, output: str) -> StoredTable:
     """A sketch of each product's customers per month, from which any span of months can be estimated."""
     schema = "product string, delivery_month date, n_lines bigint, sketch binary"
@@ -78,6 +85,8 @@ def upsert_customers(responses: DataFrame, output: str, load: str) -> None:
     wins whichever batch brings it.
     """
     table = _directory_table(responses.sparkSession, output)
+    if table.has_load(load):
+        return
     arriving = with_sent_at(responses.where("nome IS NOT NULL")).select(
         "nome",
         *(_stamped(fields).alias(detail) for detail, fields in _DETAILS.items()),

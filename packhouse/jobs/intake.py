@@ -1,19 +1,30 @@
 """Taking downloads in: rejected ones go to quarantine, and each round's newest is staged in long form."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packhouse.form import FIXED_FIELDS
+from packhouse.distributed.checkpoints import checkpoint
+from packhouse.distributed.joins import attach
+from packhouse.form import FIXED_FIELDS, STANDARD, Settings
 from packhouse.operators import downloads
 from packhouse.operators.sheets import unpivot_responses
 from packhouse.sources.stored_table import StoredTable
 from packhouse.sources.tables import text_columns
 
 
-def quarantine_table(spark: SparkSession, output: str) -> StoredTable:
+def verdicts_table(spark: SparkSession, output: str) -> StoredTable:
+    """The verdict on every download seen so far, with the layout and header spellings that it was reached under."""
+    schema = """export_id bigint, round_id bigint, downloaded_at timestamp_ntz, layout string, file_name string,
+        spellings string, columns array<string>, status string, header string, n_rows bigint, csv_text string"""
+    return StoredTable(spark, f"{output}/verdicts", schema, key=["export_id"])
+
+
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """The rejected downloads, with their text and the reason."""
-    schema = "export_id bigint, round_id bigint, status string, header string, csv_text string"
-    return StoredTable(spark, f"{output}/quarantine", schema, key=["export_id"])
+    rejected = downloads.rejected(verdicts_table(spark, output).read())
+    return rejected.select("export_id", "round_id", "status", "header", "csv_text")
 
 
 def staged_cells_table(spark: SparkSession, output: str) -> StoredTable:
@@ -29,25 +40,46 @@ def staged_rounds_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/staged_rounds", schema, key=["round_id"])
 
 
-def screen_downloads(exports: DataFrame, rounds: DataFrame, output: str) -> DataFrame:
-    """Validate the downloads, quarantine the rejected ones and return all verdicts."""
-    verdicts = downloads.validate_exports(exports, rounds)
-    quarantine_table(exports.sparkSession, output).write(downloads.rejected(verdicts), clear=verdicts)
-    return verdicts
+def with_titles(exports: DataFrame, rounds: DataFrame, *titles: str) -> tuple[DataFrame, DataFrame]:
+    """The downloads and rounds of the sheets with exactly one of these titles."""
+    chosen = rounds.where(F.col("title").isin(*titles))
+    return exports.join(chosen, "round_id", "left_semi"), chosen
+
+
+def screen_downloads(exports: DataFrame, rounds: DataFrame, output: str, settings: Settings = STANDARD) -> DataFrame:
+    """The verdicts on the downloads, of which the rejected ones are quarantined.
+
+    A download's text is read only if no verdict under the same layout and header spellings is stored.
+    """
+    table = verdicts_table(exports.sparkSession, output)
+    spellings = F.lit(json.dumps(dict(settings.header_spellings), sort_keys=True))
+
+    def screen(unseen: DataFrame) -> DataFrame:
+        verdicts = downloads.validate_exports(unseen, rounds, settings)
+        table.write(verdicts.withColumn("spellings", spellings))
+        return verdicts
+
+    if not table.exists():
+        return screen(exports)
+    forms = rounds.select("round_id", "layout", "file_name")
+    listed = attach(exports.select("export_id", "round_id"), forms, ["round_id"], "left")
+    known = checkpoint(table.read_matching(listed.withColumn("spellings", spellings)).drop("spellings"))
+    new_ids = checkpoint(listed.select("export_id").subtract(known.select("export_id")))
+    return known if new_ids.isEmpty() else known.unionByName(screen(downloads.with_ids(exports, new_ids)))
 
 
 def scan_downloads(exports: DataFrame, output: str) -> DataFrame:
     """Return the records of all readable downloads, whatever their headers, and quarantine the others."""
     verdicts = downloads.check_files(exports)
-    quarantine_table(exports.sparkSession, output).write(downloads.rejected(verdicts))
+    not_checked = dict.fromkeys(("layout", "file_name", "spellings"), F.lit(None))
+    verdicts_table(exports.sparkSession, output).write(downloads.rejected(verdicts).withColumns(not_checked))
     return downloads.scan_records(exports, downloads.accepted(verdicts))
 
 
 def stage_rounds(exports: DataFrame, rounds: DataFrame, output: str, title: str | None = None) -> None:
     """Replace the snapshots of the rounds that have a newer valid download, optionally of one title."""
     if title is not None:
-        rounds = rounds.where(F.col("title") == title)
-        exports = exports.join(rounds, "round_id", "left_semi")
+        exports, rounds = with_titles(exports, rounds, title)
     verdicts = screen_downloads(exports, rounds, output)
     staged = staged_rounds_table(exports.sparkSession, output).read()
     current = downloads.current_downloads(downloads.newer_than(verdicts, staged))

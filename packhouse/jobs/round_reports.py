@@ -26,14 +26,15 @@ def build_reports(
     *,
     audit: bool = True,
     snapshots: bool = False,
+    settings: form.Settings = form.STANDARD,
 ) -> DataFrame:
     """Publish the reports of every round from its newest valid download, and return their sorted records.
 
     Rejected downloads go to quarantine. ``audit`` also stores the submission audit, and ``snapshots``
     makes the downloads used the rounds' staged snapshots.
     """
-    current = downloads.current_downloads(intake.screen_downloads(exports, rounds, output))
-    book = OrderBook.from_downloads(exports, current, baskets)
+    current = downloads.current_downloads(intake.screen_downloads(exports, rounds, output, settings))
+    book = OrderBook.from_downloads(exports, current, baskets, settings)
     if snapshots:
         intake.store_snapshots(current, book.responses, output)
     if audit:
@@ -42,18 +43,24 @@ def build_reports(
 
 
 def refresh_reports(
-    exports: DataFrame, rounds: DataFrame, baskets: tuple[form.Basket, ...], output: str, run_no: int
+    exports: DataFrame,
+    rounds: DataFrame,
+    baskets: tuple[form.Basket, ...],
+    output: str,
+    run_no: int,
+    settings: form.Settings = form.STANDARD,
 ) -> int:
     """Rebuild the rounds whose newest valid download is not the one their reports came from, and count them.
 
-    The index of the reports is the record of their sources, so the two cannot drift apart.
+    The index of the reports is the record of their sources, so the two cannot drift apart. New basket prices
+    apply to the rounds that are rebuilt; `build_reports` reprices the others.
     """
     built = publishing.index_table(exports.sparkSession, output).read()
-    current = downloads.current_downloads(intake.screen_downloads(exports, rounds, output))
+    current = downloads.current_downloads(intake.screen_downloads(exports, rounds, output, settings))
     outdated = checkpoint(current.join(built, ["round_id", "export_id"], "left_anti"))
     n_outdated = outdated.count()
     if n_outdated:
-        publishing.publish(OrderBook.from_downloads(exports, outdated, baskets), output, run_no)
+        publishing.publish(OrderBook.from_downloads(exports, outdated, baskets, settings), output, run_no)
     return n_outdated
 
 
@@ -66,7 +73,8 @@ def describe_reports(spark: SparkSession, output: str) -> DataFrame:
     """One row per round with reports: their source, the run that built them and their sizes."""
     sizes = {"slip_rows": form.SLIP_REPORT, "product_rows": form.PRODUCT_REPORT, "customer_rows": form.CUSTOMER_REPORT}
     return (
-        publishing.list_published(spark, output)
+        publishing.index_table(spark, output)
+        .read()
         .groupBy("round_id", "export_id", "built_in_run")
         .agg(*(F.sum(F.when(F.col("report") == report, F.col("n_rows"))).alias(name) for name, report in sizes.items()))
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from packhouse.form import BASKET_LAYOUT, PROMOTION_MARK, Basket
+from packhouse.form import BASKET_LAYOUT, PROMOTION_MARK, STANDARD, Basket, Settings
 from packhouse.functions import headers
 from packhouse.functions.cells import clean, computed_once
 from packhouse.functions.quantities import is_pulp
@@ -41,10 +41,10 @@ def drop_unnamed(columns: DataFrame) -> DataFrame:
     return columns.where("header IS NOT NULL")
 
 
-def item_headers(rounds: DataFrame, baskets: Sequence[Basket]) -> DataFrame:
+def item_headers(rounds: DataFrame, baskets: Sequence[Basket], settings: Settings = STANDARD) -> DataFrame:
     """Each round's named items. On basket forms ``header`` is rewritten for pricing; ``written`` is not."""
     header = F.col("header")
-    rewritten = F.when(F.col("layout") == BASKET_LAYOUT, headers.rewrite_header(header)).otherwise(header)
+    rewritten = F.when(F.col("layout") == BASKET_LAYOUT, headers.rewrite_header(header, settings)).otherwise(header)
     named = drop_unnamed(header_table(rounds, baskets))
     return named.withColumn("written", header).withColumn("header", computed_once(rewritten))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from packhouse.distributed.checkpoints import checkpoint
 from packhouse.distributed.joins import attach, broadcast_if_small
-from packhouse.form import FIXED_FIELDS, IDENTITY_HEADERS, LAYOUT_HEADERS
+from packhouse.form import FIXED_FIELDS, IDENTITY_HEADERS, LAYOUT_HEADERS, STANDARD, Settings
 from packhouse.functions import csv_text
 
 ACCEPTED = "accepted"
@@ -27,7 +27,7 @@ def check_files(exports: DataFrame) -> DataFrame:
     return _verdicts(_opened(exports), F.col("problem"), F.lit(None).cast("string"))
 
 
-def validate_exports(exports: DataFrame, rounds: DataFrame) -> DataFrame:
+def validate_exports(exports: DataFrame, rounds: DataFrame, settings: Settings = STANDARD) -> DataFrame:
     """The verdicts of `check_files` after also checking the round, and each required ``header``."""
     required = F.array_compact(_fixed_headers())
     faults = {
@@ -40,6 +40,8 @@ def validate_exports(exports: DataFrame, rounds: DataFrame) -> DataFrame:
         *(F.when(F.isnotnull(fault), f"{fault}_header") for fault in faults),
     )
     files = attach(_opened(exports), rounds.select("round_id", "layout", "file_name"), ["round_id"], "left")
+    if settings.header_spellings:
+        files = files.withColumn("columns", _in_standard_spelling(settings, required))
     header = F.when(F.isnotnull("layout"), F.coalesce(*faults))
     return _verdicts(files.withColumns(faults), problem, header, "layout", "file_name")
 
@@ -68,6 +70,14 @@ def newer_than(downloads: DataFrame, stored: DataFrame) -> DataFrame:
     return attach(downloads, known, ["round_id"], "left").where(is_newer).drop("_stored")
 
 
+def with_ids(exports: DataFrame, ids: DataFrame) -> DataFrame:
+    """The downloads whose ``export_id`` is in a stored frame. The ids' range lets the scan skip older files."""
+    ids = ids.select("export_id")
+    lowest, highest = ids.agg(F.min("export_id"), F.max("export_id")).first()
+    in_range = exports.where(F.col("export_id").between(F.lit(lowest), F.lit(highest)))
+    return in_range.join(broadcast_if_small(ids), "export_id", "left_semi")
+
+
 def scan_records(exports: DataFrame, downloads: DataFrame, *carry: str) -> DataFrame:
     """The records of the given accepted downloads as ``cells``, numbered from 0 for the header.
 
@@ -139,6 +149,16 @@ def _fixed_headers() -> Column:
     return F.array(*map(F.lit, IDENTITY_HEADERS.values()), *optional)
 
 
+def _in_standard_spelling(settings: Settings, required: Column) -> Column:
+    """The header record, with the hub's own spellings of the required headers replaced."""
+    standard = F.create_map(*(F.lit(text) for pair in settings.header_spellings.items() for text in pair))
+
+    def respelt(header: Column) -> Column:
+        return F.when(F.array_contains(required, standard[header]), standard[header]).otherwise(header)
+
+    return F.transform("columns", respelt)
+
+
 def _occurrences(header: Column) -> Column:
     return F.size("columns") - F.size(F.array_remove("columns", header))
 

@@ -17,15 +17,20 @@ from packhouse.operators.slips import CUSTOMER_KEY
 _BASKET_UNIT = "cesta"
 
 
-def harvest_list(purchases: DataFrame, baskets: Sequence[Basket]) -> DataFrame:
-    """How much of each product all hubs need per delivery day, with baskets broken into their contents."""
+def unpack_baskets(purchases: DataFrame, baskets: Sequence[Basket]) -> DataFrame:
+    """The purchases with every ready basket replaced by one line for each of its contents."""
     is_basket = F.col("is_basket")
     products = F.when(is_basket, basket_contents(baskets)).otherwise(F.array("product"))
+    unit = F.when(is_basket, _BASKET_UNIT).otherwise(F.col("unit"))
+    return purchases.withColumn("unit", unit).withColumn("product", F.explode(products))
+
+
+def harvest_list(purchases: DataFrame, baskets: Sequence[Basket]) -> DataFrame:
+    """How much of each product all hubs need per delivery day, with baskets broken into their contents."""
     may_repeat = F.col("repeated") | (F.col("unit") == _BASKET_UNIT)
     key = ("delivery_date", "product", "unit")
     return (
-        purchases.withColumn("unit", F.when(is_basket, _BASKET_UNIT).otherwise(F.col("unit")))
-        .withColumn("product", F.explode(products))
+        unpack_baskets(purchases, baskets)
         .groupBy(*key, "hub_id")
         .agg(F.sum("qt").alias("qt"), count_orders(may_repeat).alias("n_orders"))
         .groupBy(*key)

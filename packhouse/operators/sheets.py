@@ -27,12 +27,11 @@ def wide_as_responses(wide: DataFrame) -> DataFrame:
 
 
 def unpivot_responses(responses: DataFrame, rounds: DataFrame) -> DataFrame:
-    """One row per response and cell under a named header, blanks included, with the header as written."""
+    """One row per response and named header, as written. Cells beyond a short or null list of answers are blank."""
     headers = rounds.select("round_id", F.transform("headers", clean).alias("headers"))
     columns = F.posexplode("headers").alias("index", "header")
     return (
         drop_unnamed(look_up(responses, headers, ["round_id"], salt_by="response_id").select("*", columns))
-        .where("index < size(answers)")
         .withColumns({"item_no": F.col("index") + 1, "resp": clean(F.get("answers", "index"))})
         .drop("headers", "answers", "index")
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from packhouse.distributed.checkpoints import checkpoint
 from packhouse.distributed.partitions import spread
-from packhouse.form import Basket
+from packhouse.form import STANDARD, Basket, Settings
+from packhouse.functions.cells import clean
 from packhouse.operators import catalog, demand, downloads, orders, pricing, slips
 from packhouse.sources.tables import Tables
 
@@ -27,17 +28,25 @@ class Forms:
 
     rounds: DataFrame
     baskets: tuple[Basket, ...] = ()
+    settings: Settings = STANDARD
+    folder: str | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The forms in a folder of input tables."""
         tables = Tables(spark, folder)
-        return cls(tables.rounds, tables.baskets)
+        return cls(tables.rounds, tables.baskets, folder=folder)
+
+    def reloaded(self) -> Self:
+        """The forms with the rounds that their folder holds by now, if they were loaded from one."""
+        if self.folder is None:
+            return self
+        return replace(self, rounds=Tables(self.rounds.sparkSession, self.folder).rounds)
 
     @cached_property
     def items(self) -> DataFrame:
         """One row per named item of a round, with what its header says."""
-        return catalog.price_items(catalog.item_headers(spread(self.rounds, "round_id"), self.baskets))
+        return catalog.price_items(catalog.item_headers(spread(self.rounds, "round_id"), self.baskets, self.settings))
 
     @cached_property
     def offers(self) -> DataFrame:
@@ -74,9 +83,18 @@ class OrderBook:
         return cls(Forms.load(spark, folder), load_responses(spark, folder), store_lines)
 
     @classmethod
-    def from_downloads(cls, exports: DataFrame, current: DataFrame, baskets: tuple[Basket, ...]) -> Self:
+    def load_customer(cls, spark: SparkSession, folder: str, name: str | None, *, store_lines: bool = False) -> Self:
+        """One exact name's responses, found by a filter that reaches the scan, and only the forms that they answer."""
+        wanted = F.lit(name).cast("string")
+        named = Tables(spark, folder).responses.where(F.col("nome").contains(wanted) & (clean("nome") == wanted))
+        return replace(cls.for_arrivals(Forms.load(spark, folder), named), store_lines=store_lines)
+
+    @classmethod
+    def from_downloads(
+        cls, exports: DataFrame, current: DataFrame, baskets: tuple[Basket, ...], settings: Settings = STANDARD
+    ) -> Self:
         """The rounds of `downloads.current_downloads`, whose files are read once."""
-        return cls(Forms(current, baskets), checkpoint(downloads.as_responses(exports, current)))
+        return cls(Forms(current, baskets, settings), checkpoint(downloads.as_responses(exports, current)))
 
     @classmethod
     def for_arrivals(cls, forms: Forms, raw_responses: DataFrame) -> Self:
@@ -84,10 +102,6 @@ class OrderBook:
         answered = forms.rounds.join(raw_responses.select("round_id").distinct(), "round_id", "left_semi")
         return cls(replace(forms, rounds=checkpoint(answered)), pricing.clean_responses(raw_responses))
 
-    def for_customer(self, name: str | None) -> Self:
-        """Only the responses of one exact name. Other customers are dropped before any pricing."""
-        return replace(self, responses=self.responses.where(F.col("nome") == F.lit(name)))
-
     def for_rounds(self, condition: Column) -> Self:
         """Only the forms that meet a condition. Responses to other rounds then give no lines and no slips."""
         return replace(self, forms=replace(self.forms, rounds=self.rounds.where(condition)))

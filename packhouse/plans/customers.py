@@ -2,21 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from packhouse.distributed.partitions import batch_of
+from packhouse.form import IDENTITY_FIELDS
 from packhouse.jobs import history
 from packhouse.operators import loyalty, matching
 from packhouse.order_book import OrderBook, load_responses
 from packhouse.plans.outputs import output_folder
+from packhouse.sources.inbox import Inbox
 from packhouse.sources.tables import Tables
 
 
 def customer_directory(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
-    """Backfill the table of each name's newest contact details, batch by batch, and return it."""
+    """Load the responses not yet in the table of each name's newest contact details, in batches, and return it."""
     output = output_folder(spark, data_dir, output)
-    responses = load_responses(spark, data_dir)
-    for batch in range(batches):
-        part = responses.where(batch_of("response_id", batches) == batch)
-        history.upsert_customers(part, output, load=f"backfill-{batch + 1}-of-{batches}")
+    contacts = load_responses(spark, data_dir).select("response_id", *IDENTITY_FIELDS)
+    inbox = Inbox(spark, f"{output}/customer_inbox")
+    inbox.deliver(contacts, "response_id", batches)
+    for load, folder in inbox.batches().items():
+        history.upsert_customers(spark.read.schema(contacts.schema).parquet(folder), output, load)
     return history.read_customers(spark, output)
 
 

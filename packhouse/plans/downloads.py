@@ -1,21 +1,34 @@
 """Jobs on downloaded sheets, from reading the files to publishing their reports."""
 
+import warnings
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse import form
-from packhouse.jobs import change_merge, consolidation, intake, publishing, round_reports
+from packhouse.jobs import change_merge, consolidation, erasure, handover, intake, publishing, rebilling, round_reports
 from packhouse.operators import corrections, downloads, sheets
-from packhouse.order_book import OrderBook
+from packhouse.order_book import Forms, OrderBook
 from packhouse.plans.outputs import output_folder
 from packhouse.sources.csv_files import land_downloads
+from packhouse.sources.named_files import file_text
 from packhouse.sources.tables import Tables
 
+# Settings, or the path of a JSON file that holds them.
+GivenSettings = form.Settings | str | None
+
+# What `rebill_with_settings` tries unless it is given other settings.
+PROPOSED_SETTINGS = form.Settings(
+    header_spellings={"Celular": "CELULAR"},
+    basket_prices={"cesta_pequena": "74,90", "cesta_media": "99,50", "cesta_grande": "162,00"},
+)
+
 
 def scan_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the downloads as files and read them into records of cleaned cells."""
     output = output_folder(spark, data_dir, output)
-    return intake.scan_downloads(land_downloads(Tables(spark, data_dir).exports, f"{output}/landed"), output)
+    return intake.scan_downloads(land_downloads(Tables(spark, data_dir).exports, f"{output}/landed/all"), output)
 
 
 def validate_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -66,33 +79,85 @@ def consolidate_rounds(spark: SparkSession, data_dir: str, output: str | None =
     return stored.select("round_id", "row_no", "source", "ts", "nome", "cep", "n_answers")
 
 
-def basket_round_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """From download to slips, product totals, customer totals and audit, for all ready-basket rounds."""
+def erase_lapsed_customers(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = "2024-06-01"
+) -> DataFrame:
+    """Consolidate all rounds, then erase the details of customers without a delivery since the cutoff."""
+    output = output_folder(spark, data_dir, output)
     tables = Tables(spark, data_dir)
-    return _layout_reports(tables, form.BASKET_LAYOUT, tables.baskets, output, audit=True, snapshots=False)
+    consolidation.consolidate(tables.rounds, tables.exports, tables.responses, tables.wide_responses, output)
+    table = consolidation.responses_table(spark, output)
+    if left_over := erasure.erase_lapsed(table, tables.rounds, date.fromisoformat(cutoff)):
+        warnings.warn(f"to finish the erasure, delete these folders of earlier runs: {left_over}", stacklevel=2)
+    return table.read().select("round_id", "row_no", "source", "erased", *erasure.PERSONAL_FIELDS, "n_answers")
+
+
+def basket_round_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    title: str | None = None,
+    settings: GivenSettings = None,
+) -> DataFrame:
+    """From download to slips, product totals, customer totals and audit, for all ready-basket rounds."""
+    return _layout_reports(Tables(spark, data_dir), form.BASKET_LAYOUT, output, title, settings)
 
 
-def wide_round_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def wide_round_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    title: str | None = None,
+    settings: GivenSettings = None,
+) -> DataFrame:
     """From download to snapshot, the three reports and audit, for all 104-column rounds."""
-    return _layout_reports(Tables(spark, data_dir), form.WIDE_LAYOUT, (), output, audit=True, snapshots=True)
+    return _layout_reports(Tables(spark, data_dir), form.WIDE_LAYOUT, output, title, settings)
 
 
-def window_round_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def window_round_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    title: str | None = None,
+    settings: GivenSettings = None,
+) -> DataFrame:
     """From download to snapshot and the three reports, for all delivery-window rounds."""
-    return _layout_reports(Tables(spark, data_dir), form.WINDOW_LAYOUT, (), output, audit=False, snapshots=True)
+    return _layout_reports(Tables(spark, data_dir), form.WINDOW_LAYOUT, output, title, settings)
 
 
-def refresh_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def refresh_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: GivenSettings = None
+) -> DataFrame:
     """Refresh the reports after each round's first download, then twice after all; the last run finds no work."""
     output = output_folder(spark, data_dir, output)
-    tables = Tables(spark, data_dir)
+    tables, own = Tables(spark, data_dir), form.Settings.of(settings)
     first_ids = tables.exports.groupBy("round_id").agg(F.min("export_id").alias("export_id"))
-    first_arrivals = tables.exports.join(first_ids, "export_id", "left_semi")
+    # A round that an earlier call has built must not go back to its first download.
+    unbuilt = first_ids.join(publishing.index_table(spark, output).read(), "round_id", "left_anti")
+    first_arrivals = tables.exports.join(unbuilt, "export_id", "left_semi")
     for run_no, seen in enumerate([first_arrivals, tables.exports, tables.exports], 1):
-        round_reports.refresh_reports(seen, tables.rounds, tables.baskets, output, run_no)
+        round_reports.refresh_reports(seen, tables.rounds, tables.baskets, output, run_no, own)
     return round_reports.describe_reports(spark, output)
 
 
+def sheet_handover(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: GivenSettings = None
+) -> DataFrame:
+    """Write every sheet's three reports and its repeat submitters as one CSV file each, and return the files' texts."""
+    output = output_folder(spark, data_dir, output)
+    tables = Tables(spark, data_dir)
+    forms = Forms(tables.rounds, tables.baskets, form.Settings.of(settings))
+    files, _ = handover.hand_over(tables.exports, forms, output)
+    text = file_text(spark, output, F.col("path")).alias("csv_text")
+    return files.select("round_id", "report", "title", "file_name", "n_records", text)
+
+
+def rebill_with_settings(spark: SparkSession, data_dir: str, settings: GivenSettings = PROPOSED_SETTINGS) -> DataFrame:
+    """The bills that a hub's own header spellings and basket prices would add, drop or change."""
+    exports = Tables(spark, data_dir).exports
+    return rebilling.changed_bills(exports, Forms.load(spark, data_dir), form.Settings.of(settings))
+
+
 def slips_to_reprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slips that each round's newest download adds, cancels or changes against the download before it."""
     tables = Tables(spark, data_dir)
@@ -105,10 +170,20 @@ def slips_to_reprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _layout_reports(
-    tables: Tables, layout: str, baskets: tuple[form.Basket, ...], output: str | None, *, audit: bool, snapshots: bool
+    tables: Tables, layout: str, output: str | None, title: str | None, settings: GivenSettings
 ) -> DataFrame:
     output = output_folder(tables.spark, tables.folder, output)
     rounds = tables.rounds.where(F.col("layout") == layout)
-    landed = land_downloads(tables.exports.join(rounds, "round_id", "left_semi"), f"{output}/landed")
-    records = round_reports.build_reports(landed, rounds, baskets, output, audit=audit, snapshots=snapshots)
+    landed = land_downloads(tables.exports.join(rounds, "round_id", "left_semi"), f"{output}/landed/{layout}")
+    if title is not None:
+        landed, rounds = intake.with_titles(landed, rounds, title)
+    records = round_reports.build_reports(
+        landed,
+        rounds,
+        tables.baskets if layout == form.BASKET_LAYOUT else (),
+        output,
+        audit=layout != form.WINDOW_LAYOUT,
+        snapshots=layout != form.BASKET_LAYOUT,
+        settings=form.Settings.of(settings),
+    )
     return publishing.as_written(records)

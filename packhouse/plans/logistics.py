@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from packhouse.operators import delivery, packing, slips, vehicle_runs
+from packhouse.distributed.checkpoints import checkpoint
+from packhouse.jobs.history import notices_table
+from packhouse.operators import delivery, packing, shortages, slips, vehicle_runs
 from packhouse.order_book import OrderBook, load_responses
+from packhouse.plans.outputs import output_folder
 from packhouse.sources.tables import Tables
 
 
@@ -13,6 +16,16 @@ def harvest_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.harvest_list(book.purchases, book.forms.baskets)
 
 
+def shortage_allocation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Share every short harvest among its day's orders, and store whom to tell."""
+    notices = notices_table(spark, output_folder(spark, data_dir, output))
+    book = OrderBook.load(spark, data_dir)
+    needs = packing.unpack_baskets(book.purchases, book.forms.baskets)
+    shares = checkpoint(shortages.allocate_shortages(needs, Tables(spark, data_dir).lots, book.responses))
+    notices.rewrite(shares.where("notify").hint("rebalance", "delivery_date"))
+    return shares
+
+
 def flavour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pulp packs per round and flavour, which the product report hides inside flavour mixes."""
     return packing.flavour_demand(OrderBook.load(spark, data_dir).answered)

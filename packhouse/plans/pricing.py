@@ -1,11 +1,12 @@
 """Price lists and order lines of the loaded rounds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from packhouse.form import IDENTITY_FIELDS
 from packhouse.operators import catalog, orders, pricing, sheets, totals
 from packhouse.order_book import Forms, OrderBook
-from packhouse.sources.tables import Tables
+from packhouse.sources.tables import WIDE_ITEM_COLUMNS, Tables
 
 _LINE_KEY = ("response_id", "item_no", "round_id")
 _PRICED = ("produto", "medida", "preco", "qt", "total")
@@ -54,7 +55,8 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpivot_wide_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 104-column sheet as one row per submission and named item, blanks included."""
     tables = Tables(spark, data_dir)
-    cells = sheets.unpivot_responses(_wide_responses(tables), tables.rounds)
+    rounds = tables.rounds.withColumn("headers", F.slice("headers", 1, len(WIDE_ITEM_COLUMNS)))
+    cells = sheets.unpivot_responses(_wide_responses(tables), rounds)
     return cells.selectExpr("response_id AS row_id", "item_no", "round_id", "nome", "header", "resp")
 
 

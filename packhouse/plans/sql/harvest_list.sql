@@ -1,11 +1,4 @@
-WITH facts AS {purchase_facts},
-needed AS (
-    SELECT * FROM facts WHERE NOT is_basket
-    UNION ALL
-    SELECT facts.* REPLACE (content AS product, 'cesta' AS unit)
-    FROM facts JOIN {form_items} USING (round_id, item_no) JOIN {basket_contents} USING (basket)
-)
 SELECT delivery_date, product, unit, sum(qt)::DECIMAL(22, 1) AS qt,
     count(DISTINCT response_id) AS n_orders, count(DISTINCT hub_id) AS n_hubs
-FROM needed
+FROM {harvest_lines}
 GROUP BY ALL

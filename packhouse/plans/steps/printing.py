@@ -92,11 +92,12 @@ def label_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the customer report of all rounds as titled CSV, and return what the files hold."""
+    """Write the customer report of all rounds as titled CSV, and return what the files hold below the title."""
     folder = f"{output_folder(spark, data_dir, output)}/customer_totals"
     report = totals.sort_report(totals.customer_report(OrderBook.load(spark, data_dir).lines), totals.CUSTOMER_ORDER)
     path = csv_files.write_report(report, form.CUSTOMER_TITLES, folder)
-    return csv_files.read_report(spark, path, text_columns(form.CUSTOMER_TITLES), header=True)
+    records = csv_files.read_report(spark, path, text_columns(form.CUSTOMER_TITLES))
+    return records.where(records["valor_total"] != form.CUSTOMER_TITLES["valor_total"])
 
 
 def write_slips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ _CELL_COLUMNS = ("response_id", "item_no", "round_id", "nome", "header", "resp")
 
 def scan_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every filled cell of every readable CSV file, with its column's name and guessed type."""
-    files = land_downloads(Tables(spark, data_dir).exports, f"{output_folder(spark, data_dir, output)}/landed")
+    files = land_downloads(Tables(spark, data_dir).exports, f"{output_folder(spark, data_dir, output)}/landed/all")
     return sheets.named_cells(files, downloads.accepted(downloads.check_files(files)))
 
 
@@ -54,8 +54,8 @@ def filter_answered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_customer(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """One customer's answered cells; by default those of the name with the most responses."""
-    book = OrderBook.load(spark, data_dir)
-    return book.for_customer(busiest_customer(book.responses) if name is None else name).answered.select(*_CELL_COLUMNS)
+    name = busiest_customer(load_responses(spark, data_dir)) if name is None else name
+    return OrderBook.load_customer(spark, data_dir, name).answered.select(*_CELL_COLUMNS)
 
 
 def join_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Output folders that are replaced by adding a version, never by deleting files.
+"""Output folders that are replaced by adding a version, not by deleting files.
 
 Spark marks a finished write with a ``_SUCCESS`` file, and only marked versions count. A job that
 stops half-way therefore leaves the previous content in force, also on object stores.
@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 
 _VERSION_FOLDER = re.compile(r"/version=(\d+)/load=([^/]+)(?:/_SUCCESS)?$")
 
+# The version folders that this run has made, which are the only ones that it may remove.
+_made_in_this_run: set[str] = set()
+
 
 class Version(NamedTuple):
     """One write to a `VersionedFolder`, with the name of the load that made it."""
@@ -34,7 +37,9 @@ class VersionedFolder:
         if not re.fullmatch(r"[\w.-]+", load, re.ASCII):
             raise ValueError(f"a load name holds only letters, digits, '_', '.' and '-', not {load!r}")
         number = 1 + max((version.number for version in self._find("")), default=0)
-        return self._version(number, load).path
+        path = self._version(number, load).path
+        _made_in_this_run.add(path)
+        return path
 
     def versions(self) -> list[Version]:
         """The versions that were written to their end, oldest first."""
@@ -47,15 +52,39 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return versions[-1].path
 
+    def discard_superseded(self) -> list[str]:
+        """Remove the versions before the current one that this run made, and return the paths of the others."""
+        current, foreign = self.versions()[-1], []
+        for version in self._find(""):
+            if version.number >= current.number:
+                continue
+            if version.path in _made_in_this_run:
+                file_system, location = _resolve(self.spark, version.path)
+                file_system.delete(location, True)
+            else:
+                foreign.append(version.path)
+        return foreign
+
     def _find(self, suffix: str) -> list[Version]:
-        file_system, pattern = _resolve(self.spark, f"{self.path}/version=*/load=*{suffix}")
-        found = (_VERSION_FOLDER.search(str(entry.getPath())) for entry in file_system.globStatus(pattern))
+        found = map(_VERSION_FOLDER.search, matching_paths(self.spark, f"{self.path}/version=*/load=*{suffix}"))
         return sorted(self._version(int(match[1]), match[2]) for match in found)
 
     def _version(self, number: int, load: str) -> Version:
         return Version(number, load, f"{self.path}/version={number}/load={load}")
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a pattern with wildcards."""
+    file_system, location = _resolve(spark, pattern)
+    return [str(entry.getPath()) for entry in file_system.globStatus(location)]
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The full, escaped URI of a path as Spark understands it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def refuse_overlap(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
     """Raise if the output folder is an input, lies inside one or holds one."""
     written = _qualified(spark, output)

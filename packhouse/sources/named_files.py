@@ -1,0 +1,74 @@
+"""Text files with names of their own, written and read by the executors.
+
+Spark's writers choose their file names themselves, and its readers skip empty files and names that start with ``_``
+or ``.``. These functions go through Arrow's file systems instead, which cover local disks, HDFS and object stores.
+"""
+
+import itertools
+import posixpath
+import uuid
+from collections.abc import Iterator
+from operator import itemgetter
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from packhouse.sources.folders import as_uri
+
+
+def write_files(parts: DataFrame, folder: str, *, whole: bool = False) -> None:
+    """Write rows of ``path, text`` below a folder. A file appears only when it is complete, so retries are safe.
+
+    Neighbouring rows with one path are joined into a file, unless every row is a ``whole`` file.
+    """
+    uri = as_uri(parts.sparkSession, folder)
+
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = fs.FileSystem.from_uri(uri)
+        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["text"].to_pylist()))
+        for path, pieces in itertools.groupby(rows, itemgetter(0)):
+            parent = posixpath.dirname(f"{root}/{path}")
+            unfinished = f"{parent}/.{uuid.uuid4().hex}.part"
+            file_system.create_dir(parent)
+            with file_system.open_output_stream(unfinished, buffer_size=1 << 16) as stream:
+                for _, text in itertools.islice(pieces, 1 if whole else None):
+                    stream.write(text)
+            file_system.move(unfinished, f"{root}/{path}")
+            yield pa.record_batch({"path": [path]})
+
+    encoded = parts.select("path", F.col("text").cast("binary"))
+    encoded.mapInArrow(write_partition, "path string").write.format("noop").mode("append").save()
+
+
+def file_text(spark: SparkSession, folder: str, path: Column) -> Column:
+    """The whole text of the file at each path below a folder. Bytes that are not UTF-8 become U+FFFD."""
+    uri = as_uri(spark, folder)
+
+    @F.arrow_udf("string")
+    def read(paths: pa.Array) -> pa.Array:
+        file_system, root = fs.FileSystem.from_uri(uri)
+        texts = []
+        for name in paths.to_pylist():
+            with file_system.open_input_file(f"{root}/{name}") as stream:
+                texts.append(stream.read().decode(errors="replace"))
+        return pa.array(texts, pa.string())
+
+    return read.asNondeterministic()(path)
+
+
+def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The ``path``, ``uri`` and ``changed_at`` of every file below a folder whose name ends so, in any case."""
+    uri = as_uri(spark, folder)
+    file_system, root = fs.FileSystem.from_uri(uri)
+    entries = file_system.get_file_info(fs.FileSelector(root, recursive=True))
+    files = [entry for entry in entries if entry.is_file and entry.path.lower().endswith(suffix)]
+    listing = {
+        "path": pa.array([posixpath.relpath(entry.path, root) for entry in files], pa.string()),
+        "changed_at": pa.array([entry.mtime_ns // 1_000 for entry in files], pa.timestamp("us")),
+    }
+    # About 32 MB of files for each task.
+    n_tasks = max(spark.sparkContext.defaultParallelism, sum(entry.size for entry in files) >> 25)
+    listed = spark.createDataFrame(pa.table(listing), "path string, changed_at timestamp_ntz")
+    return listed.repartition(n_tasks, "path").withColumn("uri", F.concat(F.lit(f"{uri}/"), "path"))

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from packhouse.distributed.joins import attach
 from packhouse.sources.folders import Version, VersionedFolder
 
+# Reads slow down as versions pile up, so a table is compacted when it has this many.
+MAX_LIVE_VERSIONS = 50
+
 _COMPACTION = "compaction"
 
 
@@ -20,6 +23,7 @@ class StoredTable:
 
     A write costs only what it changes, and needs no folder per key, which would leave billions of
     tiny files. A key may own many rows, as a round does. A table without a key only grows.
+    An ``append_only`` table is one that its own job never reads, and is compacted only on request.
     """
 
     spark: SparkSession
@@ -27,6 +31,7 @@ class StoredTable:
     schema: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    append_only: bool = False
 
     def read(self) -> DataFrame:
         """The table's rows as of now. Later writes do not affect the returned frame."""
@@ -60,17 +65,27 @@ class StoredTable:
             deletions = clear.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         self._add_version(changes, load or "run")
+        if not self.append_only:
+            self.compact(MAX_LIVE_VERSIONS)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Store the rows in place of the whole table. Older versions are then never read."""
+        self._add_version(rows.to(self._fields).withColumn("_deleted", F.lit(False)), _COMPACTION)
+
+    def exists(self) -> bool:
+        """Whether anything, even no rows, was ever written."""
+        return bool(self._folder.versions())
 
     def has_load(self, load: str) -> bool:
         """Whether a load of that name was written to its end."""
         return any(version.load == load for version in self._folder.versions())
 
     def compact(self, min_versions: int = 2) -> None:
-        """Rewrite the table as one version, in key order, if it has so many. Older ones are then never read."""
+        """Rewrite the table as one version, sorted by its key or else its first column, if it has so many."""
         if len(self._live_versions()) >= min_versions:
-            rows = self.read().withColumn("_deleted", F.lit(False))
+            order = self.key or self._fields.names[:1]
             # The hash lets a range partition end inside a key that owns a large share of the rows.
-            self._add_version(rows.orderBy(*self.key, F.xxhash64(*self._fields.names)), _COMPACTION)
+            self.rewrite(self.read().orderBy(*order, F.xxhash64(*self._fields.names)))
 
     @cached_property
     def _fields(self) -> StructType:

@@ -2,6 +2,6 @@
 
 Each job returns a `DataStreamWriter`, so the caller chooses the trigger. None uses a watermark: an
 order counts however late it comes. A job's checkpoint lies in its output folder, and every write is
-safe to repeat, so a restart loses nothing and counts nothing twice. The forms are those known when
-the job starts; restart it after adding rounds.
+safe to repeat, so a restart loses nothing and counts nothing twice. Forms that were loaded from a
+folder are read again for every batch, and responses wait until their round is there.
 """

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from packhouse.distributed.checkpoints import checkpoint
+from packhouse.distributed.joins import attach
 from packhouse.operators.orders import with_hub, with_sent_at
 from packhouse.operators.pricing import clean_responses
 from packhouse.operators.slips import CUSTOMER_KEY
 from packhouse.order_book import Forms, OrderBook
 from packhouse.sources.stored_table import StoredTable
 from packhouse.sources.tables import RESPONSES_SCHEMA
-from packhouse.streaming.arrivals import for_each_batch
+from packhouse.streaming.arrivals import for_each_batch, for_each_book
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -30,24 +31,28 @@ def alerts_table(spark: SparkSession, output: str) -> StoredTable:
 def raise_repeat_alerts(responses: DataFrame, output: str) -> DataStreamWriter:
     """Store an alert in the batch that brings a name's second time, and keep it up to date.
 
-    A set of times per name could grow without bound, so every time is a state entry of its own: the
-    de-duplicated stream counts new times, while the full one supplies the range of ids.
+    Each batch is summed per name and time before anything is shuffled, and is then merged into stored tables, of which
+    it reads only its own rounds. Every time is a row of its own, so no name's times are ever gathered.
     """
-    named = clean_responses(responses).where("nome IS NOT NULL").select(*CUSTOMER_KEY, "ts", "response_id")
-    new_times = named.dropDuplicates([*CUSTOMER_KEY, "ts"]).withColumn("is_new_time", F.lit(True))
-    alerts = (
-        named.unionByName(new_times, allowMissingColumns=True)
-        .groupBy(*CUSTOMER_KEY)
-        .agg(
-            F.count("is_new_time").alias("qt_dist_ts"),
-            F.min("response_id").alias("first_response_id"),
-            F.max("response_id").alias("last_response_id"),
-        )
-        .where("qt_dist_ts > 1")
-    )
-    table = alerts_table(responses.sparkSession, output)
-    # A replayed batch must be read again for its state to be saved, and just writes the same rows.
-    return for_each_batch(alerts, lambda changed, _: table.write(changed), [table])
+    spark, time_key = responses.sparkSession, [*CUSTOMER_KEY, "ts"]
+    alerts = alerts_table(spark, output)
+    submitters = StoredTable(spark, f"{output}/submitters", alerts.schema, key=CUSTOMER_KEY)
+    times = StoredTable(spark, f"{output}/submission_times", "round_id bigint, nome string, ts string")
+
+    def add_batch(batch: DataFrame, load: str) -> None:
+        ids = (F.min("response_id").alias("first_response_id"), F.max("response_id").alias("last_response_id"))
+        arrived = checkpoint(batch.groupBy(*time_key).agg(*ids))
+        seen = times.read_matching(arrived.select(*time_key)).withColumn("qt_dist_ts", F.lit(0))
+        counted = attach(arrived, seen, time_key, "left").fillna({"qt_dist_ts": 1})
+        both = counted.drop("ts").unionByName(submitters.read_matching(arrived.select(*CUSTOMER_KEY)))
+        merges = {"qt_dist_ts": F.sum, "first_response_id": F.min, "last_response_id": F.max}
+        merged = checkpoint(both.groupBy(*CUSTOMER_KEY).agg(*(how(name).alias(name) for name, how in merges.items())))
+        # No write depends on a table written before it, so a replay can go on after any of them.
+        alerts.write(merged.where("qt_dist_ts > 1"), load=load)
+        submitters.write(merged, load=load)
+        times.write(counted.where("qt_dist_ts = 1"), load=load)
+
+    return for_each_batch(clean_responses(responses).where("nome IS NOT NULL"), add_batch, alerts)
 
 
 def hours_table(spark: SparkSession, output: str) -> StoredTable:
@@ -58,23 +63,23 @@ def hours_table(spark: SparkSession, output: str) -> StoredTable:
 
 def undated_table(spark: SparkSession, output: str) -> StoredTable:
     """The responses that belong to no hour because their time cannot be read."""
-    return StoredTable(spark, f"{output}/undated_responses", RESPONSES_SCHEMA)
+    return StoredTable(spark, f"{output}/undated_responses", RESPONSES_SCHEMA, append_only=True)
 
 
 def track_hourly_intake(responses: DataFrame, forms: Forms, output: str) -> DataStreamWriter:
     """Keep the hourly figures current, counting responses of one name, round and second as one order.
 
     The two halves of a double click may come in different batches. Each batch therefore appends its
-    orders to a log, and the hours it touches are summed again from that log.
+    orders to a log, and the hours it touches are summed again from that log. The log is compacted in
+    the order of its hours, so a batch opens few versions and skips the files of other hours.
     """
     spark = responses.sparkSession
     hours, undated = hours_table(spark, output), undated_table(spark, output)
-    schema = """hub_id bigint, hour_start timestamp_ntz, round_id bigint, nome string, sent_at timestamp_ntz,
+    schema = """hour_start timestamp_ntz, hub_id bigint, round_id bigint, nome string, sent_at timestamp_ntz,
         n_responses bigint, worth decimal(35,3)"""
     log = StoredTable(spark, f"{output}/timed_orders", schema)
 
-    def add_batch(batch: DataFrame, load: str) -> None:
-        book = OrderBook.for_arrivals(forms, batch)
+    def add_batch(book: OrderBook, load: str) -> None:
         undated.write(with_sent_at(book.responses).where("sent_at IS NULL"), load=load)
         timed = with_hub(book.orders.where("sent_at IS NOT NULL"), book.rounds)
         as_orders = {
@@ -88,7 +93,7 @@ def track_hourly_intake(responses: DataFrame, forms: Forms, output: str) -> Data
         figures = ("sum(n_responses) AS n_responses", "count(*) AS n_orders", "sum(worth) AS order_value")
         hours.write(touched.groupBy(*_HOUR_KEY).agg(*map(F.expr, figures)))
 
-    return for_each_batch(responses, add_batch, [hours, undated, log])
+    return for_each_book(responses, forms, add_batch, hours)
 
 
 def sessions_table(spark: SparkSession, output: str) -> StoredTable:
@@ -114,7 +119,7 @@ def track_sessions(responses: DataFrame, output: str, gap: timedelta = SESSION_G
         known = table.read_matching(arrived.select(*CUSTOMER_KEY))
         table.write(_merge_sessions(arrived.unionByName(known), gap), load=load)
 
-    return for_each_batch(singles, add_batch, [table])
+    return for_each_batch(singles, add_batch, table)
 
 
 def _merge_double_clicks(orders: DataFrame) -> DataFrame:

@@ -1,18 +1,18 @@
 """Reading arriving files as a stream, and handing its batches to a stored table."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from packhouse.distributed.partitions import batch_of
-from packhouse.sources.folders import VersionedFolder
+from packhouse.distributed.joins import attach
+from packhouse.order_book import Forms, OrderBook
+from packhouse.sources.inbox import Inbox
 from packhouse.sources.stored_table import StoredTable
-
-# Every batch adds a version to a table, and reads slow down as versions pile up.
-_VERSIONS_BEFORE_COMPACTION = 50
+from packhouse.sources.tables import RESPONSES_SCHEMA
 
 
 def read_arrivals(
@@ -28,29 +28,52 @@ def read_arrivals(
 def replay(table: DataFrame, id_column: str, folder: str, n_batches: int = 3) -> DataFrame:
     """A stream that delivers a whole table in several batches, to backfill a streaming job.
 
-    The table is copied to the folder once, so a restarted backfill goes on with the same files.
+    Only rows that the folder lacks are copied there, so a rerun goes on where the last one ended.
     """
-    spark = table.sparkSession
-    copy = VersionedFolder(spark, folder)
-    if not copy.versions():
-        table.withColumn("batch", batch_of(id_column, n_batches)).write.partitionBy("batch").parquet(copy.next_path())
-    n_files = len(spark.read.schema(table.schema).parquet(copy.current_path()).inputFiles())
-    return read_arrivals(spark, copy.current_path(), table.schema, max(1, math.ceil(n_files / n_batches)))
+    n_files = Inbox(table.sparkSession, folder).deliver(table, id_column, n_batches)
+    return read_arrivals(table.sparkSession, folder, table.schema, max(1, math.ceil(n_files / n_batches)))
 
 
-def for_each_batch(
-    stream: DataFrame, apply: Callable[[DataFrame, str], None], tables: Sequence[StoredTable]
-) -> DataStreamWriter:
+def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, str], None], table: StoredTable) -> DataStreamWriter:
     """Call ``apply`` with every batch and a load name that stays the same if the batch is replayed.
 
-    The stream's checkpoint is kept with the first of the tables that it maintains.
+    The stream's checkpoint is kept with the given table, the main one of those that it maintains.
+    """
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: apply(batch, f"batch-{batch_id}"))
+    return writer.option("checkpointLocation", f"{table.path}/_checkpoint")
+
+
+def for_each_book(
+    responses: DataFrame, forms: Forms, apply: Callable[[OrderBook, str], None], table: StoredTable
+) -> DataStreamWriter:
+    """As `for_each_batch`, with each batch's responses and the forms that they answer, which are read anew.
+
+    A response to a round that is not known yet is parked, and joins the first batch after its round has appeared.
     """
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply(batch, f"batch-{batch_id}")
-        for table in tables:
-            if table.key:
-                table.compact(_VERSIONS_BEFORE_COMPACTION)
+    def on_batch(batch: DataFrame, load: str) -> None:
+        known = forms.reloaded()
+        apply(OrderBook.for_arrivals(known, _admit(batch, known.rounds, parked_table(table), load)), load)
+
+    return for_each_batch(responses, on_batch, table)
+
+
+def parked_table(table: StoredTable) -> StoredTable:
+    """The responses that came to a job's main table before their round. Those not ``released_in`` a load still wait."""
+    schema = f"{RESPONSES_SCHEMA}, parked_in string, released_in string"
+    return StoredTable(table.spark, f"{table.path}_parked", schema, key=["response_id"])
+
+
+def _admit(batch: DataFrame, rounds: DataFrame, parked: StoredTable, load: str) -> DataFrame:
+    """The responses that count in this load. The choice is stored first, so a replay makes the same one."""
+    round_ids, this_load = rounds.select("round_id"), F.lit(load)
+    early = attach(batch, round_ids, ["round_id"], "left_anti")
+    if not parked.exists() and early.isEmpty():
+        return batch
+    due = attach(parked.read().where("released_in IS NULL"), round_ids, ["round_id"], "left_semi")
+    early = early.withColumns({"parked_in": this_load, "released_in": F.lit(None)})
+    parked.write(due.withColumn("released_in", this_load).unionByName(early), load=load)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
-    return writer.option("checkpointLocation", f"{tables[0].path}/_checkpoint")
+    decided = parked.read()
+    on_time = batch.join(decided.where(F.col("parked_in") == load).select("response_id"), "response_id", "left_anti")
+    return on_time.unionByName(decided.where(F.col("released_in") == load).select(*batch.columns))

@@ -9,7 +9,7 @@ from packhouse.functions.sums import strict_sum
 from packhouse.operators.totals import PRODUCT_KEY, sum_lines
 from packhouse.order_book import Forms, OrderBook
 from packhouse.sources.stored_table import StoredTable
-from packhouse.streaming.arrivals import for_each_batch
+from packhouse.streaming.arrivals import for_each_book
 
 # The tables that order lines are appended to, with the lines that each one takes.
 _DESTINATIONS = {"priced": "total IS NOT NULL", "quarantine": "total IS NULL"}
@@ -19,19 +19,18 @@ def lines_table(spark: SparkSession, output: str, destination: str) -> StoredTab
     """The ``priced`` lines, or the ``quarantine`` of lines without a value."""
     schema = """response_id bigint, item_no int, round_id bigint, nome string, produto string, qt decimal(12,1),
         total decimal(25,3), resp string"""
-    return StoredTable(spark, f"{output}/{destination}_lines", schema)
+    return StoredTable(spark, f"{output}/{destination}_lines", schema, append_only=True)
 
 
 def append_lines(responses: DataFrame, forms: Forms, output: str) -> DataStreamWriter:
     """Append the lines of every arriving response to the priced or the quarantine table."""
     tables = {name: lines_table(responses.sparkSession, output, name) for name in _DESTINATIONS}
 
-    def append(batch: DataFrame, load: str) -> None:
-        lines = OrderBook.for_arrivals(forms, batch).lines
+    def append(book: OrderBook, load: str) -> None:
         for name, table in tables.items():
-            table.write(lines.where(_DESTINATIONS[name]), load=load)
+            table.write(book.lines.where(_DESTINATIONS[name]), load=load)
 
-    return for_each_batch(responses, append, list(tables.values()))
+    return for_each_book(responses, forms, append, tables["priced"])
 
 
 def read_lines(spark: SparkSession, output: str) -> DataFrame:
@@ -53,10 +52,10 @@ def track_product_totals(responses: DataFrame, forms: Forms, output: str) -> Dat
     """Add each batch's sums to the stored totals that it touches. A void sum stays void."""
     table = product_totals_table(responses.sparkSession, output)
 
-    def add_batch(batch: DataFrame, load: str) -> None:
-        arrived = checkpoint(sum_lines(OrderBook.for_arrivals(forms, batch).lines, PRODUCT_KEY))
+    def add_batch(book: OrderBook, load: str) -> None:
+        arrived = checkpoint(sum_lines(book.lines, PRODUCT_KEY))
         both = arrived.unionByName(table.read_matching(arrived.select(*PRODUCT_KEY)))
         sums = (strict_sum(column).alias(column) for column in ("n_lines", "qt", "total"))
         table.write(both.groupBy(*PRODUCT_KEY).agg(*sums), load=load)
 
-    return for_each_batch(responses, add_batch, [table])
+    return for_each_book(responses, forms, add_batch, table)

@@ -23,13 +23,14 @@ def track_snapshots(exports: DataFrame, forms: Forms, output: str) -> DataStream
     table = snapshots_table(exports.sparkSession, output)
 
     def replace_outdated(batch: DataFrame, load: str) -> None:
-        verdicts = screen_downloads(batch, forms.rounds, output)
+        verdicts = screen_downloads(batch, forms.reloaded().rounds, output, forms.settings)
         current = downloads.current_downloads(downloads.newer_than(verdicts, table.read()))
-        values = OrderBook.from_downloads(batch, current, forms.baskets).orders.groupBy("round_id").agg(
+        book = OrderBook.from_downloads(batch, current, forms.baskets, forms.settings)
+        values = book.orders.groupBy("round_id").agg(
             F.count("*").alias("n_responses"),
             F.count_distinct(F.struct("nome")).alias("n_customers"),
             *(F.sum(column).alias(column) for column in ("n_lines", "n_unpriced", "priced_total")),
         )
         table.write(current.join(values, "round_id", "left").fillna(0), load=load)
 
-    return for_each_batch(exports, replace_outdated, [table])
+    return for_each_batch(exports, replace_outdated, table)

@@ -111,8 +111,29 @@ def test_basket_sheet_gives_the_three_reports_and_a_broken_file_is_set_aside(spa
     assert published(spark, output) == expected
     audit = round_reports.audit_table(spark, output).read()
     assert rows_of(audit, "nome", "qt_dist_ts") == [("Cliente A", 2), ("Cliente B", 1), ("Cliente C", 1)]
-    assert rows_of(intake.quarantine_table(spark, output).read(), "status") == [("malformed",)]
-    assert "Pão + 50% cortado.CSV" in capsys.readouterr().out
+    assert rows_of(intake.read_quarantine(spark, output), "status") == [("malformed",)]
+    shown = capsys.readouterr().out
+    assert "Pão + 50% cortado.CSV" in shown and "Cliente A" in shown and "Cliente B" not in shown
+
+
+def test_single_files_with_own_settings_and_no_file_is_passed_over(spark, inbox, output, tmp_path, capsys):
+    (inbox / "_respostas.csv").write_text(BASKET_SHEET.replace("CELULAR", "Fone"), encoding="utf-8")
+    (inbox / "empty.csv").touch()
+    (tmp_path / "baskets.csv").write_text(BASKETS, encoding="utf-8")
+    (tmp_path / "own.json").write_text('{"header_spellings": {"Fone": "CELULAR"}}', encoding="utf-8")
+    options = ["--baskets", str(tmp_path / "baskets.csv"), "--settings", str(tmp_path / "own.json"), "--single-files"]
+
+    main(["reports", str(inbox), output, "--layout", "basket", *options, "--title", "_respostas", "--title", "empty"])
+
+    assert {path.name: path.read_text(encoding="utf-8") for path in Path(output).rglob("*.csv")} == {
+        "_pedidos.csv": SLIPS,
+        "_produtos.csv": PRODUCTS,
+        "_clientes.csv": CUSTOMERS,
+        "_repetidos.csv": "nome,qt_dist_ts\nCliente A,2\n",
+    }
+    assert rows_of(intake.read_quarantine(spark, output), "status") == [("empty",)]
+    shown = capsys.readouterr().out
+    assert "Cliente A" in shown and "No accepted download: empty" in shown
 
 
 def test_window_sheet_gives_slips_in_order_of_arrival(spark, inbox, output):

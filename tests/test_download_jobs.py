@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from packhouse.jobs import change_merge, consolidation, intake, publishing, round_reports
+from packhouse.operators import downloads
 from packhouse.sources.tables import WIDE_SCHEMA
 from tests.builders import (
     HEADERS,
@@ -45,7 +46,7 @@ def test_staging_keeps_the_newest_valid_download_of_each_round(spark, rounds, ou
         stage(NEWER)
     assert stage(NEWER) == [(1, 2, 4, 3), (2, 6, 2, 1)]
     assert stage(EMPTIED) == [(1, 5, 0, 0), (2, 6, 2, 1)]
-    assert rows_of(intake.quarantine_table(spark, output).read()) == [(4, 1, "malformed", None, '"cut off')]
+    assert rows_of(intake.read_quarantine(spark, output)) == [(4, 1, "malformed", None, '"cut off')]
 
 
 def test_refreshing_rebuilds_only_changed_rounds_and_survives_a_stop(spark, rounds, output):
@@ -73,10 +74,25 @@ def test_reports_stay_findable_where_folder_names_must_be_ascii(spark, output, m
     monkeypatch.setattr(publishing, "allows_accents", lambda *_: False)
     publishing.publish(book_of(spark, [a_round(1, file_name="Roça 1/2.csv")], [a_response(1)]), output)
     folder = publishing.find_report(spark, output, 1, "Roça 1/2_clientes")
-    assert folder.endswith("/target=Ro_a 1_2_clientes")
+    assert folder.endswith("/target=Ro_a 1_2_clientes~clientes")
     assert joined_parts(folder).splitlines()[1:] == ['Ana,1,"R$ 2,50"']
 
 
+def test_reports_with_very_long_names_stay_apart_and_findable(spark, output):
+    stem = "🍅" * 300
+    publishing.publish(book_of(spark, [a_round(1, file_name=f"{stem}.csv")], [a_response(1)]), output)
+    folders = [publishing.find_report(spark, output, 1, f"{stem}_{name}") for name in ("produtos", "clientes")]
+    assert [joined_parts(folder).partition(",")[0] for folder in folders] == ["Produto", "Cliente"]
+
+
+def test_a_refresh_without_work_parses_no_download(spark, rounds, output, monkeypatch):
+    exports = exports_of(spark, FIRST, BROKEN)
+    assert round_reports.refresh_reports(exports, rounds, (), output, 1) == 1
+    monkeypatch.delattr(downloads, "validate_exports")
+    monkeypatch.delattr(downloads, "scan_records")
+    assert round_reports.refresh_reports(exports, rounds, (), output, 2) == 0
+
+
 def test_nothing_is_published_without_a_valid_download(spark, rounds, output):
     round_reports.refresh_reports(exports_of(spark, BROKEN), rounds, (), output, 1)
     assert rows_of(round_reports.describe_reports(spark, output)) == []

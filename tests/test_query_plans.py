@@ -23,7 +23,37 @@ def test_pricing_at_scale_shuffles_salted_responses_and_never_cells(spark_at_sca
     assert not any("resp#" in columns for columns in shuffled)
 
 
+@pytest.fixture
+def plans_of(spark_at_scale, small_tables, monkeypatch):
+    """A query's plans: that of every checkpoint on the way, and then that of its result."""
+    frame_class, plans = type(spark_at_scale.range(1)), []
+    checkpoint = frame_class.checkpoint
+
+    def recording_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    def run(name: str) -> list[str]:
+        last = plan_of(QUERIES[name](spark_at_scale, small_tables))
+        return [*plans, last]
+
+    monkeypatch.setattr(frame_class, "checkpoint", recording_checkpoint)
+    return run
+
+
 @pytest.mark.parametrize("name", ["delivery_fees", "name_variants", "bind_identity", "price_index", "route_order"])
-def test_no_plan_pairs_all_rows_uses_one_partition_or_runs_python(spark_at_scale, small_tables, name):
-    plan = plan_of(QUERIES[name](spark_at_scale, small_tables))
-    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
+def test_no_stage_pairs_all_rows_uses_one_partition_or_runs_python_row_by_row(plans_of, name):
+    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", "".join(plans_of(name)))
+
+
+def test_sorted_rows_are_numbered_without_another_shuffle(plans_of):
+    assert ") Exchange" not in plans_of("route_order")[-1]
+
+
+def test_one_customers_name_reaches_the_scan(plans_of):
+    assert re.search(r"PushedFilters: .*StringContains\(nome", plans_of("filter_customer")[-1])
+
+
+@pytest.mark.parametrize("name", ["revenue_rollup", "doubtful_quantities"])
+def test_answers_are_priced_once(plans_of, name):
+    assert len(re.findall("ReadSchema: .*answers", "".join(plans_of(name)))) == 1

@@ -4,8 +4,9 @@ from datetime import datetime
 
 import pytest
 
-from packhouse.jobs.intake import quarantine_table
+from packhouse.jobs.intake import read_quarantine
 from packhouse.order_book import Forms
+from packhouse.sources import stored_table
 from packhouse.sources.tables import EXPORTS_SCHEMA, RESPONSES_SCHEMA
 from packhouse.streaming import activity, billing, snapshots
 from packhouse.streaming.arrivals import read_arrivals
@@ -105,4 +106,20 @@ def test_a_late_older_download_does_not_replace_the_snapshot(spark, feed, forms,
     arrive(an_export(3, 1, a_sheet(["Zoe", "9", "9"]), hour=1), newest, broken)
     stored = snapshots.snapshots_table(spark, output).read()
     assert rows_of(stored, "export_id", "n_lines", "priced_total") == [(1, 1, 5)]
-    assert rows_of(quarantine_table(spark, output).read(), "export_id", "status") == [(2, "empty")]
+    assert rows_of(read_quarantine(spark, output), "export_id", "status") == [(2, "empty")]
+
+
+def test_a_hot_name_over_many_batches_loses_nothing_and_opens_few_versions(spark, feed, output, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_LIVE_VERSIONS", 3)
+    current_rows, n_opened = stored_table.StoredTable._current_rows, []
+
+    def counting(table, versions, key_filter):
+        n_opened.append(len(versions))
+        return current_rows(table, versions, key_filter)
+
+    monkeypatch.setattr(stored_table.StoredTable, "_current_rows", counting)
+    for batch in range(5):
+        sent = [a_response(1_000 * batch + number, ts=str(batch + number % 2)) for number in range(1_000)]
+        feed(lambda stream: activity.raise_repeat_alerts(stream, output), *sent)
+    assert rows_of(activity.alerts_table(spark, output).read()) == [(1, "Ana", 6, 0, 4_999)]
+    assert max(n_opened) <= 3
