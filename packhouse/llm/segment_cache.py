@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterable
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -11,7 +12,7 @@ from pyspark import TaskContext
 TEXT_BYTES_AT_ONCE = 4 << 20
 
 _SEGMENTS_AT_ONCE = 2_048
-_ENTRY_OVERHEAD_BYTES = 130
+_BYTES_PER_SLOT = 10
 
 
 def use_task_threads() -> None:
@@ -22,33 +23,50 @@ def use_task_threads() -> None:
 
 
 class SegmentCache:
-    """Remembers what ``encode`` made of each segment, within a bound on memory. The bound never changes a result."""
+    """Remembers what ``encode`` made of each segment, within a bound on memory. The bound never changes a result.
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], max_bytes: int = 224 << 20) -> None:
+    Segments and encodings lie in two Arrow arrays, at a quarter of the size of a dictionary. A table of slots leads
+    from a hash to the entry that last had it, and a hit counts only if the segment there is really the same.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], max_bytes: int = 48 << 20) -> None:
         self._encode = encode
         self._max_bytes = max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._n_bytes = 0
+        self._slots = np.zeros(max_bytes // _BYTES_PER_SLOT, np.int32)
+        # Unused slots lead to this first entry.
+        self._segments = pa.array([b""], pa.binary())
+        self._encodings = pa.array(list(encode([""])), pa.binary())
 
     def encode(self, texts: pa.ListArray) -> list[bytes]:
         """For each text, given as the list of its UTF-8 segments, their joined encodings."""
-        while self._n_bytes > self._max_bytes:
+        while self._segments.nbytes + self._encodings.nbytes > self._max_bytes:
             self._forget_newest_quarter()
         segments = texts.flatten().cast(pa.binary()).dictionary_encode()
-        distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [segment for segment in distinct if segment not in self._known]
-        for start in range(0, len(new), _SEGMENTS_AT_ONCE):
-            self._learn(new[start : start + _SEGMENTS_AT_ONCE])
-        encodings = pa.array(list(map(self._known.__getitem__, distinct)), pa.binary()).take(segments.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, encodings), b"").to_pylist()
+        entries = self._entries_of(segments.dictionary)
+        encodings = self._encodings.take(entries).take(segments.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(texts.offsets, encodings), b"").to_pylist()
+        pa.default_memory_pool().release_unused()
+        return joined
 
-    def _learn(self, segments: list[bytes]) -> None:
-        encoded = list(self._encode([segment.decode(errors="replace") for segment in segments]))
-        self._known.update(zip(segments, encoded, strict=True))
-        self._n_bytes += sum(map(len, segments)) + sum(map(len, encoded)) + _ENTRY_OVERHEAD_BYTES * len(segments)
+    def _entries_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where each segment is stored, after encoding those that are not."""
+        values = distinct.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, values), np.int64, len(values)) % len(self._slots)
+        entries = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._segments.take(entries), distinct).to_numpy(zero_copy_only=False))
+
+        encoded = []
+        for start in range(0, len(new), _SEGMENTS_AT_ONCE):
+            part = values[new[start : start + _SEGMENTS_AT_ONCE]]
+            encoded += self._encode([segment.decode(errors="replace") for segment in part])
+        entries[new] = len(self._segments) + np.arange(len(new))
+        self._encodings = pa.concat_arrays([self._encodings, pa.array(encoded, pa.binary())])
+        self._segments = pa.concat_arrays([self._segments, distinct.take(new)])
+        self._slots[slots[new]] = entries[new]
+        return entries
 
     def _forget_newest_quarter(self) -> None:
         """Frequent words turn up early, so the latest entries are the least likely to be needed again."""
-        for _ in range(len(self._known) // 4 + 1):
-            segment, encoded = self._known.popitem()
-            self._n_bytes -= len(segment) + len(encoded) + _ENTRY_OVERHEAD_BYTES
+        n_kept = len(self._segments) * 3 // 4
+        self._slots[self._slots >= n_kept] = 0
+        self._segments, self._encodings = self._segments[:n_kept], self._encodings[:n_kept]
