@@ -53,19 +53,19 @@ def for_each_book(
 
     def on_batch(batch: DataFrame, load: str) -> None:
         known = forms.reloaded()
-        apply(OrderBook.for_arrivals(known, _admit(batch, known.rounds, parked_table(table), load)), load)
+        apply(OrderBook.for_arrivals(known, admit(batch, known.rounds, parked_table(table), load)), load)
 
     return for_each_batch(responses, on_batch, table)
 
 
-def parked_table(table: StoredTable) -> StoredTable:
-    """The responses that came to a job's main table before their round. Those not ``released_in`` a load still wait."""
-    schema = f"{RESPONSES_SCHEMA}, parked_in string, released_in string"
-    return StoredTable(table.spark, f"{table.path}_parked", schema, key=["response_id"])
+def parked_table(table: StoredTable, schema: str = RESPONSES_SCHEMA, id_column: str = "response_id") -> StoredTable:
+    """The rows that came to a job's main table before their round. Those not ``released_in`` a load still wait."""
+    schema = f"{schema}, parked_in string, released_in string"
+    return StoredTable(table.spark, f"{table.path}_parked", schema, key=[id_column])
 
 
-def _admit(batch: DataFrame, rounds: DataFrame, parked: StoredTable, load: str) -> DataFrame:
-    """The responses that count in this load. The choice is stored first, so a replay makes the same one."""
+def admit(batch: DataFrame, rounds: DataFrame, parked: StoredTable, load: str) -> DataFrame:
+    """The rows that count in this load. The choice is stored first, so a replay makes the same one."""
     round_ids, this_load = rounds.select("round_id"), F.lit(load)
     early = attach(batch, round_ids, ["round_id"], "left_anti")
     if not parked.exists() and early.isEmpty():
@@ -75,5 +75,5 @@ def _admit(batch: DataFrame, rounds: DataFrame, parked: StoredTable, load: str)
     parked.write(due.withColumn("released_in", this_load).unionByName(early), load=load)
 
     decided = parked.read()
-    on_time = batch.join(decided.where(F.col("parked_in") == load).select("response_id"), "response_id", "left_anti")
+    on_time = batch.join(decided.where(F.col("parked_in") == load).select(*parked.key), list(parked.key), "left_anti")
     return on_time.unionByName(decided.where(F.col("released_in") == load).select(*batch.columns))

@@ -8,7 +8,8 @@ from packhouse.jobs.intake import screen_downloads
 from packhouse.operators import downloads
 from packhouse.order_book import Forms, OrderBook
 from packhouse.sources.stored_table import StoredTable
-from packhouse.streaming.arrivals import for_each_batch
+from packhouse.sources.tables import EXPORTS_SCHEMA
+from packhouse.streaming.arrivals import admit, for_each_batch, parked_table
 
 
 def snapshots_table(spark: SparkSession, output: str) -> StoredTable:
@@ -19,11 +20,18 @@ def snapshots_table(spark: SparkSession, output: str) -> StoredTable:
 
 
 def track_snapshots(exports: DataFrame, forms: Forms, output: str) -> DataStreamWriter:
-    """Quarantine bad downloads, and price a good one only if it is newer than its round's snapshot."""
+    """Quarantine bad downloads, and price a good one only if it is newer than its round's snapshot.
+
+    A download that comes before its round is quarantined as well, and is checked again once the round has appeared.
+    """
     table = snapshots_table(exports.sparkSession, output)
+    parked = parked_table(table, EXPORTS_SCHEMA, "export_id")
 
-    def replace_outdated(batch: DataFrame, load: str) -> None:
-        verdicts = screen_downloads(batch, forms.reloaded().rounds, output, forms.settings)
+    def replace_outdated(arrived: DataFrame, load: str) -> None:
+        rounds = forms.reloaded().rounds
+        admitted = admit(arrived, rounds, parked, load)
+        batch = admitted.unionByName(parked.read().where(F.col("parked_in") == load).select(*arrived.columns))
+        verdicts = screen_downloads(batch, rounds, output, forms.settings)
         current = downloads.current_downloads(downloads.newer_than(verdicts, table.read()))
         book = OrderBook.from_downloads(batch, current, forms.baskets, forms.settings)
         values = book.orders.groupBy("round_id").agg(

@@ -15,6 +15,7 @@ RERUNS = {
     "refresh_reports": {},
     "stream_hourly_intake": {},
     "stream_price_lines": {},
+    "stream_round_snapshots": {},
     "merge_export_changes": {},
     "customer_directory": {"batches": 4},
     "scan_exports": {},
@@ -22,9 +23,13 @@ RERUNS = {
 EARLIER = {
     "form_rounds": [a_round(1)],
     "form_responses": [a_response(1), a_response(2, "Bia", ["uma", "2"], round_id=2)],
-    "form_exports": [an_export(1, 1, a_sheet(["Ana", "1", ""]), 1), an_export(2, 1, a_sheet(["Ana", "2", ""]), 9)],
+    "form_exports": [
+        an_export(1, 1, a_sheet(["Ana", "1", ""]), 1),
+        an_export(2, 1, a_sheet(["Ana", "2", ""]), 9),
+        an_export(5, 2, a_sheet(["Eva", "3", ""]), 3),
+    ],
 }
-# The round of an earlier response, a new customer, and a download that belongs between the earlier two.
+# The round of an earlier response and download, a new customer, and downloads that are older than earlier ones.
 LATER = {
     "form_rounds": [a_round(2)],
     "form_responses": [a_response(3, "Caio")],
