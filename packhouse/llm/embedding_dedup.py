@@ -2,12 +2,12 @@
 
 Unit vectors with a cosine of at least t lie within a squared distance of 2 - 2t. Rotate them and split their
 coordinates into m blocks: in at least one block the squared distance is at most an m-th of that. Each block is
-range-joined on a grid, and the candidates are verified on the whole vectors by the task that found them. A pair counts
-in the first block where it is close, so tasks return link counts and spanning forests, and never the pairs.
+range-joined, on a grid between tasks and on a k-d tree within one, and the candidates are verified on the whole vectors
+by the task that found them. A pair counts in the first block where it is close, so tasks return link counts and
+spanning forests, and never the pairs.
 """
 
 import functools
-import itertools
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -180,24 +180,45 @@ def _links(tile: pa.Table, subspaces: Subspaces) -> Iterator[tuple[np.ndarray, n
     vectors = _matrix(tile["vector"].combine_chunks())
     norms, blocks = np.linalg.norm(vectors, axis=1), subspaces.blocks(vectors)
     block, budget = tile["block"][0].as_py(), subspaces.budget(len(blocks))
+    sides = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
 
-    def strips(side: str, size: int) -> list[np.ndarray]:
-        rows = np.flatnonzero(tile[side].to_numpy())
-        return [rows[start : start + size] for start in range(0, len(rows), size)]
-
-    for left, right in itertools.product(strips("is_left", _LEFT_AT_ONCE), strips("is_right", _RIGHT_AT_ONCE)):
-        if right[-1] <= left[0]:
-            continue
+    for left, right in _near_strips(blocks[block], *sides, budget):
         pairs, left, right = _trim(_within(blocks[block, left], blocks[block, right], budget), left, right)
+        # Near copies are close in most blocks, so the first one rules out most of them before a cosine is taken.
+        if block > 0:
+            pairs, left, right = _trim(pairs & ~_within(blocks[0, left], blocks[0, right], budget), left, right)
         cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
         pairs, left, right = _trim(pairs & (cosines >= subspaces.min_cosine) & (left[:, None] < right), left, right)
         if pairs.size:
-            for earlier in blocks[:block]:
+            for earlier in blocks[1:block]:
                 pairs &= ~_within(earlier[left], earlier[right], budget)
             first, second = np.nonzero(pairs)
             yield left[first], right[second]
 
 
+def _near_strips(
+    points: np.ndarray, left: np.ndarray, right: np.ndarray, budget: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Small groups of neighbouring left rows, each with strips of the right rows that are in reach of its box."""
+    coordinates = np.ascontiguousarray(points[right].T)
+    for leaf in _leaves(points, left):
+        box = points[leaf].T
+        gaps = coordinates - np.clip(coordinates, box.min(axis=1, keepdims=True), box.max(axis=1, keepdims=True))
+        near = right[np.einsum("ij,ij->j", gaps, gaps) <= budget]
+        for start in range(0, len(near), _RIGHT_AT_ONCE):
+            yield leaf, near[start : start + _RIGHT_AT_ONCE]
+
+
+def _leaves(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """The leaves of a k-d tree: the rows, halved along their widest coordinate until few are left."""
+    if len(rows) > _LEFT_AT_ONCE:
+        widest = points[rows].var(axis=0).argmax()
+        for half in np.array_split(rows[np.argsort(points[rows, widest])], 2):
+            yield from _leaves(points, half)
+    elif len(rows):
+        yield rows
+
+
 def _within(left: np.ndarray, right: np.ndarray, budget: int) -> np.ndarray:
     """Which left and right points lie within a squared distance of each other."""
     products = (2 * left) @ right.T
@@ -208,7 +229,7 @@ def _within(left: np.ndarray, right: np.ndarray, budget: int) -> np.ndarray:
 def _trim(pairs: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Leave out the rows and columns that are in no pair."""
     rows, columns = pairs.any(axis=1), pairs.any(axis=0)
-    return pairs[rows][:, columns], left[rows], right[columns]
+    return pairs[rows].compress(columns, axis=1), left[rows], right[columns]
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
