@@ -5,13 +5,14 @@ stops half-way therefore leaves the previous content in force, also on object st
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 _VERSION_FOLDER = re.compile(r"/version=(\d+)/load=([^/]+)(?:/_SUCCESS)?$")
+_VERSIONS_AT_ONCE = 16
 
 # The version folders that this run has made, which are the only ones that it may remove.
 _made_in_this_run: set[str] = set()
@@ -36,8 +37,7 @@ class VersionedFolder:
         """Where to write the next version. The remains of a stopped write keep their number."""
         if not re.fullmatch(r"[\w.-]+", load, re.ASCII):
             raise ValueError(f"a load name holds only letters, digits, '_', '.' and '-', not {load!r}")
-        number = 1 + max((version.number for version in self._find("")), default=0)
-        path = self._version(number, load).path
+        path = self._version(1 + max(self._numbers(), default=0), load).path
         _made_in_this_run.add(path)
         return path
 
@@ -45,12 +45,19 @@ class VersionedFolder:
         """The versions that were written to their end, oldest first."""
         return self._find("/_SUCCESS")
 
+    def newest_first(self) -> Iterator[Version]:
+        """The `versions` from the newest back. Old folders are opened only if the caller reads that far."""
+        numbers = sorted(self._numbers(), reverse=True)
+        for start in range(0, len(numbers), _VERSIONS_AT_ONCE):
+            chosen = ",".join(map(str, numbers[start : start + _VERSIONS_AT_ONCE]))
+            yield from reversed(self._find("/_SUCCESS", f"{{{chosen}}}"))
+
     def current_path(self) -> str:
         """Where the newest complete version lies."""
-        versions = self.versions()
-        if not versions:
+        current = next(self.newest_first(), None)
+        if current is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return versions[-1].path
+        return current.path
 
     def discard_superseded(self) -> list[str]:
         """Remove the versions before the current one that this run made, and return the paths of the others."""
@@ -65,9 +72,12 @@ class VersionedFolder:
                 foreign.append(version.path)
         return foreign
 
-    def _find(self, suffix: str) -> list[Version]:
-        found = map(_VERSION_FOLDER.search, matching_paths(self.spark, f"{self.path}/version=*/load=*{suffix}"))
-        return sorted(self._version(int(match[1]), match[2]) for match in found)
+    def _numbers(self) -> list[int]:
+        return [int(path.rpartition("=")[2]) for path in matching_paths(self.spark, f"{self.path}/version=*")]
+
+    def _find(self, suffix: str, numbers: str = "*") -> list[Version]:
+        paths = matching_paths(self.spark, f"{self.path}/version={numbers}/load=*{suffix}")
+        return sorted(self._version(int(match[1]), match[2]) for match in map(_VERSION_FOLDER.search, paths))
 
     def _version(self, number: int, load: str) -> Version:
         return Version(number, load, f"{self.path}/version={number}/load={load}")

@@ -1,20 +1,27 @@
 """A Parquet table whose rows can be replaced by key in one atomic step."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from packhouse.distributed.joins import attach
+from packhouse.distributed.joins import attach, is_small
 from packhouse.sources.folders import Version, VersionedFolder
 
 # Reads slow down as versions pile up, so a table is compacted when it has this many.
 MAX_LIVE_VERSIONS = 50
 
 _COMPACTION = "compaction"
+_STREAM_LOAD = re.compile(r"batch-(\d+)")
+
+
+def stream_load(batch_id: int) -> str:
+    """The load name of a stream's batch. A table must get such loads in rising order, as a stream delivers them."""
+    return f"batch-{batch_id}"
 
 
 @dataclass(frozen=True)
@@ -35,22 +42,29 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table's rows as of now. Later writes do not affect the returned frame."""
-        return self._current_rows(self._live_versions(), F.lit(True))
+        return self._current_rows(self._live_versions(), lambda rows: rows)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with some row of ``keys`` in all of its columns.
 
         The range of its first column is pushed to the files, so that a batch of recent keys skips old data.
+        Columns of the table's key narrow each version before the versions are compared, so few keys shuffle few rows.
         """
         versions = self._live_versions()
         if not versions:
             return self.read()
         name, kind = keys.dtypes[0]
-        in_range = F.lit(True)
-        if name in self.key or not self.key:
-            ends = keys.selectExpr(f"string(min({name}))", f"string(max({name}))").first()
-            in_range = F.isnull(name) | F.col(name).between(*(F.lit(end).cast(kind) for end in ends))
-        return attach(self._current_rows(versions, in_range), keys.distinct(), keys.columns, "left_semi")
+        ends = keys.selectExpr(f"string(min({name}))", f"string(max({name}))").first()
+        in_range = F.isnull(name) | F.col(name).between(*(F.lit(end).cast(kind) for end in ends))
+        wanted = F.broadcast(keys) if is_small(keys) else keys.distinct()
+
+        def matching(rows: DataFrame) -> DataFrame:
+            return attach(rows.where(in_range), wanted, keys.columns, "left_semi")
+
+        if not self.key or set(keys.columns) <= set(self.key):
+            return self._current_rows(versions, matching)
+        # A later version may change other columns, so those are matched only on the rows that are current.
+        return matching(self._current_rows(versions, lambda rows: rows.where(in_range) if name in self.key else rows))
 
     def write(self, rows: DataFrame, *, clear: DataFrame | None = None, load: str | None = None) -> None:
         """Store the rows in place of those with the same keys.
@@ -74,11 +88,17 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything, even no rows, was ever written."""
-        return bool(self._folder.versions())
+        return next(self._folder.newest_first(), None) is not None
 
     def has_load(self, load: str) -> bool:
-        """Whether a load of that name was written to its end."""
-        return any(version.load == load for version in self._folder.versions())
+        """Whether a load of that name was written to its end. A stream's batch is sought back to an earlier one."""
+        wanted = _STREAM_LOAD.fullmatch(load)
+        for version in self._folder.newest_first():
+            if version.load == load:
+                return True
+            if wanted and (found := _STREAM_LOAD.fullmatch(version.load)) and int(found[1]) < int(wanted[1]):
+                break
+        return False
 
     def compact(self, min_versions: int = 2) -> None:
         """Rewrite the table as one version, sorted by its key or else its first column, if it has so many."""
@@ -96,14 +116,18 @@ class StoredTable:
         return VersionedFolder(self.spark, self.path)
 
     def _live_versions(self) -> list[Version]:
-        versions = self._folder.versions()
-        compacted_at = max((version.number for version in versions if version.load == _COMPACTION), default=0)
-        return [version for version in versions if version.number >= compacted_at]
+        """The last compaction and all versions after it, oldest first."""
+        versions = []
+        for version in self._folder.newest_first():
+            versions.append(version)
+            if version.load == _COMPACTION:
+                break
+        return versions[::-1]
 
     def _add_version(self, changes: DataFrame, load: str) -> None:
         changes.write.partitionBy(*self.partition_by).parquet(self._folder.next_path(load))
 
-    def _current_rows(self, versions: Sequence[Version], key_filter: Column) -> DataFrame:
+    def _current_rows(self, versions: Sequence[Version], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The last version's rows, and those of earlier ones whose keys no later version names."""
         if not versions:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
@@ -111,7 +135,7 @@ class StoredTable:
 
         def scan(chosen: Sequence[Version]) -> DataFrame:
             reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, version int, load string")
-            return reader.option("basePath", self.path).parquet(*(version.path for version in chosen)).where(key_filter)
+            return narrow(reader.option("basePath", self.path).parquet(*(version.path for version in chosen)))
 
         rows = scan(versions[-1:] if self.key else versions)
         if self.key and len(versions) > 1:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from packhouse.distributed.joins import attach
 from packhouse.order_book import Forms, OrderBook
 from packhouse.sources.inbox import Inbox
-from packhouse.sources.stored_table import StoredTable
+from packhouse.sources.stored_table import StoredTable, stream_load
 from packhouse.sources.tables import RESPONSES_SCHEMA
 
 
@@ -39,7 +39,7 @@ def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, str], None], t
 
     The stream's checkpoint is kept with the given table, the main one of those that it maintains.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: apply(batch, f"batch-{batch_id}"))
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: apply(batch, stream_load(batch_id)))
     return writer.option("checkpointLocation", f"{table.path}/_checkpoint")
 
 
