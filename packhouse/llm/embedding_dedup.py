@@ -33,6 +33,7 @@ _FINE_SCALE = 2**25
 _GRID_SAMPLE = 4_096
 _LEFT_AT_ONCE, _RIGHT_AT_ONCE = 256, 2_048
 _CELL = ("dimensions", "block", "cell")
+_FINGERPRINT = ("first_hash", "second_hash")
 
 
 @dataclass(frozen=True)
@@ -77,12 +78,12 @@ def group_near_embeddings(
     distinct = checkpoint(distinct.withColumn("dimensions", F.size("vector")))
 
     found = checkpoint(_join_blocks(distinct, subspaces))
-    counted = distinct.join(found.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
+    counted = _fingerprinted(distinct).join(found.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
     results = with_component(counted, "id", found.select("id", "root"), "root").select(
-        "vector", "root", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        *_FINGERPRINT, "root", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
     component = F.coalesce("root", "id")
-    return attach(rows, results.hint("merge"), ["vector"], "left").select(
+    return attach(_fingerprinted(rows), results.hint("merge"), _FINGERPRINT, "left").select(
         F.col("id").alias(id_col),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -95,6 +96,11 @@ def _is_usable() -> Column:
     return F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0)
 
 
+def _fingerprinted(rows: DataFrame) -> DataFrame:
+    """Put a 128-bit hash in place of each vector, by which copies find their result without being shuffled whole."""
+    return rows.withColumns({name: F.xxhash64(F.lit(name), "vector") for name in _FINGERPRINT}).drop("vector")
+
+
 def _join_blocks(distinct: DataFrame, subspaces: Subspaces) -> DataFrame:
     """Rows of ``id, n_links, root``, one for each tile in which a vector has links."""
     grids = _fit_grids(distinct, subspaces)
@@ -103,7 +109,7 @@ def _join_blocks(distinct: DataFrame, subspaces: Subspaces) -> DataFrame:
     def cells_of(vectors: pa.Array) -> pa.Array:
         return _place(vectors, grids, subspaces)
 
-    placed = checkpoint(distinct.withColumn("cells", cells_of("vector"))).select("*", F.inline("cells")).drop("cells")
+    placed = distinct.select("*", F.inline(cells_of("vector")))
     # A cell that is crowded, as by a large group of near copies, is cut into tiles.
     n_left = F.ceil(F.count_if("resident") / (2 * subspaces.cell_rows))
     n_right = F.ceil(F.count("*") / (4 * subspaces.cell_rows))

@@ -64,5 +64,11 @@ def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     assert sorted(map(tuple, groups.collect()), key=str) == sorted(alone + together, key=str)
 
 
+def test_copies_find_their_own_result_whatever_the_sign_of_a_zero(spark):
+    vectors = [[1.0, 0.0], [1.0, -0.0], [0.0, 1.0], [-0.0, 1.0], [0.0, 1.0], [1.0, 0.0, 0.0]]
+    groups = group_near_embeddings(embeddings(spark, vectors)).orderBy("vec_id").collect()
+    assert [(row.n_links, row.component_id) for row in groups] == [(1, 0), (1, 0), (2, 2), (2, 2), (2, 2), (0, 5)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert group_near_embeddings(embeddings(spark, [])).isEmpty()
