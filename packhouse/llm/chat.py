@@ -62,8 +62,8 @@ def format_chats(
     ``n_tokens``. The first ``n_repeated`` of its ``n_turns`` turns are context: the conversation's first system turn
     if that came earlier, and as many of the latest turns as fit. ``loss_spans`` are the assistant texts among the new
     turns, in code points from 0, so no answer is learnt twice. Turns are never cut: a window is ``over_budget`` only
-    if one turn and the system turn exceed the budget together. ``tokens_col`` may hold exact counts for the texts,
-    which are otherwise estimated.
+    if one turn and the system turn exceed the budget together. ``is_whole`` marks the only window of a conversation.
+    ``tokens_col`` may hold exact counts for the texts, which are otherwise estimated.
 
     Turns are ordered by number with nulls last, then by role and text, and repeated rows are repeated turns. A null
     role or text is empty, and null ids form one conversation. Other columns are ignored, and an empty table gives no
@@ -154,6 +154,7 @@ def _spans(turns: DataFrame, budget: Budget, *keys: str) -> DataFrame:
     return turns.groupBy(*keys, span.alias("span")).agg(
         F.min(start).alias("position"),
         F.max(end).alias("end"),
+        (F.sum("turn.tokens") == F.max("total")).alias("is_whole"),
         F.first("system").alias("system"),
         F.sort_array(F.collect_list(F.struct(start.alias("start"), "turn"))).alias("new"),
     )
@@ -165,7 +166,7 @@ def _with_context(spans: DataFrame, budget: Budget) -> DataFrame:
     earliest = F.col("end") - (budget.max_tokens - 1 - F.coalesce(system["tokens"], F.lit(0)))
     history = F.filter("history", lambda placed: (placed["start"] >= earliest) & ~placed["turn"].eqNullSafe(system))
     repeated = F.array_compact(F.concat(F.array(system), F.coalesce(history["turn"], F.array())))
-    return spans.select("chat.id", "position", repeated.alias("repeated"), F.col("new.turn").alias("new"))
+    return spans.select("chat.id", "position", "is_whole", repeated.alias("repeated"), F.col("new.turn").alias("new"))
 
 
 def _render(windows: DataFrame, budget: Budget) -> DataFrame:
@@ -186,7 +187,7 @@ def _render(windows: DataFrame, budget: Budget) -> DataFrame:
         return F.array_compact(F.transform("turns", target))
 
     turns = F.concat("repeated", "new")
-    parts = windows.select("id", "position", F.size("repeated").alias("n_repeated"), turns.alias("turns"))
+    parts = windows.select("id", "position", "is_whole", F.size("repeated").alias("n_repeated"), turns.alias("turns"))
     parts = parts.withColumn("parts", F.transform("turns", written))
     ends = running(F.transform("parts", lambda part: F.length(part)), lambda earlier, own: earlier + own)
     n_tokens = F.aggregate("turns.tokens", F.lit(1).cast("long"), lambda so_far, more: so_far + more)
@@ -199,4 +200,5 @@ def _render(windows: DataFrame, budget: Budget) -> DataFrame:
         "n_repeated",
         n_tokens.alias("n_tokens"),
         (n_tokens > budget.max_tokens).alias("over_budget"),
+        "is_whole",
     )

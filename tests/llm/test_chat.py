@@ -36,6 +36,7 @@ def assert_round_trip(rows, conversations):
         assert [tuple(turn) for window in windows for turn in window.turns[window.n_repeated :]] == expected[conv_id]
         answers = [text for role, text in expected[conv_id] if role == "assistant"]
         assert [target for window in windows for target in window.targets] == answers
+        assert all(window.is_whole == (len(windows) == 1) for window in windows)
 
 
 def test_a_hand_worked_conversation(spark):
