@@ -1,10 +1,12 @@
 """From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All but the last return
-documents with the columns that they were given.
+documents with the columns that they were given, even if an operator has a result of the same name. Every stage reads
+whole texts of any length, and an empty table stays empty.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,31 +15,51 @@ from packhouse.llm import language_id, queries, secrets, text_dedup
 from packhouse.llm.frames import keep_rows, stored
 from packhouse.session import build_session
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or unlike those labelled as good."""
+    """Drop documents that are too short, too repetitive, or unlike those labelled as good.
+
+    Null and empty texts are too short. Repeated rows share their verdict. If no document is labelled as good, only
+    length and repetition count.
+    """
     labels = queries.read_table(spark, sf_dir, "labels")
     return keep_rows(docs, lambda texts: queries.judge_against_labels(texts, labels), "kept")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not recognisably in one of the languages that the corpus is labelled with."""
+    """Drop documents that are not recognisably in one of the languages that the corpus is labelled with.
+
+    A text that is null or has no letter goes, and so does every text if none has a ``lang`` to learn from. A row with a
+    null ``lang`` or id is judged by its text like any other. Repeated rows share their verdict.
+    """
     model = language_id.train_language_model(docs)
     return keep_rows(docs, lambda texts: language_id.identify_language(texts, model), "accepted")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of every group of documents that share 80 % of their five-word shingles."""
+    """Keep the smallest id of every group of documents that share 80 % of their five-word shingles.
+
+    Null and blank texts, and rows without an id, link with nothing and stay. Rows that share an id stay or go together.
+    """
     return text_dedup.drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out passwords, keys and random tokens, and bring ``n_chars`` up to date."""
+    """Blank out passwords, keys and random tokens, and bring ``n_chars`` up to date.
+
+    No row goes, repeated ones included. A null text stays null and has a null length.
+    """
     return secrets.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 4,096 tokens."""
+    """Give every piece of every document its place in a sequence of 4,096 tokens.
+
+    A null or empty text is the end id alone. Repeated rows and rows without an id each get their own places. Columns
+    other than ``doc_id`` and ``text`` are left out.
+    """
     return queries.packing_manifest(docs)
 
 
@@ -52,15 +74,27 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is stored as Parquet in the shared folder."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the ``sequences`` of token ids to train on, and the ``pieces`` that trace them back to their documents."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences and the list of their pieces")
+    options = parser.parse_args(arguments)
+    docs = _apply(STAGES[:-1], build_session("corpus-pipeline"), options.data_dir)
+    sequences, pieces = queries.training_sequences(docs)
+    sequences.write.parquet(f"{options.output}/sequences")
+    pieces.write.parquet(f"{options.output}/pieces")
+
+
+def _apply(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
 
 
 if __name__ == "__main__":
-    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
-    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the list of packed pieces")
-    options = parser.parse_args()
-    run(build_session("corpus-pipeline"), options.data_dir).write.parquet(options.output)
+    main()

@@ -123,7 +123,9 @@ def _rank_within_length(rows: DataFrame, histogram: Mapping[int, int]) -> DataFr
     # There is at most one run per length, plus four per partition.
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     runs = salted.groupBy("length", "salt").count().select("length", "salt", earlier.alias("earlier"))
-    in_run = F.row_number().over(Window.partitionBy("length", "salt").orderBy("draw", F.col("piece").cast("string")))
+    # Sort keys are shuffled beside the piece, so ties are broken by a hash of it and not by a second copy of its ids.
+    content = F.xxhash64(F.col("piece").cast("string"))
+    in_run = F.row_number().over(Window.partitionBy("length", "salt").orderBy("draw", content))
     return salted.join(F.broadcast(runs), ["length", "salt"]).withColumn("rank", F.col("earlier") + in_run - 1)
 
 

@@ -16,6 +16,7 @@ from packhouse.llm.text_dedup import Similarity, group_near_duplicates
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+PADDING = 0
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +84,21 @@ def judge_against_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def packing_manifest(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Pack the documents, and list each piece with a checksum in place of its ids."""
-    tokenizer_path = tokenizer_path or _tokenizer_file(PACKING_TOKENIZER)
-    pieces = packing.cut_documents(docs, tokenizer_path, end_id=END_OF_DOCUMENT, by_word=True)
-    checksum = F.crc32("ids").alias("ids_crc32")
+    pieces, checksum = _pieces(docs, tokenizer_path), F.crc32("ids").alias("ids_crc32")
     return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def training_sequences(docs: DataFrame, tokenizer_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The padded sequences of token ids, and the places of their pieces, which are those of `packing_manifest`."""
+    packed = packing.pack_pieces(_pieces(docs, tokenizer_path))
+    return packing.assemble_sequences(packed, pad_id=PADDING), packed.drop("ids")
+
+
+def _pieces(docs: DataFrame, tokenizer_path: str | None) -> DataFrame:
+    tokenizer_path = tokenizer_path or _tokenizer_file(PACKING_TOKENIZER)
+    return packing.cut_documents(docs, tokenizer_path, end_id=END_OF_DOCUMENT, by_word=True)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

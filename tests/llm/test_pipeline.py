@@ -1,5 +1,7 @@
 """The corpus pipeline, stage by stage."""
 
+import zlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +50,16 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_columns(spark, data_dir)
     assert by_id(corpus_pipeline.run(spark, data_dir)).keys() == by_id(docs).keys()
 
 
+def test_the_script_writes_the_token_ids_that_the_last_stage_lists(spark, data_dir, output):
+    corpus_pipeline.main([data_dir, output])
+    sequences = by_id(spark.read.parquet(f"{output}/sequences"), "sequence_id")
+    listed = corpus_pipeline.run(spark, data_dir)
+    assert sorted(spark.read.parquet(f"{output}/pieces").collect()) == sorted(listed.drop("ids_crc32").collect())
+    for piece in listed.collect():
+        ids = sequences[piece.sequence_id].ids[4 * piece.offset : 4 * (piece.offset + piece.length)]
+        assert zlib.crc32(ids) == piece.ids_crc32
+
+
 def test_every_stage_takes_an_empty_table(spark, data_dir):
     empty = read_table(spark, data_dir, "documents").limit(0)
     assert all(stage(spark, empty, data_dir).isEmpty() for _, stage in corpus_pipeline.STAGES)
