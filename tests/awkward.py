@@ -91,6 +91,7 @@ def write_awkward_tables(sample: str, folder: Path) -> str:
             {"basket": "cesta sem preço", "slot": 9, "choice_text": "GRÁTIS - Figo"},
         ],
         "delivery_zones": _zones(),
+        "harvest_lots": _lots(chance, rounds),
     }
     for name, rows in added.items():
         table = pq.read_table(Path(sample, f"{name}.parquet"))
@@ -179,6 +180,19 @@ def _snapshots(chance: random.Random, form: dict, choice_texts: list[str]) -> li
     return texts
 
 
+def _lots(chance: random.Random, rounds: list[dict]) -> list[dict]:
+    return [
+        {
+            "lot_id": -index,
+            "delivery_date": chance.choice(rounds)["delivery_date"],
+            "product": chance.choice(["Figo", " FIGO ", "\tFigo", "Salsa", "", None]),
+            "unit": chance.choice(["kg", " KG", "cesta", None]),
+            "qt": chance.choice([None, *map(Decimal, ("-3", "0", "0.5", "2", "7.3"))]),
+        }
+        for index in range(1, 120)
+    ]
+
+
 def _zones() -> list[dict]:
     ranges = [(12345678, 12345678), (12345678, 12345678), (12340000, 12350000), (9, 1), (-(2**31), 1234567)]
     return [

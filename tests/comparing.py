@@ -11,14 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from packhouse.plans.plain_sql import plain_sql
-
-TABLES = ("form_rounds", "form_responses", "wide_responses", "form_exports", "basket_options", "delivery_zones")
+from packhouse.sources.tables import SCHEMAS
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a DuckDB statement over a folder of input tables."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in SCHEMAS:
             connection.read_parquet(str(Path(folder, f"{table}.parquet"))).create_view(table)
         return connection.sql(statement).to_arrow_table()
 
