@@ -19,6 +19,13 @@ RERUNS = {
     "merge_export_changes": {},
     "customer_directory": {"batches": 4},
     "scan_exports": {},
+    "stage_rounds": {},
+    "purchase_facts": {},
+    "unpriced_lines": {},
+    "sheet_handover": {},
+    "stream_product_totals": {},
+    "stream_repeat_alerts": {},
+    "stream_order_sessions": {},
 }
 EARLIER = {
     "form_rounds": [a_round(1)],
@@ -29,10 +36,10 @@ EARLIER = {
         an_export(5, 2, a_sheet(["Eva", "3", ""]), 3),
     ],
 }
-# The round of an earlier response and download, a new customer, and downloads that are older than earlier ones.
+# The round of an earlier response and download, a new customer, a second order, and downloads older than earlier ones.
 LATER = {
     "form_rounds": [a_round(2)],
-    "form_responses": [a_response(3, "Caio")],
+    "form_responses": [a_response(3, "Caio"), a_response(4, ts="30/04/2024 08:20:00")],
     "form_exports": [an_export(3, 1, a_sheet(["Ana", "2", ""]), 5), an_export(4, 2, a_sheet(["Davi", "", "1"]))],
 }
 

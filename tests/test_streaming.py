@@ -109,15 +109,34 @@ def test_a_late_older_download_does_not_replace_the_snapshot(spark, feed, forms,
     assert rows_of(read_quarantine(spark, output), "export_id", "status") == [(2, "empty")]
 
 
-def test_a_hot_name_over_many_batches_loses_nothing_and_opens_few_versions(spark, feed, output, monkeypatch):
+@pytest.fixture
+def n_opened(monkeypatch) -> list[int]:
+    """How many versions each read opens, with tables that are compacted at three."""
     monkeypatch.setattr(stored_table, "MAX_LIVE_VERSIONS", 3)
-    current_rows, n_opened = stored_table.StoredTable._current_rows, []
+    current_rows, counts = stored_table.StoredTable._current_rows, []
 
-    def counting(table, versions, key_filter):
-        n_opened.append(len(versions))
-        return current_rows(table, versions, key_filter)
+    def counting(table, versions, narrow):
+        counts.append(len(versions))
+        return current_rows(table, versions, narrow)
 
     monkeypatch.setattr(stored_table.StoredTable, "_current_rows", counting)
+    return counts
+
+
+def test_a_double_click_counts_once_although_its_halves_lie_on_both_sides_of_a_compaction(
+    spark, feed, forms, output, n_opened
+):
+    for batch in range(4):
+        late = [a_response(1_000 * batch + number, ts=at("08:10:00")) for number in range(1, 1_000)]
+        on_time = a_response(1_000 * batch, ts=at(f"1{batch}:00:00"))
+        feed(lambda stream: activity.track_hourly_intake(stream, forms, output), on_time, *late)
+    stored = rows_of(activity.hours_table(spark, output).read(), "hour_start", "n_responses", "n_orders")
+    later_hours = [(datetime(2024, 4, 30, hour), 1, 1) for hour in range(10, 14)]
+    assert stored == [(datetime(2024, 4, 30, 8), 3_996, 1), *later_hours]
+    assert max(n_opened) <= 3
+
+
+def test_a_hot_name_over_many_batches_loses_nothing_and_opens_few_versions(spark, feed, output, n_opened):
     for batch in range(5):
         sent = [a_response(1_000 * batch + number, ts=str(batch + number % 2)) for number in range(1_000)]
         feed(lambda stream: activity.raise_repeat_alerts(stream, output), *sent)
