@@ -2,9 +2,12 @@
 
 Unit vectors with a cosine of at least t lie within a squared distance of 2 - 2t. Rotate them and split their
 coordinates into m blocks: in at least one block the squared distance is at most an m-th of that. Each block is
-range-joined, on a grid between tasks and on a k-d tree within one, and the candidates are verified on the whole vectors
-by the task that found them. A pair counts in the first block where it is close, so tasks return link counts and
-spanning forests, and never the pairs.
+range-joined, on a grid between tasks and on a k-d tree within one.
+
+The range join copies a row to many cells, so it works on codes of one byte per coordinate, with budgets wide enough
+that rounding loses nothing. Whole vectors follow only to the tiles in which they have a candidate, and are verified
+there. A pair counts in the first block where it is close, so tasks return link counts and spanning forests, and never
+the pairs.
 """
 
 import functools
@@ -20,20 +23,21 @@ from pyspark.sql import functions as F
 from packhouse.distributed.checkpoints import checkpoint
 from packhouse.distributed.components import with_component
 from packhouse.distributed.joins import attach, broadcast_if_small
-from packhouse.llm.frames import column, prepare_workers
+from packhouse.llm.frames import column, only_ids, prepare_workers
 from packhouse.llm.tiles import TILE, unite, with_tiles
 
 # For every block and each of its coordinates, the values at which the grid is cut.
 Grid = Sequence[Sequence[np.ndarray]]
+# A matrix that marks pairs, with the tile's rows that its rows and its columns stand for.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-# Block coordinates are whole multiples of 1 / _SCALE, so that their distances are exact in single precision.
-_SCALE = 2**11
-# Products of two numbers with this many steps add up exactly in double precision.
-_FINE_SCALE = 2**25
+# A code counts this many steps to the root mean square of a unit vector's coordinates.
+_STEPS = 64
 _GRID_SAMPLE = 4_096
 _LEFT_AT_ONCE, _RIGHT_AT_ONCE = 256, 2_048
 _CELL = ("dimensions", "block", "cell")
 _FINGERPRINT = ("first_hash", "second_hash")
+_TILE_ORDER = [("resident", "descending"), ("id", "ascending")]
 
 
 @dataclass(frozen=True)
@@ -44,21 +48,19 @@ class Subspaces:
     block_dims: int = 8
     cell_rows: int = 16_384
 
-    def blocks(self, vectors: np.ndarray) -> np.ndarray:
-        """Rotated unit vectors as whole numbers, by block, vector and coordinate.
+    def codes(self, vectors: np.ndarray) -> np.ndarray:
+        """Rotated unit vectors as signed bytes. Clipping the extremes only brings codes closer to each other."""
+        size = math.ceil(vectors.shape[1] / self.block_dims) * self.block_dims
+        rotated = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ _rotation(size)[: vectors.shape[1]]
+        return np.rint(rotated * _STEPS * math.sqrt(size)).clip(-127, 127).astype(np.int8)
 
-        No sum in the rotation is rounded, so all tasks agree on the first block in which a pair is close.
-        """
-        n_blocks = math.ceil(vectors.shape[1] / self.block_dims)
-        units = np.rint(vectors / np.linalg.norm(vectors, axis=1, keepdims=True) * _FINE_SCALE)
-        rotated = units @ _rotation(n_blocks * self.block_dims)[: vectors.shape[1]]
-        coarse = np.rint(rotated * (_SCALE / _FINE_SCALE**2)).astype(np.float32)
-        return np.ascontiguousarray(coarse.reshape(len(vectors), n_blocks, self.block_dims).swapaxes(0, 1))
+    def blocks(self, codes: np.ndarray) -> np.ndarray:
+        """The codes by block, vector and coordinate. Their distances are whole numbers, on which all tasks agree."""
+        return np.ascontiguousarray(codes.reshape(len(codes), -1, self.block_dims).swapaxes(0, 1), np.float32)
 
-    def budget(self, n_blocks: int) -> int:
-        """One block's share of the squared distance, widened by all that rounding the coordinates can add."""
-        radius = _SCALE * math.sqrt((2 - 2 * self.min_cosine) / n_blocks)
-        return math.ceil((radius + math.sqrt(self.block_dims) + 1) ** 2)
+    def budget(self, n_coordinates: int) -> int:
+        """So many coordinates' share of the squared distance of linked codes, widened by all that rounding can add."""
+        return math.ceil(n_coordinates * (_STEPS * math.sqrt(2 - 2 * self.min_cosine) + 1) ** 2) + 1
 
 
 def group_near_embeddings(
@@ -73,17 +75,19 @@ def group_near_embeddings(
     """
     prepare_workers(embeddings.sparkSession)
     given = embeddings.select(column(id_col).alias("id"), column(vector_col).alias("vector"))
-    rows = checkpoint(given.groupBy("id").agg(F.max(F.when(_is_usable(), F.col("vector"))).alias("vector")))
-    distinct = rows.dropna().groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    distinct = checkpoint(distinct.withColumn("dimensions", F.size("vector")))
-
-    found = checkpoint(_join_blocks(distinct, subspaces))
-    counted = _fingerprinted(distinct).join(found.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
+    rows = given.groupBy("id").agg(F.max(F.when(_is_usable(), F.col("vector"))).alias("vector"))
+    # Copies find each other and their result by a 128-bit hash, without being shuffled whole.
+    rows = checkpoint(rows.withColumns({name: F.xxhash64(F.lit(name), "vector") for name in _FINGERPRINT}))
+    distinct = checkpoint(_distinct_codes(rows.dropna(), subspaces))
+
+    candidates = checkpoint(_join_blocks(distinct.drop(*_FINGERPRINT), subspaces))
+    found = checkpoint(_verify(candidates, rows.select("id", "vector"), subspaces))
+    counted = distinct.join(found.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
     results = with_component(counted, "id", found.select("id", "root"), "root").select(
         *_FINGERPRINT, "root", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
     component = F.coalesce("root", "id")
-    return attach(_fingerprinted(rows), results.hint("merge"), _FINGERPRINT, "left").select(
+    return attach(rows, results.hint("merge"), _FINGERPRINT, "left").select(
         F.col("id").alias(id_col),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -96,29 +100,47 @@ def _is_usable() -> Column:
     return F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0)
 
 
-def _fingerprinted(rows: DataFrame) -> DataFrame:
-    """Put a 128-bit hash in place of each vector, by which copies find their result without being shuffled whole."""
-    return rows.withColumns({name: F.xxhash64(F.lit(name), "vector") for name in _FINGERPRINT}).drop("vector")
+def _distinct_codes(rows: DataFrame, subspaces: Subspaces) -> DataFrame:
+    """One row per distinct vector, with its smallest ``id``, its number of ``copies`` and its ``code``."""
+
+    @F.arrow_udf("binary")
+    def code_of(vectors: pa.Array) -> pa.Array:
+        codes = np.empty(len(vectors), object)
+        for _, alike in _rows_by_value(vectors.value_lengths()):
+            codes[alike] = [code.tobytes() for code in subspaces.codes(_matrix(vectors.take(alike)))]
+        return pa.array(codes, pa.binary())
+
+    coded = rows.withColumns({"dimensions": F.size("vector"), "code": code_of("vector")})
+    return coded.groupBy(*_FINGERPRINT, "dimensions").agg(
+        F.min("id").alias("id"), F.count("*").alias("copies"), F.min("code").alias("code")
+    )
 
 
 def _join_blocks(distinct: DataFrame, subspaces: Subspaces) -> DataFrame:
-    """Rows of ``id, n_links, root``, one for each tile in which a vector has links."""
+    """The rows with their place in a tile, once for each tile in which they have a candidate."""
     grids = _fit_grids(distinct, subspaces)
 
     @F.arrow_udf("array<struct<block: long, cell: long, resident: boolean>>")
-    def cells_of(vectors: pa.Array) -> pa.Array:
-        return _place(vectors, grids, subspaces)
+    def cells_of(lengths: pa.Array, codes: pa.Array) -> pa.Array:
+        return _place(lengths, codes, grids, subspaces)
 
-    placed = distinct.select("*", F.inline(cells_of("vector")))
+    placed = distinct.select("*", F.inline(cells_of("dimensions", "code")))
     # A cell that is crowded, as by a large group of near copies, is cut into tiles.
     n_left = F.ceil(F.count_if("resident") / (2 * subspaces.cell_rows))
     n_right = F.ceil(F.count("*") / (4 * subspaces.cell_rows))
     cells = placed.groupBy(*_CELL).agg(n_left.alias("n_left"), n_right.alias("n_right")).where("n_left > 0")
     sized = attach(placed, broadcast_if_small(checkpoint(cells)), _CELL)
     tiles = with_tiles(sized, F.col("resident"), F.col("n_left"), F.col("n_right")).drop("n_left", "n_right")
-    kind = distinct.schema["id"].dataType.simpleString()
+    schema = tiles.schema.toNullable()
+    return tiles.groupBy(*_CELL, *TILE).applyInArrow(lambda tile: _screen_tile(tile, subspaces), schema)
+
+
+def _verify(candidates: DataFrame, vectors: DataFrame, subspaces: Subspaces) -> DataFrame:
+    """Rows of ``id, n_links, root``, one for each tile in which a vector has links."""
+    tiles = candidates.join(only_ids(vectors, "id", candidates.select("id")).hint("merge"), "id")
+    kind = vectors.schema["id"].dataType.simpleString()
     schema = f"id {kind}, n_links long, root {kind}"
-    return tiles.groupBy(*_CELL, *TILE).applyInArrow(lambda tile: _join_tile(tile, subspaces), schema)
+    return tiles.groupBy(*_CELL, *TILE).applyInArrow(lambda tile: _verify_tile(tile, subspaces), schema)
 
 
 def _fit_grids(distinct: DataFrame, subspaces: Subspaces) -> dict[int, Grid]:
@@ -127,31 +149,29 @@ def _fit_grids(distinct: DataFrame, subspaces: Subspaces) -> dict[int, Grid]:
     crowded = distinct.groupBy("dimensions").count().where(F.col("count") > subspaces.cell_rows)
     for dimensions, count in crowded.collect():
         drawn = F.pmod(F.xxhash64("id"), F.lit(count)) < _GRID_SAMPLE
-        sample = distinct.where((F.col("dimensions") == dimensions) & drawn).select("vector").limit(_GRID_SAMPLE)
+        sample = distinct.where((F.col("dimensions") == dimensions) & drawn).select("code").limit(_GRID_SAMPLE)
         intervals = np.ones(subspaces.block_dims, np.int64)
         while intervals.prod() * subspaces.cell_rows < count:
             intervals[intervals.argmin()] += 1
         grids[dimensions] = [
             [np.quantile(values, np.arange(1, n) / n).round() for values, n in zip(block.T, intervals)]
-            for block in subspaces.blocks(_matrix(sample.toArrow()["vector"].combine_chunks()))
+            for block in subspaces.blocks(_code_matrix(sample.toArrow()["code"]))
         ]
     return grids
 
 
-def _place(vectors: pa.ListArray, grids: Mapping[int, Grid], subspaces: Subspaces) -> pa.ListArray:
-    """For each vector the cells of all blocks that it lives in or visits."""
-    lengths, found = vectors.value_lengths().to_numpy(), []
-    for dimensions in np.unique(lengths):
-        rows = np.flatnonzero(lengths == dimensions)
-        blocks = subspaces.blocks(_matrix(vectors.take(rows)))
-        for block, points in enumerate(blocks):
+def _place(lengths: pa.Array, codes: pa.Array, grids: Mapping[int, Grid], subspaces: Subspaces) -> pa.ListArray:
+    """For each code the cells of all blocks that it lives in or visits."""
+    found = []
+    for dimensions, rows in _rows_by_value(lengths):
+        for block, points in enumerate(subspaces.blocks(_code_matrix(codes.take(rows)))):
             cuts = grids[dimensions][block] if dimensions in grids else ()
-            point, cell, resident = _cells_in_reach(points, cuts, subspaces.budget(len(blocks)))
+            point, cell, resident = _cells_in_reach(points, cuts, subspaces.budget(subspaces.block_dims))
             found.append((rows[point], np.full(len(point), block), cell, resident))
     owners, *fields = map(np.concatenate, zip(*found))
     order = np.argsort(owners, kind="stable")
     cells = pa.StructArray.from_arrays([field[order] for field in fields], ["block", "cell", "resident"])
-    return pa.ListArray.from_arrays(np.searchsorted(owners[order], np.arange(len(vectors) + 1)), cells)
+    return pa.ListArray.from_arrays(np.searchsorted(owners[order], np.arange(len(codes) + 1)), cells)
 
 
 def _cells_in_reach(points: np.ndarray, cuts: Sequence[np.ndarray], budget: int) -> tuple[np.ndarray, ...]:
@@ -169,11 +189,24 @@ def _cells_in_reach(points: np.ndarray, cuts: Sequence[np.ndarray], budget: int)
     return point[wanted], cell[wanted], (cell == home[point])[wanted]
 
 
-def _join_tile(tile: pa.Table, subspaces: Subspaces) -> pa.Table:
-    tile = tile.sort_by([("resident", "descending"), ("id", "ascending")])
-    copies = tile["copies"].to_numpy()
+def _screen_tile(tile: pa.Table, subspaces: Subspaces) -> pa.Table:
+    """The rows that are in a candidate pair. Among these alone, `_candidates` finds the same pairs again."""
+    tile = tile.sort_by(_TILE_ORDER)
+    paired = np.zeros(len(tile), bool)
+    for _, left, right in _candidates(tile, subspaces):
+        paired[left] = paired[right] = True
+    return tile.filter(paired)
+
+
+def _verify_tile(tile: pa.Table, subspaces: Subspaces) -> pa.Table:
+    tile = tile.sort_by(_TILE_ORDER)
+    vectors, copies = _matrix(tile["vector"].combine_chunks()), tile["copies"].to_numpy()
+    norms = np.linalg.norm(vectors, axis=1)
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for first, second in _links(tile, subspaces):
+    for pairs, left, right in _candidates(tile, subspaces):
+        cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
+        rows, columns = np.nonzero(pairs & (cosines >= subspaces.min_cosine))
+        first, second = left[rows], right[columns]
         np.add.at(n_links, first, copies[second])
         np.add.at(n_links, second, copies[first])
         unite(roots, first, second)
@@ -181,25 +214,25 @@ def _join_tile(tile: pa.Table, subspaces: Subspaces) -> pa.Table:
     return pa.table({"id": ids.take(linked), "n_links": n_links[linked], "root": ids.take(roots[linked])})
 
 
-def _links(tile: pa.Table, subspaces: Subspaces) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In bounded batches, the linked left and later right rows that are close in this block and in no earlier one."""
-    vectors = _matrix(tile["vector"].combine_chunks())
-    norms, blocks = np.linalg.norm(vectors, axis=1), subspaces.blocks(vectors)
-    block, budget = tile["block"][0].as_py(), subspaces.budget(len(blocks))
+def _candidates(tile: pa.Table, subspaces: Subspaces) -> Iterator[Pairs]:
+    """In bounded batches, the left and later right rows whose codes are close as a whole, and first in this block."""
+    codes = _code_matrix(tile["code"])
+    blocks, block = subspaces.blocks(codes), tile["block"][0].as_py()
+    budget, whole_budget = subspaces.budget(subspaces.block_dims), subspaces.budget(codes.shape[1])
     sides = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
 
     for left, right in _near_strips(blocks[block], *sides, budget):
-        pairs, left, right = _trim(_within(blocks[block, left], blocks[block, right], budget), left, right)
-        # Near copies are close in most blocks, so the first one rules out most of them before a cosine is taken.
+        near = _within(blocks[block, left], blocks[block, right], budget)
+        pairs, left, right = _trim(near & (left[:, None] < right), left, right)
+        # Near copies are close in most blocks, so the first one rules out most of them before whole codes are compared.
         if block > 0:
             pairs, left, right = _trim(pairs & ~_within(blocks[0, left], blocks[0, right], budget), left, right)
-        cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
-        pairs, left, right = _trim(pairs & (cosines >= subspaces.min_cosine) & (left[:, None] < right), left, right)
+        close = _within(codes[left].astype(np.float64), codes[right].astype(np.float64), whole_budget)
+        pairs, left, right = _trim(pairs & close, left, right)
         if pairs.size:
             for earlier in blocks[1:block]:
                 pairs &= ~_within(earlier[left], earlier[right], budget)
-            first, second = np.nonzero(pairs)
-            yield left[first], right[second]
+            yield _trim(pairs, left, right)
 
 
 def _near_strips(
@@ -232,12 +265,21 @@ def _within(left: np.ndarray, right: np.ndarray, budget: int) -> np.ndarray:
     return products >= (left**2).sum(axis=1, keepdims=True) - budget
 
 
-def _trim(pairs: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _trim(pairs: np.ndarray, left: np.ndarray, right: np.ndarray) -> Pairs:
     """Leave out the rows and columns that are in no pair."""
     rows, columns = pairs.any(axis=1), pairs.any(axis=0)
     return pairs[rows].compress(columns, axis=1), left[rows], right[columns]
 
 
+def _rows_by_value(values: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    numbers = values.to_numpy()
+    return ((int(value), np.flatnonzero(numbers == value)) for value in np.unique(numbers))
+
+
+def _code_matrix(codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(codes.to_numpy(zero_copy_only=False)), np.int8).reshape(len(codes), -1)
+
+
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     """Equally long vectors in double precision, each scaled by a power of two so that its squares cannot overflow."""
     values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -246,7 +288,7 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
 
 @functools.lru_cache(maxsize=4)
 def _rotation(size: int) -> np.ndarray:
-    """A fixed orthogonal matrix times `_FINE_SCALE`: a cosine transform of shuffled, randomly signed coordinates."""
+    """A fixed orthogonal matrix: a cosine transform of shuffled, randomly signed coordinates."""
     random = np.random.default_rng(size)
     waves = np.cos(np.pi / size * np.outer(random.permutation(size) + 0.5, np.arange(size)))
-    return np.rint(random.choice([-1, 1], (size, 1)) * waves / np.linalg.norm(waves, axis=0) * _FINE_SCALE)
+    return random.choice([-1, 1], (size, 1)) * waves / np.linalg.norm(waves, axis=0)

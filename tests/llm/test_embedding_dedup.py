@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from packhouse.llm import queries
+from packhouse.llm import embedding_dedup, queries
 from packhouse.llm.embedding_dedup import Subspaces, group_near_embeddings
 from packhouse.llm.frames import literal_table
 from tests.llm.corpora import components, table_rows
@@ -48,6 +48,32 @@ def test_links_and_groups_equal_those_of_brute_force(spark_at_scale, dimensions,
     assert sorted(map(tuple, groups.collect())) == brute_force(vectors)
 
 
+@pytest.mark.parametrize("dimensions", [2, 19, 64, 1_536])
+def test_the_codes_of_linked_vectors_keep_to_their_budgets(dimensions):
+    vectors, subspaces = tangled_vectors(dimensions), Subspaces()
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    codes = subspaces.codes(vectors)
+    blocks = subspaces.blocks(codes)
+    for row, linked in enumerate(units @ units.T >= 0.95):
+        distances = ((blocks[:, linked] - blocks[:, [row]]) ** 2).sum(axis=2)
+        assert distances.min(axis=0).max() <= subspaces.budget(subspaces.block_dims)
+        assert distances.sum(axis=0).max() <= subspaces.budget(codes.shape[1])
+
+
+def test_only_vectors_with_a_candidate_travel_whole(spark, monkeypatch):
+    strangers = np.random.default_rng(1).normal(size=(600, 64))
+    verify, sent = embedding_dedup._verify, []
+
+    def watched(candidates, *others):
+        sent.extend(row.id for row in candidates.collect())
+        return verify(candidates, *others)
+
+    monkeypatch.setattr(embedding_dedup, "_verify", watched)
+    rows = embeddings(spark, [*strangers.tolist(), (strangers[7] + 0.1).tolist()])
+    assert group_near_embeddings(rows, Subspaces(cell_rows=100)).where("NOT kept").collect() == [(600, 1, 7, False)]
+    assert sorted(sent) == [7, 600]
+
+
 def test_the_query_equals_brute_force(spark, small_tables):
     rows = sorted(table_rows(small_tables, "embeddings"), key=lambda row: row["vec_id"])
     expected = brute_force(np.array([row["embedding"] for row in rows]))
