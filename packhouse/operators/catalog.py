@@ -70,15 +70,15 @@ def price_catalog(items: DataFrame) -> DataFrame:
     return items.where("listed").select("round_id", "item_no", "header", "produto", "medida", "preco")
 
 
+def with_stable_names(items: DataFrame) -> DataFrame:
+    """Add a ``product`` and ``unit`` that can be compared across rounds."""
+    return items.withColumns({"product": headers.stable_name("produto"), "unit": headers.stable_name("medida")})
+
+
 def product_offers(items: DataFrame) -> DataFrame:
-    """The items that have a price, with a ``product`` and ``unit`` that can be compared across rounds."""
-    return items.where("preco IS NOT NULL").withColumns(
-        {
-            "product": headers.stable_name("produto"),
-            "unit": headers.stable_name("medida"),
-            "promo": F.col("header").contains(PROMOTION_MARK),
-        }
-    )
+    """The items that have a price, with their stable names and whether they are on promotion."""
+    offers = with_stable_names(items.where("preco IS NOT NULL"))
+    return offers.withColumn("promo", F.col("header").contains(PROMOTION_MARK))
 
 
 def mark_repeated_products(offers: DataFrame) -> DataFrame:

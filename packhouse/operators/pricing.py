@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.distributed.checkpoints import checkpoint
 from packhouse.distributed.joins import look_up
 from packhouse.form import FIXED_FIELDS, Basket
 from packhouse.functions.baskets import encode_baskets
@@ -27,9 +26,9 @@ def filter_answered(cells: DataFrame) -> DataFrame:
 
 
 def price_lists(items: DataFrame, round_columns: Sequence[str], item_columns: Sequence[str]) -> DataFrame:
-    """One stored row per round with its ``items`` in a list, which is as long as the form is wide."""
+    """One row per round with its ``items`` in a list, which is as long as the form is wide."""
     item = F.struct("item_no", "basket_no", "is_basket", "is_pulp", "preco", *item_columns)
-    return checkpoint(items.groupBy("round_id", *round_columns).agg(F.collect_list(item).alias("items")))
+    return items.groupBy("round_id", *round_columns).agg(F.collect_list(item).alias("items"))
 
 
 def join_catalog(responses: DataFrame, lists: DataFrame, baskets: Sequence[Basket]) -> DataFrame:

@@ -56,13 +56,14 @@ class Forms:
     @cached_property
     def item_lists(self) -> DataFrame:
         """The items of each round in one stored row, parsed once for any number of uses."""
-        return pricing.price_lists(self.items, [], ["header", "listed", "produto", "medida"])
+        return checkpoint(pricing.price_lists(self.items, [], ["header", "listed", "produto", "medida"]))
 
     @cached_property
     def offer_lists(self) -> DataFrame:
         """The offers of each round in one stored row."""
         offers = catalog.mark_repeated_products(catalog.product_offers(self.items))
-        return pricing.price_lists(offers, ["hub_id", "delivery_date"], ["product", "unit", "promo", "repeated"])
+        lists = pricing.price_lists(offers, ["hub_id", "delivery_date"], ["product", "unit", "promo", "repeated"])
+        return checkpoint(lists)
 
 
 @dataclass(frozen=True)
@@ -137,6 +138,12 @@ class OrderBook:
         """One row per answer to an offer, with its quantity and value."""
         return pricing.price_cells(pricing.join_catalog(self.responses, self.forms.offer_lists, self.forms.baskets))
 
+    @cached_property
+    def comparable_lines(self) -> DataFrame:
+        """One stored row per answer, priced, under names that hold across rounds. Those with a price are offered."""
+        lists = checkpoint(pricing.price_lists(catalog.with_stable_names(self.forms.items), [], ["product", "unit"]))
+        return checkpoint(pricing.price_cells(pricing.join_catalog(self.responses, lists, self.forms.baskets)))
+
     @cached_property
     def purchases(self) -> DataFrame:
         """One row per billable line: an offer, and a quantity above zero."""

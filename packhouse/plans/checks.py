@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from packhouse.distributed.checkpoints import checkpoint
 from packhouse.jobs.history import review_table
 from packhouse.models.intended_quantities import intended_quantities
 from packhouse.operators import billing_checks, corrections, submission_checks
@@ -66,10 +65,10 @@ def late_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def bill_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed refunds and extra charges per line: for double orders, misread quantities and missed baskets."""
     book = OrderBook.load(spark, data_dir)
-    offered = checkpoint(book.offered_lines.drop("hub_id", "delivery_date", "promo", "repeated"))
+    offered = book.comparable_lines.where("preco IS NOT NULL")
     return corrections.bill_corrections(
         offered,
-        submission_checks.double_submissions(book.responses, book.lines),
+        submission_checks.double_submissions(book.responses, book.comparable_lines),
         intended_quantities(offered),
         billing_checks.unknown_baskets(book.responses, book.rounds, book.forms.baskets),
         book.forms.baskets,

@@ -5,7 +5,7 @@ from decimal import Decimal
 from packhouse.operators.corrections import changed_slips
 from packhouse.plans.checks import bill_corrections
 from packhouse.sources.tables import BASKETS_SCHEMA
-from tests.builders import a_response, a_round, add_to_tables, book_of, frame, responses_of, rounds_of
+from tests.builders import HEADERS, a_response, a_round, add_to_tables, book_of, frame, responses_of, rounds_of
 from tests.comparing import rows_of
 
 
@@ -47,6 +47,13 @@ def test_each_wrong_line_is_settled_once(spark, tmp_path):
     ]
 
 
+def test_orders_that_differ_only_in_a_question_without_a_price_are_no_double_submission(spark, tmp_path):
+    notes = ["para a vizinha", "para mim", "para mim"]
+    responses = [a_response(number, "Ana", ["2", None, note]) for number, note in enumerate(notes)]
+    folder = add_to_tables(tmp_path, form_rounds=[a_round(1, headers=[*HEADERS, "Recado"])], form_responses=responses)
+    assert rows_of(bill_corrections(spark, folder), "response_id", "reason", "amount") == [(2, "double_submission", -5)]
+
+
 def test_guesses_are_listed_for_review_and_never_charged(spark, tmp_path):
     answers = ["1 kg", "1 kg", "120 kg", "cancelar", "sim", "2 ou 3", "ligar antes"]
     responses = [a_response(number, f"Cliente {number}", [None, text]) for number, text in enumerate(answers)]

@@ -54,6 +54,6 @@ def test_one_customers_name_reaches_the_scan(plans_of):
     assert re.search(r"PushedFilters: .*StringContains\(nome", plans_of("filter_customer")[-1])
 
 
-@pytest.mark.parametrize("name", ["revenue_rollup", "doubtful_quantities"])
+@pytest.mark.parametrize("name", ["revenue_rollup", "doubtful_quantities", "bill_corrections"])
 def test_answers_are_priced_once(plans_of, name):
     assert len(re.findall("ReadSchema: .*answers", "".join(plans_of(name)))) == 1
