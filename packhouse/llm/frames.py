@@ -22,6 +22,8 @@ _ARROW_BATCH_BYTES = 4 << 20
 _SLICE_BYTES = 256 << 10
 # Up to this many ids are broadcast as they are. More are summed up in a filter of at most as many 64-bit words.
 MAX_BROADCAST_IDS = 1 << 20
+# With more ids than this to a word, the filter lets most documents through and no longer pays for its scan.
+_IDS_PER_WORD = 48
 
 
 def column(name: str) -> Column:
@@ -112,14 +114,16 @@ def without_ids(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
 
 
 def _split_by_ids(docs: DataFrame, id_col: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Ids that count few are broadcast. Otherwise only the documents that pass a filter of them are shuffled."""
+    """Few ids are broadcast. For more, only documents that pass a filter of them are shuffled, unless it is full."""
     key = f"_{uuid.uuid4().hex}"
     ids = ids.select(column(ids.columns[0]).cast(docs.schema[id_col].dataType).alias(key)).distinct()
     same_id = column(id_col) == F.col(key)
-    if ids.count() <= MAX_BROADCAST_IDS:
-        return docs.join(F.broadcast(ids), same_id, "left_semi"), docs.join(F.broadcast(ids), same_id, "left_anti")
+    n_ids = ids.count()
+    sized = ids.hint("broadcast" if n_ids <= MAX_BROADCAST_IDS else "merge")
+    if not MAX_BROADCAST_IDS < n_ids <= _IDS_PER_WORD * MAX_BROADCAST_IDS:
+        return docs.join(sized, same_id, "left_semi"), docs.join(sized, same_id, "left_anti")
     possible, others = _screen(docs, id_col, ids)
-    return possible.join(ids, same_id, "left_semi"), others.union(possible.join(ids, same_id, "left_anti"))
+    return possible.join(sized, same_id, "left_semi"), others.union(possible.join(sized, same_id, "left_anti"))
 
 
 def _screen(docs: DataFrame, id_col: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -52,7 +52,7 @@ def test_every_active_row_faces_every_row_in_exactly_one_small_tile(spark):
     assert max(len(right) for *_, right in sides) < 50
 
 
-@pytest.mark.parametrize("max_broadcast_ids", [10_000, 1_000_000])
+@pytest.mark.parametrize("max_broadcast_ids", [1_000, 10_000, 1_000_000])
 def test_id_filters_are_exact_and_keep_repeated_and_null_ids(spark_at_scale, max_broadcast_ids, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", max_broadcast_ids)
     docs = documents(spark_at_scale, "abc", [None, 3, 4]).drop("text").union(spark_at_scale.range(200_000))
