@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.llm.frames import column, map_texts
+from packhouse.distributed.checkpoints import checkpoint
+from packhouse.llm.frames import column, map_texts, text_of
 from packhouse.llm.sampling import labelled_sample
 from packhouse.llm.text_arrays import byte_classes, sorted_distinct, tokenize
 
@@ -53,28 +54,26 @@ def train_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     max_examples: int = 10_000,
-    max_features: int = 20_000,
     ftrl: Ftrl = Ftrl(),
 ) -> ToxicityModel:
     """Fit the model on at most ``max_examples`` whole documents that ``labels`` marks 0 or 1.
 
-    Spark counts the sample's grams and admits the ``max_features`` that go with a label most clearly, which bounds
-    both the examples and the model. The sample is balanced, and the intercept is corrected to the true share of toxic
-    labels. Other labels and null ones are ignored. Without examples of both labels, the model is that share alone,
-    smoothed, which for no labels at all is one third.
+    Equal texts with the same label count once. Spark counts the sample's grams and admits all that go with a label,
+    and the L1 penalty decides which of them keep a weight. The sample is balanced, and the intercept is corrected to
+    the share of toxic labels among distinct texts. Other labels and null ones are ignored. Without examples of both
+    labels, the model is that share alone, smoothed, which for no labels at all is one third.
     """
     marks = labels.select(column(id_col).alias("id"), column(label_col).try_cast("int").alias("label"))
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
-    sample = labelled_sample(
-        texts, marks.where("label IN (0, 1)"), max_rows=max_examples, id_col="id", text_col="text", label_col="label"
-    )
+    distinct = _without_copies(marks.where("label IN (0, 1)"), texts)
+    sample = labelled_sample(texts, distinct, max_rows=max_examples, id_col="id", text_col="text", label_col="label")
     overall = Counter(sample.label_counts)
     prior = math.log((overall[1] + 1) / (overall[0] + 2))
     drawn = Counter(dict(sample.rows.groupBy("label").count().collect()))
     if not drawn[0] or not drawn[1]:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), prior)
 
-    features = _admit_features(sample.rows, drawn[1] / drawn.total(), max_features)
+    features = _admit_features(sample.rows, drawn[1] / drawn.total())
 
     def locate(batch: list[bytes]) -> dict:
         return {"coordinates": [_coordinates(grams, features) for grams in _gram_sets(batch)]}
@@ -139,8 +138,16 @@ def _coordinates(grams: np.ndarray, features: np.ndarray) -> np.ndarray:
     return places[features[places] == grams[: len(places)]].astype(np.int32)
 
 
-def _admit_features(sample: DataFrame, toxic_share: float, max_features: int) -> np.ndarray:
-    """The grams whose share of toxic documents departs most from the sample's, by a likelihood-ratio test."""
+def _without_copies(marks: DataFrame, texts: DataFrame) -> DataFrame:
+    """The smallest id of each label and text, so that copies use up no room in the sample. No text is shuffled."""
+    digests = texts.select("id", F.xxhash64(text_of("text")).alias("digest"))
+    contents = digests.groupBy("id").agg(F.sort_array(F.collect_set("digest")).alias("content"))
+    firsts = marks.join(contents, "id").groupBy("content", "label").agg(F.min("id").alias("id"))
+    return checkpoint(firsts.select("id", "label"))
+
+
+def _admit_features(sample: DataFrame, toxic_share: float) -> np.ndarray:
+    """All grams whose share of toxic documents departs from the sample's, by a likelihood-ratio test."""
     grams = map_texts(sample, "text", lambda texts: {"grams": _gram_sets(texts)}, "grams array<long>")
     counts = (
         grams.select("label", F.explode("grams").alias("gram"))
@@ -153,8 +160,7 @@ def _admit_features(sample: DataFrame, toxic_share: float, max_features: int) ->
 
     association = surprise(F.col("n_toxic"), toxic_share) + surprise(F.col("n") - F.col("n_toxic"), 1 - toxic_share)
     admitted = counts.where((F.col("n") > 1) & (association >= _MIN_ASSOCIATION))
-    clearest = admitted.orderBy(association.desc(), "gram").limit(max_features)
-    return np.sort(clearest.toArrow()["gram"].to_numpy())
+    return np.sort(admitted.select("gram").toArrow()["gram"].to_numpy())
 
 
 def _sigmoid(margin: float) -> float:

@@ -46,6 +46,27 @@ def test_one_insult_at_the_end_of_a_long_text_counts(spark, model):
     assert (scored[0].predicted, scored[1].predicted) == (0, 1)
 
 
+@pytest.mark.parametrize(("label", "n_copies"), [(0, 200), (1, 30)])
+@pytest.mark.parametrize("ending", ["", " copy{}"], ids=["exact", "near"])
+def test_copies_of_a_long_text_do_not_crowd_out_rare_insults(spark, ending, label, n_copies):
+    # The insults "grok0" to "grok19" are made up for the test.
+    texts = [f"{prose(number, 30)} {'' if number % 5 else f'grok{number // 5 % 20}'}" for number in range(1_200)]
+    long_text = " ".join(f"w{number}" for number in range(8_000))
+    docs = documents(spark, [*texts, *(long_text + ending.format(number) for number in range(n_copies))])
+    labels = labels_for(docs).withColumn("toxic", F.when(F.col("doc_id") < 1_200, F.col("toxic")).otherwise(label))
+    fitted = train_toxicity(docs, labels.where("doc_id >= 200"))
+    scored = score_toxicity(docs.where("doc_id < 200"), fitted).collect()
+    assert sorted(row.doc_id for row in scored if row.predicted) == list(range(0, 200, 5))
+
+
+def test_equal_texts_take_one_place_in_the_sample(spark, corpus, model):
+    copies = documents(spark, [made_up_text(1)] * 3_000, range(2_001, 17_001, 5))
+    labels = labels_for(corpus).where("doc_id < 1000").union(labels_for(copies))
+    fitted = train_toxicity(corpus.union(copies), labels, max_examples=600)
+    assert fitted.features.tolist() == model.features.tolist()
+    assert [*fitted.weights, fitted.intercept] == pytest.approx([*model.weights, model.intercept])
+
+
 def test_the_penalty_zeroes_weights_that_do_not_help():
     draw = np.random.default_rng(1)
     labels = draw.integers(2, size=600)
