@@ -26,6 +26,8 @@ ENCODINGS = (
     ("base64", string.digits + string.ascii_uppercase + string.ascii_lowercase + "+/"),
     ("base64url", string.digits + string.ascii_uppercase + string.ascii_lowercase + "-_"),
 )
+# No usual encoding has the signs of both kinds of base64, but a generated password may.
+_MIXED = ("mixed", string.digits + string.ascii_uppercase + string.ascii_lowercase + "+/-_")
 
 _CLASS_RUN = "[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+"
 
@@ -33,7 +35,7 @@ _CLASS_RUN = "[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+"
 def infer_encoding(token: Column) -> Column:
     """The ``name`` and ``alphabet`` of the token's encoding, with what the runs test needs, or null if it has none."""
     choices = []
-    for name, alphabet in ENCODINGS:
+    for name, alphabet in (*ENCODINGS, _MIXED):
         classes = Counter((symbol.isdigit(), symbol.isupper(), symbol.islower()) for symbol in alphabet).values()
         two_alike, three_alike = (sum((size / len(alphabet)) ** n for size in classes) for n in (2, 3))
         facts = {"name": name, "alphabet": alphabet, "two_alike": two_alike, "three_alike": three_alike}

@@ -1,7 +1,8 @@
 """Finding and removing secrets in documents, in Spark SQL functions alone and without a shuffle.
 
 Three base patterns find secrets by their form. Besides these, every long token goes through a battery of randomness
-tests, and the false-discovery rate among a document's tokens is controlled.
+tests, and the false-discovery rate among a document's tests is controlled. A token that fits no single encoding, such
+as a key in a URL or after a prefix, is tested by its longest runs of base64 and of base64url. So is a long path.
 """
 
 import operator
@@ -25,6 +26,7 @@ RANDOM = "random"
 _MIN_ASSIGNED_CHARS = 8
 _KINDS = (*BASE_PATTERNS, RANDOM)
 _TOKEN_CHAR = "[A-Za-z0-9+/_-]"
+_ENCODED_CHARS = ("[A-Za-z0-9+/]", "[A-Za-z0-9_-]")
 # Numbers, and words in one case or with a capital in front, are not keys however evenly they are spelt.
 _PLAIN = r"\A(?:[^A-Za-z]*|[^0-9a-z]*|[A-Z]?[^0-9A-Z]*)\z"
 
@@ -102,8 +104,8 @@ def _spans(text: Column, battery: Battery, *, in_bytes: bool) -> Column:
         return F.length(F.regexp_extract(span["token"], BASE_PATTERNS["assign"], 2)) >= _MIN_ASSIGNED_CHARS
 
     assigned, *others = (matches(kind, pattern) for kind, pattern in BASE_PATTERNS.items())
-    tokens = matches(RANDOM, f"(?<!{_TOKEN_CHAR}){_TOKEN_CHAR}{{{battery.min_chars},}}")
-    spans = F.sort_array(F.concat(F.filter(assigned, long_enough), *others, _discoveries(tokens, battery)))
+    tokens = _candidates(matches(RANDOM, _long_run(_TOKEN_CHAR, battery)), battery)
+    spans = F.sort_array(F.concat(F.filter(assigned, long_enough), *others, _united(_discoveries(tokens, battery))))
 
     def without_covered(ordered: Column) -> Column:
         def stands_out(reach: Column) -> Column:
@@ -126,26 +128,74 @@ def _locate(text: Column, pattern: str, kind: int, in_bytes: bool) -> Column:
         strides = F.zip_with(gaps, tokens, lambda gap, token: (length(gap) + length(token)).cast("long"))
 
         def span(token: Column, end: Column) -> Column:
-            start = end - length(token)
-            return F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), token.alias("token"))
+            return _span(end - length(token), kind, end, token)
 
         return F.zip_with(tokens, running(strides, operator.add), span)
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), place)
 
 
+def _span(start: Column, kind: int, end: Column, token: Column) -> Column:
+    return F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), token.alias("token"))
+
+
+def _long_run(char: str, battery: Battery) -> str:
+    return f"(?<!{char}){char}{{{battery.min_chars},}}"
+
+
+def _candidates(tokens: Column, battery: Battery) -> Column:
+    """The tokens, with those that fit no single encoding replaced by their long runs of base64 and of base64url.
+
+    If more than plain words is left beside the runs, they may be mere parts of a key, so the whole token stays too.
+    A token of one encoding always stays. Its runs are added where the rest is long enough to hide their randomness.
+    """
+    kind, patterns = _KINDS.index(RANDOM), [_long_run(char, battery) for char in _ENCODED_CHARS]
+
+    def parts(span: Column) -> Column:
+        token, whole = span["token"], F.array(span)
+
+        def in_text(run: Column) -> Column:
+            return _span(span["start"] + run["start"], kind, span["start"] + run["end"], run["token"])
+
+        def is_hidden(run: Column) -> Column:
+            return F.octet_length(token) - F.octet_length(run["token"]) >= battery.min_chars
+
+        # Tokens are ASCII, so places within them are the same in bytes and in code points.
+        runs = F.transform(F.concat(*(_locate(token, pattern, kind, in_bytes=True) for pattern in patterns)), in_text)
+        rest_is_plain = operator.or_(*(F.regexp_replace(token, pattern, "").rlike(_PLAIN) for pattern in patterns))
+        is_mixed = token.rlike("[+/]") & token.rlike("[_-]")
+        of_mixed = F.concat(runs, F.filter(whole, lambda _: ~rest_is_plain))
+        return F.when(is_mixed, of_mixed).otherwise(F.concat(whole, F.filter(runs, is_hidden)))
+
+    return F.flatten(F.transform(tokens, parts))
+
+
+def _united(spans: Column) -> Column:
+    """Random spans in order, with those that overlap as one. Their tokens are left blank."""
+
+    def unite(starts: Column, reach: Column) -> Column:
+        firsts = F.filter(starts, lambda start, at: (at == 0) | (start >= F.get(reach, at - 1)))
+        lasts = F.filter(reach, lambda end, at: F.coalesce(F.get(starts, at + 1), end) >= end)
+        return F.zip_with(firsts, lasts, lambda start, end: _span(start, _KINDS.index(RANDOM), end, F.lit("")))
+
+    def sweep(ordered: Column) -> Column:
+        reach = running(ordered["end"], lambda earlier, own: F.greatest(earlier, own))
+        return let(ordered["start"], lambda starts: let(reach, lambda ends: unite(starts, ends)))
+
+    return let(F.sort_array(spans), sweep)
+
+
 def _discoveries(tokens: Column, battery: Battery) -> Column:
     """The tokens for which "ordinary text" is rejected, at the battery's false-discovery rate within the document."""
 
     def tested(span: Column) -> Column:
         def p_value(encoding: Column) -> Column:
-            chance = randomness.ordinary_text_p_value(span["token"], encoding, battery.min_effect)
-            return F.when(encoding.isNotNull(), chance)
+            return randomness.ordinary_text_p_value(span["token"], encoding, battery.min_effect)
 
         return F.struct(span.alias("span"), let(randomness.infer_encoding(span["token"]), p_value).alias("p"))
 
     def accepted(tests: Column) -> Column:
-        threshold = randomness.discovery_threshold(F.array_compact(tests["p"]), battery.false_discovery_rate)
+        threshold = randomness.discovery_threshold(tests["p"], battery.false_discovery_rate)
         return let(threshold, lambda limit: F.filter(tests, lambda test: test["p"] <= limit))["span"]
 
     return let(F.transform(F.filter(tokens, lambda span: ~span["token"].rlike(_PLAIN)), tested), accepted)

@@ -28,6 +28,8 @@ ORDINARY_TOKENS = (
     "a1b2c3d4e5f6g7h8i9j0k1l2m3n4",
     "Ab1Ab1Ab1Ab1Ab1Ab1Ab1Ab1Ab1Ab1",
     "31415926535897932384626433",
+    "https://example.com/blog/2024/how-to-read-version-2-files",
+    "src/test_data/AbstractSingletonProxyFactoryBean2/read-me",
 )
 RANDOM_TOKEN = "q8ZrT2mXv0LbN7cYh4KdW9sEj1UaP6gF"
 
@@ -92,6 +94,35 @@ def test_unlabelled_keys_are_found_the_more_surely_the_longer_they_are(spark, le
     assert np.mean([[(span.start, span.end) for span in row.secrets] == [(4, 4 + length)] for row in found]) >= recall
 
 
+@pytest.mark.parametrize(
+    ("prefix", "signs"),
+    [
+        ("https://example.com/reset-password/", ""),
+        ("https://example.com/hooks/", "-_"),
+        ("https://example.com/services/accounts/settings/notifications/webhooks/", ""),
+        ("sk_", "+/"),
+    ],
+)
+def test_keys_in_urls_and_after_prefixes_are_found_once_and_removed(spark, prefix, signs):
+    # The addresses and keys are made up for the test.
+    before, alphabet = f"é😀 {prefix}", dict(randomness.ENCODINGS)["base62"] + signs
+    docs = documents(spark, [f"{before}{key} é" for key in keys(alphabet, 40, 200)])
+    rows = redact_secrets(find_secrets(docs)).collect()
+    assert all(len(row.secrets) <= 1 for row in rows)
+    covered = [(row, span) for row in rows for span in row.secrets if span.start <= len(before) == span.end - 40]
+    assert len(covered) >= 0.97 * len(rows)
+    assert all(row.text == f"{before[: span.start]}[REDACTED] é" for row, span in covered)
+
+
+def test_mixed_tokens_are_tested_by_their_runs_or_else_whole(spark):
+    # The paths and keys are made up for the test.
+    password = f"{RANDOM_TOKEN[:10]}+-{RANDOM_TOKEN[10:22]}_/{RANDOM_TOKEN[22:]}"
+    texts = [f"é a-/{RANDOM_TOKEN}/-b-/{RANDOM_TOKEN}", f"é {password}", f"{RANDOM_TOKEN}/{RANDOM_TOKEN}-" * 50]
+    found = find_secrets(documents(spark, texts)).collect()
+    places = [[(span.start, span.end) for span in row.secrets] for row in found]
+    assert places == [[(4, 38), (41, 74)], [(2, 38)], [(0, len(texts[2]))]]
+
+
 def test_ordinary_long_tokens_are_left_alone(spark):
     found = find_secrets(documents(spark, [*ORDINARY_TOKENS, " ".join(ORDINARY_TOKENS)]))
     assert [row.text for row in found.collect() if row.secrets] == []
