@@ -55,12 +55,12 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 4,096 tokens.
+    """Give every piece of every document its token ``ids`` and its place in a sequence of 4,096 tokens.
 
     A null or empty text is the end id alone. Repeated rows and rows without an id each get their own places. Columns
     other than ``doc_id`` and ``text`` are left out.
     """
-    return queries.packing_manifest(docs)
+    return queries.packed_pieces(docs)
 
 
 STAGES = [
@@ -74,7 +74,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is stored as Parquet in the shared folder."""
-    return _apply(STAGES, spark, sf_dir)
+    docs = queries.read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), name)
+    return docs
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -83,18 +86,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the sequences and the list of their pieces")
     options = parser.parse_args(arguments)
-    docs = _apply(STAGES[:-1], build_session("corpus-pipeline"), options.data_dir)
-    sequences, pieces = queries.training_sequences(docs)
+    sequences, pieces = queries.training_sequences(run(build_session("corpus-pipeline"), options.data_dir))
     sequences.write.parquet(f"{options.output}/sequences")
     pieces.write.parquet(f"{options.output}/pieces")
 
 
-def _apply(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in stages:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
-
-
 if __name__ == "__main__":
     main()

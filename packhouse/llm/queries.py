@@ -88,10 +88,14 @@ def packing_manifest(docs: DataFrame, tokenizer_path: str | None = None) -> Data
     return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
-def training_sequences(docs: DataFrame, tokenizer_path: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """The padded sequences of token ids, and the places of their pieces, which are those of `packing_manifest`."""
-    packed = packing.pack_pieces(_pieces(docs, tokenizer_path))
-    return packing.assemble_sequences(packed, pad_id=PADDING), packed.drop("ids")
+def packed_pieces(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Pack the documents, and list each piece with the columns of `packing_manifest` and its token ``ids``."""
+    return packing.pack_pieces(_pieces(docs, tokenizer_path)).withColumn("ids_crc32", F.crc32("ids"))
+
+
+def training_sequences(packed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The padded sequences of token ids that the rows of `packed_pieces` make up, and the places of these pieces."""
+    return packing.assemble_sequences(packed, pad_id=PADDING), packed.drop("ids", "ids_crc32")
 
 
 def _pieces(docs: DataFrame, tokenizer_path: str | None) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from packhouse.llm.frames import stored
-from packhouse.llm.queries import read_table
+from packhouse.llm.queries import END_OF_DOCUMENT, packing_manifest, read_table
 from tests.llm.corpora import by_id, documents, prose
 
 CLEAN = [prose(seed, 150, ("ka", "lu")[seed % 2]) for seed in range(60)]
@@ -54,10 +56,23 @@ def test_the_script_writes_the_token_ids_that_the_last_stage_lists(spark, data_d
     corpus_pipeline.main([data_dir, output])
     sequences = by_id(spark.read.parquet(f"{output}/sequences"), "sequence_id")
     listed = corpus_pipeline.run(spark, data_dir)
-    assert sorted(spark.read.parquet(f"{output}/pieces").collect()) == sorted(listed.drop("ids_crc32").collect())
+    assert sorted(spark.read.parquet(f"{output}/pieces").collect()) == sorted(listed.drop("ids", "ids_crc32").collect())
     for piece in listed.collect():
         ids = sequences[piece.sequence_id].ids[4 * piece.offset : 4 * (piece.offset + piece.length)]
         assert zlib.crc32(ids) == piece.ids_crc32
+        assert ids == piece.ids
+
+
+def test_the_last_stage_carries_every_token_id_to_its_place(spark, data_dir, tokenizer_path):
+    texts = [prose(1, 6_000), CLEAN[0], ""]
+    docs, tokenizer = documents(spark, texts), Tokenizer.from_file(tokenizer_path)
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
+    pieces = packed.orderBy("start").collect()
+    for doc_id, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(piece.ids for piece in pieces if piece.doc_id == doc_id), "<u4")
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, END_OF_DOCUMENT]
+    manifest = packing_manifest(docs)
+    assert sorted(packed.select(*manifest.columns).collect()) == sorted(manifest.collect())
 
 
 def test_every_stage_takes_an_empty_table(spark, data_dir):
