@@ -29,14 +29,18 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, salt_by: str) -> DataFrame:
-    """An inner `attach` for the heaviest joins: broadcast if the table measures small, else salted.
+    """An inner `attach` for the heaviest joins: broadcast if the table measures small, else a `salted_join`."""
+    if is_small(table):
+        return attach(rows, F.broadcast(table), keys)
+    return salted_join(rows, table, keys, salt_by=salt_by)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, salt_by: str) -> DataFrame:
+    """An inner sort-merge `attach` in which no key's rows crowd one task.
 
     A hot key's rows are spread by the hash of their ``salt_by`` column, which a retry computes alike,
     and only that key's table row is copied. The hot keys are counted once, however often the result is used.
     """
-    if is_small(table):
-        return attach(rows, F.broadcast(table), keys)
-
     max_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = F.col("count")
     hot = rows.groupBy(*keys).count().where(size > ROWS_PER_SALT).orderBy(size.desc(), *keys).limit(_MAX_HOT_KEYS)
