@@ -1,16 +1,31 @@
 """The corpus operators applied, with production settings, to the tables of a data folder.
 
 The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic) and ``embeddings``
-(vec_id, embedding). Tokenizer files are taken from the folder that ``TOKENIZER_DIR`` names, unless a path is given.
+(vec_id, embedding, label). Tokenizer files come from the folder that ``TOKENIZER_DIR`` names, unless a path is given.
 """
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packhouse.llm import embedding_dedup, language_id, licenses, packing, piece_coding, quality, secrets, toxicity
-from packhouse.llm.frames import only_ids
+from packhouse.distributed.checkpoints import checkpoint
+from packhouse.distributed.joins import look_up
+from packhouse.llm import (
+    embedding_dedup,
+    infilling,
+    language_id,
+    licenses,
+    line_dedup,
+    packing,
+    piece_coding,
+    quality,
+    secrets,
+    toxicity,
+    vector_codes,
+)
+from packhouse.llm.frames import only_ids, stored
 from packhouse.llm.text_dedup import Similarity, group_near_duplicates
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -18,6 +33,24 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 PADDING = 0
 
+# `document_lines` restated in DuckDB SQL, on the keys themselves in place of their hashes.
+DOCUMENT_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, generate_subscripts(found, 1) AS place, unnest(found) AS line
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS found FROM documents)
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+), verdicts AS (
+    SELECT key, key <> '' AND count(DISTINCT doc_id) >= 10 AS dropped FROM keyed GROUP BY key
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+FROM keyed JOIN verdicts USING (key)
+GROUP BY doc_id
+"""
+
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's number of neighbours at a cosine of 0.95 or more, and the one of its group that stays."""
@@ -71,6 +104,33 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite embedding's 16-byte code, its error and that of its label, and a digest of the codebooks."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    codebooks = vector_codes.train_codebooks(embeddings)
+    coded = vector_codes.encode_vectors(embeddings, codebooks)
+    coded = stored(coded.select("vec_id", "label", "code", "error"), "vector-codes")
+    label_errors = checkpoint(coded.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
+    return look_up(coded, label_errors, ["label"], salt_by="vec_id").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document loses for being in ten documents or more, and a digest of the text that stays."""
+    cleaned = line_dedup.dedup_lines(_texts(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut and rearranged for infilling, with digests of the output and the restored text."""
+    restored = infilling.restored_text(F.col("output"), F.col("form"))
+    digests = (F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+    infilled = infilling.fill_in_middle(_texts(spark, data_dir))
+    return infilled.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
