@@ -1,4 +1,9 @@
-"""Reading an answer the way a person would, which the billing rule does not attempt."""
+"""Reading an answer the way a person would, which the billing rule does not attempt.
+
+An answer is read only if all of it is accounted for. It may hold an amount of one or two terms, each a number with its
+own measure, and before or after that courtesies and wishes about ripeness or size. Any other word or number could
+change the meaning, so it leaves the answer unread.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,71 +11,100 @@ from pyspark.sql import functions as F
 from packhouse.form import HALF_WORD
 from packhouse.functions import ColumnOrName
 from packhouse.functions.cells import fold
+from packhouse.functions.product_names import name_words, singular
 
-# Portuguese number words from 1 to 19, the tens from 20 and the hundreds, and the fraction signs.
+# Portuguese number words from 1 to 19, the tens from 20 and the hundreds, and the signs and words for fractions.
 _UNITS = """um|uma dois|duas tres quatro cinco seis sete oito nove dez
     onze doze treze catorze|quatorze quinze dezesseis dezessete dezoito dezenove"""
 _TENS = "vinte trinta quarenta cinquenta sessenta setenta oitenta noventa"
-_HUNDREDS = "cem|cento duzentos trezentos quatrocentos quinhentos seiscentos setecentos oitocentos novecentos mil"
+_HUNDREDS = "cem|cento duzentos trezentos quatrocentos quinhentos seiscentos setecentos oitocentos novecentos"
 _FIGURES = {
     word: str(number * step)
     for series, first, step in ((_UNITS, 1, 1), (_TENS, 2, 10), (_HUNDREDS, 1, 100))
     for number, spellings in enumerate(series.split(), first)
     for word in spellings.split("|")
 }
-_FRACTION_SIGNS = {"¼": "1/4", "½": "1/2", "¾": "3/4"}
+_FRACTIONS = {" ?¼": " 1/4", " ?½": " 1/2", " ?¾": " 3/4", r"(?<=\d) tercos?\b": "/3", r"(?<=\d) quartos?\b": "/4"}
 
-COUNT = "count"
-MASS = "mass"
+COUNT, MASS, VOLUME = "count", "mass", "volume"
 
-# Measures, with what they measure and their size in pieces, grams or millilitres.
+# Measures, with what they measure and their size in pieces, grams or millilitres. A kind of pack measures only itself.
+_PACKS = ("bandeja", "cabeca", "cacho", "caixa", "garrafa", "maco", "molho", "pacote", "pe", "penca", "pote", "saco")
 _MEASURES = {
-    "un|unid|unidades?": (COUNT, 1),
-    "dz|duzias?": (COUNT, 12),
-    "g|gr|gramas?": (MASS, 1),
-    "kg|quilos?|kilos?": (MASS, 1000),
-    "ml": ("volume", 1),
-    "l|litros?": ("volume", 1000),
+    "un|unid|unidade": (COUNT, 1),
+    "dz|duzia": (COUNT, 12),
+    "g|gr|grama": (MASS, 1),
+    "kg|quilo|kilo": (MASS, 1000),
+    "ml": (VOLUME, 1),
+    "l|litro": (VOLUME, 1000),
+    **{pack: (pack, 1) for pack in _PACKS},
 }
 
-_NUMBER = r"(?<!\d)\d++(?:\.\d++)?"
+# These signs stand for the item's product, and for a unit that only its header knows. Folded text has no capitals.
+_PRODUCT, _OWN_UNIT = "P", "U"
+
 # A point before three digits groups thousands, except before the measures that scales print with three decimals.
 _THOUSANDS_POINT = r"(?<=(?<![\d.,])[1-9]\d{0,2})\.(?=\d{3}(?!\d| ?(?:kg|quilo|kilo|l)))"
+_NUMBER = r"1/[234]|2/3|3/4|\d++(?:\.\d++)?"
+_MEASURE = rf"({'|'.join(_MEASURES)})s?\b"
+_TERM = rf"({_NUMBER})(?: ?(?:de )?(?:{_MEASURE}|{_OWN_UNIT}))?"
+_AMOUNT = rf"\A{_TERM}(?:( ?x ?| de | e | ou | a | ){_TERM})?\z"
+
+# What may surround an amount: courtesies, words that lead up to it, and wishes such as "não muito maduros".
+_COURTESY = r"por favor|obrigad[ao]|grat[ao]|hoje|[dn]?es[st]a (?:vez|semana)"
+_LEAD_IN = "eu|quero|queria|gostaria de|mand[ae]r?|so|apenas|somente|uns|umas|sim"
+_QUALITY = "(?:madur|graud|miud|pequen|medi|fresc|bonit|maci|verdinh|madurinh)[ao]s?|(?:verde|grande|firme|mole)s?"
+_WISH = (
+    rf"(?:(?:nao|nada|sem)(?: mand[ae]r?| quero)?(?: {_PRODUCT})? )?"
+    rf"(?:(?:de preferencia|d[aeo]s?|[ao]s?|bem|muito|mais|menos|tao|{HALF_WORD}) ){{0,4}}(?:{_QUALITY})"
+)
+_PAUSE = r"""[ ,;.!"()\p{So}\p{Sk}]"""
 
-# Words that may stand before an amount, that turn an item down, and that simply ask for it.
-_LEAD_IN = r"(?:(?:eu|quero|queria|gostaria de|mande|manda|so|apenas|somente|mais|uns|umas|sim|por favor|x),? ?)*+"
-_OPENS_WITH_AMOUNT = rf"\A{_LEAD_IN}(?:\d++(?![ºª°])|{HALF_WORD}\b)"
+# Whole answers that turn an item down, and that simply ask for it.
+_POLITELY = rf"(?:{_PAUSE}|\b(?:{_COURTESY})\b)*+"
 _REFUSAL = (
-    r"\b(?:nada|nenhuma?|zero|cancel\p{L}+|dispens\p{L}+)\b|\A(?:na|n/a|-+)\z"
-    r"|\bnao(?: (?:precis[ao]|quero|mand[ae]r?|vou querer|obrigad[ao])\b| ?[,.!]|\z)"
+    rf"\A{_POLITELY}(?:(?:eu )?nao(?: (?:precis[ao]|quero|mand[ae]r?|vou querer)(?: nada| nenhuma?| mandar| mais)?)?"
+    rf"|nada|nenhuma?|zero|cancel(?:ar?|e|ad[ao])|dispens[ao]|sem(?= (?:[ao]s? )?{_PRODUCT})|na|n/a|-+)"
+    rf"(?: (?:[ao]s? |de )?{_PRODUCT})?{_POLITELY}\z"
 )
-_YES = r"\A(?:(?:sim|s|ok|x|quero|pode ser|pode mandar|o de sempre|por favor)\b[,.! ]*+)++\z"
+_YES = rf"\A(?:(?:sim|s|ok|x|quero|pode ser|pode mandar|o de sempre|por favor)\b{_POLITELY})++\z"
 
 
 def in_figures(answer: ColumnOrName) -> Column:
     """The folded answer with ASCII digits, decimal points and figures in place of number words."""
-    text = F.translate(fold(answer), "０１２３４５６７８９", "0123456789")
-    for sign, fraction in _FRACTION_SIGNS.items():
-        text = F.regexp_replace(text, f" ?{sign}", f" {fraction}")
+    text = F.translate(fold(F.regexp_replace(answer, r"\s", " ")), "０１２３４５６７８９", "0123456789")
     figures = F.str_to_map(F.lit(",".join(f"{word}:{figure}" for word, figure in _FIGURES.items())))
-    text = F.array_join(F.transform(F.split(text, r"\b"), lambda word: F.coalesce(figures[word], word)), "")
-    # "200 e 50 e 5" is 255.
-    text = F.regexp_replace(text, r"(?<=\b[2-9]|\b[1-9]0)0 e (?=[1-9]\b(?!/))", "")
+    words = F.split(F.regexp_replace(text, r"\p{M}", ""), r"\b")
+    text = F.array_join(F.transform(words, lambda word: F.coalesce(figures[word], word)), "")
+    # "200 e 50 e 5" is 255, and "2 mil e 500" is 2500.
+    text = F.regexp_replace(text, r"(?<=\b[2-9]|\b[1-9]0)0 e (?=[1-9]\b(?!/| terco| quarto))", "")
     text = F.regexp_replace(text, r"(?<=\b[1-9])00 e (?=[1-9]\d\b)", "")
-    text = F.regexp_replace(text, r"(?<=\b1)000 e (?=[1-9]\d\d\b)", "")
+    text = F.regexp_replace(F.regexp_replace(text, r"(?<=(?<![\d.,/])\d{1,3}) mil\b", "000"), r"\bmil\b", "1000")
+    text = F.regexp_replace(text, r"(?<=\d)000 e (?=[1-9]\d\d\b)", "")
+    for written, fraction in _FRACTIONS.items():
+        text = F.regexp_replace(text, written, fraction)
     return F.trim(F.regexp_replace(F.regexp_replace(text, _THOUSANDS_POINT, ""), r"(?<=\d),(?=\d)", "."))
 
 
-def opens_with_amount(text: Column) -> Column:
-    """Whether a text `in_figures` is an order of some amount, and not a message that happens to hold a number."""
-    return text.rlike(_OPENS_WITH_AMOUNT)
+def with_item_marked(text: Column, product: ColumnOrName, unit: ColumnOrName) -> Column:
+    """A text `in_figures` with signs in place of the words that name the item's own product or unit."""
+    product_words, unit_words = name_words(product), name_words(unit)
+
+    def marked(word: Column) -> Column:
+        return (
+            F.when(word.rlike(rf"[^a-z]|\A(?:[a-z]?|ou|sem|nao|{HALF_WORD}|{_MEASURE})\z"), word)
+            .when(F.array_contains(product_words, singular(word)), _PRODUCT)
+            .when(F.array_contains(unit_words, singular(word)), _OWN_UNIT)
+            .otherwise(word)
+        )
 
+    marked_text = F.array_join(F.transform(F.split(text, r"\b"), marked), "")
+    return F.regexp_replace(marked_text, f"{_PRODUCT}(?:[ -](?:d[aeo]s? )?{_PRODUCT})++", _PRODUCT)
 
-def refuses(text: Column, product: ColumnOrName) -> Column:
-    """Whether a text `in_figures` turns the product down anywhere, as ``hoje não`` and ``sem tomate`` do."""
-    left_out = F.regexp_extract_all(text, F.lit(r"\bsem (?:[oa]s? )?(\p{L}{3,}?)s?\b"), 1)
-    product_words = F.regexp_extract_all(fold(product), F.lit(r"\b(\p{L}{3,}?)s?\b"), 1)
-    return text.rlike(_REFUSAL) | F.arrays_overlap(left_out, F.slice(product_words, 1, 1))
+
+def refuses(text: Column) -> Column:
+    """Whether a text `with_item_marked` turns the product down and says nothing else, as ``hoje não`` does."""
+    return text.rlike(_REFUSAL)
 
 
 def says_yes(text: Column) -> Column:
@@ -78,40 +112,80 @@ def says_yes(text: Column) -> Column:
     return text.rlike(_YES)
 
 
-def stated_amount(text: Column) -> Column:
-    """The amount that a text `in_figures` states, or the first if it offers two; null if it states none."""
-
-    def number(pattern: str, group: int = 1) -> Column:
-        return _number(text, pattern, group)
-
-    fraction = r"(?<!\d)(?:(\d++) (?:e )?)?(\d++)/(\d++)"
-    product = rf"({_NUMBER}) ?x ?({_NUMBER})"
-    return F.coalesce(
-        F.coalesce(number(fraction), F.lit(0)) + F.try_divide(number(fraction, 2), number(fraction, 3)),
-        number(rf"({_NUMBER}) ?\p{{L}}* e {HALF_WORD}\b") + 0.5,
-        number(product) * number(product, 2),
-        F.when(text.rlike(rf"\A\D*\b{HALF_WORD}\b"), 0.5),
-        number(f"({_NUMBER})"),
+def without_asides(text: Column) -> Column:
+    """What is left of a text `with_item_marked` between its courtesies and wishes. ``2 tomates`` counts pieces."""
+    text = F.regexp_replace(F.replace(text, F.lit('"')), rf"\b(?:{_WISH})\b", ",")
+    text = F.regexp_replace(F.regexp_replace(text, rf"(?<!\d )\b{HALF_WORD}\b", "1/2"), rf"(?<=\d) {_PRODUCT}", " un")
+    text = F.regexp_replace(text, rf"\b(?:{_COURTESY}|{_LEAD_IN}|(?:d[aeo]s? )?{_PRODUCT})\b|\Ax|x\z", ",")
+    return F.regexp_replace(text, rf"\A(?:(?![.,]\d){_PAUSE})++|(?<!{_PAUSE}){_PAUSE}++\z", "")
+
+
+def split_terms(text: Column) -> Column:
+    """The ``first`` and ``second`` number of a text `without_asides`, their measures and the ``link`` between them."""
+    first, first_measure, link, second, second_measure = (F.regexp_extract(text, _AMOUNT, at) for at in range(1, 6))
+    return F.struct(
+        _value(first).alias("first"),
+        _named_measure(first_measure).alias("first_measure"),
+        F.trim(link).alias("link"),
+        _value(second).alias("second"),
+        _named_measure(second_measure).alias("second_measure"),
+        second.contains("/").alias("ends_in_fraction"),
     )
 
 
-def alternative_amount(text: Column) -> Column:
-    """The second amount of a text such as ``2 ou 3``; otherwise null."""
-    return _number(text, rf"\d (?:ou|a) ({_NUMBER})", 1)
+def stated_amount(terms: Column) -> Column:
+    """The ``amount``, any ``alternative`` to it and the ``measure`` of both, or null if the terms make no sense.
+
+    Two terms are packs and their weight (``2 de 500 g``), a sum (``1 kg e 200 g``, or after one digit ``1 1/2``) or a
+    choice (``2 ou 3``).
+    """
+    first, link, second = terms["first"], terms["link"], terms["second"]
+    one, other = terms["first_measure"], terms["second_measure"]
+    either, at_most_one = F.coalesce(other, one), one.isNull() | other.isNull()
+    ratio = F.when(at_most_one, 1.0).when(one["dimension"] == other["dimension"], one["size"] / other["size"])
+
+    def reading(amount: Column, alternative: Column | None = None) -> Column:
+        alternative = F.lit(alternative).cast("double")
+        return F.struct(amount.alias("amount"), alternative.alias("alternative"), either.alias("measure"))
+
+    counts_packs = one.isNull() | (~one["dimension"].isin(MASS, VOLUME) & (one["size"] == 1))
+    adds_up = (ratio > 1) | (terms["ends_in_fraction"] & (ratio == 1) & (first % 1 == 0))
+    return (
+        F.when(first.isNull(), None)
+        .when(second.isNull(), reading(first))
+        .when(link.isin("x", "de") & counts_packs & other["dimension"].isin(MASS, VOLUME), reading(first * second))
+        .when(((link == "e") | ((link == "") & (first < 10))) & adds_up, reading(first * ratio + second))
+        .when(link.isin("ou", "a") & ratio.isNotNull(), reading(first * ratio, second))
+    )
 
 
-def stated_measure(text: Column) -> Column:
-    """The ``dimension`` and ``size`` of the measure that opens the text or follows an amount; else null."""
-    word = F.regexp_extract(text, rf"(?:\A|\d|\b{HALF_WORD}) ?({'|'.join(_MEASURES)})\b", 1)
-    return F.coalesce(
-        *(F.when(word.rlike(rf"\A(?:{words})\z"), measure(*meaning)) for words, meaning in _MEASURES.items())
-    )
+def sold_by(unit: Column) -> Column:
+    """The ``measure`` in a header's unit `in_figures`, and the ``amount`` of it, if any, that makes one item."""
+    sized, named = rf"(?<![\d./])({_NUMBER}) ?{_MEASURE}", rf"\b{_MEASURE}"
+    unit = F.regexp_replace(unit, rf"\b{HALF_WORD}\b", "1/2")
+    word = F.when(unit.rlike(sized), F.regexp_extract(unit, sized, 2)).otherwise(F.regexp_extract(unit, named, 1))
+    return F.struct(_value(F.regexp_extract(unit, sized, 1)).alias("amount"), _named_measure(word).alias("measure"))
 
 
 def measure(dimension: str, size: int) -> Column:
-    """A constant measure, shaped like the result of `stated_measure`."""
+    """A constant measure, shaped like those that are read."""
     return F.struct(F.lit(dimension).alias("dimension"), F.lit(size).alias("size"))
 
 
-def _number(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("double")
+def is_pack(measured: Column) -> Column:
+    """Whether a measure is a kind of pack, such as a bunch or a jar."""
+    return measured["dimension"].isin(*_PACKS)
+
+
+def _named_measure(word: Column) -> Column:
+    entries = (
+        f"'{spelling}', named_struct('dimension', '{dimension}', 'size', {size})"
+        for spellings, (dimension, size) in _MEASURES.items()
+        for spelling in spellings.split("|")
+    )
+    return F.expr(f"map({', '.join(entries)})")[word]
+
+
+def _value(number: Column) -> Column:
+    above, below = (F.split_part(number, F.lit("/"), F.lit(part)).try_cast("double") for part in (1, 2))
+    return above / F.coalesce(below, F.lit(1))

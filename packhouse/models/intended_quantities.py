@@ -3,7 +3,7 @@
 An answer is first read for what it states. What that leaves open is learned from all other answers
 for the same product: the measure that an unclear header is sold in, the likelier of two amounts, and
 the usual amount, which stands in for a bare "sim" and suggests that a bare 300 means grams. An amount that
-is stated is never replaced, and text that cannot be read gives no quantity.
+is stated is never replaced, and an answer with anything in it that cannot be read gives no quantity.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from packhouse.distributed.checkpoints import checkpoint
 from packhouse.distributed.joins import attach, broadcast_if_small
 from packhouse.functions import amounts
+from packhouse.functions.cells import computed_once
 from packhouse.operators.demand import GOODS
 
 # The bases on which the customer's own words fix the quantity. All others are guesses.
@@ -39,34 +40,31 @@ def intended_quantities(offered_lines: DataFrame) -> DataFrame:
 
 
 def _read(wordings: DataFrame) -> DataFrame:
-    texts = {"answer_text": amounts.in_figures("resp"), "unit_text": amounts.in_figures("unit")}
-    answer, unit = map(F.col, texts)
-    refusal = amounts.refuses(answer, "product")
+    answer = F.col("answer")
     kind = (
-        F.when(refusal & amounts.opens_with_amount(answer), "contradiction")
-        .when(refusal, "refusal")
+        F.when(amounts.refuses(answer), "refusal")
         .when(amounts.says_yes(answer), "yes")
-        .when(answer.rlike(r"\A\d+\z"), "bare number")
+        .when(F.col("core").rlike(r"\A\d+\z"), "bare number")
     )
-    return wordings.withColumns(texts).select(
-        *wordings.columns,
-        F.when(amounts.opens_with_amount(answer), amounts.stated_amount(answer)).alias("amount"),
-        kind.alias("kind"),
-        amounts.alternative_amount(answer).alias("alternative"),
-        amounts.stated_measure(answer).alias("measure"),
-        amounts.stated_measure(unit).alias("header_measure"),
-        amounts.stated_amount(unit).alias("header_amount"),
+    return (
+        wordings.withColumns({"answer": amounts.in_figures("resp"), "header": amounts.in_figures("unit")})
+        .withColumn("answer", amounts.with_item_marked(answer, "product", "unit"))
+        .withColumn("core", amounts.without_asides(answer))
+        .withColumn("terms", computed_once(amounts.split_terms(F.col("core"))))
+        .withColumn("stated", computed_once(amounts.stated_amount(F.col("terms"))))
+        .select(*wordings.columns, "stated.*", kind.alias("kind"), amounts.sold_by(F.col("header")).alias("header"))
     )
 
 
 def _in_item_units(wordings: DataFrame) -> DataFrame:
     """Convert the amounts to the item's unit. Those in a measure that does not convert become null."""
-    given, sold = F.col("measure"), F.coalesce("header_measure", "usual", amounts.measure(amounts.COUNT, 1))
-    pack = F.when(F.isnotnull("header_measure"), F.col("header_amount"))
+    given, sold = F.col("measure"), F.coalesce("header.measure", "usual", amounts.measure(amounts.COUNT, 1))
+    pack = F.col("header.amount")
     factor = (
         F.when(given.isNull(), 1.0)
         .when(given.dimension == sold.dimension, F.try_divide(given.size, sold.size * F.coalesce(pack, F.lit(1))))
-        .when((given.dimension == amounts.COUNT) & pack.isNotNull(), given.size)
+        .when((given.dimension == amounts.COUNT) & (pack.isNotNull() | amounts.is_pack(sold)), given.size)
+        .when(amounts.is_pack(given) & pack.isNotNull(), 1.0)
     )
     grams = F.when(given.isNull() & (sold.dimension == amounts.MASS), sold.size * F.coalesce(pack, F.lit(1)))
     return attach(wordings, _most_common(wordings, "measure"), GOODS, "left").select(
@@ -91,7 +89,6 @@ def _resolve(wordings: DataFrame) -> DataFrame:
     kind, amount, limit = F.col("kind"), F.col("amount"), _UNUSUAL * F.col("usual")
     likelier = F.expr("IF(coalesce(n_alternative, 0) > coalesce(n_amount, 0), alternative, amount)")
     rules = [
-        ("unknown", kind == "contradiction", F.lit(None).cast("double")),
         ("refused", kind == "refusal", F.lit(0.0)),
         ("usual", kind == "yes", F.col("usual")),
         ("grams", (kind == "bare number") & (amount >= limit) & (F.col("if_grams") < limit), F.col("if_grams")),
