@@ -21,10 +21,18 @@ _STREET_KINDS = {
 # A flat within a building.
 _FLAT = r" (?:(?:ap|apt|apto|apartamento|sala) ?\d+[a-z]?|\d+o? andar)\b"
 
-# Directions that follow a number. They end where a numbered house, lot or block is named.
-_DIRECTIONS = (
-    r"(?<=\d[a-z]?) (?:seguir|virar|depois|antes|perto|proximo|ao lado|em frente|atras|esquina|portao|fundos|tocar)\b"
-    r".*?(?= (?:casa|lote|quadra|conjunto|bloco|numero) \d|\z)"
+# Words that name one house or plot among several, and what may stand for its number.
+_HOUSE_MARK = "casa|cs|lote|lt|conjunto|conj|cj|bloco|bl|chacara|sitio|modulo|numero|num|n|km"
+_NUMERAL = "[a-z]|[ivx]+|um|dois|tres|quatro|cinco|seis|sete|oito|nove|dez"
+
+# A direction runs from one of these words over plain words to its comma, or to where a house or street is named.
+# One that holds a number, as in "esquina com a rua 9" or "portão B", may tell houses apart and does not match.
+_DIRECTION_WORD = "seguir|virar|depois|antes|perto|proximo|ao lado|em frente|atras|esquina|portao|fundos|tocar"
+_NEXT_PLACE = rf"(?<! d[aeo]| [ao]| ao) (?:{_HOUSE_MARK}|{'|'.join([*_STREET_KINDS, *_STREET_KINDS.values()])})\b"
+_DIRECTION_END = rf" ,|\z|{_NEXT_PLACE}"
+_DIRECTION = (
+    rf" (?:{_DIRECTION_WORD})\b"
+    rf"(?:(?!{_NEXT_PLACE}| (?:{_NUMERAL})(?:{_DIRECTION_END})| [b-df-np-z]\b) \p{{L}}++\b)*+(?={_DIRECTION_END})"
 )
 
 # The place starts at the first number after at least two words, so "rua 7 de maio 120" keeps its 7.
@@ -32,12 +40,17 @@ _STREET_AND_NUMBER = r"\A(\S+ .+?)(?: (?:n|no|num|numero))? 0*(\d+[a-z]?(?: .*)?
 
 
 def normalise_address(address: ColumnOrName) -> Column:
-    """Plain lower-case words with the kind of street written out, and without flat numbers and directions."""
-    unmarked = F.regexp_replace(fold(address), r"[\p{M}ºª°]", "")
-    words = F.trim(F.regexp_replace(unmarked, r"[^\p{L}\p{N}]+", " "))
+    """Plain lower-case words with the kind of street written out, and without flat numbers and directions.
+
+    Directions count only after the first number. No other number and no house mark is ever dropped with them.
+    """
+    clauses = F.regexp_replace(F.regexp_replace(fold(address), r"[\p{M}ºª°]", ""), r"[,;()\r\n]| - ", " , ")
+    clauses = F.regexp_replace(F.trim(F.regexp_replace(clauses, r"[^\p{L}\p{N},]+", " ")), _FLAT, "")
+    name, place = (F.regexp_extract(clauses, r"\A(\D*+)(.*)", part) for part in (1, 2))
+    words = F.trim(F.regexp_replace(F.concat(name, F.regexp_replace(place, _DIRECTION, "")), "[ ,]+", " "))
     for kind, abbreviations in _STREET_KINDS.items():
         words = F.regexp_replace(words, rf"\A(?:{abbreviations}) ", f"{kind} ")
-    return F.regexp_replace(F.regexp_replace(words, _FLAT, ""), _DIRECTIONS, "")
+    return words
 
 
 def split_address(normalised: Column) -> tuple[Column, Column]:
@@ -48,5 +61,6 @@ def split_address(normalised: Column) -> tuple[Column, Column]:
 
 
 def street_marks(street: ColumnOrName) -> Column:
-    """The street's one-letter words and words with digits, in which one edit makes another street."""
-    return F.array_join(F.filter(F.split(street, " "), lambda word: word.rlike(r"\A.\z|\d")), " ")
+    """The street's numbers, numerals and house marks, in which one edit makes another place."""
+    marks = rf"(?<!\S)(?:(?:{_HOUSE_MARK}) \S{{1,3}}|{_NUMERAL}|\S*\d\S*)(?!\S)"
+    return F.array_join(F.regexp_extract_all(street, F.lit(marks), 0), " ")

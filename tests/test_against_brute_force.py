@@ -35,7 +35,14 @@ def test_spellings_of_one_address_share_a_doorstep(spark):
     doorsteps = [
         ["Rua das Acácias, 12", "R. DAS ACACIAS 12, ap. 3", "rua das acácias, nº 12\nfundos", "Rua das Acásias, 12"],
         ["Rua das Acácias, 121"],
-        ["Avenida das Acácias, 12", "Av. das Acácias 12 - depois da ponte, km 4"],
+        ["Avenida das Acácias, 12", "Av. das Acácias 12 - seguir a estrada de terra, virar depois da ponte"],
+        ["Av. das Acácias 12 - depois da ponte, km 4", "Avenida das Acácias, 12, km 4"],
+        ["Quadra 5 perto da escola, casa A", "Qd. 5 Casa A", "Quadra 5 perto da escola casa A (fundos)"],
+        ["Quadra 5 perto da escola, casa B"],
+        ["Quadra 5 perto da escola, cj 7 lt 44"],
+        ["Quadra 5 perto da casa B"],
+        ["Rua 7 esquina com a Rua 9, nº 120"],
+        ["Rua 7 esquina com a Rua 30, nº 880"],
         ["Rua A, 5"],
         ["Rua B, 5"],
         ["Rua 7 de Setembro, 5"],
@@ -60,6 +67,25 @@ def test_spellings_of_one_address_share_a_doorstep(spark):
     assert rows_of(matched, "response_id", "doorstep_id", "n_slips") == [*expected, (99, 99, 1)]
 
 
+def test_different_house_marks_never_share_a_doorstep_whatever_directions_surround_them(spark):
+    streets = ["Quadra 5", "Rua das Acácias, 12"]
+    directions = ["", "perto da escola", "ao lado do bar do Zé", "seguir a estrada de terra", 'portão "azul"', "fundos"]
+    marks = ["casa A", "casa B", "casa AB", "casa AC", "casa II", "casa III", "lt 4", "lt 44", "cj 4", "nº 7", "km 7"]
+    marks += ["casa azul", "casa verde", "portão A", "portão B", "portão 2", "esquina com a rua 9", "120"]
+    typed = [
+        (street, mark, f"{street}{pause}{pause.join(filter(None, parts))}")
+        for street, direction, mark, pause in itertools.product(streets, directions, marks, [" ", ", ", " - ", "\n"])
+        for parts in ((direction, mark), (mark, direction))
+    ]
+    responses = [a_response(number, endereco=address, bairro="Centro") for number, (*_, address) in enumerate(typed)]
+    matched = matching.address_matching(responses_of(spark, *responses), rounds_of(spark, a_round(1)))
+    houses = defaultdict(set)
+    for number, doorstep in rows_of(matched, "response_id", "doorstep"):
+        houses[doorstep].add(typed[number][:2])
+    assert {doorstep: found for doorstep, found in houses.items() if len(found) > 1} == {}
+    assert len(houses) < 3 * len(streets) * len(marks)
+
+
 def random_orders() -> list[set[str]]:
     chance = random.Random(11)
     orders = [set(chance.choices("abcdefghié", range(1, 11), k=chance.randint(1, 6))) for _ in range(200)]
