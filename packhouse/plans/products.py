@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.distributed.partitions import batch_of
 from packhouse.jobs import history
-from packhouse.operators import affinity, catalog, demand, price_lists, sales
+from packhouse.operators import affinity, catalog, demand, packing, price_lists, sales
+from packhouse.operators import product_matching as matching
 from packhouse.order_book import Forms, OrderBook
 from packhouse.plans.outputs import output_folder
 from packhouse.sources.tables import Tables
@@ -17,6 +18,18 @@ def product_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def product_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product that every wording on a form, in a ready basket or on a grower's lot stands for."""
+    return _matches(Forms.load(spark, data_dir), Tables(spark, data_dir).lots)
+
+
+def product_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand, supply and prices per delivery day and product, however forms and growers worded it."""
+    book, lots = OrderBook.load(spark, data_dir), Tables(spark, data_dir).lots
+    needs = packing.unpack_baskets(book.purchases, book.forms.baskets)
+    return matching.product_balance(needs, lots, _matches(book.forms, lots))
+
+
 def purchase_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the billable lines of all rounds into the purchase history, and return it."""
     output = output_folder(spark, data_dir, output)
@@ -83,3 +96,7 @@ def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of products of any size that are often ordered together: candidates for new ready baskets."""
     return affinity.frequent_product_sets(OrderBook.load(spark, data_dir).purchases)
+
+
+def _matches(forms: Forms, lots: DataFrame) -> DataFrame:
+    return matching.match_products(matching.product_mentions(forms.items, forms.baskets, lots))
