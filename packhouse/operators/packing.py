@@ -46,7 +46,7 @@ def flavour_demand(answered: DataFrame) -> DataFrame:
     """Pulp packs per round, pack size and flavour. Answers split at every comma, as they are billed."""
     flavour = F.nullif(F.lower(F.trim("choice")), F.lit("")).alias("flavour")
     return (
-        explode_choices(answered, separator=",")
+        explode_choices(answered.where("is_pulp"), "resp", separator=",")
         .select("round_id", "medida", flavour, "response_id")
         .groupBy("round_id", "medida", "flavour")
         .agg(F.count("*").alias("n_packs"), F.count_distinct("response_id").alias("n_orders"))

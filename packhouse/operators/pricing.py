@@ -1,5 +1,6 @@
 """From submissions to priced order lines."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -62,7 +63,10 @@ def price_lines(answered: DataFrame) -> DataFrame:
     return price_cells(answered).withColumn("produto", printed_name)
 
 
-def explode_choices(answered: DataFrame, separator: str = ", ") -> DataFrame:
-    """One row per flavour named in a pulp answer, as ``choice`` and, from 1, ``choice_no``."""
-    choices = F.posexplode(F.split("resp", separator)).alias("choice_no", "choice")
-    return answered.where("is_pulp").select("*", choices).withColumn("choice_no", F.col("choice_no") + 1)
+def explode_choices(rows: DataFrame, column: str, separator: str = ", ") -> DataFrame:
+    """One row per piece of a multi-select column, as ``choice`` and, from 1, ``choice_no``.
+
+    The separator is plain text. Empty pieces count, and a row whose column is null stays, with nulls for both.
+    """
+    choices = F.posexplode_outer(F.split(column, re.escape(separator))).alias("choice_no", "choice")
+    return rows.select("*", choices).withColumn("choice_no", F.col("choice_no") + 1)

@@ -32,9 +32,9 @@ def price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return OrderBook.load(spark, data_dir).lines.select(*_LINE_KEY, "nome", "resp", *_PRICED)
 
 
-def explode_choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per flavour chosen in a fruit-pulp answer."""
-    choices = pricing.explode_choices(OrderBook.load(spark, data_dir).answered)
+def explode_choices(spark: SparkSession, data_dir: str, column: str = "resp", separator: str = ", ") -> DataFrame:
+    """One row per flavour chosen in a fruit-pulp answer, or per piece of another column of those answers."""
+    choices = pricing.explode_choices(OrderBook.load(spark, data_dir).answered.where("is_pulp"), column, separator)
     return choices.select("response_id", "item_no", "choice_no", "round_id", "produto", "choice")
 
 
