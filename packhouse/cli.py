@@ -5,15 +5,16 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from packhouse import form, plans
-from packhouse.jobs import consolidation, erasure, handover, intake, publishing, round_reports
+from packhouse.jobs import consolidation, erasure, handover, intake, landing, publishing, round_reports
 from packhouse.order_book import Forms
 from packhouse.session import build_session
-from packhouse.sources.csv_files import read_basket_file, read_sheet_folder
+from packhouse.sources.csv_files import list_sheets, open_sheets, read_basket_file
 from packhouse.sources.folders import refuse_overlap
 from packhouse.sources.tables import Tables
 
@@ -41,6 +42,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.get("layout") == form.BASKET_LAYOUT and options["baskets"] is None:
         parser.error("the basket layout needs --baskets, or chosen baskets would go uncharged")
     try:
+        if "prices" in options:
+            given = form.Settings.of(options["settings"])
+            options["settings"] = replace(given, basket_prices={**given.basket_prices, **dict(options.pop("prices"))})
         command(build_session(), **options)
     except ValueError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
@@ -59,7 +63,13 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--single-files", action="store_true", help="write each report as one CSV file")
     reports.set_defaults(command=_reports)
 
-    summary = "Rebuild the reports of the rounds that have a new valid download in the input tables."
+    summary = "Land the new downloads in the input tables as files, and add them to the manifest."
+    land = commands.add_parser("land", help=summary, description=summary)
+    land.add_argument("data_dir", help="folder with the input tables")
+    land.add_argument("output", help="folder for the files and their manifest")
+    land.set_defaults(command=_land)
+
+    summary = "Rebuild the reports of the rounds that have a new valid download, or whose basket prices have changed."
     refresh = commands.add_parser("refresh", help=summary, description=summary)
     refresh.add_argument("data_dir", help="folder with the input tables")
     refresh.add_argument("output", help="folder for the reports")
@@ -74,6 +84,8 @@ def _parser() -> argparse.ArgumentParser:
     for command in (reports, refresh, hand_over):
         command.add_argument("--title", dest="titles", action="append", help="only sheets of this title; repeatable")
         command.add_argument("--settings", help="JSON file with header_spellings and basket_prices")
+        price = {"nargs": 2, "metavar": ("BASKET", "PRICE"), "help": "a basket's price, over that in the settings"}
+        command.add_argument("--price", dest="prices", action="append", default=[], **price)
 
     summary = "Erase the details of lapsed customers from the responses that consolidate_rounds stored."
     erase = commands.add_parser("erase", help=summary, description=summary)
@@ -102,11 +114,12 @@ def _reports(
     baskets: str | None,
     single_files: bool,
     titles: list[str] | None,
-    settings: str | None,
+    settings: form.Settings,
 ) -> None:
     refuse_overlap(spark, output, [input_dir])
-    exports, rounds = _chosen(*read_sheet_folder(spark, input_dir, layout), titles)
-    forms = Forms(rounds, () if baskets is None else read_basket_file(spark, baskets), form.Settings.of(settings))
+    files, rounds = _chosen(*list_sheets(spark, input_dir, layout), titles)
+    exports = open_sheets(intake.worth_opening(files, rounds, output, settings), input_dir)
+    forms = Forms(rounds, () if baskets is None else read_basket_file(spark, baskets), settings)
     if single_files:
         _hand_over(exports, forms, output, titles)
     else:
@@ -115,24 +128,36 @@ def _reports(
         _show(f"Published below {output}:", published.select("folder"))
         repeats = round_reports.audit_table(spark, output).read().where("qt_dist_ts > 1").join(rounds, "round_id")
         _show("Submitted more than once:", repeats.select("title", "nome", "qt_dist_ts"))
-    rejections = intake.read_quarantine(spark, output).join(exports, "export_id", "left_semi")
+    rejections = intake.read_quarantine(spark, output).join(files, "export_id", "left_semi")
     _show("Set aside:", rejections.join(rounds, "round_id").select("file_name", "status", "header"))
 
 
-def _refresh(spark: SparkSession, data_dir: str, output: str, titles: list[str] | None, settings: str | None) -> None:
+def _land(spark: SparkSession, data_dir: str, output: str) -> None:
+    tables, manifest = Tables(spark, data_dir), landing.manifest_table(spark, output)
+    refuse_overlap(spark, output, tables.paths)
+    n_before = manifest.read().count()
+    landing.land(tables.exports, output)
+    print(f"Landed {manifest.read().count() - n_before} new downloads below {output}.")
+
+
+def _refresh(
+    spark: SparkSession, data_dir: str, output: str, titles: list[str] | None, settings: form.Settings
+) -> None:
     tables = Tables(spark, data_dir)
     refuse_overlap(spark, output, tables.paths)
     exports, rounds = _chosen(tables.exports, tables.rounds, titles)
     run_no = round_reports.last_run(spark, output) + 1
-    n_built = round_reports.refresh_reports(exports, rounds, tables.baskets, output, run_no, form.Settings.of(settings))
+    n_built = round_reports.refresh_reports(exports, rounds, tables.baskets, output, run_no, settings)
     print(f"Rebuilt the reports of {n_built} rounds below {output}.")
 
 
-def _handover(spark: SparkSession, data_dir: str, output: str, titles: list[str] | None, settings: str | None) -> None:
+def _handover(
+    spark: SparkSession, data_dir: str, output: str, titles: list[str] | None, settings: form.Settings
+) -> None:
     tables = Tables(spark, data_dir)
     refuse_overlap(spark, output, tables.paths)
     exports, rounds = _chosen(tables.exports, tables.rounds, titles)
-    _hand_over(exports, Forms(rounds, tables.baskets, form.Settings.of(settings)), output, titles)
+    _hand_over(exports, Forms(rounds, tables.baskets, settings), output, titles)
 
 
 def _erase(spark: SparkSession, data_dir: str, output: str, cutoff: date) -> None:
@@ -141,7 +166,7 @@ def _erase(spark: SparkSession, data_dir: str, output: str, cutoff: date) -> Non
     if not table.exists():
         raise ValueError(f"{output} holds no consolidated responses")
     if left_over := erasure.erase_lapsed(table, tables.rounds, cutoff):
-        print("To finish the erasure, delete these folders of earlier runs:", *left_over, sep="\n")
+        raise SystemExit("\n".join(["The erasure is not finished. Delete these folders of earlier runs:", *left_over]))
 
 
 def _chosen(exports: DataFrame, rounds: DataFrame, titles: list[str] | None) -> tuple[DataFrame, DataFrame]:

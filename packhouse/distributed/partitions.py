@@ -1,8 +1,12 @@
 """Dealing rows out evenly: over the cluster's cores, or over the batches of a backfill."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from packhouse.distributed.checkpoints import checkpoint, fresh_folder
+
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a compact scan that expands into much work. Larger scans are left alone."""
@@ -13,3 +17,16 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
 def batch_of(id_column: str, n_batches: int) -> Column:
     """The batch, from 0, in which a row is loaded when a whole table is loaded in several."""
     return F.pmod(F.xxhash64(id_column), F.lit(n_batches))
+
+
+def in_batches(rows: DataFrame, id_column: str, batch_rows: int) -> list[DataFrame]:
+    """The rows, computed once, as stored frames of about so many rows each. No rows give no frames."""
+    rows = checkpoint(rows)
+    n_batches = math.ceil(rows.count() / batch_rows)
+    if n_batches <= 1:
+        return [rows] * n_batches
+    folder = fresh_folder(rows.sparkSession, "batches")
+    dealt = rows.withColumn("_batch", batch_of(id_column, n_batches))
+    dealt.hint("rebalance", "_batch").write.partitionBy("_batch").parquet(folder)
+    stored = rows.sparkSession.read.schema(dealt.schema).parquet(folder)
+    return [stored.where(F.col("_batch") == batch).drop("_batch") for batch in range(n_batches)]

@@ -4,6 +4,7 @@ import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from decimal import Decimal
 from pathlib import Path
 
 # A basket form also asks for a ready basket and a window form for a delivery window.
@@ -122,6 +123,13 @@ class Settings:
             if not re.fullmatch(r"[0-9]+([.,][0-9]+)?", str(price)):
                 raise ValueError(f"{price!r} is not a price for {basket}")
 
+    @property
+    def price_list(self) -> str:
+        """All basket prices in force, as JSON that is the same for the same amounts however they were written."""
+        prices = {name: price for name, (_, price) in STANDARD_BASKETS.items()} | dict(self.basket_prices)
+        amounts = {name: f"{Decimal(str(price).replace(',', '.')).normalize():f}" for name, price in prices.items()}
+        return json.dumps(amounts, ensure_ascii=False, sort_keys=True)
+
     @classmethod
     def of(cls, given: "Settings | str | None") -> "Settings":
         """The given settings, those in the JSON file at that path, or for None the standard ones."""

@@ -5,6 +5,9 @@ differ in width, and one that was cut off must not be billed, so they are split
 The quantifiers are possessive: matching takes linear time and no stack, however long the file.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED_CELL = rf'(?<![^,\n])"{_INSIDE_QUOTES}"(?=,|\r?\n|\z)'
 _WELL_FORMED = rf'\A[^"]*+(?:{_QUOTED_CELL}[^"]*+)*+\z'
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
+_SOUND_CELL = rf'(?:"{_INSIDE_QUOTES}"|(?:[^",\r\n]++|\r(?!\n))*+)'
+_SOUND_START = rf"\A\uFEFF?+(?:{_SOUND_CELL}(?:,{_SOUND_CELL})*+(?:\r?\n|\z))*+"
 _CELL_AND_COMMA = rf'"?+((?<="){_INSIDE_QUOTES}|[^,]*+)"?+,'
 
 
@@ -28,6 +33,11 @@ def is_well_formed(text: ColumnOrName) -> Column:
     return F.regexp_like(text, F.lit(_WELL_FORMED))
 
 
+def intact_records(text: ColumnOrName) -> Column:
+    """The text before the record in which its first badly quoted cell begins; all of it if there is none."""
+    return F.regexp_extract(text, _SOUND_START, 0)
+
+
 def split_records(text: ColumnOrName) -> Column:
     """The records of a well-formed file, without line ends. Empty lines are skipped."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
@@ -44,11 +54,11 @@ def fit_width(cells: Column, width: ColumnOrName) -> Column:
     return F.slice(F.concat(cells, F.array_repeat(F.lit(None).cast("string"), width)), 1, width)
 
 
-def join_cells(cells: Column) -> Column:
-    """The record of these cells with its line feed. Only cells with a comma, a quote or a line break are quoted."""
+def join_cells(*cells: Column) -> Column:
+    """The record of those cells that are not null. Only cells with a comma, a quote or a line break are quoted."""
 
     def written(cell: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike(r'[,"\r\n]'), quoted).otherwise(cell)
+        return F.when(reduce(operator.or_, map(cell.contains, ',"\r\n')), quoted).otherwise(cell)
 
-    return F.concat(F.array_join(F.transform(cells, written), ","), F.lit("\n"))
+    return F.concat_ws(",", *map(written, cells))

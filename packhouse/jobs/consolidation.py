@@ -8,6 +8,7 @@ from packhouse.distributed.joins import attach
 from packhouse.distributed.ordering import number_rows, pin_order
 from packhouse.form import FIXED_FIELDS
 from packhouse.functions.cells import clean
+from packhouse.jobs.erasure import keeping_erasures
 from packhouse.operators import downloads
 from packhouse.operators.pricing import RESPONSE_KEY, clean_responses
 from packhouse.operators.sheets import wide_as_responses
@@ -31,7 +32,10 @@ def headers_table(spark: SparkSession, output: str) -> StoredTable:
 def consolidate(
     rounds: DataFrame, exports: DataFrame, responses: DataFrame, wide: DataFrame, output: str
 ) -> None:
-    """Replace every given round from the first source that has it: a download, loaded responses, the wide sheet."""
+    """Replace every given round from the first source that has it: a download, loaded responses, the wide sheet.
+
+    Details that were erased from the table are left out before anything is written to it.
+    """
     current = downloads.current_downloads(downloads.validate_exports(exports, rounds))
     downloaded = downloads.bind_identity(exports, current).drop("export_id").withColumn("source", F.lit("export"))
     downloaded_headers = current.select("round_id", F.lit("export").alias("source"), "headers")
@@ -53,5 +57,6 @@ def consolidate(
     submissions = downloaded.unionByName(cleaned).withColumn("n_answers", F.array_size(F.array_compact("answers")))
     spark = rounds.sparkSession
     submissions = submissions.fillna({"n_answers": 0}).withColumn("erased", F.lit(False))
-    responses_table(spark, output).write(submissions, clear=rounds)
+    table = responses_table(spark, output)
+    table.write(keeping_erasures(submissions, rounds, table), clear=rounds)
     headers_table(spark, output).write(downloaded_headers.unionByName(loaded_headers), clear=rounds)

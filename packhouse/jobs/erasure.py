@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.distributed.joins import attach
-from packhouse.sources.folders import VersionedFolder
 from packhouse.sources.stored_table import StoredTable
 
 PERSONAL_FIELDS = ("nome", "celular", "email", "endereco", "bairro", "cep")
 
+# What is left of an erased submission to know it by when it is loaded again.
+_ROW_KEY = ("round_id", "source", "row_no", "ts")
+
 
 def without_lapsed_details(responses: DataFrame, rounds: DataFrame, cutoff: date) -> DataFrame:
     """Null the personal fields, and set ``erased``, for customers whose rounds were all delivered before the cutoff.
@@ -28,9 +30,33 @@ def without_lapsed_details(responses: DataFrame, rounds: DataFrame, cutoff: date
 def erase_lapsed(table: StoredTable, rounds: DataFrame, cutoff: date) -> list[str]:
     """Rewrite a consolidated responses table without lapsed customers' details, and return what is left to delete.
 
-    The new version takes over only when it is complete, so a stop loses nothing. Older versions are then never read.
-    Those that this run wrote are removed. The library deletes nothing else, so the folders of earlier runs are
-    returned: they still hold the details, and the erasure is complete only when the caller has deleted them.
+    The cutoff is stored first, so that every later load keeps to it. The new version takes over only when it is
+    complete, so a stop loses nothing. Older versions are then never read. Those that this run wrote are removed. The
+    library deletes nothing else, so the folders of earlier runs are returned: they still hold the details, and the
+    erasure is complete only when the caller has deleted them. Erasing again then writes nothing and returns none.
     """
-    table.rewrite(without_lapsed_details(table.read(), rounds, cutoff))
-    return VersionedFolder(table.spark, table.path).discard_superseded()
+    one_row = table.spark.range(1, numPartitions=1)
+    _cutoffs_table(table).write(one_row.withColumn("cutoff", F.lit(cutoff)), load=cutoff.isoformat())
+    stored = table.read()
+    erased = without_lapsed_details(stored, rounds, cutoff)
+    if not table.is_compact() or erased.where("erased").count() > stored.where("erased").count():
+        table.rewrite(erased)
+    return table.discard_unused()
+
+
+def keeping_erasures(submissions: DataFrame, rounds: DataFrame, table: StoredTable) -> DataFrame:
+    """Submissions that are about to be stored again, without the details that were erased from the table.
+
+    They must be those of all a hub's rounds, as only these show who has lapsed by the latest stored cutoff. A row that
+    is erased stays so even if its customer has ordered since.
+    """
+    cutoffs = _cutoffs_table(table)
+    if not cutoffs.exists():
+        return submissions
+    erased = table.read().where("erased").select(*_ROW_KEY, "erased")
+    marked = attach(submissions.drop("erased"), erased, _ROW_KEY, "left")
+    return without_lapsed_details(marked, rounds, cutoffs.read().agg(F.max("cutoff")).first()[0])
+
+
+def _cutoffs_table(table: StoredTable) -> StoredTable:
+    return StoredTable(table.spark, f"{table.path}_cutoffs", "cutoff date")

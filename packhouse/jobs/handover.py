@@ -1,17 +1,18 @@
 """Handing packers the reports of chosen sheets, each as a single CSV file, with a list of who submitted twice.
 
-A run writes ``<output>/handover/version=<n>/load=run/<round id>/<report>/<file name>`` and then points the chosen
-rounds' index entries there. One task writes one file, which holds no more than one download gave rise to.
+A run writes ``<output>/handover/version=<n>/load=run/round_id=<id>/report=<report>/<file name>`` and then points the
+chosen rounds' index entries there. One task writes one file, which holds no more than one download gave rise to. Spark
+chooses the names of its files, so each is renamed afterwards, as it is once already when Spark commits it.
 """
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse import form
 from packhouse.distributed.checkpoints import checkpoint
-from packhouse.distributed.joins import attach
 from packhouse.distributed.ordering import POSITION
 from packhouse.functions.csv_text import join_cells
 from packhouse.functions.formatting import or_missing, report_target
@@ -19,16 +20,19 @@ from packhouse.jobs import intake, publishing
 from packhouse.operators import downloads
 from packhouse.operators.totals import submission_audit
 from packhouse.order_book import Forms, OrderBook
-from packhouse.sources import named_files
-from packhouse.sources.folders import VersionedFolder
+from packhouse.sources.folders import VersionedFolder, allows_accents, name_part_file
 from packhouse.sources.stored_table import StoredTable
+from packhouse.sources.whole_files import file_batches, read_files
 
+_FILE_KEY = ("round_id", "report")
+_RENAMES_AT_ONCE = 16
 _REPEAT_COLUMNS = ("nome", "qt_dist_ts")
 
 
 def files_table(spark: SparkSession, output: str) -> StoredTable:
     """The current files of every round that was handed over, with their ``path`` below the output."""
-    schema = "round_id bigint, report string, title string, file_name string, n_records bigint, path string"
+    schema = """round_id bigint, report string, title string, file_name string, n_records bigint, n_bytes bigint,
+        path string"""
     return StoredTable(spark, f"{output}/handover_index", schema, key=["round_id"])
 
 
@@ -41,23 +45,24 @@ def hand_over(exports: DataFrame, forms: Forms, output: str) -> tuple[DataFrame,
     repeats = submission_audit(book.responses).where("qt_dist_ts > 1").join(titles, "round_id")
     records = checkpoint(_report_lines(book).unionByName(_repeat_lines(repeats, current), allowMissingColumns=True))
 
-    edition = VersionedFolder(spark, f"{output}/handover").next_path().removeprefix(f"{output}/")
-    target, ending = report_target("file_name", "report"), F.lit(".csv")
-    path = F.concat_ws("/", F.lit(edition), "round_id", "report", F.concat(publishing.disk_label(target), ending))
-    named = (
-        current.join(titles, "round_id")
-        .withColumn("report", F.explode(F.lit([*form.REPORTS, form.REPEATS_REPORT])))
-        .select("round_id", "report", "title", F.concat(target, ending).alias("file_name"), path.alias("path"))
-    )
-    files = checkpoint(publishing.with_record_counts(named, records))
+    edition = VersionedFolder(spark, f"{output}/handover").next_path()
+    in_order = records.repartition(*_FILE_KEY).sortWithinPartitions(*_FILE_KEY, POSITION, F.asc_nulls_last("nome"))
+    writer = in_order.select(*_FILE_KEY, "text").write.option("maxRecordsPerFile", 0)
+    writer.partitionBy(*_FILE_KEY).text(edition, "none")
 
-    lines = attach(files, records.hint("merge"), ["round_id", "report"], "left").fillna({"text": ""})
-    in_order = lines.repartition("path").sortWithinPartitions("path", POSITION, F.asc_nulls_last("nome"))
-    named_files.write_files(in_order, output)
+    files = checkpoint(_describe_files(current.join(titles, "round_id"), records, output, edition))
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        for batch in file_batches(files.select("path"), "path"):
+            list(pool.map(lambda file: name_part_file(spark, f"{output}/{file.path}"), batch.collect()))
     files_table(spark, output).write(files)
     return files, repeats.select("round_id", "title", *_REPEAT_COLUMNS)
 
 
+def with_texts(files: DataFrame, output: str) -> DataFrame:
+    """Add to entries of the `files_table` the ``csv_text`` that their files hold."""
+    return read_files(files, output, "path").withColumn("csv_text", F.col("content").cast("string")).drop("content")
+
+
 def missing_titles(files: DataFrame, titles: Sequence[str]) -> list[str]:
     """Those of the requested titles for which no file was written, for lack of a valid download."""
     served = {row.title for row in files.where(F.col("title").isin(*titles)).select("title").distinct().collect()}
@@ -73,16 +78,30 @@ def find_file(spark: SparkSession, output: str, round_id: int, file_name: str) -
     return f"{output}/{entry.path}"
 
 
+def _describe_files(rounds: DataFrame, records: DataFrame, output: str, edition: str) -> DataFrame:
+    target, ending = report_target("file_name", "report"), F.lit(".csv")
+    label = publishing.disk_label(target, keep_accents=allows_accents(rounds.sparkSession, output))
+    below_output = F.lit(edition.removeprefix(f"{output}/"))
+    path = F.format_string("%s/round_id=%d/report=%s/%s.csv", below_output, *_FILE_KEY, label)
+    sizes = records.groupBy(*_FILE_KEY).agg(
+        F.count("*").alias("n_records"), F.sum(F.octet_length("text") + 1).alias("n_bytes")
+    )
+    return (
+        rounds.withColumn("report", F.explode(F.lit([*form.REPORTS, form.REPEATS_REPORT])))
+        .select(*_FILE_KEY, "title", F.concat(target, ending).alias("file_name"), path.alias("path"))
+        .join(sizes, list(_FILE_KEY), "left")
+        .fillna({"n_records": 0, "n_bytes": 0})
+    )
+
+
 def _report_lines(book: OrderBook) -> DataFrame:
-    width = F.when(F.col("report") == form.CUSTOMER_REPORT, len(form.CUSTOMER_TITLES)).otherwise(len(form.GRID_CELLS))
-    cells = F.slice(F.array(*map(or_missing, form.GRID_CELLS)), 1, width)
-    return publishing.report_records(book).select("round_id", "report", POSITION, join_cells(cells).alias("text"))
+    return publishing.report_records(book).select(*_FILE_KEY, POSITION, publishing.as_line().alias("text"))
 
 
 def _repeat_lines(repeats: DataFrame, rounds: DataFrame) -> DataFrame:
     """Each round's title record at position 0, and its names, which are yet to be sorted, at position 1."""
-    title = join_cells(F.lit(list(_REPEAT_COLUMNS)))
-    entry = join_cells(F.array(or_missing("nome"), F.col("qt_dist_ts").cast("string")))
+    title = join_cells(*map(F.lit, _REPEAT_COLUMNS))
+    entry = join_cells(or_missing("nome"), F.col("qt_dist_ts").cast("string"))
     head = rounds.select("round_id", F.lit(0).alias(POSITION), F.lit(None).alias("nome"), title.alias("text"))
     lines = head.union(repeats.select("round_id", F.lit(1), "nome", entry))
     return lines.withColumn("report", F.lit(form.REPEATS_REPORT))

@@ -2,14 +2,13 @@
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse.distributed.checkpoints import checkpoint
 from packhouse.distributed.joins import attach
 from packhouse.form import FIXED_FIELDS, STANDARD, Settings
 from packhouse.operators import downloads
-from packhouse.operators.sheets import unpivot_responses
 from packhouse.sources.stored_table import StoredTable
 from packhouse.sources.tables import text_columns
 
@@ -28,10 +27,15 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
 
 
 def staged_cells_table(spark: SparkSession, output: str) -> StoredTable:
-    """The current snapshot of every round: one row per submission and item, blanks included."""
+    """The current snapshot of every round: one row per submission and item, blanks included, in buckets of rounds."""
     schema = f"""round_id bigint, export_id bigint, row_no bigint, {text_columns(FIXED_FIELDS)},
         item_no int, header string, resp string"""
-    return StoredTable(spark, f"{output}/staged_cells", schema, key=["round_id"])
+    return StoredTable(spark, f"{output}/staged_cells", schema, key=["round_id"], bucket_by="round_id")
+
+
+def read_snapshots(rounds: DataFrame, output: str) -> DataFrame:
+    """The staged cells of these rounds, for which only their buckets are read."""
+    return staged_cells_table(rounds.sparkSession, output).read_matching(rounds.select("round_id"))
 
 
 def staged_rounds_table(spark: SparkSession, output: str) -> StoredTable:
@@ -52,28 +56,33 @@ def screen_downloads(exports: DataFrame, rounds: DataFrame, output: str, setting
     A download's text is read only if no verdict under the same layout and header spellings is stored.
     """
     table = verdicts_table(exports.sparkSession, output)
-    spellings = F.lit(json.dumps(dict(settings.header_spellings), sort_keys=True))
 
     def screen(unseen: DataFrame) -> DataFrame:
         verdicts = downloads.validate_exports(unseen, rounds, settings)
-        table.write(verdicts.withColumn("spellings", spellings))
+        table.write(verdicts.withColumn("spellings", _spellings(settings)))
         return verdicts
 
     if not table.exists():
         return screen(exports)
-    forms = rounds.select("round_id", "layout", "file_name")
-    listed = attach(exports.select("export_id", "round_id"), forms, ["round_id"], "left")
-    known = checkpoint(table.read_matching(listed.withColumn("spellings", spellings)).drop("spellings"))
-    new_ids = checkpoint(listed.select("export_id").subtract(known.select("export_id")))
+    known = _stored_verdicts(table, exports, rounds, settings)
+    new_ids = checkpoint(exports.select("export_id").subtract(known.select("export_id")))
     return known if new_ids.isEmpty() else known.unionByName(screen(downloads.with_ids(exports, new_ids)))
 
 
-def scan_downloads(exports: DataFrame, output: str) -> DataFrame:
-    """Return the records of all readable downloads, whatever their headers, and quarantine the others."""
-    verdicts = downloads.check_files(exports)
+def worth_opening(files: DataFrame, rounds: DataFrame, output: str, settings: Settings = STANDARD) -> DataFrame:
+    """Those of the listed files that reports can come from: new ones, and each round's newest accepted one so far."""
+    table = verdicts_table(files.sparkSession, output)
+    if not table.exists():
+        return files
+    known = _stored_verdicts(table, files, rounds, settings)
+    passed_over = known.select("export_id").subtract(downloads.current_downloads(known).select("export_id"))
+    return files.join(passed_over, "export_id", "left_anti")
+
+
+def quarantine_unreadable(verdicts: DataFrame, output: str) -> None:
+    """Set aside the downloads that `downloads.check_files` rejected, whose rounds and headers were not looked at."""
     not_checked = dict.fromkeys(("layout", "file_name", "spellings"), F.lit(None))
-    verdicts_table(exports.sparkSession, output).write(downloads.rejected(verdicts).withColumns(not_checked))
-    return downloads.scan_records(exports, downloads.accepted(verdicts))
+    verdicts_table(verdicts.sparkSession, output).write(downloads.rejected(verdicts).withColumns(not_checked))
 
 
 def stage_rounds(exports: DataFrame, rounds: DataFrame, output: str, title: str | None = None) -> None:
@@ -84,18 +93,18 @@ def stage_rounds(exports: DataFrame, rounds: DataFrame, output: str, title: str
     staged = staged_rounds_table(exports.sparkSession, output).read()
     current = downloads.current_downloads(downloads.newer_than(verdicts, staged))
     if not current.isEmpty():
-        store_snapshots(current, downloads.as_responses(exports, current), output)
+        store_snapshots(exports, current, output)
 
 
-def store_snapshots(current: DataFrame, responses: DataFrame, output: str) -> None:
-    """Make the given downloads their rounds' snapshots.
+def store_snapshots(exports: DataFrame, current: DataFrame, output: str) -> None:
+    """Make the ``current`` downloads their rounds' snapshots.
 
     The cells are written first. After a stop between the two writes, the rounds still look outdated
     and are staged again.
     """
     spark = current.sparkSession
-    cells = unpivot_responses(responses, current).withColumnRenamed("response_id", "row_no")
-    staged_cells_table(spark, output).write(cells, clear=current)
+    cells = staged_cells_table(spark, output)
+    cells.write(downloads.unpivot_downloads(exports, current), clear=current if cells.exists() else None, in_order=True)
     staged_rounds_table(spark, output).write(current.withColumn("n_items", F.size(F.array_compact("headers"))))
 
 
@@ -105,3 +114,14 @@ def describe_snapshots(spark: SparkSession, output: str) -> DataFrame:
     counts = cells.groupBy("round_id").agg(F.count("*").alias("n_cells"), F.count("resp").alias("n_answered"))
     rounds = staged_rounds_table(spark, output).read().drop("downloaded_at")
     return rounds.join(counts, "round_id", "left").fillna({"n_cells": 0, "n_answered": 0})
+
+
+def _spellings(settings: Settings) -> Column:
+    return F.lit(json.dumps(dict(settings.header_spellings), sort_keys=True))
+
+
+def _stored_verdicts(table: StoredTable, listed: DataFrame, rounds: DataFrame, settings: Settings) -> DataFrame:
+    """The verdicts on the listed downloads that were reached under their rounds' present layout and spellings."""
+    forms = rounds.select("round_id", "layout", "file_name")
+    keys = attach(listed.select("export_id", "round_id"), forms, ["round_id"], "left")
+    return checkpoint(table.read_matching(keys.withColumn("spellings", _spellings(settings))).drop("spellings"))

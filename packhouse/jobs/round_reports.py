@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from packhouse import form
 from packhouse.distributed.checkpoints import checkpoint
+from packhouse.distributed.joins import attach
 from packhouse.jobs import intake, publishing
 from packhouse.operators import downloads
 from packhouse.operators.totals import submission_audit
@@ -36,7 +37,7 @@ def build_reports(
     current = downloads.current_downloads(intake.screen_downloads(exports, rounds, output, settings))
     book = OrderBook.from_downloads(exports, current, baskets, settings)
     if snapshots:
-        intake.store_snapshots(current, book.responses, output)
+        intake.store_snapshots(exports, current, output)
     if audit:
         audit_table(exports.sparkSession, output).write(submission_audit(book.responses), clear=current)
     return publishing.publish(book, output)
@@ -50,14 +51,16 @@ def refresh_reports(
     run_no: int,
     settings: form.Settings = form.STANDARD,
 ) -> int:
-    """Rebuild the rounds whose newest valid download is not the one their reports came from, and count them.
+    """Rebuild the rounds whose reports came from another download or other basket prices, and count them.
 
-    The index of the reports is the record of their sources, so the two cannot drift apart. New basket prices
-    apply to the rounds that are rebuilt; `build_reports` reprices the others.
+    The index of the reports is the record of what they came from, so the two cannot drift apart. A round's three
+    reports switch together, so a stop never leaves it with mixed prices.
     """
-    built = publishing.index_table(exports.sparkSession, output).read()
+    sources = ["round_id", "export_id", "basket_prices"]
+    built = publishing.index_table(exports.sparkSession, output).read().select(*sources)
     current = downloads.current_downloads(intake.screen_downloads(exports, rounds, output, settings))
-    outdated = checkpoint(current.join(built, ["round_id", "export_id"], "left_anti"))
+    due = current.withColumn("basket_prices", publishing.basket_prices(settings))
+    outdated = checkpoint(attach(due, built, sources, "left_anti"))
     n_outdated = outdated.count()
     if n_outdated:
         publishing.publish(OrderBook.from_downloads(exports, outdated, baskets, settings), output, run_no)

@@ -27,8 +27,13 @@ def check_files(exports: DataFrame) -> DataFrame:
     return _verdicts(_opened(exports), F.col("problem"), F.lit(None).cast("string"))
 
 
-def validate_exports(exports: DataFrame, rounds: DataFrame, settings: Settings = STANDARD) -> DataFrame:
-    """The verdicts of `check_files` after also checking the round, and each required ``header``."""
+def validate_exports(
+    exports: DataFrame, rounds: DataFrame, settings: Settings = STANDARD, *, loosely: bool = False
+) -> DataFrame:
+    """The verdicts of `check_files` after also checking the round, and each required ``header``.
+
+    Matched ``loosely``, a header also counts in another case, or with its accents damaged as in ``ENDERE??O``.
+    """
     required = F.array_compact(_fixed_headers())
     faults = {
         "missing": F.get(F.array_except(required, "columns"), 0),
@@ -42,6 +47,8 @@ def validate_exports(exports: DataFrame, rounds: DataFrame, settings: Settings =
     files = attach(_opened(exports), rounds.select("round_id", "layout", "file_name"), ["round_id"], "left")
     if settings.header_spellings:
         files = files.withColumn("columns", _in_standard_spelling(settings, required))
+    if loosely:
+        files = files.withColumn("columns", _with_damage_undone(required))
     header = F.when(F.isnotnull("layout"), F.coalesce(*faults))
     return _verdicts(files.withColumns(faults), problem, header, "layout", "file_name")
 
@@ -60,7 +67,12 @@ def current_downloads(verdicts: DataFrame) -> DataFrame:
     """Each round's newest accepted download, stored, with its item ``headers``."""
     newest = F.max_by(F.struct("*"), F.struct(*SNAPSHOT_ORDER)).alias("download")
     current = accepted(verdicts).groupBy("round_id").agg(newest).select("download.*")
-    return checkpoint(_with_positions(current).withColumn("headers", _item_cells("columns")).drop("positions"))
+    return checkpoint(with_item_headers(current))
+
+
+def with_item_headers(downloads: DataFrame) -> DataFrame:
+    """Add to accepted downloads the ``headers`` that go with the answers of `bind_identity`."""
+    return _with_positions(downloads).withColumn("headers", _item_cells("columns")).drop("positions")
 
 
 def newer_than(downloads: DataFrame, stored: DataFrame) -> DataFrame:
@@ -84,25 +96,29 @@ def scan_records(exports: DataFrame, downloads: DataFrame, *carry: str) -> DataF
     One shuffle drops the copies of a download and deals its records out over the cluster, so that the
     costly splitting into cells does not wait for the largest file.
     """
-    shapes = downloads.select("export_id", F.size("columns").alias("width"), *carry)
-    return (
-        _with_text(exports.select("export_id", "csv_text").join(broadcast_if_small(shapes), "export_id"))
-        .select(*shapes.columns, F.posexplode(csv_text.split_records("text")).alias("row_no", "record"))
-        .distinct()
-        .select(
-            "export_id",
-            F.col("row_no").cast("bigint"),
-            csv_text.fit_width(csv_text.split_cells("record"), "width").alias("cells"),
-            *carry,
-        )
-    )
+    records = _split_records(_texts_with_shapes(exports, downloads, *carry))
+    return _split_cells(records.distinct()).select("export_id", "row_no", "cells", *carry)
 
 
 def bind_identity(exports: DataFrame, downloads: DataFrame) -> DataFrame:
     """The submissions of accepted downloads: fixed fields found by header, other cells as ``answers``."""
-    records = scan_records(exports, _with_positions(downloads), "round_id", "positions").where("row_no > 0")
-    fields = [F.expr(f"get(cells, positions[{index}]) AS {name}") for index, name in enumerate(FIXED_FIELDS)]
-    return records.select("export_id", "row_no", "round_id", *fields, _item_cells("cells").alias("answers"))
+    return _submissions(scan_records(exports, _with_positions(downloads), "round_id", "positions"))
+
+
+def unpivot_downloads(exports: DataFrame, current: DataFrame) -> DataFrame:
+    """One row per submission and named item of one download per round, in range partitions of the rounds.
+
+    The compact texts are shuffled, and melted where they arrive. No task gets more of a round than its one file.
+    """
+    files = _texts_with_shapes(exports, _with_positions(current), "round_id", "positions", "headers")
+    files = files.repartitionByRange("round_id").dropDuplicates(["round_id"])
+    submissions = _submissions(_split_cells(_split_records(files)), "headers")
+    return (
+        submissions.select("*", F.posexplode("headers").alias("index", "header"))
+        .where("header IS NOT NULL")
+        .withColumns({"item_no": F.col("index") + 1, "resp": F.get("answers", "index")})
+        .drop("headers", "answers", "index")
+    )
 
 
 def as_responses(exports: DataFrame, current: DataFrame) -> DataFrame:
@@ -110,6 +126,27 @@ def as_responses(exports: DataFrame, current: DataFrame) -> DataFrame:
     return bind_identity(exports, current).withColumnRenamed("row_no", "response_id")
 
 
+def _texts_with_shapes(exports: DataFrame, downloads: DataFrame, *carry: str) -> DataFrame:
+    shapes = downloads.select("export_id", F.size("columns").alias("width"), *carry)
+    return exports.select("export_id", "csv_text").join(broadcast_if_small(shapes), "export_id")
+
+
+def _split_records(files: DataFrame) -> DataFrame:
+    records = F.posexplode(csv_text.split_records("text")).alias("row_no", "record")
+    return _with_text(files).select(*files.drop("csv_text").columns, records)
+
+
+def _split_cells(records: DataFrame) -> DataFrame:
+    cells = csv_text.fit_width(csv_text.split_cells("record"), "width")
+    return records.withColumns({"row_no": F.col("row_no").cast("bigint"), "cells": cells})
+
+
+def _submissions(records: DataFrame, *carry: str) -> DataFrame:
+    fields = [F.expr(f"get(cells, positions[{index}]) AS {name}") for index, name in enumerate(FIXED_FIELDS)]
+    answers = _item_cells("cells").alias("answers")
+    return records.where("row_no > 0").select("export_id", "row_no", "round_id", *fields, answers, *carry)
+
+
 def _with_text(exports: DataFrame) -> DataFrame:
     return exports.withColumn("text", csv_text.without_byte_order_mark(F.coalesce("csv_text", F.lit(""))))
 
@@ -159,6 +196,16 @@ def _in_standard_spelling(settings: Settings, required: Column) -> Column:
     return F.transform("columns", respelt)
 
 
+def _with_damage_undone(required: Column) -> Column:
+    """The header record with a required header in place of each cell that equals it in its plain, lower-case rest."""
+
+    def plain_rest(header: Column) -> Column:
+        return F.lower(F.regexp_replace(header, r"[?\P{ASCII}]", ""))
+
+    standard = F.map_from_arrays(F.transform(required, plain_rest), required)
+    return F.transform("columns", lambda header: F.coalesce(standard[plain_rest(header)], header))
+
+
 def _occurrences(header: Column) -> Column:
     return F.size("columns") - F.size(F.array_remove("columns", header))
 

@@ -7,7 +7,6 @@ from packhouse.distributed.joins import attach, look_up
 from packhouse.form import LAYOUT_HEADERS, WIDE_LAYOUT
 from packhouse.functions.cells import clean
 from packhouse.operators.catalog import drop_unnamed
-from packhouse.operators.downloads import scan_records
 from packhouse.sources.tables import WIDE_ITEM_COLUMNS
 
 
@@ -37,8 +36,8 @@ def unpivot_responses(responses: DataFrame, rounds: DataFrame) -> DataFrame:
     )
 
 
-def profile_columns(exports: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Describe every column of the given downloads, and name the type that a CSV reader would guess.
+def profile_columns(records: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Describe every column of the downloads from their records, and name the type that a CSV reader would guess.
 
     Patterns are tried once per distinct text of a column instead of once per cell.
     """
@@ -49,7 +48,7 @@ def profile_columns(exports: DataFrame, downloads: DataFrame) -> DataFrame:
         .otherwise("text")
     )
     filled = (
-        _filled_cells(exports, downloads)
+        _filled_cells(records)
         .groupBy("export_id", "index", "cell")
         .count()
         .groupBy("export_id", "index")
@@ -69,15 +68,14 @@ def profile_columns(exports: DataFrame, downloads: DataFrame) -> DataFrame:
     )
 
 
-def named_cells(exports: DataFrame, downloads: DataFrame) -> DataFrame:
+def named_cells(records: DataFrame, downloads: DataFrame) -> DataFrame:
     """The downloads' filled cells with their column's name and type. An unnamed column is ``X<position>``."""
     name = F.coalesce("header", F.concat(F.lit("X"), "col_no")).alias("column_name")
-    columns = profile_columns(exports, downloads).select("export_id", "index", "col_no", name, "guessed_type")
-    cells = attach(_filled_cells(exports, downloads), columns, ["export_id", "index"])
+    columns = profile_columns(records, downloads).select("export_id", "index", "col_no", name, "guessed_type")
+    cells = attach(_filled_cells(records), columns, ["export_id", "index"])
     return cells.select("export_id", "row_no", "col_no", "column_name", "guessed_type", "cell")
 
 
-def _filled_cells(exports: DataFrame, downloads: DataFrame) -> DataFrame:
-    records = scan_records(exports, downloads).where("row_no > 0")
-    cells = records.select("export_id", "row_no", F.posexplode_outer("cells").alias("index", "cell"))
-    return cells.where("cell IS NOT NULL")
+def _filled_cells(records: DataFrame) -> DataFrame:
+    cells = F.posexplode_outer("cells").alias("index", "cell")
+    return records.where("row_no > 0").select("export_id", "row_no", cells).where("cell IS NOT NULL")

@@ -7,12 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse import form
-from packhouse.jobs import change_merge, consolidation, erasure, handover, intake, publishing, rebilling, round_reports
+from packhouse.distributed.joins import attach
+from packhouse.jobs import (
+    change_merge,
+    consolidation,
+    erasure,
+    handover,
+    intake,
+    landing,
+    publishing,
+    rebilling,
+    recovery,
+    round_reports,
+    scanning,
+)
 from packhouse.operators import corrections, downloads, sheets
 from packhouse.order_book import Forms, OrderBook
 from packhouse.plans.outputs import output_folder
-from packhouse.sources.csv_files import land_downloads
-from packhouse.sources.named_files import file_text
 from packhouse.sources.tables import Tables
 
 # Settings, or the path of a JSON file that holds them.
@@ -24,11 +35,26 @@ PROPOSED_SETTINGS = form.Settings(
     basket_prices={"cesta_pequena": "74,90", "cesta_media": "99,50", "cesta_grande": "162,00"},
 )
 
+# What `reprice_reports` changes unless it is given other settings.
+EDITED_PRICE = form.Settings(basket_prices={"cesta_pequena": "74,90"})
+
+
+def land_downloads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Land each round's first download as a file, then twice all of them, and return the manifest."""
+    output = output_folder(spark, data_dir, output)
+    exports = Tables(spark, data_dir).exports
+    first_arrivals = exports.join(_first_ids(exports), "export_id", "left_semi")
+    for run_no, seen in enumerate([first_arrivals, exports, exports], 1):
+        landing.land(seen, output, run_no)
+    return landing.manifest_table(spark, output).read().drop("path")
+
 
 def scan_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land the downloads as files and read them into records of cleaned cells."""
+    """Land the new downloads as files, read these into records of cleaned cells, and return all stored records."""
     output = output_folder(spark, data_dir, output)
-    return intake.scan_downloads(land_downloads(Tables(spark, data_dir).exports, f"{output}/landed/all"), output)
+    landing.land(Tables(spark, data_dir).exports, output)
+    scanning.scan_new_files(spark, output)
+    return scanning.records_table(spark, output).read()
 
 
 def validate_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,6 +71,16 @@ def bind_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.bind_identity(tables.exports, downloads.accepted(verdicts))
 
 
+def recover_rejected_orders(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: GivenSettings = None
+) -> DataFrame:
+    """The submissions that can be read from damaged downloads, and whether the packing slips have missed them."""
+    output = output_folder(spark, data_dir, output)
+    tables = Tables(spark, data_dir)
+    recovery.recover_orders(tables.exports, tables.rounds, output, form.Settings.of(settings))
+    return recovery.orders_table(spark, output).read().drop("headers")
+
+
 def stage_rounds(spark: SparkSession, data_dir: str, output: str | None = None, title: str | None = None) -> DataFrame:
     """Store each round's newest valid download in long form, and describe what is stored."""
     output = output_folder(spark, data_dir, output)
@@ -57,7 +93,7 @@ def profile_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of each current sheet, showing where guessing types would damage it."""
     tables = Tables(spark, data_dir)
     current = downloads.current_downloads(downloads.validate_exports(tables.exports, tables.rounds))
-    return sheets.profile_columns(tables.exports, current).select(
+    return sheets.profile_columns(downloads.scan_records(tables.exports, current), current).select(
         "round_id", "col_no", "header", "n_filled", "n_distinct", "max_length", "guessed_type", "n_leading_zero"
     )
 
@@ -131,15 +167,30 @@ def refresh_reports(
     """Refresh the reports after each round's first download, then twice after all; the last run finds no work."""
     output = output_folder(spark, data_dir, output)
     tables, own = Tables(spark, data_dir), form.Settings.of(settings)
-    first_ids = tables.exports.groupBy("round_id").agg(F.min("export_id").alias("export_id"))
     # A round that an earlier call has built must not go back to its first download.
-    unbuilt = first_ids.join(publishing.index_table(spark, output).read(), "round_id", "left_anti")
+    unbuilt = _first_ids(tables.exports).join(publishing.index_table(spark, output).read(), "round_id", "left_anti")
     first_arrivals = tables.exports.join(unbuilt, "export_id", "left_semi")
     for run_no, seen in enumerate([first_arrivals, tables.exports, tables.exports], 1):
         round_reports.refresh_reports(seen, tables.rounds, tables.baskets, output, run_no, own)
     return round_reports.describe_reports(spark, output)
 
 
+def reprice_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: GivenSettings = EDITED_PRICE
+) -> DataFrame:
+    """Refresh the reports at the standard basket prices, then twice at edited ones, and return the stored records."""
+    output = output_folder(spark, data_dir, output)
+    tables, own = Tables(spark, data_dir), form.Settings.of(settings)
+    index = publishing.index_table(spark, output)
+    # A round that an earlier call has built must not go back to the standard prices.
+    unbuilt = tables.exports.join(index.read(), "round_id", "left_anti")
+    runs = [(unbuilt, form.STANDARD), (tables.exports, own), (tables.exports, own)]
+    for run_no, (seen, prices) in enumerate(runs, 1):
+        round_reports.refresh_reports(seen, tables.rounds, tables.baskets, output, run_no, prices)
+    entries, key = index.read(), ["round_id", "report"]
+    return attach(publishing.read_published(entries, output), entries.select(*key, "built_in_run"), key)
+
+
 def sheet_handover(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: GivenSettings = None
 ) -> DataFrame:
@@ -148,8 +199,8 @@ def sheet_handover(
     tables = Tables(spark, data_dir)
     forms = Forms(tables.rounds, tables.baskets, form.Settings.of(settings))
     files, _ = handover.hand_over(tables.exports, forms, output)
-    text = file_text(spark, output, F.col("path")).alias("csv_text")
-    return files.select("round_id", "report", "title", "file_name", "n_records", text)
+    written = handover.with_texts(files, output)
+    return written.select("round_id", "report", "title", "file_name", "n_records", "csv_text")
 
 
 def rebill_with_settings(spark: SparkSession, data_dir: str, settings: GivenSettings = PROPOSED_SETTINGS) -> DataFrame:
@@ -169,21 +220,26 @@ def slips_to_reprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.changed_slips(old.slips, old.lines, new.slips, new.lines)
 
 
+def _first_ids(exports: DataFrame) -> DataFrame:
+    return exports.groupBy("round_id").agg(F.min("export_id").alias("export_id"))
+
+
 def _layout_reports(
     tables: Tables, layout: str, output: str | None, title: str | None, settings: GivenSettings
 ) -> DataFrame:
-    output = output_folder(tables.spark, tables.folder, output)
+    output, own = output_folder(tables.spark, tables.folder, output), form.Settings.of(settings)
     rounds = tables.rounds.where(F.col("layout") == layout)
-    landed = land_downloads(tables.exports.join(rounds, "round_id", "left_semi"), f"{output}/landed/{layout}")
+    landing.land(tables.exports.join(rounds, "round_id", "left_semi"), output)
     if title is not None:
-        landed, rounds = intake.with_titles(landed, rounds, title)
+        rounds = rounds.where(F.col("title") == title)
+    files = landing.manifest_table(tables.spark, output).read().join(rounds, "round_id", "left_semi")
     records = round_reports.build_reports(
-        landed,
+        landing.open_downloads(intake.worth_opening(files, rounds, output, own), output),
         rounds,
         tables.baskets if layout == form.BASKET_LAYOUT else (),
         output,
         audit=layout != form.WINDOW_LAYOUT,
         snapshots=layout != form.BASKET_LAYOUT,
-        settings=form.Settings.of(settings),
+        settings=own,
     )
     return publishing.as_written(records)

@@ -1,13 +1,18 @@
 """The queries restated in plain DuckDB SQL, as an independent check on the Spark jobs.
 
-Each file in ``sql/`` is one SELECT over the input tables. ``{name}`` in it stands for another file.
+Each file in ``sql/`` is one SELECT over the input tables. ``{name}`` in it stands for another file, and
+``{name with one as other}`` for that file with ``other`` wherever it would use ``one``.
 """
 
 import re
 from importlib.resources import files
 
 
-def plain_sql(name: str) -> str:
+def plain_sql(name: str, /, **stand_ins: str) -> str:
     """The complete statement that computes the named result."""
-    text = files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{([a-z_]+)\}", lambda used: f"(\n{plain_sql(used[1])})", text)
+
+    def included(used: re.Match) -> str:
+        return f"(\n{plain_sql(used[1], **stand_ins, **({used[2]: used[3]} if used[2] else {}))})"
+
+    text = files(__package__).joinpath("sql", f"{stand_ins.get(name, name)}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{([a-z_]+)(?: with ([a-z_]+) as ([a-z_]+))?\}", included, text)

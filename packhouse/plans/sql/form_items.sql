@@ -9,7 +9,7 @@ WITH columns AS (
 SELECT round_id, item_no::INTEGER AS item_no, layout, written, basket, choice_text, basket IS NOT NULL AS is_basket,
     CASE WHEN layout = 'basket' THEN written
         .replace('PROMOÇÃO', 'PROMOÇÃO -')
-        .replace('cesta_pequena', 'cesta pequena - R$ 70,65')
+        .replace('cesta_pequena', 'cesta pequena - R$ ' || {small_basket_price})
         .replace('cesta_media', 'cesta média - R$ 94,95')
         .replace('cesta_grande', 'cesta grande - R$ 156,15')
     ELSE written END AS header

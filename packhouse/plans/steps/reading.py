@@ -5,29 +5,34 @@ from pyspark.sql import functions as F
 
 from packhouse.form import BASKET_LAYOUT
 from packhouse.functions import baskets
-from packhouse.jobs import intake
+from packhouse.jobs import intake, landing, scanning
 from packhouse.operators import downloads, pricing, sheets
 from packhouse.operators.totals import busiest_customer
 from packhouse.order_book import OrderBook, load_responses
 from packhouse.plans.outputs import output_folder
-from packhouse.sources.csv_files import land_downloads
 from packhouse.sources.tables import Tables
 
 _CELL_COLUMNS = ("response_id", "item_no", "round_id", "nome", "header", "resp")
 
 
 def scan_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every filled cell of every readable CSV file, with its column's name and guessed type."""
-    files = land_downloads(Tables(spark, data_dir).exports, f"{output_folder(spark, data_dir, output)}/landed/all")
-    return sheets.named_cells(files, downloads.accepted(downloads.check_files(files)))
+    """Every filled cell of every readable CSV file, with its column's name and guessed type. Old files stay closed."""
+    output = output_folder(spark, data_dir, output)
+    landing.land(Tables(spark, data_dir).exports, output)
+    scanning.scan_new_files(spark, output)
+    files = downloads.accepted(scanning.files_table(spark, output).read())
+    return sheets.named_cells(scanning.records_table(spark, output).read(), files)
 
 
 def stage_round(spark: SparkSession, data_dir: str, output: str | None = None, title: str | None = None) -> DataFrame:
-    """Stage the sheet with that title, or by default every sheet, and return the stored cells."""
+    """Stage the sheet with that title, or by default every sheet, and return its stored cells."""
     output = output_folder(spark, data_dir, output)
     tables = Tables(spark, data_dir)
     intake.stage_rounds(tables.exports, tables.rounds, output, title)
-    cells = intake.staged_cells_table(spark, output).read()
+    if title is None:
+        cells = intake.staged_cells_table(spark, output).read()
+    else:
+        cells = intake.read_snapshots(tables.rounds.where(F.col("title") == title), output)
     return cells.select("round_id", "export_id", "row_no", "item_no", "nome", "header", "resp")
 
 

@@ -1,11 +1,13 @@
-"""Output folders that are replaced by adding a version, not by deleting files.
+"""Output folders that are replaced by adding a version, not by deleting files, on any of Spark's file systems.
 
 Spark marks a finished write with a ``_SUCCESS`` file, and only marked versions count. A job that
 stops half-way therefore leaves the previous content in force, also on object stores.
 """
 
+import posixpath
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -37,7 +39,7 @@ class VersionedFolder:
         """Where to write the next version. The remains of a stopped write keep their number."""
         if not re.fullmatch(r"[\w.-]+", load, re.ASCII):
             raise ValueError(f"a load name holds only letters, digits, '_', '.' and '-', not {load!r}")
-        path = self._version(1 + max(self._numbers(), default=0), load).path
+        path = self.version(1 + max(self._numbers(), default=0), load).path
         _made_in_this_run.add(path)
         return path
 
@@ -59,12 +61,10 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return current.path
 
-    def discard_superseded(self) -> list[str]:
-        """Remove the versions before the current one that this run made, and return the paths of the others."""
-        current, foreign = self.versions()[-1], []
-        for version in self._find(""):
-            if version.number >= current.number:
-                continue
+    def discard_except(self, in_use: Iterable[Version]) -> list[str]:
+        """Remove the other versions, complete or not, that this run made, and return the paths of the rest of them."""
+        foreign = []
+        for version in sorted(set(self._find("")) - set(in_use)):
             if version.path in _made_in_this_run:
                 file_system, location = _resolve(self.spark, version.path)
                 file_system.delete(location, True)
@@ -72,15 +72,16 @@ class VersionedFolder:
                 foreign.append(version.path)
         return foreign
 
+    def version(self, number: int, load: str) -> Version:
+        """The version of that number and load, whether or not it has been written."""
+        return Version(number, load, f"{self.path}/version={number}/load={load}")
+
     def _numbers(self) -> list[int]:
         return [int(path.rpartition("=")[2]) for path in matching_paths(self.spark, f"{self.path}/version=*")]
 
     def _find(self, suffix: str, numbers: str = "*") -> list[Version]:
         paths = matching_paths(self.spark, f"{self.path}/version={numbers}/load=*{suffix}")
-        return sorted(self._version(int(match[1]), match[2]) for match in map(_VERSION_FOLDER.search, paths))
-
-    def _version(self, number: int, load: str) -> Version:
-        return Version(number, load, f"{self.path}/version={number}/load={load}")
+        return sorted(self.version(int(match[1]), match[2]) for match in map(_VERSION_FOLDER.search, paths))
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -89,28 +90,65 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [str(entry.getPath()) for entry in file_system.globStatus(location)]
 
 
-def as_uri(spark: SparkSession, path: str) -> str:
-    """The full, escaped URI of a path as Spark understands it."""
+def files_below(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """The relative path, size and millisecond of change of every file below a folder, empty and hidden ones too."""
+    file_system, location = _resolve(spark, folder)
+    for entry in file_system.listStatus(location):
+        name = entry.getPath().getName()
+        if entry.isDirectory():
+            yield from ((f"{name}/{path}", *facts) for path, *facts in files_below(spark, f"{folder}/{name}"))
+        else:
+            yield name, entry.getLen(), entry.getModificationTime()
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a path that is not taken yet."""
+    delete_source = overwrite = False
+    arguments = (*_resolve(spark, source), *_resolve(spark, target), delete_source, overwrite)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*arguments, spark._jsc.hadoopConfiguration())
+
+
+def name_part_file(spark: SparkSession, path: str) -> None:
+    """Give this path to the one part file that Spark has just written beside it, or else to a new, empty file."""
+    file_system, location = _resolve(spark, path)
+    parts = matching_paths(spark, f"{posixpath.dirname(path)}/part-*")
+    if not parts:
+        write_note(spark, path, "")
+    elif len(parts) > 1 or not file_system.rename(_resolve(spark, parts[0])[1], location):
+        raise OSError(f"{parts} cannot become {path}")
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text to a path that is not taken yet."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text that `write_note` wrote."""
     file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def refuse_overlap(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
     """Raise if the output folder is an input, lies inside one or holds one."""
-    written = _qualified(spark, output)
+    written = qualified(spark, output)
     for path in inputs:
-        read = _qualified(spark, path)
+        read = qualified(spark, path)
         if written.startswith(read) or read.startswith(written):
             raise ValueError(f"refusing to write to {output}, which overlaps the input {path}")
 
 
 def allows_accents(spark: SparkSession, path: str) -> bool:
     """Whether names below the path may be more than ASCII. On a local disk, Java needs a UTF-8 locale for that."""
-    is_local = _qualified(spark, path).startswith("file:")
+    is_local = qualified(spark, path).startswith("file:")
     return not is_local or spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """A folder's full path, from the name of its file system to a final slash."""
     file_system, location = _resolve(spark, path)
     return str(file_system.makeQualified(location)).rstrip("/") + "/"
 

@@ -1,16 +1,18 @@
 """A Parquet table whose rows can be replaced by key in one atomic step."""
 
+import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from packhouse.distributed.joins import attach, is_small
-from packhouse.sources.folders import Version, VersionedFolder
+from packhouse.sources.folders import Version, VersionedFolder, matching_paths, read_note, write_note
 
 # Reads slow down as versions pile up, so a table is compacted when it has this many.
 MAX_LIVE_VERSIONS = 50
@@ -18,12 +20,26 @@ MAX_LIVE_VERSIONS = 50
 _COMPACTION = "compaction"
 _STREAM_LOAD = re.compile(r"batch-(\d+)")
 
+_BUCKET = "_bucket"
+# Ids that agree in this many leading bits share a bucket, which holds 2**8 ids at least. So recent ids lie in a few
+# buckets however far the ids have counted, and no table has as many as 2,000.
+_LEADING_BITS, _MIN_SPARE_BITS = 6, 8
+# A compaction names in this file the earlier ones that still hold the buckets which it did not touch.
+_UNTOUCHED = "_untouched.json"
+
 
 def stream_load(batch_id: int) -> str:
     """The load name of a stream's batch. A table must get such loads in rising order, as a stream delivers them."""
     return f"batch-{batch_id}"
 
 
+class _Selection(NamedTuple):
+    """The buckets that a read needs, or None for all, and a step that narrows each version's rows."""
+
+    buckets: Collection[int] | None = None
+    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table in a `VersionedFolder`, where each key has the rows of the last version that names it.
@@ -31,6 +47,10 @@ class StoredTable:
     A write costs only what it changes, and needs no folder per key, which would leave billions of
     tiny files. A key may own many rows, as a round does. A table without a key only grows.
     An ``append_only`` table is one that its own job never reads, and is compacted only on request.
+
+    ``bucket_by`` names an id or a time, which must be part of the key if there is one. Neighbouring ids, or the times
+    of a day, then share a partition. Reads for some of them skip the others, and a compaction rewrites only the
+    partitions that were written to since the last one.
     """
 
     spark: SparkSession
@@ -39,22 +59,28 @@ class StoredTable:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     append_only: bool = False
+    bucket_by: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.bucket_by and self.key and self.bucket_by not in self.key:
+            raise ValueError(f"a key's rows must share a bucket, so {self.bucket_by} must be part of the key")
 
     def read(self) -> DataFrame:
         """The table's rows as of now. Later writes do not affect the returned frame."""
-        return self._current_rows(self._live_versions(), lambda rows: rows)
+        return self._current_rows(self._live_versions(), _Selection())
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with some row of ``keys`` in all of its columns.
 
-        The range of its first column is pushed to the files, so that a batch of recent keys skips old data.
+        Their buckets and the range of their first column are pushed to the files, so recent keys skip old data.
         Columns of the table's key narrow each version before the versions are compared, so few keys shuffle few rows.
         """
         versions = self._live_versions()
         if not versions:
             return self.read()
         name, kind = keys.dtypes[0]
-        ends = keys.selectExpr(f"string(min({name}))", f"string(max({name}))").first()
+        needed = F.collect_set(self._bucket) if self.bucket_by in keys.columns else F.lit(None)
+        *ends, buckets = keys.agg(F.min(name).cast("string"), F.max(name).cast("string"), needed).first()
         in_range = F.isnull(name) | F.col(name).between(*(F.lit(end).cast(kind) for end in ends))
         wanted = F.broadcast(keys) if is_small(keys) else keys.distinct()
 
@@ -62,29 +88,43 @@ class StoredTable:
             return attach(rows.where(in_range), wanted, keys.columns, "left_semi")
 
         if not self.key or set(keys.columns) <= set(self.key):
-            return self._current_rows(versions, matching)
+            return self._current_rows(versions, _Selection(buckets, matching))
         # A later version may change other columns, so those are matched only on the rows that are current.
-        return matching(self._current_rows(versions, lambda rows: rows.where(in_range) if name in self.key else rows))
+        by_key_alone = _Selection(buckets, lambda rows: rows.where(in_range) if name in self.key else rows)
+        return matching(self._current_rows(versions, by_key_alone))
 
-    def write(self, rows: DataFrame, *, clear: DataFrame | None = None, load: str | None = None) -> None:
+    def write(
+        self, rows: DataFrame, *, clear: DataFrame | None = None, load: str | None = None, in_order: bool = False
+    ) -> None:
         """Store the rows in place of those with the same keys.
 
         The keys in ``clear`` lose their earlier rows even if they get no new ones. A ``load`` that
-        has a name is applied at most once, which makes it safe to replay.
+        has a name is applied at most once, which makes it safe to replay. Rows are gathered by bucket, so that not
+        every task writes a file to each, unless they come ``in_order``: in range partitions of the bucket's column.
         """
         if load is not None and self.has_load(load):
             return
-        changes = rows.to(self._fields).withColumn("_deleted", F.lit(False))
+        changes = self._as_changes(rows)
         if clear is not None:
-            deletions = clear.select(*self.key, F.lit(True).alias("_deleted"))
+            deletions = self._with_bucket(clear.select(*self.key, F.lit(True).alias("_deleted")))
+            deletions = self._gathered(deletions) if in_order else deletions
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self._add_version(changes, load or "run")
+        self._write(changes if in_order else self._gathered(changes), self._folder.next_path(load or "run"))
         if not self.append_only:
             self.compact(MAX_LIVE_VERSIONS)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Store the rows in place of the whole table. Older versions are then never read."""
-        self._add_version(rows.to(self._fields).withColumn("_deleted", F.lit(False)), _COMPACTION)
+        self._write_compaction(self._gathered(self._as_changes(rows)), untouched={})
+
+    def is_compact(self) -> bool:
+        """Whether nothing has been written since the last compaction or rewrite."""
+        return [version.load for version in self._live_versions()] == [_COMPACTION]
+
+    def discard_unused(self) -> list[str]:
+        """Remove the versions that are never read again, if this run made them. Return the paths of other such ones."""
+        versions = self._live_versions()
+        return self._folder.discard_except([*versions, *self._homes(versions).values()])
 
     def exists(self) -> bool:
         """Whether anything, even no rows, was ever written."""
@@ -101,11 +141,17 @@ class StoredTable:
         return False
 
     def compact(self, min_versions: int = 2) -> None:
-        """Rewrite the table as one version, sorted by its key or else its first column, if it has so many."""
-        if len(self._live_versions()) >= min_versions:
-            order = self.key or self._fields.names[:1]
-            # The hash lets a range partition end inside a key that owns a large share of the rows.
-            self.rewrite(self.read().orderBy(*order, F.xxhash64(*self._fields.names)))
+        """Merge the versions into one, sorted by the key or else the first column, if there are so many."""
+        versions = self._live_versions()
+        if len(versions) < min_versions:
+            return
+        changes = [version for version in versions if version.load != _COMPACTION]
+        touched = set().union(*map(self._buckets_in, changes)) if self.bucket_by else None
+        untouched = {bucket: home.number for bucket, home in self._homes(versions).items() if bucket not in touched}
+        rows = self._as_changes(self._current_rows(versions, _Selection(touched)))
+        order = (*self._bucket_columns, *(self.key or self._fields.names[:1]))
+        # The hash lets a range partition end inside a key that owns a large share of the rows.
+        self._write_compaction(rows.orderBy(*order, F.xxhash64(*self._fields.names)), untouched)
 
     @cached_property
     def _fields(self) -> StructType:
@@ -115,6 +161,41 @@ class StoredTable:
     def _folder(self) -> VersionedFolder:
         return VersionedFolder(self.spark, self.path)
 
+    @property
+    def _bucket_columns(self) -> list[str]:
+        return [_BUCKET] if self.bucket_by else []
+
+    @property
+    def _bucket(self) -> Column:
+        """The first id of a row's bucket, or its day as a number like 20240501. Nulls go to bucket -1."""
+        value = F.col(self.bucket_by)
+        if isinstance(self._fields[self.bucket_by].dataType, IntegralType):
+            spare_bits = F.greatest(F.length(F.bin(value)) - _LEADING_BITS, F.lit(_MIN_SPARE_BITS))
+            bucket = value.bitwiseAND(F.call_function("shiftleft", F.lit(-1).cast("bigint"), spare_bits))
+        else:
+            bucket = 10_000 * F.year(value).cast("bigint") + 100 * F.month(value) + F.day(value)
+        return F.coalesce(bucket, F.lit(-1))
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, self._bucket) if self.bucket_by else rows
+
+    def _as_changes(self, rows: DataFrame) -> DataFrame:
+        return self._with_bucket(rows.to(self._fields).withColumn("_deleted", F.lit(False)))
+
+    def _gathered(self, changes: DataFrame) -> DataFrame:
+        return changes.hint("rebalance", _BUCKET) if self.bucket_by else changes
+
+    def _buckets_in(self, version: Version) -> set[int]:
+        return {int(path.rpartition("=")[2]) for path in matching_paths(self.spark, f"{version.path}/{_BUCKET}=*")}
+
+    def _homes(self, versions: Sequence[Version]) -> dict[int, Version]:
+        """For each bucket, the compaction that holds it as it was before the other live versions."""
+        if not self.bucket_by or not versions or versions[0].load != _COMPACTION:
+            return {}
+        untouched = json.loads(read_note(self.spark, f"{versions[0].path}/{_UNTOUCHED}"))
+        earlier = {int(bucket): self._folder.version(number, _COMPACTION) for bucket, number in untouched.items()}
+        return earlier | dict.fromkeys(self._buckets_in(versions[0]), versions[0])
+
     def _live_versions(self) -> list[Version]:
         """The last compaction and all versions after it, oldest first."""
         versions = []
@@ -124,22 +205,34 @@ class StoredTable:
                 break
         return versions[::-1]
 
-    def _add_version(self, changes: DataFrame, load: str) -> None:
-        changes.write.partitionBy(*self.partition_by).parquet(self._folder.next_path(load))
+    def _write(self, changes: DataFrame, path: str, mode: str = "errorifexists") -> None:
+        changes.write.partitionBy(*self._bucket_columns, *self.partition_by).parquet(path, mode)
 
-    def _current_rows(self, versions: Sequence[Version], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _write_compaction(self, changes: DataFrame, untouched: dict[int, int]) -> None:
+        path = self._folder.next_path(_COMPACTION)
+        write_note(self.spark, f"{path}/{_UNTOUCHED}", json.dumps(untouched))
+        self._write(changes, path, "append")
+
+    def _current_rows(self, versions: Sequence[Version], selection: _Selection) -> DataFrame:
         """The last version's rows, and those of earlier ones whose keys no later version names."""
-        if not versions:
+        buckets, layers = selection.buckets, [[version.path] for version in versions]
+        if homes := self._homes(versions):
+            needed = homes.keys() if buckets is None else homes.keys() & buckets
+            layers[0] = [f"{homes[bucket].path}/{_BUCKET}={bucket}" for bucket in sorted(needed)]
+        layers = [paths for paths in layers if paths]
+        if not layers:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
             return self.spark.range(1).select(*nulls).limit(0)
 
-        def scan(chosen: Sequence[Version]) -> DataFrame:
-            reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, version int, load string")
-            return narrow(reader.option("basePath", self.path).parquet(*(version.path for version in chosen)))
+        def scan(chosen: Sequence[list[str]]) -> DataFrame:
+            hidden = "_deleted boolean, version int, load string" + (f", {_BUCKET} bigint" if self.bucket_by else "")
+            reader = self.spark.read.schema(f"{self.schema}, {hidden}").option("basePath", self.path)
+            rows = reader.parquet(*(path for paths in chosen for path in paths))
+            return selection.narrow(rows if buckets is None else rows.where(F.col(_BUCKET).isin(sorted(buckets))))
 
-        rows = scan(versions[-1:] if self.key else versions)
-        if self.key and len(versions) > 1:
-            newest = scan(versions[1:]).groupBy(*self.key).agg(F.max("version").alias("_newest"))
-            older = attach(scan(versions[:-1]), newest, self.key, "left")
+        rows = scan(layers[-1:] if self.key else layers)
+        if self.key and len(layers) > 1:
+            newest = scan(layers[1:]).groupBy(*self.key).agg(F.max("version").alias("_newest"))
+            older = attach(scan(layers[:-1]), newest, self.key, "left")
             rows = rows.unionByName(older.where("_newest IS NULL OR version = _newest").drop("_newest"))
         return rows.where("NOT _deleted").select(*self._fields.names)

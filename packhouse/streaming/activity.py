@@ -25,7 +25,7 @@ _ORDER_KEY = (*_HOUR_KEY, *CUSTOMER_KEY, "sent_at")
 def alerts_table(spark: SparkSession, output: str) -> StoredTable:
     """The names that have submitted at two or more different times in a round."""
     schema = "round_id bigint, nome string, qt_dist_ts bigint, first_response_id bigint, last_response_id bigint"
-    return StoredTable(spark, f"{output}/repeat_alerts", schema, key=CUSTOMER_KEY)
+    return StoredTable(spark, f"{output}/repeat_alerts", schema, key=CUSTOMER_KEY, bucket_by="round_id")
 
 
 def raise_repeat_alerts(responses: DataFrame, output: str) -> DataStreamWriter:
@@ -36,8 +36,9 @@ def raise_repeat_alerts(responses: DataFrame, output: str) -> DataStreamWriter:
     """
     spark, time_key = responses.sparkSession, [*CUSTOMER_KEY, "ts"]
     alerts = alerts_table(spark, output)
-    submitters = StoredTable(spark, f"{output}/submitters", alerts.schema, key=CUSTOMER_KEY)
-    times = StoredTable(spark, f"{output}/submission_times", "round_id bigint, nome string, ts string")
+    submitters = StoredTable(spark, f"{output}/submitters", alerts.schema, key=CUSTOMER_KEY, bucket_by="round_id")
+    time_schema = "round_id bigint, nome string, ts string"
+    times = StoredTable(spark, f"{output}/submission_times", time_schema, bucket_by="round_id")
 
     def add_batch(batch: DataFrame, load: str) -> None:
         ids = (F.min("response_id").alias("first_response_id"), F.max("response_id").alias("last_response_id"))
@@ -58,7 +59,7 @@ def raise_repeat_alerts(responses: DataFrame, output: str) -> DataStreamWriter:
 def hours_table(spark: SparkSession, output: str) -> StoredTable:
     """Responses, orders and their value per hub and clock hour."""
     schema = "hub_id bigint, hour_start timestamp_ntz, n_responses bigint, n_orders bigint, order_value decimal(35,3)"
-    return StoredTable(spark, f"{output}/hourly_intake", schema, key=_HOUR_KEY)
+    return StoredTable(spark, f"{output}/hourly_intake", schema, key=_HOUR_KEY, bucket_by="hour_start")
 
 
 def undated_table(spark: SparkSession, output: str) -> StoredTable:
@@ -70,14 +71,14 @@ def track_hourly_intake(responses: DataFrame, forms: Forms, output: str) -> Data
     """Keep the hourly figures current, counting responses of one name, round and second as one order.
 
     The two halves of a double click may come in different batches. Each batch therefore appends its
-    orders to a log, and the hours it touches are summed again from that log. The log is compacted in
-    the order of its hours, so a batch opens few versions and skips the files of other hours.
+    orders to a log, and the hours it touches are summed again from that log. The log is partitioned
+    and compacted by day, so a batch opens few versions and skips the files of other days.
     """
     spark = responses.sparkSession
     hours, undated = hours_table(spark, output), undated_table(spark, output)
     schema = """hour_start timestamp_ntz, hub_id bigint, round_id bigint, nome string, sent_at timestamp_ntz,
         n_responses bigint, worth decimal(35,3)"""
-    log = StoredTable(spark, f"{output}/timed_orders", schema)
+    log = StoredTable(spark, f"{output}/timed_orders", schema, bucket_by="hour_start")
 
     def add_batch(book: OrderBook, load: str) -> None:
         undated.write(with_sent_at(book.responses).where("sent_at IS NULL"), load=load)
@@ -100,7 +101,7 @@ def sessions_table(spark: SparkSession, output: str) -> StoredTable:
     """Ordering sessions. Those of one name and round are replaced together, since they can merge."""
     schema = """round_id bigint, nome string, session_start timestamp_ntz, session_end timestamp_ntz,
         n_responses bigint, first_response_id bigint"""
-    return StoredTable(spark, f"{output}/order_sessions", schema, key=CUSTOMER_KEY)
+    return StoredTable(spark, f"{output}/order_sessions", schema, key=CUSTOMER_KEY, bucket_by="round_id")
 
 
 def track_sessions(responses: DataFrame, output: str, gap: timedelta = SESSION_GAP) -> DataStreamWriter:

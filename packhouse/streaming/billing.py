@@ -45,7 +45,7 @@ def product_totals_table(spark: SparkSession, output: str) -> StoredTable:
     """What each round has ordered so far of each product."""
     schema = """round_id bigint, produto string, medida string, preco decimal(12,2), n_lines bigint,
         qt decimal(22,1), total decimal(35,3)"""
-    return StoredTable(spark, f"{output}/live_product_totals", schema, key=PRODUCT_KEY)
+    return StoredTable(spark, f"{output}/live_product_totals", schema, key=PRODUCT_KEY, bucket_by="round_id")
 
 
 def track_product_totals(responses: DataFrame, forms: Forms, output: str) -> DataStreamWriter:

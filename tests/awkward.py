@@ -156,10 +156,18 @@ def _exports(chance: random.Random, rounds: list[dict], choice_texts: list[str])
     texts += [(FIRST_ID + 2, text) for text in unsound]
     texts += [(UNKNOWN_ROUND, top), (UNKNOWN_ROUND, '"'), (UNKNOWN_ROUND, "CEP"), (FIRST_ID + 9, f"{top},Figo - R$ 1")]
     texts += [(FIRST_ID + 14, f'\n{top}\r\n\r\n,,,\n""\n \n"""",a\rb," NA ",,,,"1\r\n2",x\r')]
+    texts += [(round_id, damaged) for round_id, text in texts[:15:2] for damaged in _damaged(chance, text)]
     exports = [an_export(-index, *download, hour=chance.randrange(3)) for index, download in enumerate(texts, 1)]
     return exports + chance.choices(exports, k=8)
 
 
+def _damaged(chance: random.Random, text: str) -> list[str]:
+    """A download cut off inside quotes, one with a stray quote, and two with spoilt identity headers."""
+    place = chance.randrange(len(text))
+    spoilt = text.replace("ENDEREÇO", "ENDERE??O").replace("CELULAR", "Celular")
+    return [text[: text.rindex('"')], f'{text[:place]}"{text[place:]}', spoilt, spoilt.replace("BAIRRO", "cep")]
+
+
 def _snapshots(chance: random.Random, form: dict, choice_texts: list[str]) -> list[str]:
     """Successive downloads of one sheet, each with its identity columns in other places."""
     asked = {field: header for field, (layout, header) in LAYOUT_HEADERS.items() if layout == form["layout"]}

@@ -1,6 +1,7 @@
 """Fixtures shared by all tests. ``TEST_DATA_DIR`` names the folder that holds the sample tables."""
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
@@ -20,6 +21,8 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         # A zone with summer time shows up any step that does not keep to wall-clock times.
         "spark.sql.session.timeZone": "America/New_York",
+        # A file system that exists only in this session's Hadoop settings, as a cluster's storage may.
+        "spark.hadoop.fs.viewfs.mounttable.cluster.link./mount": tmp_path_factory.getbasetemp().as_uri(),
     }
     session = build_session("packhouse-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -55,3 +58,9 @@ def awkward_tables(small_tables, tmp_path_factory) -> str:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="session")
+def mounted(tmp_path_factory) -> Callable[[Path | str], str]:
+    """A temporary path's other name, which only Spark can open."""
+    return lambda path: f"viewfs://cluster/mount/{Path(path).relative_to(tmp_path_factory.getbasetemp())}"

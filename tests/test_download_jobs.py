@@ -1,10 +1,13 @@
 """Jobs on downloads, run again and again on one output as downloads arrive, and stopped half-way."""
 
+import re
 from pathlib import Path
 
 import pytest
 
-from packhouse.jobs import change_merge, consolidation, intake, publishing, round_reports
+from packhouse import form
+from packhouse.cli import main
+from packhouse.jobs import change_merge, consolidation, intake, publishing, recovery, round_reports
 from packhouse.operators import downloads
 from packhouse.sources.tables import WIDE_SCHEMA
 from tests.builders import (
@@ -12,14 +15,16 @@ from tests.builders import (
     a_response,
     a_round,
     a_sheet,
+    add_to_tables,
     an_export,
     book_of,
+    csv_of,
     exports_of,
     frame,
     responses_of,
     rounds_of,
 )
-from tests.comparing import joined_parts, rows_of
+from tests.comparing import joined_parts, plan_of, rows_of
 from tests.stopping import stopped_at
 
 FIRST = an_export(1, 1, a_sheet(["Ana", "1", ""], ["Bia", "", "2"]), hour=5)
@@ -49,6 +54,88 @@ def test_staging_keeps_the_newest_valid_download_of_each_round(spark, rounds, ou
     assert rows_of(intake.read_quarantine(spark, output)) == [(4, 1, "malformed", None, '"cut off')]
 
 
+def test_one_rounds_snapshot_is_read_and_compacted_within_its_bucket(spark, output):
+    rounds = rounds_of(spark, a_round(1), a_round(300), a_round(70_000))
+    others = [{**OTHER_ROUND, "export_id": round_id, "round_id": round_id} for round_id in (300, 70_000)]
+    for exports in ([FIRST, FIRST, *others], [NEWER]):
+        intake.stage_rounds(exports_of(spark, *exports), rounds, output)
+    cells = intake.read_snapshots(rounds.where("round_id = 300"), output)
+    assert rows_of(cells, "round_id", "nome", "resp") == [(300, "Davi", "4"), (300, "Davi", None)]
+    filters = re.findall("PartitionFilters: .*", plan_of(cells))
+    assert filters and all(re.search(r"_bucket#\d+L = 256", pushed) for pushed in filters)
+
+    table = intake.staged_cells_table(spark, output)
+    table.compact()
+    intake.stage_rounds(exports_of(spark, {**FIRST, "export_id": 9, "round_id": 300}), rounds, output)
+    table.compact()
+    assert [folder.name for folder in Path(table.path).glob("version=5/*/_bucket=*")] == ["_bucket=256"]
+    described = rows_of(intake.describe_snapshots(spark, output), "round_id", "export_id", "n_cells")
+    assert described == [(1, 2, 4), (300, 9, 4), (70_000, 70_000, 2)]
+
+
+def test_an_edited_price_rebuilds_only_basket_rounds_and_a_stop_mixes_no_prices(spark, tmp_path, output, capsys):
+    basket_sheet = csv_of([[*form.IDENTITY_HEADERS.values(), "CESTAS PRONTAS"], ["", "Eva", *[""] * 6, "PEQUENA"]])
+    folder = add_to_tables(
+        tmp_path / "tables",
+        form_rounds=[a_round(1), a_round(2, layout="basket")],
+        basket_options=[("cesta_pequena", 1, "PEQUENA")],
+        form_exports=[FIRST, an_export(2, 2, basket_sheet)],
+    )
+
+    def refresh(price: str) -> int:
+        main(["refresh", folder, output, "--price", "cesta_pequena", price])
+        return int(re.search(r"of (\d+) rounds", capsys.readouterr().out)[1])
+
+    def printed_amounts() -> set[str]:
+        folders = (publishing.find_report(spark, output, 2, f"Feira ({report})") for report in form.REPORTS)
+        return set(re.findall(r"R\$ ([\d,]+)", "".join(map(joined_parts, folders))))
+
+    assert refresh("70,65") == 2
+    with stopped_at("index"):
+        refresh("74,90")
+    assert printed_amounts() == {"70,65"}
+    assert (refresh("74,90"), refresh("74.9"), printed_amounts()) == (1, 0, {"74,90"})
+    assert rows_of(round_reports.describe_reports(spark, output), "round_id", "built_in_run") == [(1, 1), (2, 2)]
+
+
+def test_reports_of_both_widths_come_from_one_write_and_are_read_back_in_order(spark_at_scale, output):
+    names = ["#1", 'Zé "Z", o\\', "Duas\r\nLinhas", "Retorno\rSó", None, *(f"Nº {number}" for number in range(40))]
+    responses = [a_response(number, name, ["1", "uma"]) for number, name in enumerate(names)]
+    records = publishing.publish(book_of(spark_at_scale, [a_round(1)], responses), output)
+    parts = list(Path(output, "reports").rglob("part-*"))
+    assert len(parts) > 5 and len({re.search(r"part-\d+-([\w-]{36})", part.name)[1] for part in parts}) == 1
+    stored = publishing.read_published(publishing.index_table(spark_at_scale, output).read(), output)
+    assert rows_of(stored) == rows_of(publishing.as_written(records))
+
+
+def test_recovered_orders_are_missed_until_a_valid_download_holds_them(spark, rounds, output):
+    # These downloads are damaged on purpose.
+    cut_off = an_export(10, 1, a_sheet(["Ana", "1", ""], ["Caio", "1", "1"]) + ',Lia,"Rua\r\n,Rui', hour=6)
+    renamed = an_export(11, 2, a_sheet(["Gil", "", "2"]).replace("ENDEREÇO", "Endere??o"))
+    lacking = an_export(12, 2, a_sheet(["Ivo", "1", ""]).replace("CEP", "Código postal"))
+    doubled = an_export(13, 2, a_sheet(["Ivo", "1", ""]).replace("CEP", "CEP,CEP"))
+    no_rows = an_export(14, 2, a_sheet() + 'stray"quote')
+
+    def recover(*more):
+        exports = exports_of(spark, FIRST, BROKEN, cut_off, cut_off, renamed, lacking, doubled, no_rows, *more)
+        recovery.recover_orders(exports, rounds, output)
+        return rows_of(recovery.orders_table(spark, output).read(), "nome", "missed", "answers", "headers")
+
+    assert recover() == [
+        ("Ana", False, ["1", None], HEADERS),
+        ("Caio", True, ["1", "1"], HEADERS),
+        ("Gil", True, [None, "2"], HEADERS),
+    ]
+    assert [row[:2] for row in recover(NEWER)] == [("Ana", True), ("Caio", False), ("Gil", True)]
+    assert rows_of(recovery.unrecovered_table(spark, output).read()) == [
+        (4, 1, "malformed", "empty", None),
+        (12, 2, "missing_header", "missing_header", "CEP"),
+        (13, 2, "repeated_header", "repeated_header", "CEP"),
+        (14, 2, "malformed", "no_submission", None),
+    ]
+    assert not intake.staged_cells_table(spark, output).exists()
+
+
 def test_refreshing_rebuilds_only_changed_rounds_and_survives_a_stop(spark, rounds, output):
     def refresh(run_no, *exports):
         round_reports.refresh_reports(exports_of(spark, FIRST, OTHER_ROUND, *exports), rounds, (), output, run_no)

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from packhouse.functions import addresses, cells, contacts, csv_text, formatting, quantities
-from packhouse.operators import catalog
+from packhouse.operators import catalog, pricing
 from tests.builders import a_round, csv_of, frame, rounds_of
 from tests.comparing import rows_of
 
@@ -122,3 +122,16 @@ def test_csv_splitting_agrees_with_the_standard_library(spark):
 def test_stray_quotes_are_malformed(spark):
     broken = ['a,"b', 'a,b"', '"a"b', 'a"b"', ' "a"', '"a" ,b', '"a""']
     assert_maps(spark, csv_text.is_well_formed, {**dict.fromkeys(broken, False), '"a""",""\r\n': True, "": True})
+
+
+def test_a_broken_file_is_intact_up_to_the_record_where_its_fault_begins(spark):
+    sound = 'a,"b\nc"\r\n\nd\re\n'
+    examples = {sound + rest: sound for rest in ("", 'f,"g\nh', 'f"\ng', '"f"g\nh', '"f"\r', '"f\n",g"\nh')}
+    long_file = '"a",b\n' * 50_000
+    assert_maps(spark, csv_text.intact_records, {**examples, '"': "", "a,b": "a,b", f'{long_file}"': long_file})
+
+
+def test_any_column_can_be_split_into_its_choices(spark):
+    rows = frame(spark, "id int, item string", [(1, "Caju | Umbu | "), (2, "a, b"), (3, None)])
+    choices = rows_of(pricing.explode_choices(rows, "item", " | "), "id", "choice_no", "choice")
+    assert choices == [(1, 1, "Caju"), (1, 2, "Umbu"), (1, 3, ""), (2, 1, "a, b"), (3, None, None)]

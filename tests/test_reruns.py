@@ -19,6 +19,9 @@ RERUNS = {
     "merge_export_changes": {},
     "customer_directory": {"batches": 4},
     "scan_exports": {},
+    "scan_responses": {},
+    "wide_round_reports": {},
+    "recover_rejected_orders": {},
     "stage_rounds": {},
     "purchase_facts": {},
     "unpriced_lines": {},
@@ -34,6 +37,7 @@ EARLIER = {
         an_export(1, 1, a_sheet(["Ana", "1", ""]), 1),
         an_export(2, 1, a_sheet(["Ana", "2", ""]), 9),
         an_export(5, 2, a_sheet(["Eva", "3", ""]), 3),
+        an_export(6, 2, a_sheet(["Eva", "3", ""], ["Gil", "1", ""]) + '"cut off', 4),
     ],
 }
 # The round of an earlier response and download, a new customer, a second order, and downloads older than earlier ones.

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import shutil
 from collections import defaultdict
 from datetime import date
 from decimal import Decimal
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from packhouse import form
+from packhouse.cli import main
 from packhouse.jobs import consolidation, erasure, handover, history
 from packhouse.plans import downloads, logistics
 from packhouse.sources import folders
@@ -92,6 +94,28 @@ def test_versions_of_earlier_runs_are_named_and_not_deleted(spark, lapsing, outp
     assert table.read().where("erased").count() == 3
 
 
+def test_the_erase_command_fails_until_no_file_holds_the_details(spark, lapsing, output, monkeypatch):
+    def erase_in_a_new_run():
+        monkeypatch.setattr(folders, "_made_in_this_run", set())
+        main(["erase", lapsing, output, "--cutoff", "2024-06-01"])
+
+    downloads.consolidate_rounds(spark, lapsing, output)
+    with pytest.raises(SystemExit, match="not finished") as unfinished:
+        erase_in_a_new_run()
+    for folder in str(unfinished.value).splitlines()[1:]:
+        shutil.rmtree(folder)
+    erase_in_a_new_run()
+    assert stored_postcodes(output) == {"cep 0", "cep 3", "cep 4"}
+
+
+def test_a_reload_restores_no_erased_cell_even_if_rows_move_or_a_customer_returns(spark, lapsing, output):
+    downloads.erase_lapsed_customers(spark, lapsing, output)
+    ahead_in_an_old_round = a_response(-1, "Gil", round_id=3, cep="cep 6")
+    add_to_tables(Path(lapsing), form_responses=[ahead_in_an_old_round, a_response(7, "Bia", round_id=2, cep="cep 7")])
+    assert downloads.consolidate_rounds(spark, lapsing, output).count() == 8
+    assert stored_postcodes(output) == {"cep 0", "cep 3", "cep 4", "cep 7"}
+
+
 def test_settings_add_drop_and_change_bills(spark, tmp_path):
     basket_sheet = csv_of([[*form.IDENTITY_HEADERS.values(), "CESTAS PRONTAS"], ["", "Eva", *[""] * 6, "PEQUENA"]])
     folder = add_to_tables(
