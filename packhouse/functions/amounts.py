@@ -148,8 +148,9 @@ def stated_amount(terms: Column) -> Column:
         alternative = F.lit(alternative).cast("double")
         return F.struct(amount.alias("amount"), alternative.alias("alternative"), either.alias("measure"))
 
-    counts_packs = one.isNull() | (~one["dimension"].isin(MASS, VOLUME) & (one["size"] == 1))
-    adds_up = (ratio > 1) | (terms["ends_in_fraction"] & (ratio == 1) & (first % 1 == 0))
+    is_whole = first % 1 == 0
+    counts_packs = is_whole & (one.isNull() | (~one["dimension"].isin(MASS, VOLUME) & (one["size"] == 1)))
+    adds_up = (ratio > 1) | (is_whole & terms["ends_in_fraction"] & (ratio == 1))
     return (
         F.when(first.isNull(), None)
         .when(second.isNull(), reading(first))
