@@ -25,7 +25,8 @@ from packhouse.llm import (
     toxicity,
     vector_codes,
 )
-from packhouse.llm.frames import only_ids, stored
+from packhouse.llm.frames import stored
+from packhouse.llm.sampling import draw_labels
 from packhouse.llm.text_dedup import Similarity, group_near_duplicates
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -136,9 +137,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def judge_against_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Apply the quality rules, trusting those of the documents that are labelled with quality 1."""
-    trusted = only_ids(docs.select("doc_id", "text"), "doc_id", labels.where("quality = 1").select("doc_id"))
+def judge_against_labels(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> DataFrame:
+    """Apply the quality rules, trusting at most ``max_examples`` of the documents that are labelled with quality 1.
+
+    Only the ids of these are broadcast, so no text is shuffled at any size. The raw side counts every document.
+    """
+    good, _ = draw_labels(labels.where("quality = 1"), max_rows=max_examples, id_col="doc_id", label_col="quality")
+    trusted = docs.select("doc_id", "text").join(F.broadcast(good), F.col("doc_id") == F.col("id"), "left_semi")
     return quality.judge_quality(docs, quality.fit_log_ratios(trusted, docs))
 
 

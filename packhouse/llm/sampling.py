@@ -26,15 +26,22 @@ def labelled_sample(
     The ids are drawn first, so only the sample's texts are shuffled. The draw does not depend on partitioning.
     Null ids and null labels are skipped, and an id with several texts counts once, with the greatest of them.
     """
+    drawn, counts = draw_labels(labels, max_rows=max_rows, id_col=id_col, label_col=label_col)
+    texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text")).join(F.broadcast(drawn), "id")
+    return LabelledSample(checkpoint(texts.groupBy("draw", "label").agg(F.max("text").alias("text"))), counts)
+
+
+def draw_labels(
+    labels: DataFrame, *, max_rows: int, id_col: str, label_col: str
+) -> tuple[DataFrame, Mapping[Hashable, int]]:
+    """The at most ``max_rows`` rows of ``id, label, draw`` behind a `labelled_sample`, and the counts of all labels."""
     labelled = labels.select(column(id_col).alias("id"), column(label_col).alias("label")).dropna()
     commonest = labelled.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_rows)
     counts = dict(commonest.collect())
     rates = [F.lit(value) for label, quota in _quotas(counts, max_rows) for value in (label, quota / counts[label])]
     rate = F.create_map(*rates)[F.col("label")] if rates else F.lit(1.0)
     draws = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("id"), 11) / 2.0**53 / rate)
-    drawn = draws.where("draw < 1").distinct().orderBy("draw", "label").limit(max_rows)
-    texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text")).join(F.broadcast(drawn), "id")
-    return LabelledSample(checkpoint(texts.groupBy("draw", "label").agg(F.max("text").alias("text"))), counts)
+    return draws.where("draw < 1").distinct().orderBy("draw", "label").limit(max_rows), counts
 
 
 def _quotas(counts: Mapping[Hashable, int], room: float) -> list[tuple[Hashable, float]]:

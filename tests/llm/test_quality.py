@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from packhouse.llm import queries
+from packhouse.llm import quality, queries
 from packhouse.llm.quality import fit_log_ratios, judge_quality
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, plan_of, prose, table_rows
 
@@ -56,6 +56,15 @@ def test_unseen_prose_stays_and_junk_goes_at_any_length(spark):
     assert [judged[doc_id].kept for doc_id in sorted(judged)] == [True] * len(clean) + [False] * len(junk)
 
 
+def test_the_trusted_sample_is_bounded_and_found_without_shuffling_a_text(spark_at_scale, monkeypatch):
+    docs, fitted = spark_at_scale.range(3_000).selectExpr("id AS doc_id", "string(id) AS text"), []
+    monkeypatch.setattr(quality, "fit_log_ratios", lambda *frames: fitted.extend(frames) or NEUTRAL)
+    queries.judge_against_labels(docs, docs.selectExpr("doc_id", "doc_id % 2 AS quality"), max_examples=200)
+    trusted, corpus = fitted
+    assert 150 < trusted.count() == trusted.where("doc_id % 2 = 1").count() <= 200 and corpus.count() == 3_000
+    assert "BroadcastHashJoin" in plan_of(trusted) and "SortMergeJoin" not in plan_of(trusted)
+
+
 def test_the_ratio_of_a_hand_worked_corpus(spark):
     corpus = documents(spark, ["a", "a", "a", "b"])
     ratios = fit_log_ratios(corpus.where("doc_id < 2"), corpus, smoothing=1.0)
