@@ -20,10 +20,9 @@ _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW_BATCH_BYTES = 4 << 20
 # So much text is worked on at once that NumPy's temporary arrays still fit a processor cache.
 _SLICE_BYTES = 256 << 10
-# Up to this many ids are broadcast as they are. More are summed up in a filter of at most as many 64-bit words.
-MAX_BROADCAST_IDS = 1 << 20
-# With more ids than this to a word, the filter lets most documents through and no longer pays for its scan.
-_IDS_PER_WORD = 48
+# The 64-bit words of the filter that sums up a set of ids. Of other ids it lets through about 1 in 170 for two million
+# ids, 1 in 6 for sixteen million, and nearly all for hundreds of millions.
+FILTER_WORDS = 1 << 20
 
 
 def column(name: str) -> Column:
@@ -104,7 +103,11 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def only_ids(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in the one-column frame ``ids``, found with as little shuffling of texts as can be."""
+    """The documents whose id is in the one-column frame ``ids``.
+
+    The plan is the same for any number of ids: a filter of bounded size is broadcast, and only the documents that pass
+    it are shuffled, to be confirmed by a merge join.
+    """
     return _split_by_ids(docs, id_col, ids)[0]
 
 
@@ -114,16 +117,11 @@ def without_ids(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
 
 
 def _split_by_ids(docs: DataFrame, id_col: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Few ids are broadcast. For more, only documents that pass a filter of them are shuffled, unless it is full."""
     key = f"_{uuid.uuid4().hex}"
-    ids = ids.select(column(ids.columns[0]).cast(docs.schema[id_col].dataType).alias(key)).distinct()
-    same_id = column(id_col) == F.col(key)
-    n_ids = ids.count()
-    sized = ids.hint("broadcast" if n_ids <= MAX_BROADCAST_IDS else "merge")
-    if not MAX_BROADCAST_IDS < n_ids <= _IDS_PER_WORD * MAX_BROADCAST_IDS:
-        return docs.join(sized, same_id, "left_semi"), docs.join(sized, same_id, "left_anti")
+    ids = ids.select(column(ids.columns[0]).cast(docs.schema[id_col].dataType).alias(key))
+    same_id, exact = column(id_col) == F.col(key), ids.distinct().hint("merge")
     possible, others = _screen(docs, id_col, ids)
-    return possible.join(sized, same_id, "left_semi"), others.union(possible.join(sized, same_id, "left_anti"))
+    return possible.join(exact, same_id, "left_semi"), others.union(possible.join(exact, same_id, "left_anti"))
 
 
 def _screen(docs: DataFrame, id_col: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -131,7 +129,7 @@ def _screen(docs: DataFrame, id_col: str, ids: DataFrame) -> tuple[DataFrame, Da
     key, word, bits = ids.columns[0], f"_{uuid.uuid4().hex}", f"_{uuid.uuid4().hex}"
 
     def word_of(value: Column) -> Column:
-        return F.pmod(F.xxhash64(value), F.lit(MAX_BROADCAST_IDS))
+        return F.pmod(F.xxhash64(value), F.lit(FILTER_WORDS))
 
     def bits_of(value: Column) -> Column:
         places = (F.shiftrightunsigned(F.xxhash64(value), shift).cast("int") for shift in (52, 58))

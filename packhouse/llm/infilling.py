@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.llm.array_functions import let
-from packhouse.llm.frames import column, prepare_workers, text_of, with_fields
+from packhouse.llm.frames import prepare_workers, text_of, with_fields
 
 PLAIN, PSM, SPM = "plain", "psm", "spm"
 

@@ -52,9 +52,9 @@ def test_every_active_row_faces_every_row_in_exactly_one_small_tile(spark):
     assert max(len(right) for *_, right in sides) < 50
 
 
-@pytest.mark.parametrize("max_broadcast_ids", [1_000, 10_000, 1_000_000])
-def test_id_filters_are_exact_and_keep_repeated_and_null_ids(spark_at_scale, max_broadcast_ids, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", max_broadcast_ids)
+@pytest.mark.parametrize("filter_words", [1_000, 10_000, 1_000_000])
+def test_id_filters_are_exact_and_keep_repeated_and_null_ids(spark_at_scale, filter_words, monkeypatch):
+    monkeypatch.setattr(frames, "FILTER_WORDS", filter_words)
     docs = documents(spark_at_scale, "abc", [None, 3, 4]).drop("text").union(spark_at_scale.range(200_000))
     ids = spark_at_scale.range(0, 300_000, 2).select(F.col("id").cast("int"))
     summary = (F.count("*"), F.sum(F.col("doc_id") % 2))
