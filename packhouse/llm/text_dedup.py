@@ -73,11 +73,12 @@ def group_near_duplicates(
 
     classes = distinct_sets.join(roots, "id", "left").select("fingerprint", F.coalesce("root", "id").alias("root"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("root", "id"))
-    return attach(sketched, classes, ["fingerprint"], "left").select(
+    rows = attach(sketched, classes, ["fingerprint"], "left").select("id", "size", component.alias("component"))
+    return _unite_shared_ids(checkpoint(rows)).select(
         F.col("id").alias(id_col),
         F.col("size").alias("n_shingles"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("id")).alias("kept"),
+        "component_id",
+        F.col("component_id").eqNullSafe(F.col("id")).alias("kept"),
     )
 
 
@@ -109,6 +110,13 @@ def _full_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_texts(texts, "text", shingle, "shingles array<long>").drop("text")
 
 
+def _unite_shared_ids(rows: DataFrame) -> DataFrame:
+    """Add the ``component_id`` that is left once the components of an id's several texts have become one."""
+    ends = rows.groupBy("id").agg(F.min("component").alias("lowest"), F.max("component").alias("highest"))
+    links = attach(rows, ends.where("lowest != highest"), ["id"]).select("component", "lowest")
+    return with_component(rows, "component", links, "component_id")
+
+
 def _follow_leaders(distinct_sets: DataFrame) -> DataFrame:
     """Distinct rows of ``id, leader``. A bucket's leader is the member whose own buckets are fullest in total."""
     members = distinct_sets.select("id", F.explode("buckets").alias("bucket"))

@@ -85,5 +85,12 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     ]
 
 
+def test_rows_that_share_an_id_are_one_node(spark):
+    first, second = prose(1, 50), prose(2, 50)
+    docs = documents(spark, [first, second, first, second, "", prose(3, 50)], [1, 2, 5, 5, 5, 6])
+    groups = group_near_duplicates(docs).select("doc_id", "component_id", "kept")
+    assert sorted(groups.collect()) == [(1, 1, True), (2, 1, False), *[(5, 1, False)] * 3, (6, 6, True)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert group_near_duplicates(documents(spark, [])).isEmpty()
