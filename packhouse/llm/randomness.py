@@ -4,11 +4,16 @@ A token's encoding is the smallest alphabet that holds it. Three statistics are
 drawn from that alphabet evenly and independently: chi-squared uniformity, the number of runs of one character class,
 and the serial correlation of neighbouring symbols. In names, paths and words they grow with the root of the length.
 So the hypothesis to reject is "this is ordinary text", and a short token cannot reject it as firmly as a long one.
+
+Tokens of letters alone are mostly words, and have no digits to give them away. In one case their classes are vowels and
+consonants, and their uniformity is also tested over the pooled common and rare letters.
 """
 
+import math
 import re
 import string
 from collections import Counter
+from statistics import fmean, pvariance
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,26 +24,36 @@ from packhouse.llm.array_functions import let, total
 ENCODINGS = (
     ("base16", string.digits + "abcdef"),
     ("base16", string.digits + "ABCDEF"),
+    ("base26", string.ascii_lowercase),
+    ("base26", string.ascii_uppercase),
     ("base32", "234567" + string.ascii_uppercase),
     ("base36", string.digits + string.ascii_uppercase),
     ("base36", string.digits + string.ascii_lowercase),
+    ("base52", string.ascii_uppercase + string.ascii_lowercase),
     ("base62", string.digits + string.ascii_uppercase + string.ascii_lowercase),
     ("base64", string.digits + string.ascii_uppercase + string.ascii_lowercase + "+/"),
     ("base64url", string.digits + string.ascii_uppercase + string.ascii_lowercase + "-_"),
 )
 # No usual encoding has the signs of both kinds of base64, but a generated password may.
 _MIXED = ("mixed", string.digits + string.ascii_uppercase + string.ascii_lowercase + "+/-_")
+_ONE_CASE, _LETTERS_ONLY = "base26", ("base26", "base52")
 
+# The vowels, and the letters that languages in the Latin script use most and least.
+_VOWELS, _COMMON_LETTERS, _RARE_LETTERS = "aeiou", "aeinorst", "fjkqvwxyz"
 _CLASS_RUN = "[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+"
+_SOUND_RUN = f"(?i)[{_VOWELS}]+|[^{_VOWELS}]+"
 
 
 def infer_encoding(token: Column) -> Column:
-    """The ``name`` and ``alphabet`` of the token's encoding, with what the runs test needs, or null if it has none."""
+    """The ``name`` and ``alphabet`` of the token's encoding, with what the tests need, or null if it has none."""
     choices = []
     for name, alphabet in (*ENCODINGS, _MIXED):
-        classes = Counter((symbol.isdigit(), symbol.isupper(), symbol.islower()) for symbol in alphabet).values()
+        kinds = ((s.isdigit(), s.isupper(), s.islower(), name == _ONE_CASE and s.lower() in _VOWELS) for s in alphabet)
+        classes = Counter(kinds).values()
         two_alike, three_alike = (sum((size / len(alphabet)) ** n for size in classes) for n in (2, 3))
+        leanings = [(symbol in _COMMON_LETTERS) - (symbol in _RARE_LETTERS) for symbol in alphabet.lower()]
         facts = {"name": name, "alphabet": alphabet, "two_alike": two_alike, "three_alike": three_alike}
+        facts |= {"leaning": fmean(leanings), "leaning_variance": float(pvariance(leanings))}
         encoding = F.struct(*(F.lit(value).alias(fact) for fact, value in facts.items()))
         choices.append(F.when(token.rlike(rf"\A[{re.escape(alphabet)}]+\z"), encoding))
     return F.coalesce(*choices)
@@ -52,10 +67,18 @@ def uniformity_score(token: Column, encoding: Column) -> Column:
     return (k * squares / n - n - (k - 1)) / F.sqrt(2 * (k - 1) * (1 - 1 / n))
 
 
+def common_letters_score(token: Column, encoding: Column) -> Column:
+    """The part of chi-squared, with one degree of freedom, by which common letters outnumber rare ones."""
+    n = F.length(token)
+    common, rare = (F.regexp_count(token, F.lit(f"(?i)[{pool}]")) for pool in (_COMMON_LETTERS, _RARE_LETTERS))
+    return (common - rare - n * encoding["leaning"]) / F.sqrt(n * encoding["leaning_variance"])
+
+
 def runs_score(token: Column, encoding: Column) -> Column:
-    """The standardised number of changes between digits, capitals, small letters and signs."""
+    """The standardised number of changes between digits, capitals, small letters and signs, or vowels and others."""
     n, two, three = F.length(token), encoding["two_alike"], encoding["three_alike"]
-    changes = F.regexp_count(token, F.lit(_CLASS_RUN)) - 1
+    by_sound, by_class = (F.regexp_count(token, F.lit(run)) for run in (_SOUND_RUN, _CLASS_RUN))
+    changes = F.when(encoding["name"] == _ONE_CASE, by_sound).otherwise(by_class) - 1
     return (changes - (n - 1) * (1 - two)) / F.sqrt((n - 1) * two * (1 - two) + 2.0 * (n - 2) * (three - two**2))
 
 
@@ -74,22 +97,34 @@ def serial_score(token: Column, encoding: Column, lag: int = 1) -> Column:
 def ordinary_text_p_value(token: Column, encoding: Column, min_effect: float) -> Column:
     """How likely a token would pass the battery this well, if it departed from chance as ordinary text does.
 
-    Ordinary text uses its symbols unevenly, changes class too seldom, or has correlated neighbours. It is taken to lie
-    at least ``min_effect`` times the root of its length from the origin in these directions. The normal distribution
-    function is approximated as by Page (1977).
+    Ordinary text uses its symbols unevenly, changes class too seldom or between vowel and consonant too often, or has
+    correlated neighbours. It is taken to lie at least ``min_effect`` times the root of its length from the origin in
+    these directions.
     """
-    uneven = F.greatest(uniformity_score(token, encoding), F.lit(0.0))
-    sluggish = F.least(runs_score(token, encoding), F.lit(0.0))
+    name, zero = encoding["name"], F.lit(0.0)
+    uneven = F.greatest(uniformity_score(token, encoding), zero)
+    wordy = F.greatest(F.when(name.isin(*_LETTERS_ONLY), common_letters_score(token, encoding)), zero)
+    patterned = F.greatest(runs_score(token, encoding) * F.when(name == _ONE_CASE, 1).otherwise(-1), zero)
     correlated = F.greatest(*(F.abs(serial_score(token, encoding, lag)) for lag in (1, 2)))
-    departure = F.sqrt(uneven**2 + sluggish**2 + correlated**2)
+    departure = F.sqrt(uneven**2 + wordy**2 + patterned**2 + correlated**2)
     shortfall = departure - min_effect * F.sqrt(F.length(token))
-    return let(shortfall, lambda z: 1 / (1 + F.exp(-1.5976 * z - 0.070566 * z**3)))
+    return let(shortfall, lambda z: 1 / (1 + F.exp(-_normal_logit(z))))
+
 
+def least_p_value(length: int, min_effect: float) -> float:
+    """The `ordinary_text_p_value` of a token of this length that departs from chance in nothing."""
+    return 1 / (1 + math.exp(-_normal_logit(-min_effect * math.sqrt(length))))
 
-def discovery_threshold(p_values: Column, false_discovery_rate: float) -> Column:
+
+def discovery_threshold(p_values: Column, false_discovery_rate: Column | float) -> Column:
     """The largest p-value that the Benjamini-Hochberg procedure accepts, or null if it accepts none."""
 
     def largest(rising: Column) -> Column:
         return F.array_max(F.filter(rising, lambda p, at: p * F.size(rising) <= false_discovery_rate * (at + 1)))
 
     return let(F.sort_array(p_values), largest)
+
+
+def _normal_logit(z: Column | float) -> Column | float:
+    """The log odds of the normal distribution function, as approximated by Page (1977)."""
+    return 1.5976 * z + 0.070566 * z**3

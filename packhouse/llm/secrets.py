@@ -1,10 +1,11 @@
 """Finding and removing secrets in documents, in Spark SQL functions alone and without a shuffle.
 
-Three base patterns find secrets by their form. Besides these, every long token goes through a battery of randomness
-tests, and the false-discovery rate among a document's tests is controlled. A token that fits no single encoding, such
-as a key in a URL or after a prefix, is tested by its longest runs of base64 and of base64url. So is a long path.
+Three base patterns find secrets by their form. Besides these, tokens go through a battery of randomness tests, and the
+false-discovery rate among a document's tokens is controlled. A token is read whole and by its runs between separators,
+each in its own encoding, so a key in a URL or after a prefix is found as surely as a bare one.
 """
 
+import itertools
 import operator
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.llm import randomness
-from packhouse.llm.array_functions import let, running
+from packhouse.llm.array_functions import let, running, total
 from packhouse.llm.frames import column, text_of, with_fields
 
 # The base kinds, in the order in which spans with one start are listed.
@@ -27,25 +28,45 @@ _MIN_ASSIGNED_CHARS = 8
 _KINDS = (*BASE_PATTERNS, RANDOM)
 _TOKEN_CHAR = "[A-Za-z0-9+/_-]"
 _ENCODED_CHARS = ("[A-Za-z0-9+/]", "[A-Za-z0-9_-]")
-# Numbers, and words in one case or with a capital in front, are not keys however evenly they are spelt.
+_ALPHANUMERIC = "[A-Za-z0-9]"
+# What may surround a key without being part of it: numbers, and words in one case or with a capital in front.
 _PLAIN = r"\A(?:[^A-Za-z]*|[^0-9a-z]*|[A-Z]?[^0-9A-Z]*)\z"
 
 
 @dataclass(frozen=True)
 class Battery:
-    """Which tokens are tested, how far from chance ordinary text is taken to be, and the tolerated share of errors."""
+    """How far from chance ordinary text is taken to be, the tolerated share of errors, and the usual length of keys.
+
+    Ordinary tokens grow commoner as they get shorter, so each character below ``key_chars`` halves a test's weight in
+    the procedure of Genovese et al., "False Discovery Control with p-Value Weighting" (2006).
+    """
 
-    min_chars: int = 20
     min_effect: float = 0.85
     false_discovery_rate: float = 0.05
+    key_chars: int = 20
+
+    def weight(self, length: Column) -> Column:
+        """The weight of a test on so many characters."""
+        return F.pow(2.0, F.least(length - self.key_chars, F.lit(0)))
+
+    @property
+    def min_chars(self) -> int:
+        """The least length at which a flawless token would be found. Testing shorter ones could discover nothing."""
+
+        def can_be_found(length: int) -> bool:
+            weight = 2.0 ** min(length - self.key_chars, 0)
+            return randomness.least_p_value(length, self.min_effect) <= weight * self.false_discovery_rate
+
+        return next(filter(can_be_found, itertools.count(3)))
 
 
 def find_secrets(docs: DataFrame, battery: Battery = Battery(), *, text_col: str = "text") -> DataFrame:
     """Add the ``secrets`` of each whole text: their ``kind``, ``start`` and exclusive ``end`` in code points from 0.
 
     Spans are ordered by start and then by kind. Those of one kind never overlap. A token that lies inside a base span
-    is not reported again as `RANDOM`. A null or empty text has none. Each row is scanned alone, so repeated rows stay
-    and agree, and an empty table stays empty. Other columns are kept, except for an earlier ``secrets``.
+    is not reported again as `RANDOM`, and nor is one without a letter, since ordinary numbers are as random as keys.
+    A null or empty text has none. Each row is scanned alone, so repeated rows stay and agree, and an empty table stays
+    empty. Other columns are kept, except for an earlier ``secrets``.
     """
 
     def public(span: Column) -> Column:
@@ -104,7 +125,7 @@ def _spans(text: Column, battery: Battery, *, in_bytes: bool) -> Column:
         return F.length(F.regexp_extract(span["token"], BASE_PATTERNS["assign"], 2)) >= _MIN_ASSIGNED_CHARS
 
     assigned, *others = (matches(kind, pattern) for kind, pattern in BASE_PATTERNS.items())
-    tokens = _candidates(matches(RANDOM, _long_run(_TOKEN_CHAR, battery)), battery)
+    tokens = F.transform(matches(RANDOM, _long_run(_TOKEN_CHAR, battery)), lambda span: _readings(span, battery))
     spans = F.sort_array(F.concat(F.filter(assigned, long_enough), *others, _united(_discoveries(tokens, battery))))
 
     def without_covered(ordered: Column) -> Column:
@@ -143,31 +164,28 @@ def _long_run(char: str, battery: Battery) -> str:
     return f"(?<!{char}){char}{{{battery.min_chars},}}"
 
 
-def _candidates(tokens: Column, battery: Battery) -> Column:
-    """The tokens, with those that fit no single encoding replaced by their long runs of base64 and of base64url.
+def _readings(span: Column, battery: Battery) -> Column:
+    """The distinct parts of a token that may be a key: its long runs of base64, of base64url and of alphanumerics.
 
-    If more than plain words is left beside the runs, they may be mere parts of a key, so the whole token stays too.
-    A token of one encoding always stays. Its runs are added where the rest is long enough to hide their randomness.
+    A token with the signs of both encodings is no such run. It is read whole too, unless only plain words lie beside
+    the runs of one encoding.
     """
-    kind, patterns = _KINDS.index(RANDOM), [_long_run(char, battery) for char in _ENCODED_CHARS]
+    token, kind = span["token"], _KINDS.index(RANDOM)
+    encoded = [_long_run(char, battery) for char in _ENCODED_CHARS]
 
-    def parts(span: Column) -> Column:
-        token, whole = span["token"], F.array(span)
+    # Tokens are ASCII, so places within them are the same in bytes and in code points.
+    def in_text(run: Column) -> Column:
+        return _span(span["start"] + run["start"], kind, span["start"] + run["end"], run["token"])
 
-        def in_text(run: Column) -> Column:
-            return _span(span["start"] + run["start"], kind, span["start"] + run["end"], run["token"])
+    def distinct(ordered: Column) -> Column:
+        return F.filter(ordered, lambda run, at: ~run.eqNullSafe(F.get(ordered, at - 1)))
 
-        def is_hidden(run: Column) -> Column:
-            return F.octet_length(token) - F.octet_length(run["token"]) >= battery.min_chars
-
-        # Tokens are ASCII, so places within them are the same in bytes and in code points.
-        runs = F.transform(F.concat(*(_locate(token, pattern, kind, in_bytes=True) for pattern in patterns)), in_text)
-        rest_is_plain = operator.or_(*(F.regexp_replace(token, pattern, "").rlike(_PLAIN) for pattern in patterns))
-        is_mixed = token.rlike("[+/]") & token.rlike("[_-]")
-        of_mixed = F.concat(runs, F.filter(whole, lambda _: ~rest_is_plain))
-        return F.when(is_mixed, of_mixed).otherwise(F.concat(whole, F.filter(runs, is_hidden)))
-
-    return F.flatten(F.transform(tokens, parts))
+    found = (_locate(token, pattern, kind, in_bytes=True) for pattern in (*encoded, _long_run(_ALPHANUMERIC, battery)))
+    runs = let(F.sort_array(F.concat(*found)), distinct)
+    rest_is_plain = operator.or_(*(F.regexp_replace(token, pattern, "").rlike(_PLAIN) for pattern in encoded))
+    parts = F.concat(F.transform(runs, in_text), F.filter(F.array(span), lambda _: ~rest_is_plain))
+    readings = F.when(token.rlike(rf"\A{_ALPHANUMERIC}+\z"), F.array(span)).otherwise(parts)
+    return F.filter(readings, lambda reading: reading["token"].rlike("[A-Za-z]"))
 
 
 def _united(spans: Column) -> Column:
@@ -186,16 +204,31 @@ def _united(spans: Column) -> Column:
 
 
 def _discoveries(tokens: Column, battery: Battery) -> Column:
-    """The tokens for which "ordinary text" is rejected, at the battery's false-discovery rate within the document."""
+    """The readings for which "ordinary text" is rejected, at the battery's false-discovery rate within the document.
+
+    A token counts once, by its best reading, so the words before a key cost it nothing. Of a token that is discovered,
+    every reading counts that would be discovered alone, so a key is covered whole even if a part of it does better.
+    """
 
     def tested(span: Column) -> Column:
         def p_value(encoding: Column) -> Column:
             return randomness.ordinary_text_p_value(span["token"], encoding, battery.min_effect)
 
-        return F.struct(span.alias("span"), let(randomness.infer_encoding(span["token"]), p_value).alias("p"))
+        weight = battery.weight(F.length(span["token"]))
+        weighted = let(randomness.infer_encoding(span["token"]), p_value) / weight
+        return F.struct(weighted.alias("p"), weight.alias("weight"), span.alias("span"))
+
+    def threshold(best: Column) -> Column:
+        # Weights are scaled to a mean of 1, but never so that a lone short token would count as a long one.
+        mean_weight = F.greatest(total(best["weight"]), F.lit(1.0)) / F.greatest(F.size(best), F.lit(1))
+        rate = battery.false_discovery_rate / mean_weight
+        return let(rate, lambda scaled: randomness.discovery_threshold(best["p"], scaled))
 
     def accepted(tests: Column) -> Column:
-        threshold = randomness.discovery_threshold(tests["p"], battery.false_discovery_rate)
-        return let(threshold, lambda limit: F.filter(tests, lambda test: test["p"] <= limit))["span"]
+        def up_to(limit: Column) -> Column:
+            discovered = F.filter(tests, lambda own: F.array_min(own["p"]) <= limit)
+            return F.filter(F.flatten(discovered), lambda test: test["p"] <= battery.false_discovery_rate)
+
+        return let(let(F.array_compact(F.transform(tests, lambda own: F.array_min(own))), threshold), up_to)["span"]
 
-    return let(F.transform(F.filter(tokens, lambda span: ~span["token"].rlike(_PLAIN)), tested), accepted)
+    return let(F.transform(tokens, lambda readings: F.transform(readings, tested)), accepted)

@@ -1,16 +1,19 @@
 """Secret scans against plain regular expressions. Every key and password here is made up for the test."""
 
 import hashlib
+import math
 import random
 import re
+import string
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from packhouse.llm import queries, randomness
-from packhouse.llm.secrets import find_secrets, redact_secrets, summarize_secrets
-from tests.llm.corpora import ODD_TEXTS, assert_no_python, by_id, documents, plan_of, table_rows
+from packhouse.llm.secrets import Battery, find_secrets, redact_secrets, summarize_secrets
+from tests.llm.corpora import ODD_TEXTS, assert_no_python, by_id, documents, plan_of, prose, table_rows
 
 PATTERNS = (
     ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
@@ -46,6 +49,41 @@ def plain_search(text):
     return {**counts, "base_sha256": hashlib.sha256(listed.encode()).hexdigest()}
 
 
+def plain_p_value(token):
+    alphabets = [*(alphabet for _, alphabet in randomness.ENCODINGS), randomness.ENCODINGS[-2][1] + "-_"]
+    alphabet = next(alphabet for alphabet in alphabets if set(token) <= set(alphabet))
+    n, k = len(token), len(alphabet)
+    chi_squared = sum((token.count(symbol) - n / k) ** 2 / (n / k) for symbol in alphabet)
+    uneven = (chi_squared - k + 1) / (2 * (k - 1) * (1 - 1 / n)) ** 0.5
+
+    def kind(symbol):
+        return symbol.lower() in "aeiou" if k == 26 else (symbol.isdigit(), symbol.isupper(), symbol.islower())
+
+    two, three = (sum((size / k) ** power for size in Counter(map(kind, alphabet)).values()) for power in (2, 3))
+    surplus = sum(kind(a) != kind(b) for a, b in zip(token, token[1:])) - (n - 1) * (1 - two)
+    patterned = (surplus if k == 26 else -surplus) / ((n - 1) * two * (1 - two) + 2 * (n - 2) * (three - two**2)) ** 0.5
+    places = np.array([alphabet.index(symbol) for symbol in token]) - (k - 1) / 2
+    serial = max(abs(places[lag:] @ places[:-lag]) / np.var(range(k)) / (n - lag) ** 0.5 for lag in (1, 2))
+    own, usual = (np.array([(s in "aeinorst") - (s in "fjkqvwxyz") for s in t.lower()]) for t in (token, alphabet))
+    wordy = alphabet.isalpha() * (own.mean() - usual.mean()) / usual.std() * n**0.5
+    z = min(max(math.hypot(*(max(score, 0) for score in (uneven, patterned, serial, wordy))) - 0.85 * n**0.5, -20), 20)
+    return 1 / (1 + math.exp(-1.5976 * z - 0.070566 * z**3))
+
+
+def plain_battery(text):
+    """The places that random spans cover in a text whose tokens have no signs but underscores."""
+    tokens = []
+    for token in re.finditer(r"(?a)\w{14,}", text):
+        runs = [token, *re.compile("[A-Za-z0-9]{14,}").finditer(text, *token.span())]
+        weighted = [(run, min(2.0 ** (len(run[0]) - 20), 1)) for run in runs if re.search("[A-Za-z]", run[0])]
+        tokens.append([(plain_p_value(run[0]) / weight, weight, run.span()) for run, weight in weighted])
+    best = sorted(min(tests) for tests in tokens if tests)
+    weights = max(sum(weight for _, weight, _ in best), 1)
+    limit = max((p for rank, (p, *_) in enumerate(best, 1) if p * weights <= 0.05 * rank), default=-1)
+    discovered = [test for tests in tokens if tests and min(tests)[0] <= limit for test in tests]
+    return {at for p, _, span in discovered if p <= 0.05 for at in range(*span)}
+
+
 def awkward_texts():
     draw = random.Random(4)
     parts = ["token", "Api_Key", "secret", "toKen", "=", ": ", '"', " ", "😀é", "AKIA", "QRSTUVWX", "0123456789abcdef"]
@@ -114,6 +152,36 @@ def test_keys_in_urls_and_after_prefixes_are_found_once_and_removed(spark, prefi
     assert all(row.text == f"{before[: span.start]}[REDACTED] é" for row, span in covered)
 
 
+def test_keys_of_every_encoding_are_found_as_surely_after_any_prefix_as_bare(spark):
+    # The addresses and keys are made up for the test.
+    prefixes = ["", "sk_live_", "https://example.com/hooks/", "https://example.com/services/accounts/hooks/"]
+    lengths = {"base16": 24, "base26": 40, "base32": 32, "base36": 32}
+    drawn = [keys(dict(randomness.ENCODINGS)[name], length, 100) for name, length in lengths.items()]
+    cases = [(prefix, key) for alike in drawn for prefix in prefixes for key in alike]
+    redacted = by_id(redact_secrets(documents(spark, [prefix + key for prefix, key in cases]), replacement=""))
+    removed = [prefix.startswith(redacted[number].text) for number, (prefix, _) in enumerate(cases)]
+    rates = np.reshape(removed, (len(lengths), len(prefixes), -1)).mean(axis=2)
+    assert rates.min() >= 0.8 and (rates >= rates[:, :1]).all()
+
+
+def test_the_battery_equals_its_plain_version_and_fades_out_with_the_length(spark):
+    draw, alphabets = random.Random(6), [alphabet for _, alphabet in randomness.ENCODINGS if alphabet.isalnum()]
+
+    def token():
+        key = "".join(draw.choices(draw.choice(alphabets), k=draw.randint(10, 36)))
+        word = prose(draw.randrange(999), draw.randint(2, 6), draw.choice(["ka", "sk"])).replace(" ", "")
+        return draw.choice([key, word, f"sk_{key}", f"{word}_{key}_v2", word.title()])
+
+    texts = [" é ".join(token() for _ in range(draw.randint(1, 9))) for _ in range(400)]
+    texts = [text for text in texts if not re.search("[0-9a-f]{32}", text)]
+    short_keys = [key for length in range(13, 21) for key in keys(string.ascii_letters + string.digits, length, 100)]
+    found = by_id(find_secrets(documents(spark, [*short_keys, *texts]).repartition(4)))
+    for row in found.values():
+        assert {at for span in row.secrets for at in range(span.start, span.end)} == plain_battery(row.text), row.text
+    rates = np.reshape([bool(found[number].secrets) for number in range(len(short_keys))], (-1, 100)).mean(axis=1)
+    assert Battery().min_chars == 14 and rates[-1] > 0.75 and np.diff(rates).max() < 0.35
+
+
 def test_mixed_tokens_are_tested_by_their_runs_or_else_whole(spark):
     # The paths and keys are made up for the test.
     password = f"{RANDOM_TOKEN[:10]}+-{RANDOM_TOKEN[10:22]}_/{RANDOM_TOKEN[22:]}"
