@@ -1,17 +1,18 @@
 """Toxicity scores from a sparse logistic regression over hashed word n-grams and skip-grams.
 
 It is trained by FTRL-Proximal, after McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). A feature
-is the presence of a gram, so a few insults weigh as much in a long text as in a short one. Its coordinate is the
-gram's full 64-bit hash: in a smaller space, long harmless texts would collide with the few heavy weights.
+is the presence of a gram, so a few insults weigh as much in a long text as in a short one. Every gram of the examples
+has a coordinate, and only the L1 penalty decides which keep a weight. The examples are stored and streamed past the
+trainer in pieces, so it holds one piece and a table of fixed size, however long the texts are.
 """
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.distributed.checkpoints import checkpoint
@@ -19,27 +20,41 @@ from packhouse.llm.frames import column, map_texts, text_of
 from packhouse.llm.sampling import labelled_sample
 from packhouse.llm.text_arrays import byte_classes, sorted_distinct, tokenize
 
+# Each call goes through the same examples again: the distinct hashes of a text's grams, and its label.
+Examples = Callable[[], Iterable[tuple[np.ndarray, int]]]
+
 _WORD_BYTES = byte_classes(rb"[0-9a-z\x80-\xff]")
 # Single words, neighbours, and words with one between them.
 _GRAM_SHAPES = ((0,), (0, 1), (0, 2))
-# The chi-squared value, with one degree of freedom, that chance exceeds once in a thousand times.
-_MIN_ASSOCIATION = 10.83
+# The examples of about so much text reach the trainer at once.
+_PIECE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The learning rate ``alpha / (beta + root of a coordinate's summed squared gradients)``, and the penalties."""
+    """The learning rate ``alpha / (beta + noise)`` and the L1 penalty ``l1 + l1_per_noise * noise`` of a coordinate.
+
+    Its noise is the root of its summed squared gradients, so a common word needs more evidence than a rare insult. In a
+    ``monotone`` model no weight is negative: harmless words can then never make up for an insult.
+    """
 
-    alpha: float = 1.0
-    beta: float = 0.1
-    l1: float = 1.0
+    alpha: float = 6.0
+    beta: float = 6.0
+    l1: float = 0.1
+    l1_per_noise: float = 4.0
     l2: float = 0.01
-    epochs: int = 8
+    epochs: int = 12
+    monotone: bool = True
+    coordinate_bits: int = 24
+
+    def coordinates(self, grams: np.ndarray) -> np.ndarray:
+        """The coordinate of each hash."""
+        return grams & ((1 << self.coordinate_bits) - 1)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The features whose weight is not zero, in rising order, with these weights."""
+    """The full hashes of the grams whose weight is not zero, in rising order, with these weights."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -58,10 +73,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit the model on at most ``max_examples`` whole documents that ``labels`` marks 0 or 1.
 
-    Equal texts with the same label count once. Spark counts the sample's grams and admits all that go with a label,
-    and the L1 penalty decides which of them keep a weight. The sample is balanced, and the intercept is corrected to
-    the share of toxic labels among distinct texts. Other labels and null ones are ignored. Without examples of both
-    labels, the model is that share alone, smoothed, which for no labels at all is one third.
+    Equal texts with the same label count once. The sample is balanced, and the intercept is corrected to the share of
+    toxic labels among distinct texts. Other labels and null ones are ignored. Without examples of both labels, the
+    model is that share alone, smoothed, which for no labels at all is one third.
     """
     marks = labels.select(column(id_col).alias("id"), column(label_col).try_cast("int").alias("label"))
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
@@ -73,17 +87,11 @@ def train_toxicity(
     if not drawn[0] or not drawn[1]:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), prior)
 
-    features = _admit_features(sample.rows, drawn[1] / drawn.total())
-
-    def locate(batch: list[bytes]) -> dict:
-        return {"coordinates": [_coordinates(grams, features) for grams in _gram_sets(batch)]}
-
-    located = map_texts(sample.rows, "text", locate, "coordinates array<int>").drop("text")
-    examples = located.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
-    rows = [coordinates.values.to_numpy() for coordinates in examples["coordinates"]]
-    weights, intercept = fit_ftrl(rows, examples["label"].to_numpy(), len(features), ftrl)
-    used = weights != 0
-    return ToxicityModel(features[used], weights[used], intercept + prior - math.log(drawn[1] / drawn[0]))
+    examples = _stored_examples(sample.rows)
+    coordinates, weights, intercept = fit_ftrl(examples, ftrl)
+    features = _main_grams(examples, coordinates, ftrl)
+    order = np.argsort(features)
+    return ToxicityModel(features[order], weights[order], intercept + prior - math.log(drawn[1] / drawn[0]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
@@ -96,32 +104,61 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
 
     def score(texts: list[bytes]) -> dict:
         fitted = shared.value
-        margins = [fitted.weights[_coordinates(grams, fitted.features)].sum() for grams in _gram_sets(texts)]
+        margins = [fitted.weights[_find(grams, fitted.features)[1]].sum() for grams in _gram_sets(texts)]
         return {"score": [_sigmoid(margin + fitted.intercept) for margin in margins]}
 
     return map_texts(docs, text_col, score, "score double").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def fit_ftrl(rows: Sequence[np.ndarray], labels: np.ndarray, n_features: int, ftrl: Ftrl) -> tuple[np.ndarray, float]:
-    """The weights and the intercept after FTRL-Proximal has seen the rows, each a set of coordinates, one by one."""
-    pull, squares = np.zeros(n_features + 1), np.zeros(n_features + 1)
-    l1 = np.append(np.full(n_features, ftrl.l1), 0.0)
+def fit_ftrl(examples: Examples, ftrl: Ftrl) -> tuple[np.ndarray, np.ndarray, float]:
+    """The coordinates that have a weight once FTRL-Proximal has seen the examples, these weights, and the intercept."""
+    # Each coordinate's summed gradients less its proximal terms, and its noise. The last row is the intercept's.
+    state = np.zeros(((1 << ftrl.coordinate_bits) + 1, 2), np.float32)
 
-    def weights_at(at: np.ndarray) -> np.ndarray:
-        excess = pull[at] - np.clip(pull[at], -l1[at], l1[at])
-        return -excess / ((ftrl.beta + np.sqrt(squares[at])) / ftrl.alpha + ftrl.l2)
+    def weights_of(pull: np.ndarray, noise: np.ndarray) -> np.ndarray:
+        penalty = ftrl.l1 + ftrl.l1_per_noise * noise
+        excess = np.clip(pull, -penalty, None if ftrl.monotone else penalty) - pull
+        excess[-1] = -pull[-1]
+        return excess / ((ftrl.beta + noise) / ftrl.alpha + ftrl.l2)
 
-    random = np.random.default_rng(0)
     for _ in range(ftrl.epochs):
-        for row in random.permutation(len(rows)):
-            at = np.append(rows[row], n_features)
-            weights = weights_at(at)
-            gradient = _sigmoid(weights.sum()) - labels[row]
-            slowdown = (np.sqrt(squares[at] + gradient**2) - np.sqrt(squares[at])) / ftrl.alpha
-            pull[at] += gradient - slowdown * weights
-            squares[at] += gradient**2
-    weights = weights_at(np.arange(n_features + 1))
-    return weights[:-1], float(weights[-1])
+        for grams, label in examples():
+            at = np.append(ftrl.coordinates(grams), -1)
+            pull, noise = state.take(at, axis=0).T
+            weights = weights_of(pull, noise)
+            gradient = _sigmoid(weights.sum()) - int(label)
+            louder = np.sqrt(noise**2 + gradient**2)
+            state[at, 0], state[at, 1] = pull + gradient - (louder - noise) / ftrl.alpha * weights, louder
+
+    at = np.append(np.flatnonzero((state[:-1, 0] < -ftrl.l1) | (state[:-1, 0] > ftrl.l1)), -1)
+    weights = weights_of(*state[at].T).astype(np.float64)
+    used = np.flatnonzero(weights[:-1])
+    return at[used], weights[used], float(weights[-1])
+
+
+def _stored_examples(sample: DataFrame) -> Examples:
+    """The sample's grams, stored in the order of the draw, which mixes the labels, and fetched piece by piece."""
+    n_pieces = 1 + sample.agg(F.sum(F.octet_length("text"))).first()[0] // _PIECE_BYTES
+    in_order = sample.repartitionByRange(n_pieces, "draw", "label").sortWithinPartitions("draw", "label")
+
+    def hashed(texts: list[bytes]) -> dict:
+        return {"grams": [grams.tobytes() for grams in _gram_sets(texts)]}
+
+    rows = checkpoint(map_texts(in_order, "text", hashed, "grams binary").select("grams", "label"))
+    return lambda: ((np.frombuffer(grams, np.int64), label) for grams, label in rows.toLocalIterator())
+
+
+def _main_grams(examples: Examples, coordinates: np.ndarray, ftrl: Ftrl) -> np.ndarray:
+    """For each coordinate, the gram that most of its uses belong to, by the majority vote of Boyer and Moore.
+
+    The model keeps that gram's full hash. By coordinates alone, long harmless texts would collide with heavy weights.
+    """
+    leaders, votes = np.zeros(len(coordinates), np.int64), np.zeros(len(coordinates), np.int64)
+    for grams, _ in examples():
+        found, at = _find(ftrl.coordinates(grams), coordinates)
+        leaders[at] = np.where(votes[at] == 0, grams[found], leaders[at])
+        votes[at] += np.where(leaders[at] == grams[found], 1, -1)
+    return leaders
 
 
 def _gram_sets(texts: Sequence[bytes]) -> list[np.ndarray]:
@@ -131,11 +168,12 @@ def _gram_sets(texts: Sequence[bytes]) -> list[np.ndarray]:
     return [sorted_distinct(np.concatenate(grams).view(np.int64)) for grams in zip(*shapes)]
 
 
-def _coordinates(grams: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """The places in ``features`` of the grams that it holds."""
-    places = np.searchsorted(features, grams)
-    places = places[places < len(features)]
-    return places[features[places] == grams[: len(places)]].astype(np.int32)
+def _find(values: np.ndarray, rising: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the values a sorted array holds, and their places in it."""
+    places = np.searchsorted(rising, values)
+    inside = np.flatnonzero(places < len(rising))
+    found = inside[rising[places[inside]] == values[inside]]
+    return found, places[found]
 
 
 def _without_copies(marks: DataFrame, texts: DataFrame) -> DataFrame:
@@ -146,22 +184,5 @@ def _without_copies(marks: DataFrame, texts: DataFrame) -> DataFrame:
     return checkpoint(firsts.select("id", "label"))
 
 
-def _admit_features(sample: DataFrame, toxic_share: float) -> np.ndarray:
-    """All grams whose share of toxic documents departs from the sample's, by a likelihood-ratio test."""
-    grams = map_texts(sample, "text", lambda texts: {"grams": _gram_sets(texts)}, "grams array<long>")
-    counts = (
-        grams.select("label", F.explode("grams").alias("gram"))
-        .groupBy("gram")
-        .agg(F.count("*").alias("n"), F.sum("label").alias("n_toxic"))
-    )
-
-    def surprise(observed: Column, share: float) -> Column:
-        return F.when(observed > 0, 2 * observed * F.log(observed / (F.col("n") * share))).otherwise(0.0)
-
-    association = surprise(F.col("n_toxic"), toxic_share) + surprise(F.col("n") - F.col("n_toxic"), 1 - toxic_share)
-    admitted = counts.where((F.col("n") > 1) & (association >= _MIN_ASSOCIATION))
-    return np.sort(admitted.select("gram").toArrow()["gram"].to_numpy())
-
-
 def _sigmoid(margin: float) -> float:
     return 0.5 + 0.5 * math.tanh(margin / 2)

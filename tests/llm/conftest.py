@@ -16,3 +16,8 @@ def piece_model_path() -> str:
 @pytest.fixture(scope="session")
 def tokenizer_path() -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], queries.PACKING_TOKENIZER))
+
+
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))

@@ -1,14 +1,17 @@
 """Toxicity scores on held-out documents."""
 
+import math
 import random
+import re
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from packhouse.llm import queries
-from packhouse.llm.toxicity import Ftrl, fit_ftrl, score_toxicity, train_toxicity
+from packhouse.llm import queries, toxicity
+from packhouse.llm.toxicity import Ftrl, ToxicityModel, fit_ftrl, score_toxicity, train_toxicity
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, table_rows
 
 
@@ -71,11 +74,57 @@ def test_the_penalty_zeroes_weights_that_do_not_help():
     draw = np.random.default_rng(1)
     labels = draw.integers(2, size=600)
     rows = [np.append(draw.choice(np.arange(1, 200), 5, replace=False), [0] * label).astype(int) for label in labels]
-    sparse, dense = (fit_ftrl(rows, labels, 200, Ftrl(l1=l1))[0] for l1 in (2.0, 0.0))
-    assert sparse[0] > 4
+    penalised, free = Ftrl(monotone=False), Ftrl(monotone=False, l1=0, l1_per_noise=0)
+    (kept, sparse, _), (_, dense, _) = (fit_ftrl(lambda: zip(rows, labels), ftrl) for ftrl in (penalised, free))
+    assert kept[0] == 0 and sparse[0] > 4
     assert np.count_nonzero(sparse) < 20 < 190 < np.count_nonzero(dense)
 
 
+def plain_grams(text):
+    words = re.findall(r"[0-9a-z\x80-\U0010ffff]+", text.lower())
+    return {*zip(words), *zip(words, words[1:]), *((a, None, b) for a, b in zip(words, words[2:])), "intercept"}
+
+
+def test_scores_equal_those_of_plain_ftrl_on_the_words_themselves(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_PIECE_BYTES", 2_000)
+    # The insults are made up for the test.
+    texts = [f"{prose(number, 6)} {'' if number % 5 else f'grok{number % 3}'}" for number in range(120)]
+    docs, ftrl = documents(spark, texts), Ftrl()
+    pull, squares = defaultdict(float), defaultdict(float)
+
+    def weight(gram):
+        noise = math.sqrt(squares[gram])
+        excess = -pull[gram] if gram == "intercept" else max(-pull[gram] - ftrl.l1 - ftrl.l1_per_noise * noise, 0)
+        return excess / ((ftrl.beta + noise) / ftrl.alpha + ftrl.l2)
+
+    def score(text, correction=0.0):
+        return 1 / (1 + math.exp(-sum(map(weight, plain_grams(text))) - correction))
+
+    for doc_id, text in docs.orderBy(F.shiftrightunsigned(F.xxhash64("doc_id"), 11)).collect() * ftrl.epochs:
+        gradient = score(text) - (doc_id % 5 == 0)
+        for gram in plain_grams(text):
+            slowdown = (math.sqrt(squares[gram] + gradient**2) - math.sqrt(squares[gram])) / ftrl.alpha
+            pull[gram] += gradient - slowdown * weight(gram)
+            squares[gram] += gradient**2
+
+    scored = score_toxicity(docs, train_toxicity(docs, labels_for(docs))).collect()
+    smoothing = math.log((24 + 1) / (96 + 2) * 96 / 24)
+    assert [row.score for row in scored] == pytest.approx([score(row.text, smoothing) for row in scored], abs=1e-4)
+
+
+def test_an_insult_in_a_handful_of_examples_gets_a_weight(spark):
+    # The insults are made up for the test.
+    insults = ["", "grok"] * 195 + ["", "snarl"] * 5
+    docs = documents(spark, [f"{prose(number, 20)} {insult}" for number, insult in enumerate(insults)])
+    fitted = train_toxicity(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic"))
+    assert [row.predicted for row in score_toxicity(documents(spark, ["kaki", "snarl"]), fitted).collect()] == [0, 1]
+
+
+def test_a_score_of_exactly_one_half_predicts_toxic(spark):
+    undecided = ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0)
+    assert score_toxicity(documents(spark, ["any text"]), undecided).select("score", "predicted").first() == (0.5, 1)
+
+
 def test_odd_texts_repeated_rows_and_clashing_columns(spark, model):
     docs = documents(spark, ODD_TEXTS).withColumns({"score": F.lit("x"), "label": F.lit(1)})
     scored = score_toxicity(docs.union(docs), model).collect()
@@ -105,3 +154,10 @@ def test_the_query_is_accurate_and_blind_to_held_out_labels(spark, medium_tables
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     queries.read_table(spark, medium_tables, "documents").write.parquet(str(tmp_path / "documents.parquet"))
     assert by_id(queries.document_toxicity(spark, str(tmp_path))) == scored
+
+
+def test_the_query_catches_most_held_out_toxic_documents_of_the_large_sample(spark, large_tables):
+    scored = by_id(queries.document_toxicity(spark, large_tables).where("held_out"))
+    held_out = [label for label in table_rows(large_tables, "labels") if label["doc_id"] in scored]
+    alarms = [np.mean([scored[row["doc_id"]].predicted for row in held_out if row["toxic"] == mark]) for mark in (0, 1)]
+    assert alarms[0] < 0.005 and alarms[1] > 0.85
