@@ -2,7 +2,7 @@
 
 Unit vectors with a cosine of at least t lie within a squared distance of 2 - 2t. Rotate them and split their
 coordinates into m blocks: in at least one block the squared distance is at most an m-th of that. Each block is
-range-joined, on a grid between tasks and on a k-d tree within one.
+range-joined, on a grid between tasks and on a tree over the Z-order within one.
 
 The range join copies a row to many cells, so it works on codes of one byte per coordinate, with budgets wide enough
 that rounding loses nothing. Whole vectors follow only to the tiles in which they have a candidate, and are verified
@@ -34,10 +34,9 @@ Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 # A code counts this many steps to the root mean square of a unit vector's coordinates.
 _STEPS = 64
 _GRID_SAMPLE = 4_096
-_LEFT_AT_ONCE, _RIGHT_AT_ONCE = 256, 2_048
+_LEFT_AT_ONCE, _RIGHT_AT_ONCE = 80, 8_192
 _CELL = ("dimensions", "block", "cell")
 _FINGERPRINT = ("first_hash", "second_hash")
-_TILE_ORDER = [("resident", "descending"), ("id", "ascending")]
 
 
 @dataclass(frozen=True)
@@ -191,7 +190,7 @@ def _cells_in_reach(points: np.ndarray, cuts: Sequence[np.ndarray], budget: int)
 
 def _screen_tile(tile: pa.Table, subspaces: Subspaces) -> pa.Table:
     """The rows that are in a candidate pair. Among these alone, `_candidates` finds the same pairs again."""
-    tile = tile.sort_by(_TILE_ORDER)
+    tile = _in_z_order(tile, subspaces)
     paired = np.zeros(len(tile), bool)
     for _, left, right in _candidates(tile, subspaces):
         paired[left] = paired[right] = True
@@ -199,7 +198,7 @@ def _screen_tile(tile: pa.Table, subspaces: Subspaces) -> pa.Table:
 
 
 def _verify_tile(tile: pa.Table, subspaces: Subspaces) -> pa.Table:
-    tile = tile.sort_by(_TILE_ORDER)
+    tile = _in_z_order(tile, subspaces)
     vectors, copies = _matrix(tile["vector"].combine_chunks()), tile["copies"].to_numpy()
     norms = np.linalg.norm(vectors, axis=1)
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
@@ -214,6 +213,22 @@ def _verify_tile(tile: pa.Table, subspaces: Subspaces) -> pa.Table:
     return pa.table({"id": ids.take(linked), "n_links": n_links[linked], "root": ids.take(roots[linked])})
 
 
+def _in_z_order(tile: pa.Table, subspaces: Subspaces) -> pa.Table:
+    """Residents first, then by the interleaved bits of the block's coordinates, then by id.
+
+    Any two rows stand in the same order in every tile, so a row need only face later ones. Near rows stand together.
+    """
+    points = subspaces.blocks(_code_matrix(tile["code"]))[tile["block"][0].as_py()]
+    places = pa.array([place.tobytes() for place in np.packbits(_z_bits(points), axis=1)], pa.binary())
+    order = [("resident", "descending"), ("place", "ascending"), ("id", "ascending")]
+    return tile.append_column("place", places).sort_by(order).drop_columns("place")
+
+
+def _z_bits(points: np.ndarray) -> np.ndarray:
+    """For each point the highest bit of every coordinate, then the second highest of every one, and so on."""
+    return np.unpackbits((points + 128).astype(np.uint8)[:, None], axis=1).reshape(len(points), -1)
+
+
 def _candidates(tile: pa.Table, subspaces: Subspaces) -> Iterator[Pairs]:
     """In bounded batches, the left and later right rows whose codes are close as a whole, and first in this block."""
     codes = _code_matrix(tile["code"])
@@ -238,24 +253,24 @@ def _candidates(tile: pa.Table, subspaces: Subspaces) -> Iterator[Pairs]:
 def _near_strips(
     points: np.ndarray, left: np.ndarray, right: np.ndarray, budget: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Small groups of neighbouring left rows, each with strips of the right rows that are in reach of its box."""
-    coordinates = np.ascontiguousarray(points[right].T)
-    for leaf in _leaves(points, left):
-        box = points[leaf].T
-        gaps = coordinates - np.clip(coordinates, box.min(axis=1, keepdims=True), box.max(axis=1, keepdims=True))
-        near = right[np.einsum("ij,ij->j", gaps, gaps) <= budget]
-        for start in range(0, len(near), _RIGHT_AT_ONCE):
-            yield leaf, near[start : start + _RIGHT_AT_ONCE]
-
-
-def _leaves(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
-    """The leaves of a k-d tree: the rows, halved along their widest coordinate until few are left."""
-    if len(rows) > _LEFT_AT_ONCE:
-        widest = points[rows].var(axis=0).argmax()
-        for half in np.array_split(rows[np.argsort(points[rows, widest])], 2):
-            yield from _leaves(points, half)
-    elif len(rows):
-        yield rows
+    """Small runs of left rows, each with strips of the later right rows that are in reach of its box.
+
+    A run is halved at the first bit of the Z-order in which its rows differ, and each half keeps the rows it can reach.
+    """
+    bits, pending = _z_bits(points), [(left, right, np.ascontiguousarray(points[right].T))] * bool(len(left))
+    while pending:
+        run, near, coordinates = pending.pop()
+        later, box = np.searchsorted(near, run[0], side="right"), points[run].T
+        near, coordinates = near[later:], coordinates[:, later:]
+        gaps = coordinates - np.minimum(np.maximum(coordinates, box.min(axis=1)[:, None]), box.max(axis=1)[:, None])
+        in_reach = np.flatnonzero(np.einsum("ij,ij->j", gaps, gaps) <= budget)
+        near = near[in_reach]
+        if len(run) > _LEFT_AT_ONCE:
+            sides = bits[run, (bits[run[0]] != bits[run[-1]]).argmax()]
+            cut, coordinates = np.searchsorted(sides, sides[-1]) or len(run) // 2, coordinates.take(in_reach, axis=1)
+            pending += [(run[:cut], near, coordinates), (run[cut:], near, coordinates)]
+        else:
+            yield from ((run, near[start : start + _RIGHT_AT_ONCE]) for start in range(0, len(near), _RIGHT_AT_ONCE))
 
 
 def _within(left: np.ndarray, right: np.ndarray, budget: int) -> np.ndarray:

@@ -80,6 +80,29 @@ def test_the_query_equals_brute_force(spark, small_tables):
     assert sorted(map(tuple, queries.embedding_duplicates(spark, small_tables).collect())) == expected
 
 
+def test_the_query_finds_planted_links(spark, tmp_path):
+    vectors = tangled_vectors(64)
+    embeddings(spark, vectors.tolist()).write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = brute_force(vectors)
+    assert sum(n_links for _, n_links, *_ in expected) > 10_000
+    assert sorted(map(tuple, queries.embedding_duplicates(spark, str(tmp_path)).collect())) == expected
+
+
+def test_all_blocks_of_a_full_cell_together_test_fewer_distances_than_it_has_pairs():
+    subspaces, n_tests = Subspaces(), 0
+    rows = np.arange(subspaces.cell_rows)
+    for points in subspaces.blocks(subspaces.codes(np.random.default_rng(3).normal(size=(len(rows), 64)))):
+        in_order = points[np.lexsort(embedding_dedup._z_bits(points).T[::-1])]
+        strips = embedding_dedup._near_strips(in_order, rows, rows, subspaces.budget(subspaces.block_dims))
+        n_tests += sum(len(left) * len(right) for left, right in strips)
+    assert n_tests < math.comb(len(rows), 2)
+
+
+def test_an_id_with_several_vectors_goes_by_the_greatest(spark):
+    rows = embeddings(spark, [[0.0, 1.0], [1.0, 0.0], [0.0, 2.0], [2.0, 0.0]], [1, 2, 3, 3])
+    assert sorted(group_near_embeddings(rows).collect()) == [(1, 0, 1, True), (2, 1, 2, True), (3, 1, 2, False)]
+
+
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [[1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0], [1.0, 1.0], [1.0, 1.0, 0.0], [-1.0, -1.0], [1.0, 1.0]]
