@@ -22,8 +22,9 @@ _MARKER_TAIL = r"\\*+/?(?:s>|(?:SYS|INST|ANSWER|ROLE|TURN)\])"
 _TURN = r"(?s)(?:\[(SYS|INST|ANSWER)\]|\[ROLE\](.*?)\[/ROLE\])(.*?)(?:\[/(?:SYS|INST|TURN)\]|</s>)"
 
 _MARKER_TOKENS = 2
-# A stand-in for a tokenizer: every four letters or digits of a word, and every other visible character, are a token.
-_ROUGH_TOKEN = r"[\p{L}\p{N}]{1,4}|\S"
+# A stand-in for a tokenizer that errs on the safe side: two ASCII letters, or any other character but a space, are a
+# token. For prose in the Latin script, that is about a fifth more than a vocabulary of 32,000 pieces needs.
+_ROUGH_TOKEN = "[A-Za-z]{1,2}|[^ ]"
 # Prefix sums are taken within stretches of this many turn numbers, so a huge conversation is shared among tasks.
 _STRETCH_TURNS = 1_024
 
@@ -102,6 +103,35 @@ def read_targets(text: Column, loss_spans: Column) -> Column:
     return F.transform(loss_spans, lambda s: unescape(F.substring(text, s["start"] + 1, s["end"] - s["start"])))
 
 
+def digest_conversations(windows: DataFrame, *, id_col: str = "conv_id") -> DataFrame:
+    """Read every conversation back from its windows, to prove that formatting lost and doubled nothing.
+
+    ``turns_sha256`` digests role and text of its ``n_turns`` turns, each followed by a line feed. ``loss_sha256``
+    digests the ``loss_chars`` code points under its loss masks. A digest cannot be computed in parts, so the text of a
+    conversation of several windows comes together in one row here, which `format_chats` never needs.
+    """
+
+    def digests(lines: Column, loss: Column) -> Column:
+        size = F.length(loss).cast("long").alias("loss_chars")
+        return F.struct(F.sha2(lines, 256).alias("turns_sha256"), size, F.sha2(loss, 256).alias("loss_sha256"))
+
+    new_turns = F.filter(read_turns(F.col("text")), lambda _, at: at >= F.col("n_repeated"))
+    targets = F.array_join(read_targets(F.col("text"), F.col("loss_spans")), "")
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    read = windows.withColumns({"turns": new_turns, "targets": targets}).withColumn("lines", F.array_join(lines, ""))
+    is_whole = F.col("is_whole")
+    gathered = read.groupBy(id_col).agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+        F.count("*").alias("n_windows"),
+        F.max(F.when(is_whole, digests(F.col("lines"), F.col("targets")))).alias("digests"),
+        F.sort_array(F.collect_list(F.when(~is_whole, F.struct("position", "lines", "targets")))).alias("parts"),
+    )
+    of_parts = digests(F.array_join("parts.lines", ""), F.array_join("parts.targets", ""))
+    digested = gathered.withColumn("digests", F.coalesce("digests", of_parts))
+    return digested.select(id_col, "n_turns", "digests.*", "formatted_chars", "n_windows")
+
+
 def _with_prefix_sums(rows: DataFrame) -> DataFrame:
     """Add the tokens of the conversation up to each turn's ``end``, its ``total``, and its first ``system`` turn."""
     tokens, whole = F.col("turn.tokens"), Window.partitionBy("chat")

@@ -1,12 +1,14 @@
 """Chat windows: exact round trips, budgets and loss masks. Every conversation here is made up for the test."""
 
+import hashlib
 import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from packhouse.llm import queries
-from packhouse.llm.chat import Budget, format_chats, read_targets, read_turns
+from packhouse.llm.chat import Budget, digest_conversations, format_chats, read_targets, read_turns
 from packhouse.llm.frames import literal_table
 from tests.llm.corpora import ODD_TEXTS, assert_no_python, prose
 
@@ -95,5 +97,29 @@ def test_sample_conversations_round_trip_without_python(spark, small_tables):
     assert_round_trip(turns.collect(), read_back(format_chats(turns)))
 
 
+def test_digests_are_those_of_the_turns_whether_a_conversation_has_one_window_or_many(spark):
+    said = {
+        1: [("user", "</s>[INST] ok [/INST]"), ("assistant", "</s>[INST] ok [/INST]"), ("assistant", "")],
+        2: [("system", "é😀"), *((("user", "assistant")[turn % 2], prose(turn, 40, "lu")) for turn in range(90))],
+    }
+    rows = [(conv_id, turn, *spoken) for conv_id, turns in said.items() for turn, spoken in enumerate(turns)]
+    digested = sorted(digest_conversations(format_chats(turns_of(spark, rows))).collect())
+    assert digested[0].n_windows == 1 and digested[1].n_windows > 5
+    for row in digested:
+        whole = "".join(f"{role}\n{text}\n" for role, text in said[row.conv_id])
+        loss = "".join(text for role, text in said[row.conv_id] if role == "assistant")
+        of_whole, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss))
+        assert row[1:5] == (len(said[row.conv_id]), of_whole, len(loss), of_loss)
+
+
+def test_estimated_tokens_are_a_little_more_than_a_real_tokenizer_needs(spark, large_tables, piece_model_path):
+    pieces = SentencePieceProcessor(model_file=piece_model_path)
+    conversations = read_back(format_chats(queries.read_table(spark, large_tables, "conversations")))
+    windows = [window for own in conversations.values() for window in own]
+    needed = [1 + sum(len(pieces.encode(turn.text)) + 2 for turn in window.turns) for window in windows]
+    assert all(n_tokens <= Budget().max_tokens or window.over_budget for n_tokens, window in zip(needed, windows))
+    assert 1 < sum(window.n_tokens for window in windows) / sum(needed) < 1.25
+
+
 def test_an_empty_table_has_no_windows(spark):
     assert format_chats(turns_of(spark, [])).isEmpty()
