@@ -17,14 +17,31 @@ class Template(NamedTuple):
     base: bool = False
 
 
-# The names of common public licenses, and the opening of their standard notices.
+# The identifiers of the public SPDX license list, by the label that they get.
+_SPDX_IDENTIFIERS = {
+    "agpl-3": "AGPL-3.0",
+    "apache-2": "Apache-2.0",
+    "bsd": "BSD",
+    "bsd-2-clause": "BSD-2-Clause",
+    "bsd-3-clause": "BSD-3-Clause",
+    "bsd-4-clause": "BSD-4-Clause",
+    "cc0": "CC0-1.0",
+    "gpl-2": "GPL-2.0",
+    "gpl-3": "GPL-3.0",
+    "isc": "ISC",
+    "lgpl": "LGPL",
+    "mit": "MIT",
+    "mpl-2": "MPL-2.0",
+    "unlicense": "Unlicense",
+}
+
+# The names of common public licenses, the opening of their standard notices, and the clauses that tell variants apart.
 TEMPLATES = (
     Template("mit", "under the MIT License", base=True),
     Template("apache-2", "Apache License, Version 2", base=True),
     Template("cc-by-nc", "CC BY-NC", base=True),
     Template("all-rights-reserved", "All rights reserved"),
     Template("agpl-3", "GNU Affero General Public License, version 3"),
-    Template("apache-2", "SPDX-License-Identifier: Apache-2.0"),
     Template("cc-by", "CC BY 4.0"),
     Template("cc-by", "Creative Commons Attribution 4.0"),
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
@@ -33,9 +50,19 @@ TEMPLATES = (
     Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     Template("cc0", "CC0 1.0 Universal"),
     Template("gpl-2", "GNU General Public License, version 2"),
+    Template("gpl-2", "GNU General Public License as published by the Free Software Foundation; version 2"),
+    Template("gpl-2", "version 2 of the GNU General Public License"),
     Template("gpl-3", "GNU General Public License, version 3"),
+    Template("gpl-3", "GNU General Public License as published by the Free Software Foundation, version 3"),
     Template("lgpl", "GNU Lesser General Public License"),
-    Template("mit", "SPDX-License-Identifier: MIT"),
+    *(Template(label, f"SPDX-License-Identifier: {name}") for label, name in _SPDX_IDENTIFIERS.items()),
+    Template(
+        "agpl-3",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
+        "version",
+        keys=("GNU Affero General",),
+    ),
     Template(
         "apache-2",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
@@ -48,6 +75,18 @@ TEMPLATES = (
         "that the following conditions are met: Redistributions of source code must retain the above copyright notice",
         keys=("source and binary",),
     ),
+    Template(
+        "bsd-3-clause",
+        "nor the names of its contributors may be used to endorse or promote products derived from this software "
+        "without specific prior written permission",
+        keys=("endorse or promote",),
+    ),
+    Template(
+        "bsd-4-clause",
+        "All advertising materials mentioning features or use of this software must display the following "
+        "acknowledgement: This product includes software developed by the",
+        keys=("advertising materials mentioning",),
+    ),
     Template(
         "gpl-2",
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "

@@ -32,6 +32,59 @@ def plain_search(text):
     }
 
 
+def plain_voting(text):
+    """The start, end, label and score of every template in a text, by comparing all runs of three words."""
+
+    def runs(wording):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", wording.encode().lower().decode())
+        return list(zip(words, words[1:], words[2:]))
+
+    found, written = [], runs(text)
+    for template in TEMPLATES:
+        own, chains = runs(template.text), []
+        required = {own.index(run) for key in template.keys for run in runs(key)} or set(range(len(own)))
+        hits = [(at - place, at, place) for at, a in enumerate(written) for place, b in enumerate(own) if a == b]
+        for hit in sorted(hits):
+            if not chains or hit[0] - chains[-1][-1][0] > (6 if template.keys else 0):
+                chains.append([])
+            chains[-1].append(hit)
+        for _, starts, places in (zip(*chain) for chain in chains):
+            start, end = min(starts), max(starts) + 3
+            score = len({place + step for place in places for step in range(3)}) / max(len(own) + 2, end - start)
+            if required <= set(places) and score >= 0.7:
+                found.append((start, end, template.label, score))
+    return sorted(found)
+
+
+def test_randomly_edited_templates_get_the_spans_of_plain_voting(spark):
+    draw = random.Random(3)
+
+    def edited(template):
+        fates = ([word, "", f"{word} {prose(1, draw.randint(1, 8))}", "x"] for word in template.text.split())
+        return " ".join(draw.choices(fate, [30, 1, 1, 1])[0] for fate in fates)
+
+    texts = [" ".join(map(edited, draw.choices([*TEMPLATES, *NOTICES * 3], k=3))) for _ in range(120)]
+    found = by_id(find_licenses(documents(spark, texts)))
+    spans = [sorted((s.start, s.end, s.label, s.score) for s in found[number].licenses) for number in sorted(found)]
+    assert spans == list(map(plain_voting, texts)) and sum(map(len, spans)) > 150
+
+
+def test_standard_headers_and_identifiers_get_their_own_labels(spark):
+    opening = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
+    published = "General Public License as published by the Free Software Foundation"
+    labels = {
+        f"{opening} Affero {published}, either version 3 of the License, or any later version.": "agpl-3",
+        f"{opening} {published}; version 2 of the License.": "gpl-2",
+        "// SPDX-License-Identifier: GPL-2.0-only": "gpl-2",
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl",
+        "# SPDX-License-Identifier: BSD-3-Clause": "bsd,bsd-3-clause",
+        "3. Neither the name of Example Ltd nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.": "bsd-3-clause",
+    }
+    reports = summarize_licenses(find_licenses(documents(spark, list(labels)))).orderBy("doc_id")
+    assert [row.labels for row in reports.collect()] == list(labels.values())
+
+
 def test_base_phrases_in_odd_and_random_texts(spark_at_scale):
     draw = random.Random(2)
     parts = ["Under the", "MIT license", "the mit", "apache_LICENSE", "version 2.0", "version 20", "cc-by", "nc", "ncé"]
