@@ -1,6 +1,9 @@
 """Language identification on held-out documents, and its rejections."""
 
+import functools
+import itertools
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -32,6 +35,28 @@ def test_unseen_texts_are_recognised_and_accepted(spark, model):
     assert "Exchange" not in plan_of(identified)
 
 
+def plain_buckets(text):
+    """The hash bucket of every run of two to four characters of a word between two marks."""
+    for is_word, letters in itertools.groupby(text.lower(), str.isalpha):
+        marked = [1, *(ord(letter) + 1 for letter in letters), 1] * is_word
+        for run in (marked[at : at + size] for size in (2, 3, 4) for at in range(len(marked) - size + 1)):
+            yield functools.reduce(lambda state, symbol: (state ^ symbol) * 0x9E3779B1 % 2**32, run, 0) >> 14
+
+
+def test_predictions_equal_a_plain_average_of_subword_embeddings(spark, model):
+    texts = [*ODD_TEXTS[3:6], *ODD_TEXTS[7:12], *(prose(seed, 1 + seed % 2, LANGUAGES[seed % 3]) for seed in range(60))]
+    for row in identify_language(documents(spark, texts), model).collect():
+        vectors = model.embeddings[list(plain_buckets(row.text))].astype(float)
+        odds = np.exp(model.output @ vectors.mean(axis=0) * model.sharpness * len(vectors) ** model.length_power)
+        assert row.lang_pred == model.languages[odds.argmax()]
+        assert row.score == pytest.approx(odds.max() / odds.sum(), abs=1e-5)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    verdict = identify_language(labelled(spark, [1], 9), replace(model, output=np.zeros_like(model.output))).first()
+    assert (verdict.lang_pred, verdict.score, verdict.accepted) == (min(LANGUAGES), pytest.approx(1 / 3), False)
+
+
 def test_scores_of_single_words_are_calibrated(spark, model):
     rows = identify_language(labelled(spark, range(2_000, 2_900), 1), model).collect()
     accuracy = np.mean([row.lang_pred == row.lang for row in rows])

@@ -80,6 +80,19 @@ def test_every_stage_takes_an_empty_table(spark, data_dir):
     assert all(stage(spark, empty, data_dir).isEmpty() for _, stage in corpus_pipeline.STAGES)
 
 
+def test_every_stage_takes_an_empty_and_a_very_long_text_and_adds_no_column(spark, data_dir):
+    # The password is made up for the test.
+    long_text = f"{prose(7, 80_000)} password=not-a-real-one"
+    docs = documents(spark, ["", long_text]).withColumn("lang", F.lit("ka"))
+    *filtered, packed = (stage(spark, docs, data_dir) for _, stage in corpus_pipeline.STAGES)
+    assert all(result.columns == docs.columns for result in filtered)
+    texts = [sorted(row.text for row in result.collect()) for result in filtered]
+    redacted = long_text.replace("password=not-a-real-one", "[REDACTED]")
+    assert texts == [[long_text], [long_text], ["", long_text], ["", redacted]]
+    empty, long = sorted(packed.groupBy("doc_id", "doc_tokens").agg(F.sum("length")).collect())
+    assert empty == (0, 1, 1) and long[1] == long[2] > 80_000
+
+
 def test_every_stage_takes_null_and_repeated_rows(spark, data_dir):
     docs = read_table(spark, data_dir, "documents").where("doc_id = 1")
     nulls = docs.select(*(F.lit(None).cast(kind).alias(name) for name, kind in docs.dtypes))
