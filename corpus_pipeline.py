@@ -47,11 +47,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out passwords, keys and random tokens, and bring ``n_chars`` up to date.
+    """Blank out passwords, keys and random tokens, and bring ``n_chars`` up to date if there is such a column.
 
     No row goes, repeated ones included. A null text stays null and has a null length.
     """
-    return secrets.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    lengths = {name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"}
+    return secrets.redact_secrets(docs).withColumns(lengths)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
