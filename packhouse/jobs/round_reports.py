@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from packhouse import form
 from packhouse.distributed.checkpoints import checkpoint
+from packhouse.distributed.concurrency import side_by_side
 from packhouse.distributed.joins import attach
 from packhouse.jobs import intake, publishing
 from packhouse.operators import downloads
@@ -29,18 +30,21 @@ def build_reports(
     snapshots: bool = False,
     settings: form.Settings = form.STANDARD,
 ) -> DataFrame:
-    """Publish the reports of every round from its newest valid download, and return their sorted records.
+    """Publish the reports of every round from its newest valid download, and return their pinned records.
 
     Rejected downloads go to quarantine. ``audit`` also stores the submission audit, and ``snapshots``
     makes the downloads used the rounds' staged snapshots.
     """
     current = downloads.current_downloads(intake.screen_downloads(exports, rounds, output, settings))
     book = OrderBook.from_downloads(exports, current, baskets, settings)
-    if snapshots:
-        intake.store_snapshots(exports, current, output)
-    if audit:
-        audit_table(exports.sparkSession, output).write(submission_audit(book.responses), clear=current)
-    return publishing.publish(book, output)
+
+    def store_side_outputs() -> None:
+        if snapshots:
+            intake.store_snapshots(exports, current, output)
+        if audit:
+            audit_table(exports.sparkSession, output).write(submission_audit(book.responses), clear=current)
+
+    return side_by_side(exports.sparkSession, lambda: publishing.publish(book, output, pin=True), store_side_outputs)[0]
 
 
 def refresh_reports(

@@ -101,11 +101,12 @@ def test_an_edited_price_rebuilds_only_basket_rounds_and_a_stop_mixes_no_prices(
 def test_reports_of_both_widths_come_from_one_write_and_are_read_back_in_order(spark_at_scale, output):
     names = ["#1", 'Zé "Z", o\\', "Duas\r\nLinhas", "Retorno\rSó", None, *(f"Nº {number}" for number in range(40))]
     responses = [a_response(number, name, ["1", "uma"]) for number, name in enumerate(names)]
-    records = publishing.publish(book_of(spark_at_scale, [a_round(1)], responses), output)
+    book = book_of(spark_at_scale, [a_round(1)], responses)
+    publishing.publish(book, output)
     parts = list(Path(output, "reports").rglob("part-*"))
     assert len(parts) > 5 and len({re.search(r"part-\d+-([\w-]{36})", part.name)[1] for part in parts}) == 1
     stored = publishing.read_published(publishing.index_table(spark_at_scale, output).read(), output)
-    assert rows_of(stored) == rows_of(publishing.as_written(records))
+    assert rows_of(stored) == rows_of(publishing.as_written(publishing.report_records(book)))
 
 
 def test_recovered_orders_are_missed_until_a_valid_download_holds_them(spark, rounds, output):
