@@ -7,7 +7,8 @@ from packhouse.functions import ColumnOrName
 from packhouse.functions.cells import fold
 
 # What a label says about the offer and not about the goods: a promotion, or a price that was not split off.
-_OFFER = r"(?s) - promocao\b.*|\bpromocao\b|r\$.*"
+_PROMOTION = r"promo(?:ç|c\p{M}?)(?:ã|a\p{M}?)o\b"
+_OFFER = rf"(?isu) - {_PROMOTION}.*|\b{_PROMOTION}|(?:\p{{Pd}} ?)?R\$.*"
 # What may be a mere remark: praise, and text in brackets, closed or not, in quotes, on a further line or after a dash.
 _PRAISE = "extra|especial|novidade|oferta|selecionad[ao]s?"
 _REMARK = rf"""(?is)\b(?:{_PRAISE})\b|\([^)]*+\)*+|"[^"]*+"|\n.*| - .*"""
@@ -24,9 +25,14 @@ def singular(text: Column) -> Column:
     return text
 
 
+def without_offer(wording: ColumnOrName) -> Column:
+    """The wording without any promotion mark or price."""
+    return F.trim(F.regexp_replace(wording, _OFFER, ""))
+
+
 def name_words(wording: ColumnOrName) -> Column:
     """The words of a name in the singular, whatever its case, accents, punctuation and linking words."""
-    plain = F.regexp_replace(F.regexp_replace(fold(wording), r"\p{M}", ""), f"{_OFFER}|{_LINKING_WORD}", "")
+    plain = F.regexp_replace(F.regexp_replace(fold(without_offer(wording)), r"\p{M}", ""), _LINKING_WORD, "")
     return F.regexp_extract_all(singular(plain), F.lit(r"\p{L}+|\d+(?:[.,/]\d+)?"), 0)
 
 

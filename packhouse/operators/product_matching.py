@@ -15,8 +15,9 @@ from packhouse.distributed.checkpoints import checkpoint
 from packhouse.distributed.components import with_component
 from packhouse.distributed.joins import attach
 from packhouse.distributed.near_matches import one_edit_pairs
-from packhouse.form import Basket
-from packhouse.functions.product_names import name_key, name_words, short_name, without_remarks
+from packhouse.form import CURRENCY_PREFIX, Basket
+from packhouse.functions.headers import has_unit
+from packhouse.functions.product_names import name_key, name_words, short_name, without_offer, without_remarks
 
 # The rules that link a name to another, the most trusted first.
 RULES = ("remark", "typo", "short_name")
@@ -27,9 +28,13 @@ _MIN_TYPO_RATIO = 20
 
 
 def product_mentions(items: DataFrame, baskets: Sequence[Basket], lots: DataFrame) -> DataFrame:
-    """Every ``wording`` with its ``source`` and uses: per round on forms, where it ``is_goods`` if it has a price."""
+    """Every ``wording`` with its ``source`` and uses, on forms per round.
+
+    A header ``is_goods``, and not a mere question, if it names a unit or a price, even one that cannot be read.
+    """
+    is_goods = has_unit("label") | F.col("header").contains(CURRENCY_PREFIX.strip())
     on_forms = items.where("listed").groupBy(F.trim("produto").alias("wording"), "round_id")
-    on_forms = on_forms.agg(F.count("*").alias("n_uses"), F.bool_or(F.isnotnull("preco")).alias("is_goods"))
+    on_forms = on_forms.agg(F.count("*").alias("n_uses"), F.bool_or(is_goods).alias("is_goods"))
     contents = F.lit([product for basket in baskets for product in basket.contents]).cast("array<string>")
     in_baskets = items.sparkSession.range(1).select(F.explode(contents), F.lit("basket")).toDF("wording", "source")
     others = in_baskets.union(lots.select("product", F.lit("lot"))).groupBy("wording", "source")
@@ -42,7 +47,7 @@ def match_products(mentions: DataFrame) -> DataFrame:
 
     A product goes by its most used wording, if possible one on a form. That has the basis ``name``, its other spellings
     ``spelling``, and the rest one of the `RULES`. A wording that two products fit equally well is left as a product of
-    its own. Blank wordings, and questions that no form gives a price, are ``no_product`` and have none.
+    its own. Blank wordings, and questions that sell nothing, are ``no_product`` and have none.
     """
     mentions = checkpoint(mentions)
     wordings = mentions.groupBy("source", "wording").agg(
@@ -151,7 +156,7 @@ def _products(names: DataFrame, links: DataFrame) -> DataFrame:
     nodes = attach(names, links, ["key"], "left").withColumn("id", F.xxhash64("key"))
     ends = links.select(*(F.xxhash64(end).alias(end) for end in ("key", "target")))
     nodes = checkpoint(with_component(nodes, "id", ends, "family"))
-    product = F.struct(F.shiftrightunsigned("id", 1).alias("product_id"), F.col("name").alias("product"))
+    product = F.struct(F.shiftrightunsigned("id", 1).alias("product_id"), without_offer("name").alias("product"))
     leading = F.max_by(product, F.struct(F.isnull("rule"), "n_uses", "key"))
     products = nodes.groupBy("family").agg(F.when(F.bool_or("is_goods"), leading).alias("leading"))
     return attach(nodes, products, ["family"]).select("key", "rule", "leading.*")

@@ -24,6 +24,7 @@ ON_FORMS = {
     "Tomate do Vale (sem veneno)": ("Tomate do Vale", "remark"),
     "Couve\ncolheita nova": ("Couve", "remark"),
     "Mel extra": ("Mel", "remark"),
+    "Pinhão – R$ 14,00": ("Pinhão", "spelling"),
     "Ovos tipo 2": ("Ovos tipo 2", "name"),
 }
 ON_LOTS = {
