@@ -67,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     land = commands.add_parser("land", help=summary, description=summary)
     land.add_argument("data_dir", help="folder with the input tables")
     land.add_argument("output", help="folder for the files and their manifest")
+    land.add_argument("--repair", action="store_true", help="first check all files, and land damaged ones again")
     land.set_defaults(command=_land)
 
     summary = "Rebuild the reports of the rounds that have a new valid download, or whose basket prices have changed."
@@ -132,9 +133,11 @@ def _reports(
     _show("Set aside:", rejections.join(rounds, "round_id").select("file_name", "status", "header"))
 
 
-def _land(spark: SparkSession, data_dir: str, output: str) -> None:
+def _land(spark: SparkSession, data_dir: str, output: str, repair: bool) -> None:
     tables, manifest = Tables(spark, data_dir), landing.manifest_table(spark, output)
     refuse_overlap(spark, output, tables.paths)
+    if repair:
+        print(f"Found {landing.forget_damaged(spark, output)} damaged files.")
     n_before = manifest.read().count()
     landing.land(tables.exports, output)
     print(f"Landed {manifest.read().count() - n_before} new downloads below {output}.")

@@ -1,11 +1,11 @@
 """Landing every download as a file, with a stored manifest through which all later jobs find it.
 
 A run writes ``<output>/landed/version=<n>/load=run/export_id=<id>/part-*``, looks at what it has just written, and only
-then adds those files to ``<output>/manifest``. No other folder is listed, so a run costs what its new downloads cost.
+then adds those files to ``<output>/manifest``. No other folder is listed, and of old downloads only the ids are read.
 The files of a run that stopped are in no manifest and are never read.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse.distributed.checkpoints import checkpoint
@@ -31,7 +31,7 @@ def land(exports: DataFrame, output: str, run_no: int | None = None) -> None:
         landed = manifest.read()
         exports = with_ids(exports, checkpoint(exports.select("export_id").join(landed, "export_id", "left_anti")))
         if run_no is None:
-            last_run = landed.agg(F.max("landed_in_run")).first()[0]
+            last_run = landed.agg(F.max("landed_in_run")).first()[0] or 0
     for batch in whole_files.file_batches(exports.dropDuplicates(["export_id"]), "export_id"):
         entries = _entries(batch, _write_files(batch, output))
         manifest.write(entries.withColumn("landed_in_run", F.lit(last_run + 1 if run_no is None else run_no)))
@@ -41,8 +41,27 @@ def open_downloads(entries: DataFrame, output: str) -> DataFrame:
     """The downloads of these manifest entries, read from their files. A file that has changed since is an error."""
     files = whole_files.read_files(entries, output, "export_id")
     changed = F.raise_error(F.concat(F.lit(f"a landed file has changed: {output}/"), "path"))
-    text = F.when(F.sha2("content", 256).eqNullSafe(F.col("sha256")), F.col("content").cast("string"))
-    return files.select(*_LABELS, text.otherwise(changed).alias("csv_text"))
+    text = F.when(_is_intact(), F.col("content").cast("string")).otherwise(changed)
+    return files.select(*_LABELS, text.alias("csv_text"))
+
+
+def forget_damaged(spark: SparkSession, output: str) -> int:
+    """Check every file against its digest, take the lost and changed ones out of the manifest, and count them.
+
+    The next run that sees those downloads lands them again.
+    """
+    manifest = manifest_table(spark, output)
+    entries = manifest.read()
+    files = whole_files.read_files(entries, output, "export_id", skip_lost=True)
+    intact = checkpoint(files.where(_is_intact()).drop("content"))
+    n_damaged = entries.count() - intact.count()
+    if n_damaged:
+        manifest.rewrite(intact)
+    return n_damaged
+
+
+def _is_intact() -> Column:
+    return F.sha2("content", 256).eqNullSafe(F.col("sha256"))
 
 
 def _write_files(batch: DataFrame, output: str) -> DataFrame:

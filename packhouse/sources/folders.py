@@ -90,10 +90,18 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [str(entry.getPath()) for entry in file_system.globStatus(location)]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder has exactly this path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def files_below(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
     """The relative path, size and millisecond of change of every file below a folder, empty and hidden ones too."""
     file_system, location = _resolve(spark, folder)
-    for entry in file_system.listStatus(location):
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
         name = entry.getPath().getName()
         if entry.isDirectory():
             yield from ((f"{name}/{path}", *facts) for path, *facts in files_below(spark, f"{folder}/{name}"))

@@ -6,11 +6,12 @@ each of which is stored before the next begins.
 
 import posixpath
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from packhouse.distributed.checkpoints import fresh_folder
 from packhouse.distributed.partitions import in_batches
@@ -27,25 +28,38 @@ def file_batches(entries: DataFrame, key: str) -> list[DataFrame]:
     return in_batches(entries, key, FILES_AT_ONCE)
 
 
-def read_files(entries: DataFrame, root: str, key: str) -> DataFrame:
+def read_files(entries: DataFrame, root: str, key: str, *, skip_lost: bool = False) -> DataFrame:
     """Add to each entry the ``content`` of its file: the first ``n_bytes`` of the one at ``path`` below the root.
 
-    Entries have distinct paths and keys. One with null or no bytes needs no file. A file that is gone is an error. The
-    result is stored, so each file is opened once however often it is used.
+    Entries have distinct paths and keys. One with null or no bytes needs no file. A file that is gone or cannot be read
+    is an error, or with ``skip_lost`` gives no row. The result is stored, so each file is opened only once.
     """
-    folder, no_content = fresh_folder(entries.sparkSession, "files"), F.lit(None).cast("binary")
-    batches = file_batches(entries, key)
-    for batch in batches:
-        paths = batch.where("n_bytes > 0").select("path").toArrow()["path"].to_pylist()
-        filled = batch.where("n_bytes IS NULL OR n_bytes = 0").withColumn("content", F.when(F.col("n_bytes") == 0, b""))
-        if paths:
-            filled = _open(paths, batch, root).unionByName(filled)
-        opened = Observation()
-        filled.observe(opened, F.count_if(F.col("n_bytes") > 0).alias("n")).write.mode("append").parquet(folder)
-        if opened.get["n"] != len(paths):
-            raise OSError(f"only {opened.get['n']} of {len(paths)} files below {root} still have any content")
-    described = entries.withColumn("content", no_content)
-    return entries.sparkSession.read.schema(described.schema).parquet(folder) if batches else described.limit(0)
+    spark, without_file = entries.sparkSession, F.when(F.col("n_bytes") == 0, b"")
+
+    def filled_batches() -> Iterator[DataFrame]:
+        for batch in file_batches(entries, key):
+            paths = batch.where("n_bytes > 0").select("path").toArrow()["path"].to_pylist()
+            paths = [path for path in paths if not skip_lost or folders.exists(spark, f"{root}/{path}")]
+            filled = batch.where("n_bytes IS NULL OR n_bytes = 0").withColumn("content", without_file)
+            if paths:
+                filled = _open(paths, batch, root, skip_lost).unionByName(filled)
+            opened = Observation()
+            yield filled.observe(opened, F.count_if(F.col("n_bytes") > 0).alias("n"))
+            if not skip_lost and opened.get["n"] != len(paths):
+                raise OSError(f"only {opened.get['n']} of {len(paths)} files below {root} still have any content")
+
+    return stored_in_turn(spark, filled_batches(), entries.withColumn("content", without_file).schema)
+
+
+def stored_in_turn(spark: SparkSession, frames: Iterable[DataFrame], schema: StructType) -> DataFrame:
+    """The rows of all frames, of which each is written to the shared folder before the next one is made."""
+    folder, n_written = fresh_folder(spark, "files"), 0
+    for frame in frames:
+        frame.write.mode("append").parquet(folder)
+        n_written += 1
+    if n_written:
+        return spark.read.schema(schema).parquet(folder)
+    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
 def literal_paths(paths: Iterable[str]) -> list[str]:
@@ -53,7 +67,7 @@ def literal_paths(paths: Iterable[str]) -> list[str]:
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
 
 
-def _open(paths: list[str], batch: DataFrame, root: str) -> DataFrame:
+def _open(paths: list[str], batch: DataFrame, root: str, skip_lost: bool) -> DataFrame:
     spark = batch.sparkSession
     root, copies = (folders.qualified(spark, folder) for folder in (root, fresh_folder(spark, "visible")))
     sources = [f"{root}{path}" for path in paths]
@@ -65,6 +79,7 @@ def _open(paths: list[str], batch: DataFrame, root: str) -> DataFrame:
 
     place = F.regexp_replace("source", _SCHEME_AND_HOST, "").alias("_place")
     places = spark.createDataFrame(pa.table({"path": paths, "source": sources})).select("path", place)
-    files = spark.read.format("binaryFile").load(literal_paths(sources)).withColumnRenamed("path", "source")
+    reader = spark.read.format("binaryFile").option("ignoreCorruptFiles", skip_lost)
+    files = reader.load(literal_paths(sources)).withColumnRenamed("path", "source")
     contents = files.select(place, "content").join(F.broadcast(places), "_place").join(F.broadcast(batch), "path")
     return contents.select(*batch.columns, F.substring("content", 1, F.col("n_bytes").cast("int")).alias("content"))

@@ -88,6 +88,23 @@ def test_a_file_that_was_tampered_with_is_never_used(spark, output, content, err
         landing.open_downloads(landing.manifest_table(spark, output).read(), output).collect()
 
 
+def test_a_repair_lands_lost_and_changed_files_again_and_no_others(spark, tmp_path, output, capsys):
+    texts = ["lost\n", "rotten\n", "edited\n", "sound\n", None]
+    exports = [an_export(number, 1, text) for number, text in enumerate(texts)]
+    folder, manifest = add_to_tables(tmp_path / "tables", form_exports=exports), landing.manifest_table(spark, output)
+    main(["land", folder, output])
+    lost, rotten, edited, _ = sorted(landed_files(output))
+    lost.unlink()
+    for path in (rotten, edited):
+        path.write_bytes(b"spoilt\n")
+    edited.with_name(f".{edited.name}.crc").unlink()
+
+    main(["land", folder, output, "--repair"])
+    assert "Found 3 damaged files" in capsys.readouterr().out
+    assert rows_of(manifest.read(), "export_id", "landed_in_run") == [(0, 2), (1, 2), (2, 2), (3, 1), (4, 1)]
+    assert rows_of(landing.open_downloads(manifest.read(), output)) == rows_of(exports_of(spark, *exports))
+
+
 def test_scanning_opens_only_new_files_and_a_stop_doubles_no_record(spark, tmp_path, output, listed, capsys):
     folder = add_to_tables(tmp_path / "tables", form_exports=[an_export(1, 1, "a\n1"), an_export(2, 1, '"cut')])
     with stopped_at("scanned_files"):
