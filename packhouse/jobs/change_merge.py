@@ -19,14 +19,14 @@ _CONTENT = (*(field for field in FIXED_FIELDS if field not in _ROW_KEY), "answer
 def responses_table(spark: SparkSession, output: str) -> StoredTable:
     """The submissions of every round as of its last merged download."""
     schema = f"round_id bigint, row_no bigint, occurrence int, {text_columns(FIXED_FIELDS)}, answers array<string>"
-    return StoredTable(spark, f"{output}/merged_responses", schema, key=_ROW_KEY)
+    return StoredTable(spark, f"{output}/merged_responses", schema, key=_ROW_KEY, bucket_by="round_id")
 
 
 def changes_table(spark: SparkSession, output: str) -> StoredTable:
     """The rows that each merged download inserted, updated or deleted."""
     schema = """round_id bigint, export_id bigint, change string, old_row_no bigint, new_row_no bigint,
         ts string, nome string"""
-    return StoredTable(spark, f"{output}/response_changes", schema, key=["export_id"])
+    return StoredTable(spark, f"{output}/response_changes", schema, key=["export_id"], bucket_by="export_id")
 
 
 def merge_downloads(exports: DataFrame, rounds: DataFrame, output: str) -> None:
@@ -37,7 +37,7 @@ def merge_downloads(exports: DataFrame, rounds: DataFrame, output: str) -> None:
     the very end. After a stop, the same changes are therefore found and written again.
     """
     spark = exports.sparkSession
-    merged_table = StoredTable(spark, f"{output}/merged_downloads", EXPORTS_SCHEMA)
+    merged_table = StoredTable(spark, f"{output}/merged_downloads", EXPORTS_SCHEMA, bucket_by="round_id")
     merged = merged_table.read()
     fresh = exports.join(merged.select("export_id"), "export_id", "left_anti")
     exports = fresh.unionByName(merged.join(fresh.select("round_id").distinct(), "round_id", "left_semi"))

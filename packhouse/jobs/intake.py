@@ -17,7 +17,7 @@ def verdicts_table(spark: SparkSession, output: str) -> StoredTable:
     """The verdict on every download seen so far, with the layout and header spellings that it was reached under."""
     schema = """export_id bigint, round_id bigint, downloaded_at timestamp_ntz, layout string, file_name string,
         spellings string, columns array<string>, status string, header string, n_rows bigint, csv_text string"""
-    return StoredTable(spark, f"{output}/verdicts", schema, key=["export_id"])
+    return StoredTable(spark, f"{output}/verdicts", schema, key=["export_id"], bucket_by="export_id")
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:

@@ -17,7 +17,7 @@ from packhouse.sources.stored_table import StoredTable
 def audit_table(spark: SparkSession, output: str) -> StoredTable:
     """How often each customer submitted, for every round with reports."""
     schema = "round_id bigint, nome string, qt_dist_ts bigint, n_responses bigint"
-    return StoredTable(spark, f"{output}/audit", schema, key=["round_id"])
+    return StoredTable(spark, f"{output}/audit", schema, key=["round_id"], bucket_by="round_id")
 
 
 def build_reports(

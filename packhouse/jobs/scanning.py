@@ -1,9 +1,10 @@
-"""Reading landed files into a stored table of records. Each file is opened and split only once."""
+"""Reading landed files into a stored table of records. Each file is opened and profiled only once."""
 
 from pyspark.sql import SparkSession
 
+from packhouse.distributed.checkpoints import checkpoint
 from packhouse.jobs import intake, landing
-from packhouse.operators import downloads
+from packhouse.operators import downloads, sheets
 from packhouse.sources.stored_table import StoredTable
 
 
@@ -19,6 +20,12 @@ def records_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/scanned_records", schema, key=["export_id"], bucket_by="export_id")
 
 
+def columns_table(spark: SparkSession, output: str) -> StoredTable:
+    """The name and guessed type of every column, in one row per profiled file."""
+    schema = "export_id bigint, described array<struct<col_no int, column_name string, guessed_type string>>"
+    return StoredTable(spark, f"{output}/scanned_columns", schema, bucket_by="export_id")
+
+
 def scan_new_files(spark: SparkSession, output: str) -> None:
     """Add the records of the manifest's unscanned files, whatever their headers, and quarantine unreadable ones.
 
@@ -32,3 +39,13 @@ def scan_new_files(spark: SparkSession, output: str) -> None:
         intake.quarantine_unreadable(verdicts, output)
         records_table(spark, output).write(downloads.scan_records(files, downloads.accepted(verdicts)))
         scanned.write(verdicts)
+
+
+def profile_new_files(spark: SparkSession, output: str) -> None:
+    """Describe the columns of the scanned files that have no description yet, reading only their own records."""
+    described = columns_table(spark, output)
+    readable = downloads.accepted(files_table(spark, output).read())
+    new = checkpoint(readable.join(described.read(), "export_id", "left_anti"))
+    if not new.isEmpty():
+        records = records_table(spark, output).read_matching(new.select("export_id"))
+        described.write(sheets.describe_columns(records, new))

@@ -68,12 +68,18 @@ def profile_columns(records: DataFrame, downloads: DataFrame) -> DataFrame:
     )
 
 
-def named_cells(records: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The downloads' filled cells with their column's name and type. An unnamed column is ``X<position>``."""
+def describe_columns(records: DataFrame, downloads: DataFrame) -> DataFrame:
+    """One row per download, with its columns ``described`` by name and type. An unnamed one is ``X<position>``."""
     name = F.coalesce("header", F.concat(F.lit("X"), "col_no")).alias("column_name")
-    columns = profile_columns(records, downloads).select("export_id", "index", "col_no", name, "guessed_type")
-    cells = attach(_filled_cells(records), columns, ["export_id", "index"])
-    return cells.select("export_id", "row_no", "col_no", "column_name", "guessed_type", "cell")
+    described = F.collect_list(F.struct("col_no", name, "guessed_type")).alias("described")
+    return profile_columns(records, downloads).groupBy("export_id").agg(described)
+
+
+def named_cells(records: DataFrame, columns: DataFrame) -> DataFrame:
+    """The records' filled cells with what `describe_columns` says. The join comes first, so no cell is shuffled."""
+    sheets = look_up(records.where("row_no > 0"), columns, ["export_id"], salt_by="row_no")
+    cells = sheets.select("export_id", "row_no", F.inline("described"), "cells")
+    return cells.withColumn("cell", F.try_element_at("cells", "col_no")).where("cell IS NOT NULL").drop("cells")
 
 
 def _filled_cells(records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from packhouse.form import BASKET_LAYOUT
 from packhouse.functions import baskets
 from packhouse.jobs import intake, landing, scanning
-from packhouse.operators import downloads, pricing, sheets
+from packhouse.operators import pricing, sheets
 from packhouse.operators.totals import busiest_customer
 from packhouse.order_book import OrderBook, load_responses
 from packhouse.plans.outputs import output_folder
@@ -20,8 +20,9 @@ def scan_responses(spark: SparkSession, data_dir: str, output: str | None = None
     output = output_folder(spark, data_dir, output)
     landing.land(Tables(spark, data_dir).exports, output)
     scanning.scan_new_files(spark, output)
-    files = downloads.accepted(scanning.files_table(spark, output).read())
-    return sheets.named_cells(scanning.records_table(spark, output).read(), files)
+    scanning.profile_new_files(spark, output)
+    records, columns = scanning.records_table(spark, output), scanning.columns_table(spark, output)
+    return sheets.named_cells(records.read(), columns.read())
 
 
 def stage_round(spark: SparkSession, data_dir: str, output: str | None = None, title: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ def snapshots_table(spark: SparkSession, output: str) -> StoredTable:
     """One row per round: its newest valid download, with that snapshot's size and value."""
     schema = """round_id bigint, export_id bigint, downloaded_at timestamp_ntz, n_responses bigint,
         n_customers bigint, n_lines bigint, n_unpriced bigint, priced_total decimal(35,3)"""
-    return StoredTable(spark, f"{output}/round_snapshots", schema, key=["round_id"])
+    return StoredTable(spark, f"{output}/round_snapshots", schema, key=["round_id"], bucket_by="round_id")
 
 
 def track_snapshots(exports: DataFrame, forms: Forms, output: str) -> DataStreamWriter:
@@ -32,7 +32,8 @@ def track_snapshots(exports: DataFrame, forms: Forms, output: str) -> DataStream
         admitted = admit(arrived, rounds, parked, load)
         batch = admitted.unionByName(parked.read().where(F.col("parked_in") == load).select(*arrived.columns))
         verdicts = screen_downloads(batch, rounds, output, forms.settings)
-        current = downloads.current_downloads(downloads.newer_than(verdicts, table.read()))
+        stored = table.read_matching(verdicts.select("round_id"))
+        current = downloads.current_downloads(downloads.newer_than(verdicts, stored))
         book = OrderBook.from_downloads(batch, current, forms.baskets, forms.settings)
         values = book.orders.groupBy("round_id").agg(
             F.count("*").alias("n_responses"),
