@@ -110,7 +110,7 @@ def test_reports_of_both_widths_come_from_one_write_and_are_read_back_in_order(s
 
 
 def test_recovered_orders_are_missed_until_a_valid_download_holds_them(spark, rounds, output):
-    # These downloads are damaged on purpose.
+    # These downloads are made up for the test, and damaged on purpose.
     cut_off = an_export(10, 1, a_sheet(["Ana", "1", ""], ["Caio", "1", "1"]) + ',Lia,"Rua\r\n,Rui', hour=6)
     renamed = an_export(11, 2, a_sheet(["Gil", "", "2"]).replace("ENDEREÇO", "Endere??o"))
     lacking = an_export(12, 2, a_sheet(["Ivo", "1", ""]).replace("CEP", "Código postal"))

@@ -125,6 +125,7 @@ def test_stray_quotes_are_malformed(spark):
 
 
 def test_a_broken_file_is_intact_up_to_the_record_where_its_fault_begins(spark):
+    # The broken texts are made up for the test.
     sound = 'a,"b\nc"\r\n\nd\re\n'
     examples = {sound + rest: sound for rest in ("", 'f,"g\nh', 'f"\ng', '"f"g\nh', '"f"\r', '"f\n",g"\nh')}
     long_file = '"a",b\n' * 50_000

@@ -1,4 +1,7 @@
-"""Landed files, their manifest and folders of sheets, also on storage that only Spark can open."""
+"""Landed files, their manifest and folders of sheets, also on storage that only Spark can open.
+
+All downloads are made up for the tests, and some are corrupted on purpose.
+"""
 
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
