@@ -27,6 +27,8 @@ _MARKER_TOKENS = 2
 _ROUGH_TOKEN = "[A-Za-z]{1,2}|[^ ]"
 # Prefix sums are taken within stretches of this many turn numbers, so a huge conversation is shared among tasks.
 _STRETCH_TURNS = 1_024
+# Null or equal numbers can crowd a stretch. So many of the fullest are cut again, by role and so many first characters.
+_CROWDED_STRETCHES, _SORTING_CHARS = 10_000, 3
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,7 @@ def format_chats(
     # Inside a struct, null is a key like any other.
     chat, stretch = F.struct(column(id_col).alias("id")), F.struct(F.floor(number / _STRETCH_TURNS).alias("number"))
     rows = turns.select(chat.alias("chat"), stretch.alias("stretch"), turn.alias("turn"))
-    windows = _with_context(_spans_with_history(_with_prefix_sums(rows), budget), budget)
+    windows = _with_context(_spans_with_history(_with_prefix_sums(_cut_crowded(rows)), budget), budget)
     return _render(windows, budget).withColumnRenamed("id", id_col)
 
 
@@ -132,16 +134,27 @@ def digest_conversations(windows: DataFrame, *, id_col: str = "conv_id") -> Data
     return digested.select(id_col, "n_turns", "digests.*", "formatted_chars", "n_windows")
 
 
+def _cut_crowded(rows: DataFrame) -> DataFrame:
+    """Cut stretches with more turns than numbers into parts that keep the order of the turns. No result changes."""
+    keyed = rows.withColumn("key", F.xxhash64("chat", "stretch"))
+    crowded = keyed.groupBy("key").count().where(F.col("count") > _STRETCH_TURNS)
+    fullest = F.broadcast(crowded.orderBy(F.desc("count"), "key").limit(_CROWDED_STRETCHES))
+    part = F.struct("turn.number", "turn.role", F.left("turn.text", F.lit(_SORTING_CHARS)).alias("opening"))
+    stretch = F.struct("stretch.number", F.when(F.isnotnull("count"), part).alias("part"))
+    return keyed.join(fullest, "key", "left").select("chat", stretch.alias("stretch"), "turn")
+
+
 def _with_prefix_sums(rows: DataFrame) -> DataFrame:
     """Add the tokens of the conversation up to each turn's ``end``, its ``total``, and its first ``system`` turn."""
     tokens, whole = F.col("turn.tokens"), Window.partitionBy("chat")
+    in_order = whole.orderBy(F.asc_nulls_last("stretch.number"), "stretch.part")
     stretches = rows.groupBy("chat", "stretch").agg(
         F.sum(tokens).alias("tokens"), F.min(F.when(F.col("turn.role") == SYSTEM, F.col("turn"))).alias("system")
     )
     stretches = stretches.select(
         "chat",
         "stretch",
-        (F.sum("tokens").over(whole.orderBy(F.asc_nulls_last("stretch.number"))) - F.col("tokens")).alias("before"),
+        (F.sum("tokens").over(in_order) - F.col("tokens")).alias("before"),
         F.sum("tokens").over(whole).alias("total"),
         F.min("system").over(whole).alias("system"),
         (F.count("*").over(whole) > 1).alias("is_split"),

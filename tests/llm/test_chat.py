@@ -7,7 +7,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from packhouse.llm import queries
+from packhouse.llm import chat, queries
 from packhouse.llm.chat import Budget, digest_conversations, format_chats, read_targets, read_turns
 from packhouse.llm.frames import literal_table
 from tests.llm.corpora import ODD_TEXTS, assert_no_python, prose
@@ -91,6 +91,20 @@ def test_windows_keep_the_budget_the_system_turn_and_the_latest_history(spark_at
     assert sum(window.n_repeated > 1 for window in conversations[0]) > 100
 
 
+def test_turns_that_tie_by_the_thousand_are_shared_among_tasks_and_keep_their_order(spark_at_scale, monkeypatch):
+    with_prefix_sums, sizes = chat._with_prefix_sums, []
+
+    def watched(stretched):
+        sizes.extend(size for *_, size in stretched.groupBy("chat", "stretch").count().collect())
+        return with_prefix_sums(stretched)
+
+    monkeypatch.setattr(chat, "_with_prefix_sums", watched)
+    numbers, roles = (None, 7, 7, 9), ("user", "assistant", "system")
+    rows = [(1, numbers[seed % 4], roles[seed % 3], prose(seed, 2)) for seed in range(6_000)]
+    assert_round_trip(rows, read_back(format_chats(turns_of(spark_at_scale, rows))))
+    assert max(sizes) < 200
+
+
 def test_sample_conversations_round_trip_without_python(spark, small_tables):
     turns = queries.read_table(spark, small_tables, "conversations")
     assert_no_python(format_chats(turns))
