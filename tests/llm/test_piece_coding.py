@@ -1,14 +1,17 @@
 """SentencePiece coding against the sentencepiece library on whole texts."""
 
+import os
 import random
 import struct
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from packhouse.llm import queries
+from packhouse.llm import piece_coding, queries
 from packhouse.llm.frames import literal_table
 from packhouse.llm.piece_coding import decode_pieces, encode_pieces
 from packhouse.llm.piece_model import MARKER, Kind, PieceModel
@@ -98,3 +101,13 @@ def test_a_literal_marker_is_reported_as_not_coming_back(spark, piece_model_path
     docs = documents(spark, [None, " two  spaces ", f"a{MARKER}b"])
     encoded = encode_pieces(docs, piece_model_path, round_trip=True)
     assert [row.round_trip for row in encoded.collect()] == [True, True, False]
+
+
+def test_a_task_with_several_cores_encodes_on_as_many_threads_and_alike(piece_model_path, monkeypatch):
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(cpus=lambda: 3))
+    monkeypatch.setenv("RAYON_NUM_THREADS", "1")
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "false")
+    texts = random_texts(3_000)
+    encoded = piece_coding._Encoder(Path(piece_model_path).read_bytes()).encode([text.encode() for text in texts])
+    assert (os.environ["RAYON_NUM_THREADS"], os.environ["TOKENIZERS_PARALLELISM"]) == ("3", "true")
+    assert [ids.tolist() for ids in encoded["ids"]] == SentencePieceProcessor(model_file=piece_model_path).encode(texts)
