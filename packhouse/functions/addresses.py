@@ -42,12 +42,15 @@ _STREET_AND_NUMBER = r"\A(\S+ .+?)(?: (?:n|no|num|numero))? 0*(\d+[a-z]?(?: .*)?
 def normalise_address(address: ColumnOrName) -> Column:
     """Plain lower-case words with the kind of street written out, and without flat numbers and directions.
 
-    Directions count only after the first number. No other number and no house mark is ever dropped with them.
+    Directions count only after the first number. No other number and no house mark is ever dropped with them, and they
+    stay in an address that names no house, where nothing else tells it from its neighbours.
     """
     clauses = F.regexp_replace(F.regexp_replace(fold(address), r"[\p{M}ºª°]", ""), r"[,;()\r\n]| - ", " , ")
     clauses = F.regexp_replace(F.trim(F.regexp_replace(clauses, r"[^\p{L}\p{N},]+", " ")), _FLAT, "")
     name, place = (F.regexp_extract(clauses, r"\A(\D*+)(.*)", part) for part in (1, 2))
-    words = F.trim(F.regexp_replace(F.concat(name, F.regexp_replace(place, _DIRECTION, "")), "[ ,]+", " "))
+    shortened = F.concat(name, F.regexp_replace(place, _DIRECTION, ""))
+    short, full = (F.trim(F.regexp_replace(text, "[ ,]+", " ")) for text in (shortened, clauses))
+    words = F.when(short.rlike(rf"{_STREET_AND_NUMBER}| (?:{_HOUSE_MARK}) \S"), short).otherwise(full)
     for kind, abbreviations in _STREET_KINDS.items():
         words = F.regexp_replace(words, rf"\A(?:{abbreviations}) ", f"{kind} ")
     return words

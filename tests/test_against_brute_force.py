@@ -41,6 +41,8 @@ def test_spellings_of_one_address_share_a_doorstep(spark):
         ["Quadra 5 perto da escola, casa B"],
         ["Quadra 5 perto da escola, cj 7 lt 44"],
         ["Quadra 5 perto da casa B"],
+        ["Quadra 5 perto da escola", "Qd 5, perto da escola"],
+        ["Quadra 5 atrás da igreja"],
         ["Rua 7 esquina com a Rua 9, nº 120"],
         ["Rua 7 esquina com a Rua 30, nº 880"],
         ["Rua A, 5"],
