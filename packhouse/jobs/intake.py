@@ -75,7 +75,7 @@ def worth_opening(files: DataFrame, rounds: DataFrame, output: str, settings: Se
     if not table.exists():
         return files
     known = _stored_verdicts(table, files, rounds, settings)
-    passed_over = known.select("export_id").subtract(downloads.current_downloads(known).select("export_id"))
+    passed_over = known.select("export_id").subtract(downloads.newest_accepted(known).select("export_id"))
     return files.join(passed_over, "export_id", "left_anti")
 
 

@@ -62,7 +62,7 @@ def refresh_reports(
     """
     sources = ["round_id", "export_id", "basket_prices"]
     built = publishing.index_table(exports.sparkSession, output).read().select(*sources)
-    current = downloads.current_downloads(intake.screen_downloads(exports, rounds, output, settings))
+    current = downloads.newest_accepted(intake.screen_downloads(exports, rounds, output, settings))
     due = current.withColumn("basket_prices", publishing.basket_prices(settings))
     outdated = checkpoint(attach(due, built, sources, "left_anti"))
     n_outdated = outdated.count()

@@ -63,11 +63,15 @@ def rejected(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("status") != ACCEPTED)
 
 
-def current_downloads(verdicts: DataFrame) -> DataFrame:
-    """Each round's newest accepted download, stored, with its item ``headers``."""
+def newest_accepted(verdicts: DataFrame) -> DataFrame:
+    """Each round's newest accepted download, with its item ``headers``."""
     newest = F.max_by(F.struct("*"), F.struct(*SNAPSHOT_ORDER)).alias("download")
-    current = accepted(verdicts).groupBy("round_id").agg(newest).select("download.*")
-    return checkpoint(with_item_headers(current))
+    return with_item_headers(accepted(verdicts).groupBy("round_id").agg(newest).select("download.*"))
+
+
+def current_downloads(verdicts: DataFrame) -> DataFrame:
+    """The `newest_accepted` downloads, stored."""
+    return checkpoint(newest_accepted(verdicts))
 
 
 def with_item_headers(downloads: DataFrame) -> DataFrame:
