@@ -6,10 +6,10 @@ each of which is stored before the next begins.
 
 import posixpath
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,21 +34,21 @@ def read_files(entries: DataFrame, root: str, key: str, *, skip_lost: bool = Fal
     Entries have distinct paths and keys. One with null or no bytes needs no file. A file that is gone or cannot be read
     is an error, or with ``skip_lost`` gives no row. The result is stored, so each file is opened only once.
     """
-    spark, without_file = entries.sparkSession, F.when(F.col("n_bytes") == 0, b"")
-
-    def filled_batches() -> Iterator[DataFrame]:
-        for batch in file_batches(entries, key):
-            paths = batch.where("n_bytes > 0").select("path").toArrow()["path"].to_pylist()
-            paths = [path for path in paths if not skip_lost or folders.exists(spark, f"{root}/{path}")]
-            filled = batch.where("n_bytes IS NULL OR n_bytes = 0").withColumn("content", without_file)
-            if paths:
-                filled = _open(paths, batch, root, skip_lost).unionByName(filled)
-            opened = Observation()
-            yield filled.observe(opened, F.count_if(F.col("n_bytes") > 0).alias("n"))
-            if not skip_lost and opened.get["n"] != len(paths):
-                raise OSError(f"only {opened.get['n']} of {len(paths)} files below {root} still have any content")
-
-    return stored_in_turn(spark, filled_batches(), entries.withColumn("content", without_file).schema)
+    spark, without_file, n_files = entries.sparkSession, F.when(F.col("n_bytes") == 0, b""), 0
+
+    def filled(batch: DataFrame) -> DataFrame:
+        nonlocal n_files
+        paths = batch.where("n_bytes > 0").select("path").toArrow()["path"].to_pylist()
+        paths = [path for path in paths if not skip_lost or folders.exists(spark, f"{root}/{path}")]
+        n_files += len(paths)
+        empty = batch.where("n_bytes IS NULL OR n_bytes = 0").withColumn("content", without_file)
+        return _open(paths, batch, root, skip_lost).unionByName(empty) if paths else empty
+
+    schema = entries.withColumn("content", without_file).schema
+    files = stored_in_turn(spark, map(filled, file_batches(entries, key)), schema)
+    if not skip_lost and n_files and (n_read := files.where("n_bytes > 0").count()) != n_files:
+        raise OSError(f"only {n_read} of {n_files} files below {root} still have any content")
+    return files
 
 
 def stored_in_turn(spark: SparkSession, frames: Iterable[DataFrame], schema: StructType) -> DataFrame:
