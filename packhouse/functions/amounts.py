@@ -28,8 +28,11 @@ _FRACTIONS = {" ?¼": " 1/4", " ?½": " 1/2", " ?¾": " 3/4", r"(?<=\d) tercos?\
 
 COUNT, MASS, VOLUME = "count", "mass", "volume"
 
-# Measures, with what they measure and their size in pieces, grams or millilitres. A kind of pack measures only itself.
+# Kinds of pack, and those that hold exactly one of a product, as a head of lettuce does.
 _PACKS = ("bandeja", "cabeca", "cacho", "caixa", "garrafa", "maco", "molho", "pacote", "pe", "penca", "pote", "saco")
+_SINGLE_PACKS = ("cabeca", "pe")
+
+# Measures, with what they measure and their size in pieces, grams or millilitres. A kind of pack measures only itself.
 _MEASURES = {
     "un|unid|unidade": (COUNT, 1),
     "dz|duzia": (COUNT, 12),
@@ -112,6 +115,11 @@ def says_yes(text: Column) -> Column:
     return text.rlike(_YES)
 
 
+def counts_product(text: Column) -> Column:
+    """Whether a text `with_item_marked` counts the product itself, as ``6 tomates`` does, and not the items sold."""
+    return text.rlike(rf"(?:\d|\b{HALF_WORD}) {_PRODUCT}")
+
+
 def without_asides(text: Column) -> Column:
     """What is left of a text `with_item_marked` between its courtesies and wishes. ``2 tomates`` counts pieces."""
     text = F.regexp_replace(F.replace(text, F.lit('"')), rf"\b(?:{_WISH})\b", ",")
@@ -161,11 +169,15 @@ def stated_amount(terms: Column) -> Column:
 
 
 def sold_by(unit: Column) -> Column:
-    """The ``measure`` in a header's unit `in_figures`, and the ``amount`` of it, if any, that makes one item."""
+    """The ``measure`` in a header's unit `in_figures`, any ``amount`` of it that makes one item, and any ``pack``."""
     sized, named = rf"(?<![\d./])({_NUMBER}) ?{_MEASURE}", rf"\b{_MEASURE}"
     unit = F.regexp_replace(unit, rf"\b{HALF_WORD}\b", "1/2")
     word = F.when(unit.rlike(sized), F.regexp_extract(unit, sized, 2)).otherwise(F.regexp_extract(unit, named, 1))
-    return F.struct(_value(F.regexp_extract(unit, sized, 1)).alias("amount"), _named_measure(word).alias("measure"))
+    return F.struct(
+        _value(F.regexp_extract(unit, sized, 1)).alias("amount"),
+        _named_measure(word).alias("measure"),
+        F.regexp_extract(unit, rf"\b({'|'.join(_PACKS)})s?\b", 1).alias("pack"),
+    )
 
 
 def measure(dimension: str, size: int) -> Column:
@@ -178,6 +190,11 @@ def is_pack(measured: Column) -> Column:
     return measured["dimension"].isin(*_PACKS)
 
 
+def holds_one(measured: Column) -> Column:
+    """Whether a measure is a pack of one piece, so that counting pieces counts packs."""
+    return measured["dimension"].isin(*_SINGLE_PACKS)
+
+
 def _named_measure(word: Column) -> Column:
     entries = (
         f"'{spelling}', named_struct('dimension', '{dimension}', 'size', {size})"

@@ -26,8 +26,9 @@ def intended_quantities(offered_lines: DataFrame) -> DataFrame:
     """Every free-text line with its billed and its ``intended_qt``, the ``basis`` and the ``overcharge``.
 
     The bases are ``stated``, ``converted`` (from another measure) and ``refused``, the guesses ``likelier`` (of two
-    amounts), ``grams`` (a large bare number) and ``usual``, and ``unknown``, which has no quantity. Only the certain
-    ones have an overcharge. ``unusual`` flags a very large amount. Each wording is read once per product.
+    amounts), ``grams`` (a large bare number), ``packs`` (pieces, dozens or another kind of pack, taken for the item's
+    own packs) and ``usual``, and ``unknown``, which has no quantity. Only the certain ones have an overcharge.
+    ``unusual`` flags a very large amount. Each wording is read once per product.
     """
     lines = offered_lines.where("NOT is_pulp AND NOT is_basket")
     key = (*GOODS, "resp")
@@ -44,6 +45,7 @@ def _read(wordings: DataFrame) -> DataFrame:
     kind = (
         F.when(amounts.refuses(answer), "refusal")
         .when(amounts.says_yes(answer), "yes")
+        .when(amounts.counts_product(answer), "pieces")
         .when(F.col("core").rlike(r"\A\d+\z"), "bare number")
     )
     return (
@@ -66,6 +68,11 @@ def _in_item_units(wordings: DataFrame) -> DataFrame:
         .when((given.dimension == amounts.COUNT) & (pack.isNotNull() | amounts.is_pack(sold)), given.size)
         .when(amounts.is_pack(given) & pack.isNotNull(), 1.0)
     )
+    # Six tomatoes need not be six trays of them, nor a box of honey one jar.
+    counts_contents = (given.size != 1) | F.col("kind").eqNullSafe("pieces")
+    other_packs = F.when(given.dimension == amounts.COUNT, counts_contents & ~amounts.holds_one(sold)).otherwise(
+        given.dimension != F.col("header.pack")
+    )
     grams = F.when(given.isNull() & (sold.dimension == amounts.MASS), sold.size * F.coalesce(pack, F.lit(1)))
     return attach(wordings, _most_common(wordings, "measure"), GOODS, "left").select(
         *GOODS,
@@ -75,6 +82,7 @@ def _in_item_units(wordings: DataFrame) -> DataFrame:
         (F.col("amount") * factor).alias("amount"),
         (F.col("alternative") * factor).alias("alternative"),
         (factor != 1).alias("converted"),
+        ((given.dimension != sold.dimension) & other_packs).alias("taken_for_packs"),
         F.try_divide("amount", grams).alias("if_grams"),
     )
 
@@ -93,6 +101,7 @@ def _resolve(wordings: DataFrame) -> DataFrame:
         ("usual", kind == "yes", F.col("usual")),
         ("grams", (kind == "bare number") & (amount >= limit) & (F.col("if_grams") < limit), F.col("if_grams")),
         ("likelier", amount.isNotNull() & F.isnotnull("alternative"), likelier),
+        ("packs", F.col("taken_for_packs"), amount),
         ("converted", F.col("converted"), amount),
         ("stated", F.lit(True), amount),
     ]

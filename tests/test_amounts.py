@@ -9,7 +9,8 @@ from tests.builders import a_response, a_round, add_to_tables, book_of
 from tests.comparing import rows_of
 
 ITEMS = ["Tomate da Serra (kg)", "Ovos (dúzia)", "Couve (maço)", "Mel (pote 500 g)", "Boi (arroba)"]
-TOMATOES, EGGS, KALE, HONEY, BEEF = range(1, 6)
+ITEMS += ["Morango (bandeja 300 g)", "Banana (cacho)", "Alface (pé)", "Uva (1 kg)"]
+TOMATOES, EGGS, KALE, HONEY, BEEF, BERRIES, BANANAS, LETTUCE, GRAPES = range(1, 10)
 
 MEANT = {
     (TOMATOES, "2 de 500g"): "1",
@@ -34,6 +35,9 @@ MEANT = {
     (HONEY, "2 potes"): "2",
     (HONEY, "1,5 kg"): "3",
     (BEEF, "duas arrobas"): "2",
+    (BERRIES, "2 bandejas de morango"): "2",
+    (BANANAS, "3 cachos"): "3",
+    (LETTUCE, "2 alfaces"): "2",
 }
 UNCLEAR = ["10 reais", "R$ 10", "25/04", "3/2", "2 tomates", "2 maços", "1 kg e 200", "200 g e 1 kg", "2 kg 3 kg", "-1"]
 UNCLEAR += ["1 kg e 2 litros", "2 x 3", "2 kg de 500 g", ",5", "2?", "não, 2 kg", "não cancelar", "nada muito maduro"]
@@ -53,6 +57,16 @@ def test_each_measure_is_bound_to_its_own_number_and_unclear_answers_stay_unread
     assert readings(spark, expected) == expected
 
 
+def test_pieces_and_other_packs_are_only_guessed_to_be_the_items_own_packs(spark):
+    guesses = {
+        (BERRIES, "6 morangos"): 6,
+        (BANANAS, "uma dúzia"): 12,
+        (HONEY, "1 caixa"): 1,
+        (GRAPES, "dois cachos"): 2,
+    }
+    assert readings(spark, guesses) == {answer: (quantity, False) for answer, quantity in guesses.items()}
+
+
 def test_an_unknown_word_or_a_further_number_anywhere_never_leaves_a_reading_certain(spark):
     spoilt = {
         (item, " ".join([*words[:place], extra, *words[place:]]))
