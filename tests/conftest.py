@@ -19,6 +19,11 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs share this session. They need room for compiled code, small pages and no history.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.retainedExecutions": "20",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "4",
         # A zone with summer time shows up any step that does not keep to wall-clock times.
         "spark.sql.session.timeZone": "America/New_York",
         # A file system that exists only in this session's Hadoop settings, as a cluster's storage may.
