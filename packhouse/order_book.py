@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse.distributed.checkpoints import checkpoint
+from packhouse.distributed.concurrency import side_by_side
 from packhouse.distributed.partitions import spread
 from packhouse.form import STANDARD, Basket, Settings
 from packhouse.functions.cells import clean
@@ -24,12 +25,16 @@ def load_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Forms:
-    """What a set of rounds has for sale, as read from their headers."""
+    """What a set of rounds has for sale, as read from their headers.
+
+    ``stored_lists`` are the `item_lists` of exactly these rounds, if they have been parsed before.
+    """
 
     rounds: DataFrame
     baskets: tuple[Basket, ...] = ()
     settings: Settings = STANDARD
     folder: str | None = None
+    stored_lists: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -41,7 +46,11 @@ class Forms:
         """The forms with the rounds that their folder holds by now, if they were loaded from one."""
         if self.folder is None:
             return self
-        return replace(self, rounds=Tables(self.rounds.sparkSession, self.folder).rounds)
+        return self.with_rounds(Tables(self.rounds.sparkSession, self.folder).rounds)
+
+    def with_rounds(self, rounds: DataFrame) -> Self:
+        """The forms of other rounds, under the same baskets and settings."""
+        return replace(self, rounds=rounds, stored_lists=None)
 
     @cached_property
     def items(self) -> DataFrame:
@@ -56,6 +65,8 @@ class Forms:
     @cached_property
     def item_lists(self) -> DataFrame:
         """The items of each round in one stored row, parsed once for any number of uses."""
+        if self.stored_lists is not None:
+            return self.stored_lists
         return checkpoint(pricing.price_lists(self.items, [], ["header", "listed", "produto", "medida"]))
 
     @cached_property
@@ -85,27 +96,35 @@ class OrderBook:
 
     @classmethod
     def load_customer(cls, spark: SparkSession, folder: str, name: str | None, *, store_lines: bool = False) -> Self:
-        """One exact name's responses, found by a filter that reaches the scan, and only the forms that they answer."""
+        """One exact name's responses, found by a filter that reaches the scan, and only the forms that they answer.
+
+        With ``store_lines`` the responses are stored too, so the whole table is searched once.
+        """
         wanted = F.lit(name).cast("string")
         named = Tables(spark, folder).responses.where(F.col("nome").contains(wanted) & (clean("nome") == wanted))
-        return replace(cls.for_arrivals(Forms.load(spark, folder), named), store_lines=store_lines)
+        book = cls.for_arrivals(Forms.load(spark, folder), checkpoint(named) if store_lines else named)
+        return replace(book, store_lines=store_lines)
 
     @classmethod
     def from_downloads(
         cls, exports: DataFrame, current: DataFrame, baskets: tuple[Basket, ...], settings: Settings = STANDARD
     ) -> Self:
-        """The rounds of `downloads.current_downloads`, whose files are read once."""
-        return cls(Forms(current, baskets, settings), checkpoint(downloads.as_responses(exports, current)))
+        """The rounds of `downloads.current_downloads`, whose files are read once while their headers are parsed."""
+        forms = Forms(current, baskets, settings)
+        responses, _ = side_by_side(
+            current.sparkSession, lambda: checkpoint(downloads.as_responses(exports, current)), lambda: forms.item_lists
+        )
+        return cls(forms, responses)
 
     @classmethod
     def for_arrivals(cls, forms: Forms, raw_responses: DataFrame) -> Self:
         """A batch of new responses with only the forms that they answer, so that no others are parsed."""
         answered = forms.rounds.join(raw_responses.select("round_id").distinct(), "round_id", "left_semi")
-        return cls(replace(forms, rounds=checkpoint(answered)), pricing.clean_responses(raw_responses))
+        return cls(forms.with_rounds(checkpoint(answered)), pricing.clean_responses(raw_responses))
 
     def for_rounds(self, condition: Column) -> Self:
         """Only the forms that meet a condition. Responses to other rounds then give no lines and no slips."""
-        return replace(self, forms=replace(self.forms, rounds=self.rounds.where(condition)))
+        return replace(self, forms=self.forms.with_rounds(self.rounds.where(condition)))
 
     @property
     def rounds(self) -> DataFrame:

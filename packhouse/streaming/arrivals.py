@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from packhouse.order_book import Forms, OrderBook
 from packhouse.sources.inbox import Inbox
 from packhouse.sources.stored_table import StoredTable, stream_load
 from packhouse.sources.tables import RESPONSES_SCHEMA
+from packhouse.streaming.parsed_forms import price_lists_table, with_stored_lists
 
 
 def read_arrivals(
@@ -48,12 +50,14 @@ def for_each_book(
 ) -> DataStreamWriter:
     """As `for_each_batch`, with each batch's responses and the forms that they answer, which are read anew.
 
-    A response to a round that is not known yet is parked, and joins the first batch after its round has appeared.
+    Only new and edited forms are parsed. A response to a round that is not known yet is parked, and joins the first
+    batch after its round has appeared.
     """
 
     def on_batch(batch: DataFrame, load: str) -> None:
         known = forms.reloaded()
-        apply(OrderBook.for_arrivals(known, admit(batch, known.rounds, parked_table(table), load)), load)
+        book = OrderBook.for_arrivals(known, admit(batch, known.rounds, parked_table(table), load))
+        apply(replace(book, forms=with_stored_lists(book.forms, price_lists_table(table))), load)
 
     return for_each_batch(responses, on_batch, table)
 

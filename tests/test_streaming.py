@@ -1,15 +1,19 @@
 """Streaming jobs fed batch by batch, with late rows, and stopped between a write and its acknowledgement."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
+from packhouse.form import Basket, Settings
 from packhouse.jobs.intake import read_quarantine
+from packhouse.operators import catalog
 from packhouse.order_book import Forms
 from packhouse.sources import stored_table
 from packhouse.sources.tables import EXPORTS_SCHEMA, RESPONSES_SCHEMA
 from packhouse.streaming import activity, billing, snapshots
 from packhouse.streaming.arrivals import read_arrivals
+from packhouse.streaming.parsed_forms import price_lists_table
 from tests.builders import a_response, a_round, a_sheet, an_export, frame, rounds_of
 from tests.comparing import rows_of
 from tests.stopping import stopped_at
@@ -59,6 +63,47 @@ def test_product_totals_count_a_replayed_batch_once_and_stay_void(spark, feed, f
     assert stored == [("Alface ", 2, 5), ("Tomate ", 2, None)]
 
 
+@pytest.fixture
+def parsed_rounds(monkeypatch) -> list[int]:
+    """The rounds whose headers are parsed, once for each time."""
+    item_headers, parsed = catalog.item_headers, []
+
+    def recording(rounds, *arguments):
+        parsed.extend(round_id for (round_id,) in rows_of(rounds, "round_id"))
+        return item_headers(rounds, *arguments)
+
+    monkeypatch.setattr(catalog, "item_headers", recording)
+    return parsed
+
+
+def test_a_form_is_parsed_once_until_it_is_edited_even_across_a_stop(spark, feed, output, parsed_rounds):
+    table = billing.product_totals_table(spark, output)
+
+    def totals_after(first_round: dict, *responses: dict):
+        forms = Forms(rounds_of(spark, first_round, a_round(2), a_round(3, headers=None)))
+        feed(lambda stream: billing.track_product_totals(stream, forms, output), *responses)
+        return rows_of(table.read(), "round_id", "preco", "qt")
+
+    with stopped_at("live_product_totals_price_lists", after_writing=True):
+        totals_after(a_round(1), a_response(1), a_response(2, round_id=3))
+    assert totals_after(a_round(1), a_response(3), a_response(4, round_id=2)) == [(1, 2.5, 2), (2, 2.5, 1)]
+    assert parsed_rounds == [1, 3, 2]
+
+    corrected = a_round(1, headers=["Alface (unidade) - R$ 3,00"])
+    assert totals_after(corrected, a_response(5), a_response(6, round_id=2)) == [(1, 2.5, 2), (1, 3, 1), (2, 2.5, 2)]
+    assert parsed_rounds == [1, 3, 2, 1]
+    assert rows_of(price_lists_table(table).read(), "round_id") == [(1,), (1,), (2,), (3,)]
+
+
+def test_a_stored_price_list_does_not_outlive_its_basket_price(spark, feed, output):
+    rounds, baskets = rounds_of(spark, a_round(1, layout="basket")), (Basket("cesta_pequena", "Pequena"),)
+    for response_id, price in enumerate(["70", "80", "70"]):
+        forms = Forms(rounds, baskets, Settings(basket_prices={"cesta_pequena": price}))
+        chosen = a_response(response_id, answers=[], cesta="Pequena")
+        feed(partial(billing.append_lines, forms=forms, output=output), chosen)
+    assert rows_of(billing.read_lines(spark, output), "response_id", "total") == [(0, 70), (1, 80), (2, 70)]
+
+
 def test_an_alert_comes_with_the_second_time_and_is_kept_up_to_date(spark, feed, output):
     def alerts_after(*responses):
         feed(lambda stream: activity.raise_repeat_alerts(stream, output), *responses)
