@@ -11,14 +11,15 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse.llm import dual_tree
-from packhouse.llm.frames import column, prepare_workers, with_fields
+from packhouse.llm.frames import column, literal_table, prepare_workers, with_fields
 
 # Larger trees decide more of their nodes whole. A training task gathers about this many components for one tree.
 _BLOCK_COMPONENTS = 1 << 22
+_CODEBOOKS_SCHEMA = "shape array<int>, components array<long>, dimensions int, scale long"
 
 
 @dataclass(frozen=True)
@@ -128,6 +129,19 @@ def decode_vectors(
     return coded.withColumn(vector_col, decode(column(code_col)))
 
 
+def save_codebooks(spark: SparkSession, codebooks: Codebooks, folder: str) -> None:
+    """Write the codebooks, without which no code can be read again, as one Parquet row to a new folder."""
+    entries = {"shape": list(codebooks.entries.shape), "components": codebooks.entries.ravel().tolist()}
+    row = {**entries, "dimensions": codebooks.dimensions, "scale": codebooks.scale}
+    literal_table(spark, [row], _CODEBOOKS_SCHEMA).write.parquet(folder)
+
+
+def load_codebooks(spark: SparkSession, folder: str) -> Codebooks:
+    """What `save_codebooks` wrote, to decode stored codes or to encode further vectors alike."""
+    row = spark.read.parquet(folder).first()
+    return Codebooks(np.array(row.components, np.int64).reshape(row.shape), row.dimensions, row.scale)
+
+
 def _is_finite(vector: Column) -> Column:
     return F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
 

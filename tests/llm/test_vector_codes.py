@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from packhouse.llm import dual_tree, queries
 from packhouse.llm.frames import literal_table
-from packhouse.llm.vector_codes import Quantiser, decode_vectors, encode_vectors, train_codebooks
+from packhouse.llm.vector_codes import (
+    Quantiser,
+    decode_vectors,
+    encode_vectors,
+    load_codebooks,
+    save_codebooks,
+    train_codebooks,
+)
 from tests.llm.corpora import by_id, plan_of, table_rows
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -103,6 +110,17 @@ def test_decoded_vectors_lie_as_far_away_as_the_error_says(spark):
     assert (short.code, short.error, short.decoded) == (empty.code, empty.error, empty.decoded) == (None, None, None)
 
 
+@pytest.mark.parametrize("n_vectors", [0, 50])
+def test_saved_codebooks_come_back_equal(spark, output, n_vectors):
+    table = embeddings(spark, np.random.default_rng(3).normal(0, 0.2, (n_vectors, 10)).tolist())
+    codebooks = train_codebooks(table, Quantiser(n_parts=4, n_entries=8, n_rounds=1, scale=100))
+    save_codebooks(spark, codebooks, output)
+    loaded = load_codebooks(spark, output)
+    assert np.array_equal(loaded.entries, codebooks.entries)
+    assert (loaded.dimensions, loaded.scale) == (codebooks.dimensions, 100)
+    assert encode_vectors(table, loaded).collect() == encode_vectors(table, codebooks).collect()
+
+
 def test_null_and_shared_ids_huge_components_and_clashing_columns(spark):
     table = embeddings(spark, [[0.5], [3e38], [0.25], [0.25], [-3e38]], [None, 7, 7, 7, 8])
     table = table.withColumns({"code": F.lit("old"), "vector": F.lit("mine")})
