@@ -5,13 +5,13 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from packhouse import form, plans
 from packhouse.jobs import consolidation, erasure, handover, intake, landing, publishing, round_reports
+from packhouse.jobs.kept_settings import Edit, apply_edit
 from packhouse.order_book import Forms
 from packhouse.session import build_session
 from packhouse.sources.csv_files import list_sheets, open_sheets, read_basket_file
@@ -43,8 +43,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error("the basket layout needs --baskets, or chosen baskets would go uncharged")
     try:
         if "prices" in options:
-            given = form.Settings.of(options["settings"])
-            options["settings"] = replace(given, basket_prices={**given.basket_prices, **dict(options.pop("prices"))})
+            path = options.pop("settings")
+            options["edit"] = Edit(None if path is None else form.Settings.of(path), dict(options.pop("prices")))
         command(build_session(), **options)
     except ValueError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
@@ -84,8 +84,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (reports, refresh, hand_over):
         command.add_argument("--title", dest="titles", action="append", help="only sheets of this title; repeatable")
-        command.add_argument("--settings", help="JSON file with header_spellings and basket_prices")
-        price = {"nargs": 2, "metavar": ("BASKET", "PRICE"), "help": "a basket's price, over that in the settings"}
+        command.add_argument("--settings", help="JSON file with header_spellings and basket_prices, from now on")
+        price = {"nargs": 2, "metavar": ("BASKET", "PRICE"), "help": "a basket's price, from now on"}
         command.add_argument("--price", dest="prices", action="append", default=[], **price)
 
     summary = "Erase the details of lapsed customers from the responses that consolidate_rounds stored."
@@ -115,9 +115,10 @@ def _reports(
     baskets: str | None,
     single_files: bool,
     titles: list[str] | None,
-    settings: form.Settings,
+    edit: Edit,
 ) -> None:
     refuse_overlap(spark, output, [input_dir])
+    settings = apply_edit(spark, output, edit)
     files, rounds = _chosen(*list_sheets(spark, input_dir, layout), titles)
     exports = open_sheets(intake.worth_opening(files, rounds, output, settings), input_dir)
     forms = Forms(rounds, () if baskets is None else read_basket_file(spark, baskets), settings)
@@ -143,22 +144,20 @@ def _land(spark: SparkSession, data_dir: str, output: str, repair: bool) -> None
     print(f"Landed {manifest.read().count() - n_before} new downloads below {output}.")
 
 
-def _refresh(
-    spark: SparkSession, data_dir: str, output: str, titles: list[str] | None, settings: form.Settings
-) -> None:
+def _refresh(spark: SparkSession, data_dir: str, output: str, titles: list[str] | None, edit: Edit) -> None:
     tables = Tables(spark, data_dir)
     refuse_overlap(spark, output, tables.paths)
+    settings = apply_edit(spark, output, edit)
     exports, rounds = _chosen(tables.exports, tables.rounds, titles)
     run_no = round_reports.last_run(spark, output) + 1
     n_built = round_reports.refresh_reports(exports, rounds, tables.baskets, output, run_no, settings)
     print(f"Rebuilt the reports of {n_built} rounds below {output}.")
 
 
-def _handover(
-    spark: SparkSession, data_dir: str, output: str, titles: list[str] | None, settings: form.Settings
-) -> None:
+def _handover(spark: SparkSession, data_dir: str, output: str, titles: list[str] | None, edit: Edit) -> None:
     tables = Tables(spark, data_dir)
     refuse_overlap(spark, output, tables.paths)
+    settings = apply_edit(spark, output, edit)
     exports, rounds = _chosen(tables.exports, tables.rounds, titles)
     _hand_over(exports, Forms(rounds, tables.baskets, settings), output, titles)
 

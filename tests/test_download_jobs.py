@@ -8,6 +8,7 @@ import pytest
 from packhouse import form
 from packhouse.cli import main
 from packhouse.jobs import change_merge, consolidation, intake, publishing, recovery, round_reports
+from packhouse.jobs.kept_settings import Edit, apply_edit, kept_settings
 from packhouse.operators import downloads
 from packhouse.sources.tables import WIDE_SCHEMA
 from tests.builders import (
@@ -73,17 +74,21 @@ def test_one_rounds_snapshot_is_read_and_compacted_within_its_bucket(spark, outp
     assert described == [(1, 2, 4), (300, 9, 4), (70_000, 70_000, 2)]
 
 
-def test_an_edited_price_rebuilds_only_basket_rounds_and_a_stop_mixes_no_prices(spark, tmp_path, output, capsys):
+@pytest.fixture
+def basket_tables(tmp_path) -> str:
+    """Input tables with a wide round, and a round in which one small basket is ordered."""
     basket_sheet = csv_of([[*form.IDENTITY_HEADERS.values(), "CESTAS PRONTAS"], ["", "Eva", *[""] * 6, "PEQUENA"]])
-    folder = add_to_tables(
+    return add_to_tables(
         tmp_path / "tables",
         form_rounds=[a_round(1), a_round(2, layout="basket")],
         basket_options=[("cesta_pequena", 1, "PEQUENA")],
         form_exports=[FIRST, an_export(2, 2, basket_sheet)],
     )
 
+
+def test_an_edited_price_rebuilds_only_basket_rounds_and_a_stop_mixes_no_prices(spark, basket_tables, output, capsys):
     def refresh(price: str) -> int:
-        main(["refresh", folder, output, "--price", "cesta_pequena", price])
+        main(["refresh", basket_tables, output, "--price", "cesta_pequena", price])
         return int(re.search(r"of (\d+) rounds", capsys.readouterr().out)[1])
 
     def printed_amounts() -> set[str]:
@@ -98,6 +103,27 @@ def test_an_edited_price_rebuilds_only_basket_rounds_and_a_stop_mixes_no_prices(
     assert rows_of(round_reports.describe_reports(spark, output), "round_id", "built_in_run") == [(1, 1), (2, 2)]
 
 
+def test_an_edited_price_holds_for_later_runs_that_do_not_name_it(spark, basket_tables, output, capsys):
+    with stopped_at("index"):
+        main(["refresh", basket_tables, output, "--price", "cesta_pequena", "74,90"])
+    for _ in range(2):
+        main(["refresh", basket_tables, output])
+    assert re.findall(r"of (\d+) rounds", capsys.readouterr().out) == ["2", "0"]
+    assert "R$ 74,90" in joined_parts(publishing.find_report(spark, output, 2, "Feira (clientes)"))
+
+
+def test_prices_add_to_the_kept_settings_and_whole_settings_replace_them(spark, output):
+    own = form.Settings({"Telefone": "CELULAR"}, {"cesta_media": "99"})
+    assert apply_edit(spark, output, Edit()) == form.STANDARD and not Path(output).exists()
+    apply_edit(spark, output, Edit(own))
+    apply_edit(spark, output, Edit(prices={"cesta família": "120"}))
+    with pytest.raises(ValueError, match="not a price"):
+        apply_edit(spark, output, Edit(prices={"cesta_media": "caro"}))
+    prices = {"cesta_media": "99", "cesta família": "120"}
+    assert kept_settings(spark, output) == form.Settings(own.header_spellings, prices)
+    assert apply_edit(spark, output, Edit(form.STANDARD)) == kept_settings(spark, output) == form.STANDARD
+
+
 def test_reports_of_both_widths_come_from_one_write_and_are_read_back_in_order(spark_at_scale, output):
     names = ["#1", 'Zé "Z", o\\', "Duas\r\nLinhas", "Retorno\rSó", None, *(f"Nº {number}" for number in range(40))]
     responses = [a_response(number, name, ["1", "uma"]) for number, name in enumerate(names)]
