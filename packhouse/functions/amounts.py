@@ -49,7 +49,8 @@ _PRODUCT, _OWN_UNIT = "P", "U"
 # A point before three digits groups thousands, except before the measures that scales print with three decimals.
 _THOUSANDS_POINT = r"(?<=(?<![\d.,])[1-9]\d{0,2})\.(?=\d{3}(?!\d| ?(?:kg|quilo|kilo|l)))"
 _NUMBER = r"1/[234]|2/3|3/4|\d++(?:\.\d++)?"
-_MEASURE = rf"({'|'.join(_MEASURES)})s?\b"
+MEASURE_WORD = "|".join(_MEASURES)
+_MEASURE = rf"({MEASURE_WORD})s?\b"
 _TERM = rf"({_NUMBER})(?: ?(?:de )?(?:{_MEASURE}|{_OWN_UNIT}))?"
 _AMOUNT = rf"\A{_TERM}(?:( ?x ?| de | e | ou | a | ){_TERM})?\z"
 

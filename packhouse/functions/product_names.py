@@ -14,6 +14,14 @@ _PRAISE = "extra|especial|novidade|oferta|selecionad[ao]s?"
 _REMARK = rf"""(?is)\b(?:{_PRAISE})\b|\([^)]*+\)*+|"[^"]*+"|\n.*| - .*"""
 _LINKING_WORD = r"\bd[aeo]s?\b"
 
+# What sellers say of any goods, as `name_words` spells it: praise, freshness, the way of growing, and supply.
+REMARK_PHRASES = (
+    _PRAISE,
+    "dia|hoje|semana|epoca|estacao|fresc[ao]|fresquinh[ao]|(?:colheita|safra)(?: nova)?|colhid[ao](?: no)?",
+    "sem (?:veneno|agrotoxico)",
+    "lote|sob encomenda|(?:ultima|pouca) unidade",
+)
+
 # Portuguese plural endings with their singulars, in the order in which they are tried.
 _PLURALS = {"[ao]es": "ao", "ns": "m", "(?<=[aeiou][rz])es": "", "(?<=[a-z]{3})s": ""}
 

@@ -1,9 +1,9 @@
 """Recognising one product behind the wordings of forms, ready baskets and growers' lots.
 
 Wordings that differ only in spelling share a key. A key is then linked to another if it is that one with a remark,
-with a typing error, or cut short. The forms themselves are the safeguard: names that are usually offered side by side
-are different goods, however alike they read. Only distinct wordings are worked on, and no two are compared unless
-they meet on a key.
+with a typing error, or cut short. An addition that may name a variety, as in ``Tomate (cereja)``, is no remark. The
+forms themselves are a further safeguard: names that are usually offered side by side are different goods, however
+alike they read. Only distinct wordings are worked on, and no two are compared unless they meet on a key.
 """
 
 from collections.abc import Sequence
@@ -16,8 +16,16 @@ from packhouse.distributed.components import with_component
 from packhouse.distributed.joins import attach
 from packhouse.distributed.near_matches import one_edit_pairs
 from packhouse.form import CURRENCY_PREFIX, Basket
+from packhouse.functions.amounts import MEASURE_WORD
 from packhouse.functions.headers import has_unit
-from packhouse.functions.product_names import name_key, name_words, short_name, without_offer, without_remarks
+from packhouse.functions.product_names import (
+    REMARK_PHRASES,
+    name_key,
+    name_words,
+    short_name,
+    without_offer,
+    without_remarks,
+)
 
 # The rules that link a name to another, the most trusted first.
 RULES = ("remark", "typo", "short_name")
@@ -26,6 +34,9 @@ RULES = ("remark", "typo", "short_name")
 _MIN_TYPO_LETTERS = 5
 _MIN_TYPO_RATIO = 20
 
+# An unfamiliar addition is a remark if it is made to so many crops. A variety, even a colour, belongs to fewer.
+_MIN_REMARK_CROPS = 12
+
 
 def product_mentions(items: DataFrame, baskets: Sequence[Basket], lots: DataFrame) -> DataFrame:
     """Every ``wording`` with its ``source`` and uses, on forms per round.
@@ -113,14 +124,25 @@ def product_balance(needs: DataFrame, lots: DataFrame, matches: DataFrame) -> Da
 def _candidates(names: DataFrame) -> DataFrame:
     """Stored rows of ``key, target, rule``, where the target is another known key."""
     plain = names.withColumn("plain", name_key(without_remarks("name")))
-    remarks = plain.select("key", F.col("plain").alias("target"), F.lit("remark").alias("rule"))
     in_full = plain.where("on_form AND key = plain").select(name_key(short_name(F.col("name"))), "key")
     short_names = attach(in_full.toDF("key", "target"), names.where("NOT on_form"), ["key"], "left_semi")
-    proposed = remarks.union(_typos(names)).union(short_names.withColumn("rule", F.lit("short_name")))
+    proposed = _remarks(plain).union(_typos(names)).union(short_names.withColumn("rule", F.lit("short_name")))
     known = names.select(F.col("key").alias("target"))
     return checkpoint(attach(proposed.where("key != target"), known, ["target"], "left_semi"))
 
 
+def _remarks(names: DataFrame) -> DataFrame:
+    """Each key with its ``plain`` one, if what it adds is a familiar remark, a pack size, or is said of many crops."""
+    own_words = name_words(without_remarks("name"))
+    addition = F.array_join(F.array_except(name_words("name"), own_words), " ").alias("addition")
+    added = names.where("key != plain").select("key", "plain", addition, F.get(own_words, 0).alias("crop"))
+    added = checkpoint(added)
+    spread = added.groupBy("addition").agg(F.count_distinct("crop").alias("n_crops"))
+    is_familiar = F.col("addition").rlike(rf"\A(?:(?:{'|'.join(REMARK_PHRASES)}|{MEASURE_WORD}|[\d.,/]+)\b ?)*+\z")
+    remarks = attach(added, spread, ["addition"]).where(is_familiar | (F.col("n_crops") >= _MIN_REMARK_CROPS))
+    return remarks.select("key", F.col("plain").alias("target"), F.lit("remark").alias("rule"))
+
+
 def _typos(names: DataFrame) -> DataFrame:
     """Each key with one rare word replaced by a common word that is one edit away."""
     uses = names.select("key", "n_uses", name_words("name").alias("words"))

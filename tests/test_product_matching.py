@@ -74,6 +74,16 @@ def test_wordings_are_matched_by_rule_and_similar_goods_stay_apart(spark_at_scal
     assert matched["form", "Couve"].n_uses == 30
 
 
+def test_a_variety_stays_apart_even_on_a_form_of_its_own_and_a_common_remark_is_learned(spark, tmp_path):
+    crops = "Tomate Uva Banana Cebola Couve Alface Milho Manga Caju Quiabo Inhame Pepino".split()
+    varieties = ["Tomate (cereja)", "Uva (sem semente)", 'Banana "prata"', "Cebola (roxa)", "Alface (roxa)"]
+    remarked = {f"{crop} (da nossa horta)": crop for crop in crops} | {"Uva (bandeja 500 g)": "Uva"}
+    expected = {wording: wording for wording in [*crops, *varieties]} | remarked
+    rounds = [a_round(number, headers=[f"{wording} (kg) - R$ 2"]) for number, wording in enumerate(expected)]
+    matched = products.product_matching(spark, add_to_tables(tmp_path, form_rounds=rounds))
+    assert dict(rows_of(matched, "wording", "product")) == expected
+
+
 def test_demand_prices_and_supply_of_one_product_come_together(spark, tables):
     balance = products.product_balance(spark, tables).where("product LIKE 'Tomate%'").drop("product_id")
     assert rows_of(balance) == [
