@@ -34,7 +34,20 @@ def dedup_lines(
     for batch_no in range(n_batches):
         in_batch = F.pmod(_ROW_HASH[0], F.lit(n_batches)) == batch_no
         runs.add_batch(lines.where(in_batch & F.col("is_first")), batch_no)
-    return _without_frequent(docs, lines, runs, id_col, text_col)
+    return _without_frequent(docs, lines, runs.frequent_hashes(), id_col, text_col)
+
+
+def dedup_batch(
+    docs: DataFrame, runs: LineRuns, batch_no: int, *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """`count_lines` and then `drop_frequent_lines` for one batch, such as a stream's, whose lines are hashed only once.
+
+    The batch loses the lines that are frequent in it and the batches before it together. Replayed before the next one,
+    it counts nothing twice and gives the same rows.
+    """
+    lines = stored(_hashed_lines(docs, id_col, text_col), "line-hashes")
+    runs.add_batch(lines.where("is_first"), batch_no)
+    return _without_frequent(docs, lines, runs.frequent_among(lines), id_col, text_col)
 
 
 def count_lines(
@@ -51,10 +64,10 @@ def drop_frequent_lines(
 
     Lines end at line feeds. Those with an empty key always stay. A null text is one empty line, and comes back empty,
     as does a text that loses every line. Ids may be null or shared. Repeated rows stay and agree, and an empty table
-    stays empty. Other columns are kept, unless a result of the same name replaces them.
+    stays empty. Other columns are kept, unless a result of the same name replaces them. The runs are not shuffled.
     """
     lines = stored(_hashed_lines(docs, id_col, text_col), "line-hashes")
-    return _without_frequent(docs, lines, runs, id_col, text_col)
+    return _without_frequent(docs, lines, runs.frequent_among(lines), id_col, text_col)
 
 
 def _hash_halves(names: tuple[str, str], *values: Column) -> list[Column]:
@@ -83,9 +96,9 @@ def _hashed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return described.select(*_ROW_HASH, F.inline_outer("lines")).where("place IS NOT NULL")
 
 
-def _without_frequent(docs: DataFrame, lines: DataFrame, runs: LineRuns, id_col: str, text_col: str) -> DataFrame:
+def _without_frequent(docs: DataFrame, lines: DataFrame, hashes: DataFrame, id_col: str, text_col: str) -> DataFrame:
     row_hash, lost = tuple(f"_{uuid.uuid4().hex}" for _ in _ROW_HASH), f"_{uuid.uuid4().hex}"
-    frequent = salted_join(lines.drop("is_first"), runs.frequent_hashes(), LINE_HASH, salt_by=_ROW_HASH[0])
+    frequent = salted_join(lines.drop("is_first"), hashes, LINE_HASH, salt_by=_ROW_HASH[0])
     # A row's hash covers its text, so the set of places is no larger than that one text, however many rows repeat it.
     losses = frequent.groupBy(*_ROW_HASH).agg(F.collect_set("place")).toDF(*row_hash, lost)
 

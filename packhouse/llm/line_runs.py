@@ -40,7 +40,7 @@ class LineRuns:
     """The runs in a folder, for lines that are frequent from ``min_docs`` documents. ``fan_in`` runs fill a level.
 
     The folder is all the state there is, so any later application can go on with it. A run counts only once it is
-    complete. Runs that were merged stay on disk, and are never read again.
+    complete. Runs that were merged are never read again, and stay on disk until `discard_merged`.
     """
 
     spark: SparkSession
@@ -86,6 +86,28 @@ class LineRuns:
             return self._only_frequent(self._merged(runs))
         return self.spark.range(0).select(*(F.col("id").alias(half) for half in LINE_HASH))
 
+    def frequent_among(self, hashes: DataFrame) -> DataFrame:
+        """Those of the `frequent_hashes` that are among the given ones, which may repeat.
+
+        Only the given hashes are shuffled, once. They gather their counts in one merge join per run.
+        """
+        counts = hashes.select(*LINE_HASH).distinct().withColumn("n_docs", F.lit(0))
+        if runs := self.runs():
+            counts = counts.repartition(runs[0].n_buckets, *LINE_HASH)
+        for run in runs:
+            in_run = self._read(run).withColumnRenamed("n_docs", "in_run").hint("merge")
+            so_far = (F.col("n_docs") + F.coalesce("in_run", F.lit(0))).alias("n_docs")
+            counts = counts.join(in_run, list(LINE_HASH), "left").select(*LINE_HASH, so_far)
+        return self._only_frequent(counts)
+
+    def discard_merged(self) -> list[str]:
+        """Remove the merged and unfinished runs that this application wrote, and return the paths of earlier such ones.
+
+        Frames that were made from the runs before their last compaction can then no longer be computed.
+        """
+        folder, in_force = VersionedFolder(self.spark, self.folder), {run.path for run in self.runs()}
+        return folder.discard_except(version for version in folder.versions() if version.path in in_force)
+
     def _only_frequent(self, counts: DataFrame) -> DataFrame:
         return counts.where(F.col("n_docs") >= self.min_docs).select(*LINE_HASH)
 

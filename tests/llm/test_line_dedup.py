@@ -8,13 +8,14 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from packhouse.distributed import joins
 from packhouse.llm import queries
-from packhouse.llm.line_dedup import count_lines, dedup_lines, drop_frequent_lines
+from packhouse.llm.line_dedup import count_lines, dedup_batch, dedup_lines, drop_frequent_lines
 from packhouse.llm.line_runs import LineRuns
+from packhouse.sources import folders
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, plan_of, prose
 
 SPELLINGS = ("Menu", " MENU\t", "menu\r", "\vmenu\f", "\xa0menu", "É", "é", "K", "K", "İ", "a  b", "a b", "", " ")
@@ -105,3 +106,45 @@ def test_a_batch_adds_only_unsettled_hashes_in_order_and_the_runs_are_not_shuffl
 
     plan = plan_of(runs.without_settled(spark.range(9).selectExpr("id AS high", "id AS low")))
     assert len(re.findall("SortMergeJoin .*LeftAnti", plan)) == 2 and plan.count("Exchange") == 1
+
+
+def test_a_batch_finds_its_frequent_lines_without_shuffling_the_runs(spark, spark_at_scale, output):
+    for batch_no, texts in enumerate([["in all\nin two", "early", "early", "early"], ["in all\nin two"], ["in all"]]):
+        count_lines(documents(spark, texts), LineRuns(spark, output, min_docs=3), batch_no)
+    runs = LineRuns(spark_at_scale, output, min_docs=3)
+    cleaned = drop_frequent_lines(documents(spark_at_scale, ["in all\nin two\nearly\nnew\nin all"]), runs)
+    assert in_id_order(cleaned) == [("in two\nnew", 5, 3)]
+
+    plan = plan_of(runs.frequent_among(spark_at_scale.range(9).selectExpr("id % 2 AS high", "id % 3 AS low")))
+    assert len(re.findall("SortMergeJoin .*LeftOuter", plan)) == plan.count("Bucketed: true") == 3
+    assert plan.rindex("Exchange") < plan.index("FileScan")
+
+
+def test_a_stream_that_is_stopped_and_restarted_cleans_each_batch_by_all_batches_so_far(spark, tmp_path):
+    batches, runs, cleaned = [made_up_texts(seed, 25) for seed in range(3)], str(tmp_path / "runs"), []
+    for texts in batches:
+        documents(spark, texts).coalesce(1).write.parquet(str(tmp_path / "inbox"), "append")
+
+    def clean(docs, batch_no):
+        cleaned.append(in_id_order(dedup_batch(docs, LineRuns(docs.sparkSession, runs, 4, fan_in=2), batch_no)))
+        if len(cleaned) == 2:
+            raise RuntimeError("stopped by the test")
+
+    arrivals = spark.readStream.schema("doc_id long, text string").option("maxFilesPerTrigger", 1)
+    job = arrivals.parquet(str(tmp_path / "inbox")).writeStream.foreachBatch(clean).trigger(availableNow=True)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        job.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    job.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    texts = [text for batch in batches for text in batch]
+    assert cleaned == [plain_dedup(texts[:end], 4)[-25:] for end in (25, 50, 50, 75)]
+
+
+def test_only_this_applications_merged_runs_are_removed(spark, output, monkeypatch):
+    runs = LineRuns(spark, output, min_docs=2, fan_in=2)
+    count_lines(documents(spark, ["menu\na"]), runs, 0)
+    [earlier] = runs.runs()
+    monkeypatch.setattr(folders, "_made_in_this_run", set())
+    count_lines(documents(spark, ["menu\nb"]), runs, 1)
+    assert runs.discard_merged() == [earlier.path]
+    assert sorted(map(str, Path(output).glob("*/load=*"))) == [earlier.path, runs.runs()[0].path]
+    assert runs.frequent_hashes().count() == 1
