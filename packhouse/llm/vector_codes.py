@@ -19,6 +19,8 @@ from packhouse.llm.frames import column, literal_table, prepare_workers, with_fi
 
 # Larger trees decide more of their nodes whole. A training task gathers about this many components for one tree.
 _BLOCK_COMPONENTS = 1 << 22
+# Ids are dealt into several times as many bins as a codebook can have entries, so that few seeds share a bin.
+_ID_BINS = 1_024
 _CODEBOOKS_SCHEMA = "shape array<int>, components array<long>, dimensions int, scale long"
 
 
@@ -71,13 +73,12 @@ def train_codebooks(
     prepare_workers(embeddings.sparkSession)
     given = embeddings.select(column(id_col).alias("id"), column(vector_col).alias("vector"))
     finite = given.where(_is_finite(F.col("vector")))
-    lengths = finite.groupBy(F.size("vector").alias("length")).count().where("length > 0")
-    dimensions = lengths.agg(F.max_by("length", F.struct("count", "length"))).first()[0] or 1
+    dimensions, may_be_seed = _length_and_seed_filter(finite, quantiser.n_entries)
     vectors = finite.where(F.size("vector") == dimensions)
 
     shape = (quantiser.n_parts, 0, math.ceil(dimensions / quantiser.n_parts))
     codebooks = Codebooks(np.empty(shape, np.int64), dimensions, quantiser.scale)
-    seeds = vectors.orderBy(F.asc_nulls_last("id"), "vector").take(quantiser.n_entries)
+    seeds = vectors.where(may_be_seed).orderBy(F.asc_nulls_last("id"), "vector").take(quantiser.n_entries)
     if seeds:
         codebooks = replace(codebooks, entries=codebooks.parts(pa.array([seed.vector for seed in seeds])))
         for _ in range(quantiser.n_rounds):
@@ -146,6 +147,20 @@ def _is_finite(vector: Column) -> Column:
     return F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
 
 
+def _length_and_seed_filter(finite: DataFrame, n_seeds: int) -> tuple[int, Column]:
+    """The commonest length, and a filter on ids that the ``n_seeds`` first vectors of that length pass, but few others.
+
+    The smallest ids of different bins belong to different rows, so no seed lies beyond the n-th smallest of them. The
+    filter reaches the scan. Without it all vectors would be read again, and every task would send seeds to the driver.
+    """
+    bins = finite.groupBy(F.size("vector").alias("length"), F.pmod(F.xxhash64("id"), F.lit(_ID_BINS)))
+    firsts = bins.agg(F.count("*").alias("n"), F.min("id").alias("id")).where("length > 0")
+    bound = F.get(F.sort_array(F.collect_list("id")), n_seeds - 1)
+    lengths = firsts.groupBy("length").agg(F.sum("n").alias("n"), bound.alias("last_id"))
+    length, _, last_id = lengths.orderBy(F.desc("n"), F.desc("length")).first() or (1, 0, None)
+    return length, F.lit(True) if last_id is None else F.col("id") <= last_id
+
+
 def _lloyd_round(vectors: DataFrame, codebooks: Codebooks) -> Codebooks:
     """One pass over all vectors. Each task, and then the driver, gets one row per component of the codebooks."""
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -20,6 +21,7 @@ from packhouse.llm.vector_codes import (
     save_codebooks,
     train_codebooks,
 )
+from tests.comparing import plan_of as formatted_plan
 from tests.llm.corpora import by_id, plan_of, table_rows
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -97,6 +99,17 @@ def test_odd_vectors_ties_and_copies_in_many_partitions(spark_at_scale, tmp_path
     assert by_id(result, "vec_id") == plain_codes(table_rows(str(tmp_path), "embeddings"))
 
 
+def test_seeds_are_sought_only_among_small_ids_by_a_filter_that_reaches_the_scan(spark, output, monkeypatch):
+    vectors = [*[[math.nan, 0.0]] * 50, *[[1.0]] * 50, *([key / 256, 0.0] for key in range(100, 5_000))]
+    embeddings(spark, vectors).repartition(3).write.parquet(output)
+    table, plans = spark.read.parquet(output), []
+    take = type(table).take
+    monkeypatch.setattr(type(table), "take", lambda rows, n: plans.append(formatted_plan(rows)) or take(rows, n))
+    codebooks = train_codebooks(table, Quantiser(n_parts=1, n_rounds=0))
+    assert codebooks.entries[0, :, 0].tolist() == list(range(100, 164))
+    assert 163 <= int(re.search(r"PushedFilters: .*LessThanOrEqual\(vec_id,(\d+)\)", plans[-1])[1]) < 180
+
+
 def test_decoded_vectors_lie_as_far_away_as_the_error_says(spark):
     vectors = np.random.default_rng(2).normal(0, 0.2, (200, 10)).tolist()
     table = embeddings(spark, [*vectors, [1.0], []])
