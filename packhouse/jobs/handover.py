@@ -20,6 +20,7 @@ from packhouse.jobs import intake, publishing
 from packhouse.operators import downloads
 from packhouse.operators.totals import submission_audit
 from packhouse.order_book import Forms, OrderBook
+from packhouse.sources.csv_files import NO_SIDE_FILES
 from packhouse.sources.folders import VersionedFolder, allows_accents, name_part_file
 from packhouse.sources.stored_table import StoredTable
 from packhouse.sources.whole_files import file_batches, read_files
@@ -47,7 +48,7 @@ def hand_over(exports: DataFrame, forms: Forms, output: str) -> tuple[DataFrame,
 
     edition = VersionedFolder(spark, f"{output}/handover").next_path()
     in_order = records.repartition(*_FILE_KEY).sortWithinPartitions(*_FILE_KEY, POSITION, F.asc_nulls_last("nome"))
-    writer = in_order.select(*_FILE_KEY, "text").write.option("maxRecordsPerFile", 0)
+    writer = in_order.select(*_FILE_KEY, "text").write.options(maxRecordsPerFile=0, **NO_SIDE_FILES)
     writer.partitionBy(*_FILE_KEY).text(edition, "none")
 
     files = checkpoint(_describe_files(current.join(titles, "round_id"), records, output, edition))

@@ -131,6 +131,7 @@ def test_reports_of_both_widths_come_from_one_write_and_are_read_back_in_order(s
     publishing.publish(book, output)
     parts = list(Path(output, "reports").rglob("part-*"))
     assert len(parts) > 5 and len({re.search(r"part-\d+-([\w-]{36})", part.name)[1] for part in parts}) == 1
+    assert not list(Path(output, "reports").rglob(".part-*"))
     stored = publishing.read_published(publishing.index_table(spark_at_scale, output).read(), output)
     assert rows_of(stored) == rows_of(publishing.as_written(publishing.report_records(book)))
 
