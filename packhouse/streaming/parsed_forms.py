@@ -2,6 +2,7 @@
 
 A form has about a hundred headers, and a batch may hold a single response to it. A list is stored under a digest of all
 that it was read from, so a corrected header or another basket price is parsed anew and counts from the next batch.
+A new version of this library parses every form anew.
 """
 
 from dataclasses import replace
@@ -9,6 +10,7 @@ from dataclasses import replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from packhouse import __version__
 from packhouse.distributed.checkpoints import checkpoint
 from packhouse.order_book import Forms
 from packhouse.sources.stored_table import StoredTable
@@ -35,5 +37,5 @@ def with_stored_lists(forms: Forms, lists: StoredTable) -> Forms:
 
 
 def _digest(forms: Forms) -> Column:
-    baskets = F.lit(repr((forms.baskets, forms.settings.price_list))).alias("baskets")
-    return F.sha2(F.to_json(F.struct("layout", "headers", baskets)), 256).alias("form_digest")
+    rules = F.lit(repr((forms.baskets, forms.settings.price_list, __version__))).alias("rules")
+    return F.sha2(F.to_json(F.struct("layout", "headers", rules)), 256).alias("form_digest")
