@@ -6,6 +6,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,7 +61,9 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("output", help="folder for the reports")
     reports.add_argument("--layout", choices=form.LAYOUTS, required=True)
     reports.add_argument("--baskets", help="CSV or Parquet file of the ready baskets: basket, slot, choice_text")
-    reports.add_argument("--single-files", action="store_true", help="write each report as one CSV file")
+    mode = reports.add_mutually_exclusive_group()
+    mode.add_argument("--single-files", action="store_true", help="write each report as one CSV file")
+    mode.add_argument("--changed-only", action="store_true", help="open and build only new, edited or repriced sheets")
     reports.set_defaults(command=_reports)
 
     summary = "Land the new downloads in the input tables as files, and add them to the manifest."
@@ -74,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", help=summary, description=summary)
     refresh.add_argument("data_dir", help="folder with the input tables")
     refresh.add_argument("output", help="folder for the reports")
+    refresh.add_argument("--landed", action="store_true", help="read the downloads that land wrote to the output")
     refresh.set_defaults(command=_refresh)
 
     summary = "Write the reports of sheets in the input tables as one CSV file each, and show who submitted twice."
@@ -114,22 +118,25 @@ def _reports(
     layout: str,
     baskets: str | None,
     single_files: bool,
+    changed_only: bool,
     titles: list[str] | None,
     edit: Edit,
 ) -> None:
     refuse_overlap(spark, output, [input_dir])
     settings = apply_edit(spark, output, edit)
     files, rounds = _chosen(*list_sheets(spark, input_dir, layout), titles)
-    exports = open_sheets(intake.worth_opening(files, rounds, output, settings), input_dir)
     forms = Forms(rounds, () if baskets is None else read_basket_file(spark, baskets), settings)
+    open_files, index = partial(open_sheets, folder=input_dir), publishing.index_table(spark, output)
     if single_files:
-        _hand_over(exports, forms, output, titles)
+        _hand_over(open_files(intake.worth_opening(files, rounds, output, settings)), forms, output, titles)
+    elif changed_only:
+        run_no = round_reports.last_run(spark, output) + 1
+        _show_rebuilt(round_reports.refresh_from_files(files, open_files, forms, output, run_no), output)
+        _show_published(index.read().where(f"built_in_run = {run_no}"), rounds, output)
     else:
-        round_reports.build_reports(exports, rounds, forms.baskets, output, snapshots=True, settings=forms.settings)
-        published = publishing.index_table(spark, output).read().join(exports, "export_id", "left_semi")
-        _show(f"Published below {output}:", published.select("folder"))
-        repeats = round_reports.audit_table(spark, output).read().where("qt_dist_ts > 1").join(rounds, "round_id")
-        _show("Submitted more than once:", repeats.select("title", "nome", "qt_dist_ts"))
+        exports = open_files(intake.worth_opening(files, rounds, output, settings))
+        round_reports.build_reports(exports, rounds, forms.baskets, output, snapshots=True, settings=settings)
+        _show_published(index.read().join(exports, "export_id", "left_semi"), rounds, output)
     rejections = intake.read_quarantine(spark, output).join(files, "export_id", "left_semi")
     _show("Set aside:", rejections.join(rounds, "round_id").select("file_name", "status", "header"))
 
@@ -144,14 +151,21 @@ def _land(spark: SparkSession, data_dir: str, output: str, repair: bool) -> None
     print(f"Landed {manifest.read().count() - n_before} new downloads below {output}.")
 
 
-def _refresh(spark: SparkSession, data_dir: str, output: str, titles: list[str] | None, edit: Edit) -> None:
+def _refresh(
+    spark: SparkSession, data_dir: str, output: str, landed: bool, titles: list[str] | None, edit: Edit
+) -> None:
     tables = Tables(spark, data_dir)
     refuse_overlap(spark, output, tables.paths)
     settings = apply_edit(spark, output, edit)
-    exports, rounds = _chosen(tables.exports, tables.rounds, titles)
     run_no = round_reports.last_run(spark, output) + 1
-    n_built = round_reports.refresh_reports(exports, rounds, tables.baskets, output, run_no, settings)
-    print(f"Rebuilt the reports of {n_built} rounds below {output}.")
+    if landed:
+        files, rounds = _chosen(landing.manifest_table(spark, output).read(), tables.rounds, titles)
+        open_files, forms = partial(landing.open_downloads, output=output), Forms(rounds, tables.baskets, settings)
+        n_built = round_reports.refresh_from_files(files, open_files, forms, output, run_no)
+    else:
+        exports, rounds = _chosen(tables.exports, tables.rounds, titles)
+        n_built = round_reports.refresh_reports(exports, rounds, tables.baskets, output, run_no, settings)
+    _show_rebuilt(n_built, output)
 
 
 def _handover(spark: SparkSession, data_dir: str, output: str, titles: list[str] | None, edit: Edit) -> None:
@@ -183,6 +197,17 @@ def _hand_over(exports: DataFrame, forms: Forms, output: str, titles: list[str]
         print(f"No accepted download: {title}")
 
 
+def _show_rebuilt(n_rounds: int, output: str) -> None:
+    print(f"Rebuilt the reports of {n_rounds} rounds below {output}.")
+
+
+def _show_published(entries: DataFrame, rounds: DataFrame, output: str) -> None:
+    _show(f"Published below {output}:", entries.select("folder"))
+    audit = round_reports.audit_table(entries.sparkSession, output).read_matching(entries.select("round_id"))
+    repeats = audit.where("qt_dist_ts > 1").join(rounds, "round_id")
+    _show("Submitted more than once:", repeats.select("title", "nome", "qt_dist_ts"))
+
+
 def _show(heading: str, rows: DataFrame) -> None:
     if not rows.isEmpty():
         print(heading)

@@ -64,17 +64,23 @@ def screen_downloads(exports: DataFrame, rounds: DataFrame, output: str, setting
 
     if not table.exists():
         return screen(exports)
-    known = _stored_verdicts(table, exports, rounds, settings)
+    known = stored_verdicts(exports, rounds, output, settings)
     new_ids = checkpoint(exports.select("export_id").subtract(known.select("export_id")))
     return known if new_ids.isEmpty() else known.unionByName(screen(downloads.with_ids(exports, new_ids)))
 
 
+def stored_verdicts(listed: DataFrame, rounds: DataFrame, output: str, settings: Settings = STANDARD) -> DataFrame:
+    """The verdicts on the listed downloads that were reached under their rounds' present layout and spellings."""
+    table, forms = verdicts_table(listed.sparkSession, output), rounds.select("round_id", "layout", "file_name")
+    keys = attach(listed.select("export_id", "round_id"), forms, ["round_id"], "left")
+    return checkpoint(table.read_matching(keys.withColumn("spellings", _spellings(settings))).drop("spellings"))
+
+
 def worth_opening(files: DataFrame, rounds: DataFrame, output: str, settings: Settings = STANDARD) -> DataFrame:
     """Those of the listed files that reports can come from: new ones, and each round's newest accepted one so far."""
-    table = verdicts_table(files.sparkSession, output)
-    if not table.exists():
+    if not verdicts_table(files.sparkSession, output).exists():
         return files
-    known = _stored_verdicts(table, files, rounds, settings)
+    known = stored_verdicts(files, rounds, output, settings)
     passed_over = known.select("export_id").subtract(downloads.newest_accepted(known).select("export_id"))
     return files.join(passed_over, "export_id", "left_anti")
 
@@ -118,10 +124,3 @@ def describe_snapshots(spark: SparkSession, output: str) -> DataFrame:
 
 def _spellings(settings: Settings) -> Column:
     return F.lit(json.dumps(dict(settings.header_spellings), sort_keys=True))
-
-
-def _stored_verdicts(table: StoredTable, listed: DataFrame, rounds: DataFrame, settings: Settings) -> DataFrame:
-    """The verdicts on the listed downloads that were reached under their rounds' present layout and spellings."""
-    forms = rounds.select("round_id", "layout", "file_name")
-    keys = attach(listed.select("export_id", "round_id"), forms, ["round_id"], "left")
-    return checkpoint(table.read_matching(keys.withColumn("spellings", _spellings(settings))).drop("spellings"))

@@ -1,5 +1,7 @@
 """The main job, end to end: from downloaded sheets to published reports."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from packhouse.distributed.joins import attach
 from packhouse.jobs import intake, publishing
 from packhouse.operators import downloads
 from packhouse.operators.totals import submission_audit
-from packhouse.order_book import OrderBook
+from packhouse.order_book import Forms, OrderBook
 from packhouse.sources.stored_table import StoredTable
 
 
@@ -36,15 +38,7 @@ def build_reports(
     makes the downloads used the rounds' staged snapshots.
     """
     current = downloads.current_downloads(intake.screen_downloads(exports, rounds, output, settings))
-    book = OrderBook.from_downloads(exports, current, baskets, settings)
-
-    def store_side_outputs() -> None:
-        if snapshots:
-            intake.store_snapshots(exports, current, output)
-        if audit:
-            audit_table(exports.sparkSession, output).write(submission_audit(book.responses), clear=current)
-
-    return side_by_side(exports.sparkSession, lambda: publishing.publish(book, output, pin=True), store_side_outputs)[0]
+    return _build(exports, Forms(current, baskets, settings), output, audit=audit, snapshots=snapshots, pin=True)
 
 
 def refresh_reports(
@@ -60,14 +54,30 @@ def refresh_reports(
     The index of the reports is the record of what they came from, so the two cannot drift apart. A round's three
     reports switch together, so a stop never leaves it with mixed prices.
     """
-    sources = ["round_id", "export_id", "basket_prices"]
-    built = publishing.index_table(exports.sparkSession, output).read().select(*sources)
-    current = downloads.newest_accepted(intake.screen_downloads(exports, rounds, output, settings))
-    due = current.withColumn("basket_prices", publishing.basket_prices(settings))
-    outdated = checkpoint(attach(due, built, sources, "left_anti"))
-    n_outdated = outdated.count()
-    if n_outdated:
-        publishing.publish(OrderBook.from_downloads(exports, outdated, baskets, settings), output, run_no)
+    verdicts = intake.screen_downloads(exports, rounds, output, settings)
+    outdated = _outdated(verdicts, Forms(rounds, baskets, settings), output)
+    if n_outdated := outdated.rounds.count():
+        _build(exports, outdated, output, run_no)
+    return n_outdated
+
+
+def refresh_from_files(
+    files: DataFrame, open_files: Callable[[DataFrame], DataFrame], forms: Forms, output: str, run_no: int
+) -> int:
+    """As `refresh_reports`, with audit and snapshots, for the files of a manifest or a folder of sheets.
+
+    ``open_files`` turns some rows of ``files`` into stored downloads. It gets the files that have no verdict yet, and
+    the current ones of rounds that must be built again, once each. A run without news opens no file.
+    """
+    verdicts = intake.stored_verdicts(files, forms.rounds, output, forms.settings)
+    seen = files.join(verdicts, "export_id", "left_semi")
+    arrived = open_files(files.join(verdicts, "export_id", "left_anti"))
+    if not arrived.isEmpty():
+        verdicts = verdicts.unionByName(intake.screen_downloads(arrived, forms.rounds, output, forms.settings))
+    outdated = _outdated(verdicts, forms, output)
+    if n_outdated := outdated.rounds.count():
+        exports = arrived.unionByName(open_files(seen.join(outdated.rounds, "export_id", "left_semi")))
+        _build(exports, outdated, output, run_no, audit=True, snapshots=True)
     return n_outdated
 
 
@@ -85,3 +95,38 @@ def describe_reports(spark: SparkSession, output: str) -> DataFrame:
         .groupBy("round_id", "export_id", "built_in_run")
         .agg(*(F.sum(F.when(F.col("report") == report, F.col("n_rows"))).alias(name) for name, report in sizes.items()))
     )
+
+
+def _outdated(verdicts: DataFrame, forms: Forms, output: str) -> Forms:
+    """The forms of the current downloads from which no reports at the present prices are published."""
+    sources = ["round_id", "export_id", "basket_prices"]
+    built = publishing.index_table(verdicts.sparkSession, output).read().select(*sources)
+    due = downloads.newest_accepted(verdicts).withColumn("basket_prices", publishing.basket_prices(forms))
+    return forms.with_rounds(checkpoint(attach(due, built, sources, "left_anti")))
+
+
+def _build(
+    exports: DataFrame,
+    current: Forms,
+    output: str,
+    run_no: int | None = None,
+    *,
+    audit: bool = False,
+    snapshots: bool = False,
+    pin: bool = False,
+) -> DataFrame:
+    """Write the rounds' outputs and return their records. The index comes last, so a stop leaves them outdated."""
+    spark = exports.sparkSession
+    book = OrderBook.from_downloads(exports, current.rounds, current.baskets, current.settings)
+
+    def store_side_outputs() -> None:
+        if snapshots:
+            intake.store_snapshots(exports, book.rounds, output)
+        if audit:
+            audit_table(spark, output).write(submission_audit(book.responses), clear=book.rounds)
+
+    (records, entries), _ = side_by_side(
+        spark, lambda: publishing.write_edition(book, output, run_no, pin=pin), store_side_outputs
+    )
+    publishing.index_table(spark, output).write(entries)
+    return records
