@@ -1,23 +1,26 @@
 """Products that are ordered together.
 
 No order is ever expanded into its pairs or subsets. For pairs, each batch of orders becomes a 0/1 matrix
-that is counted where it lies, and Spark adds up the batches. Larger sets are mined by parallel FP-growth.
+that is counted where it lies, and Spark adds up the batches. Larger sets are found size by size, on rows of bits.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packhouse.distributed.checkpoints import checkpoint
 from packhouse.distributed.joins import attach
+from packhouse.distributed.partitions import batch_of
 
 # The most products in one matrix: a bound on memory, never on results.
 MAX_MATRIX_COLUMNS = 512
+# About so many candidate sets are counted by one task, on so many 64-bit words at a time. These too only bound memory.
+SETS_PER_TASK = 100_000
+_WORDS_AT_ONCE = 1 << 15
 
 
 def product_sets(purchases: DataFrame) -> DataFrame:
@@ -41,21 +44,33 @@ def product_pairs(purchases: DataFrame, min_orders: int = 5) -> DataFrame:
 def frequent_product_sets(purchases: DataFrame, min_orders: int = 20, one_in: int = 200) -> DataFrame:
     """The sets of two or more loose products in at least ``min_orders`` orders and one in ``one_in`` of all.
 
-    Each task folds its orders into prefix trees before they are shuffled, and the sets never leave the executors.
-    Only the frequent single products are gathered: at most ``one_in`` times as many as an average order has.
+    The orders are stored once as blocks of bits. Each size of set takes one pass over the blocks, which counts the
+    unions of the frequent sets one smaller (Apriori), so a long order costs no more than a short one. The sets never
+    leave the executors. Only the frequent single products are gathered: at most ``one_in`` times as many as an average
+    order has.
     """
     orders = product_sets(purchases.where("NOT is_basket"))
     n_all = max(orders.count(), 1)
     needed = max(min_orders, math.ceil(n_all / one_in))
-    n_partitions = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The miner rounds its share up to whole orders, so half an order less is safe from rounding errors.
-    miner = FPGrowth(itemsCol="products", minSupport=min((needed - 0.5) / n_all, 1.0), numPartitions=n_partitions)
-    frequent = miner.fit(orders).freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= needed))
+    singles = orders.select(F.explode("products").alias("product")).groupBy("product").count()
+    # Sets that begin with their rarest products have the fewest siblings to be combined with.
+    names = [name for name, _ in sorted(singles.where(F.col("count") >= needed).collect(), key=lambda row: row[::-1])]
+    blocks = _bit_blocks(orders, names)
+
+    level = orders.sparkSession.range(len(names)).select(F.array(F.col("id").cast("int")).alias("items"))
+    frequent = level.withColumn("n_orders", F.lit(0).cast("bigint")).limit(0)
+    for size in range(2, len(names) + 1):
+        candidates = _one_larger(level, size)
+        if not (n_candidates := candidates.count()):
+            break
+        level = checkpoint(_count_sets(blocks, candidates, n_candidates, size).where(F.col("n_orders") >= needed))
+        frequent = frequent.unionByName(level)
+    named = F.transform("items", lambda item: F.get(F.lit(names).cast("array<string>"), item))
     return frequent.select(
-        F.sort_array("items").alias("products"),
+        F.sort_array(named).alias("products"),
         F.size("items").alias("n_products"),
-        F.col("freq").alias("n_orders"),
-        (F.col("freq") / n_all).alias("support"),
+        "n_orders",
+        (F.col("n_orders") / n_all).alias("support"),
     )
 
 
@@ -84,3 +99,58 @@ def co_occurrences(orders: DataFrame) -> DataFrame:
         .groupBy(F.least("left", "right").alias("product_a"), F.greatest("left", "right").alias("product_b"))
         .agg(F.sum("n").alias("n_both"))
     )
+
+
+def _bit_blocks(orders: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One stored row per batch of orders. Its ``bits`` hold ``n_words`` per named product, with one bit per order."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = {name: number for number, name in enumerate(names)}
+        for batch in batches:
+            lists, n_words = batch["products"], math.ceil(len(batch) / 64)
+            encoded = lists.flatten().dictionary_encode()
+            known = np.array([numbers.get(name, -1) for name in encoded.dictionary.to_pylist()], np.int64)
+            products, places = known[encoded.indices], np.repeat(np.arange(len(lists)), lists.value_lengths())
+            products, places = products[products >= 0], places[products >= 0]
+            bits = np.zeros((len(names), n_words), np.int64)
+            np.bitwise_or.at(bits, (products, places // 64), 1 << places % 64)
+            yield pa.record_batch({"n_words": [n_words], "bits": [bits.tobytes()]})
+
+    return checkpoint(orders.mapInArrow(pack, "n_words bigint, bits binary"))
+
+
+def _one_larger(sets: DataFrame, size: int) -> DataFrame:
+    """The unions, of that size, of two ascending lists of ``items`` that differ only in their last."""
+    split = sets.select(F.slice("items", 1, size - 2).alias("stem"), F.element_at("items", -1).alias("last"))
+    siblings = split.join(split.withColumnRenamed("last", "added").hint("merge"), "stem").where("last < added")
+    return siblings.select(F.concat("stem", F.array("last", "added")).alias("items"))
+
+
+def _count_sets(blocks: DataFrame, candidates: DataFrame, n_candidates: int, size: int) -> DataFrame:
+    """The exact ``n_orders`` of every candidate. Each task counts one lot of them in one partition of the blocks."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = {}
+        for batch in batches:
+            for n_words, block, lot, members in zip(*batch.columns):
+                bits = np.frombuffer(block.as_py(), np.uint64).reshape(-1, n_words.as_py())
+                if lot.as_py() not in tallies:
+                    sets = np.array(members.values).reshape(-1, size)
+                    tallies[lot.as_py()] = sets, np.zeros(len(sets), np.int64)
+                sets, counts = tallies[lot.as_py()]
+                step = max(1, _WORDS_AT_ONCE // bits.shape[1])
+                for start in range(0, len(sets), step):
+                    first, *others = sets[start : start + step].T
+                    shared = bits[first]
+                    for other in others:
+                        shared &= bits[other]
+                    counts[start : start + step] += np.bitwise_count(shared).sum(axis=1, dtype=np.uint32)
+        for sets, counts in tallies.values():
+            items = pa.ListArray.from_arrays(np.arange(0, sets.size + 1, size), sets.ravel())
+            yield pa.record_batch({"items": items, "n": counts})
+
+    n_lots = math.ceil(n_candidates / SETS_PER_TASK)
+    dealt = candidates.withColumn("lot", batch_of("items", n_lots)).repartition(n_lots, "lot")
+    lots = checkpoint(dealt.groupBy("lot").agg(F.flatten(F.collect_list("items")).alias("members")))
+    counted = blocks.crossJoin(lots.hint("shuffle_replicate_nl")).mapInArrow(count, "items array<int>, n bigint")
+    return counted.groupBy("items").agg(F.sum("n").alias("n_orders"))

@@ -109,6 +109,16 @@ def test_frequent_sets_are_complete_and_exact(spark, min_orders, one_in):
     assert rows_of(affinity.frequent_product_sets(purchases, min_orders, one_in)) == sorted(expected)
 
 
+def test_frequent_sets_are_counted_in_lots_and_long_orders_are_not_expanded(spark, monkeypatch):
+    monkeypatch.setattr(affinity, "SETS_PER_TASK", 2_000)
+    triples = [[f"{number} {letter}" for letter in "abc"] for number in range(50)]
+    orders = [*triples * 2, *[list(itertools.chain(*triples))] * 3]
+    lines = [(number, product, False) for number, order in enumerate(orders) for product in order]
+    found = affinity.frequent_product_sets(frame(spark, "response_id int, product string, is_basket boolean", lines), 5)
+    subsets = (items for triple in triples for size in (2, 3) for items in itertools.combinations(triple, size))
+    assert rows_of(found, "products", "n_orders") == sorted((list(items), 5) for items in subsets)
+
+
 def test_the_frequent_sets_of_the_sample_tables_are_those_of_a_plain_search(spark, small_tables):
     buyers = defaultdict(set)
     for line in expected_rows("purchase_facts", small_tables):
