@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from packhouse.distributed.joins import attach, is_small
+from packhouse.distributed.sessions import moved_to, session_with
 from packhouse.sources.folders import Version, VersionedFolder, matching_paths, read_note, write_note
 
 # Reads slow down as versions pile up, so a table is compacted when it has this many.
@@ -26,6 +27,8 @@ _BUCKET = "_bucket"
 _LEADING_BITS, _MIN_SPARE_BITS = 6, 8
 # A compaction names in this file the earlier ones that still hold the buckets which it did not touch.
 _UNTOUCHED = "_untouched.json"
+# A task that keeps a file open for each of its buckets need not sort its rows. Beyond so many, Spark sorts the rest.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": 32}
 
 
 def stream_load(batch_id: int) -> str:
@@ -101,6 +104,7 @@ class StoredTable:
         The keys in ``clear`` lose their earlier rows even if they get no new ones. A ``load`` that
         has a name is applied at most once, which makes it safe to replay. Rows are gathered by bucket, so that not
         every task writes a file to each, unless they come ``in_order``: in range partitions of the bucket's column.
+        Such rows go straight to their files, and are neither shuffled nor sorted.
         """
         if load is not None and self.has_load(load):
             return
@@ -109,7 +113,8 @@ class StoredTable:
             deletions = self._with_bucket(clear.select(*self.key, F.lit(True).alias("_deleted")))
             deletions = self._gathered(deletions) if in_order else deletions
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self._write(changes if in_order else self._gathered(changes), self._folder.next_path(load or "run"))
+        changes = moved_to(session_with(self.spark, _WITHOUT_SORTING), changes) if in_order else self._gathered(changes)
+        self._write(changes, self._folder.next_path(load or "run"))
         if not self.append_only:
             self.compact(MAX_LIVE_VERSIONS)
 
