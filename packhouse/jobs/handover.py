@@ -1,14 +1,15 @@
 """Handing packers the reports of chosen sheets, each as a single CSV file, with a list of who submitted twice.
 
 A run writes ``<output>/handover/version=<n>/load=run/round_id=<id>/report=<report>/<file name>`` and then points the
-chosen rounds' index entries there. One task writes one file, which holds no more than one download gave rise to. Spark
-chooses the names of its files, so each is renamed afterwards, as it is once already when Spark commits it.
+chosen rounds' index entries there. One task writes one file, which holds no more than one download gave rise to. On a
+local or mounted disk that task also names it. Elsewhere Spark chooses the names of its files, so each is renamed
+afterwards, as it is once already when Spark commits it.
 """
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from packhouse import form
@@ -21,7 +22,8 @@ from packhouse.operators import downloads
 from packhouse.operators.totals import submission_audit
 from packhouse.order_book import Forms, OrderBook
 from packhouse.sources.csv_files import NO_SIDE_FILES
-from packhouse.sources.folders import VersionedFolder, allows_accents, name_part_file
+from packhouse.sources.folders import VersionedFolder, allows_accents, local_path, mark_complete, name_part_file
+from packhouse.sources.local_files import write_lines
 from packhouse.sources.stored_table import StoredTable
 from packhouse.sources.whole_files import file_batches, read_files
 
@@ -47,14 +49,12 @@ def hand_over(exports: DataFrame, forms: Forms, output: str) -> tuple[DataFrame,
     records = checkpoint(_report_lines(book).unionByName(_repeat_lines(repeats, current), allowMissingColumns=True))
 
     edition = VersionedFolder(spark, f"{output}/handover").next_path()
-    in_order = records.repartition(*_FILE_KEY).sortWithinPartitions(*_FILE_KEY, POSITION, F.asc_nulls_last("nome"))
-    writer = in_order.select(*_FILE_KEY, "text").write.options(maxRecordsPerFile=0, **NO_SIDE_FILES)
-    writer.partitionBy(*_FILE_KEY).text(edition, "none")
-
     files = checkpoint(_describe_files(current.join(titles, "round_id"), records, output, edition))
-    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-        for batch in file_batches(files.select("path"), "path"):
-            list(pool.map(lambda file: name_part_file(spark, f"{output}/{file.path}"), batch.collect()))
+    if root := local_path(spark, output):
+        _write_in_place(records, files, root)
+        mark_complete(spark, edition)
+    else:
+        _write_and_rename(records, files, output, edition)
     files_table(spark, output).write(files)
     return files, repeats.select("round_id", "title", *_REPEAT_COLUMNS)
 
@@ -95,6 +95,27 @@ def _describe_files(rounds: DataFrame, records: DataFrame, output: str, edition:
     )
 
 
+def _write_in_place(records: DataFrame, files: DataFrame, root: str) -> None:
+    """Each file's entry, which has no position and no text, leads its records and hands them its path."""
+    rows = records.unionByName(files.select(*_FILE_KEY, "path"), allowMissingColumns=True)
+    file = Window.partitionBy(*_FILE_KEY).orderBy(*_line_order()).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = rows.withColumn("path", F.first("path").over(file)).sortWithinPartitions(*_FILE_KEY, *_line_order())
+    write_lines(in_order, ["path"], F.col("text"), lambda path: f"{root}/{path}")
+
+
+def _write_and_rename(records: DataFrame, files: DataFrame, output: str, edition: str) -> None:
+    in_order = records.repartition(*_FILE_KEY).sortWithinPartitions(*_FILE_KEY, *_line_order())
+    writer = in_order.select(*_FILE_KEY, "text").write.options(maxRecordsPerFile=0, **NO_SIDE_FILES)
+    writer.partitionBy(*_FILE_KEY).text(edition, "none")
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        for batch in file_batches(files.select("path"), "path"):
+            list(pool.map(lambda file: name_part_file(files.sparkSession, f"{output}/{file.path}"), batch.collect()))
+
+
+def _line_order() -> list[Column]:
+    return [F.asc_nulls_first(POSITION), F.asc_nulls_last("nome")]
+
+
 def _report_lines(book: OrderBook) -> DataFrame:
     return publishing.report_records(book).select(*_FILE_KEY, POSITION, publishing.as_line().alias("text"))
 

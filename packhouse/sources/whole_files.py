@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from packhouse.distributed.checkpoints import fresh_folder
 from packhouse.distributed.partitions import in_batches
+from packhouse.distributed.sessions import session_with
 from packhouse.sources import folders
 
 # About so many files are written or opened by one job, which bounds what the driver and a broadcast hold of them.
@@ -28,6 +29,18 @@ def file_batches(entries: DataFrame, key: str) -> list[DataFrame]:
     return in_batches(entries, key, FILES_AT_ONCE)
 
 
+def for_small_files(spark: SparkSession) -> SparkSession:
+    """A session whose tasks list and read files by the hundred.
+
+    By default Spark starts a task for every path that it lists, up to 10,000, and another for every 32 that it reads.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    return session_with(spark, settings)
+
+
 def read_files(entries: DataFrame, root: str, key: str, *, skip_lost: bool = False) -> DataFrame:
     """Add to each entry the ``content`` of its file: the first ``n_bytes`` of the one at ``path`` below the root.
 
@@ -79,7 +92,7 @@ def _open(paths: list[str], batch: DataFrame, root: str, skip_lost: bool) -> Dat
 
     place = F.regexp_replace("source", _SCHEME_AND_HOST, "").alias("_place")
     places = spark.createDataFrame(pa.table({"path": paths, "source": sources})).select("path", place)
-    reader = spark.read.format("binaryFile").option("ignoreCorruptFiles", skip_lost)
+    reader = for_small_files(spark).read.format("binaryFile").option("ignoreCorruptFiles", skip_lost)
     files = reader.load(literal_paths(sources)).withColumnRenamed("path", "source")
     contents = files.select(place, "content").join(F.broadcast(places), "_place").join(F.broadcast(batch), "path")
     return contents.select(*batch.columns, F.substring("content", 1, F.col("n_bytes").cast("int")).alias("content"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from packhouse.cli import find_queries
+from packhouse.jobs import handover
 from tests.builders import a_response, a_round, a_sheet, add_to_tables, an_export
 from tests.comparing import plan_of, rows_of
 
@@ -45,3 +46,9 @@ def test_staged_cells_reach_their_files_without_a_sort(spark, tables, output, ex
     writes = [plan for plan in executed() if f"{output}/staged_cells" in plan]
     assert writes and not any("resp#" in columns for columns in inputs_of("Sort", [*writes, plan_of(staged)]))
     assert rows_of(staged, "round_id", "n_cells", "n_answered") == [(1, 4, 3), (2, 0, 0)]
+
+
+def test_tasks_name_local_files_as_the_driver_does_elsewhere(spark, tables, output, mounted, monkeypatch):
+    elsewhere = rows_of(QUERIES["sheet_handover"](spark, tables, mounted(f"{output}-far")))
+    monkeypatch.delattr(handover, "name_part_file")
+    assert len(elsewhere) == 8 and rows_of(QUERIES["sheet_handover"](spark, tables, output)) == elsewhere
