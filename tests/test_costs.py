@@ -52,3 +52,11 @@ def test_tasks_name_local_files_as_the_driver_does_elsewhere(spark, tables, outp
     elsewhere = rows_of(QUERIES["sheet_handover"](spark, tables, mounted(f"{output}-far")))
     monkeypatch.delattr(handover, "name_part_file")
     assert len(elsewhere) == 8 and rows_of(QUERIES["sheet_handover"](spark, tables, output)) == elsewhere
+
+
+def test_a_sheet_that_is_staged_beside_others_is_not_sorted_either(spark, tables, output, executed):
+    QUERIES["stage_round"](spark, tables, output, a_round(2)["title"])
+    cells = QUERIES["stage_round"](spark, tables, output, a_round(1)["title"])
+    writes = [plan for plan in executed() if f"{output}/staged_cells/version=2" in plan]
+    assert writes and not any("resp#" in columns for columns in inputs_of("Sort", writes))
+    assert rows_of(cells, "nome", "resp") == [("Ana", "1"), ("Ana", "2"), ("Bia", "1"), ("Bia", None)]
