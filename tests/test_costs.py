@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from packhouse.cli import find_queries
-from packhouse.jobs import handover
+from packhouse.distributed import joins
+from packhouse.jobs import handover, publishing
 from tests.builders import a_response, a_round, a_sheet, add_to_tables, an_export
-from tests.comparing import plan_of, rows_of
+from tests.comparing import joined_parts, plan_of, rows_of
 
 QUERIES = find_queries()
 
@@ -60,3 +61,17 @@ def test_a_sheet_that_is_staged_beside_others_is_not_sorted_either(spark, tables
     writes = [plan for plan in executed() if f"{output}/staged_cells/version=2" in plan]
     assert writes and not any("resp#" in columns for columns in inputs_of("Sort", writes))
     assert rows_of(cells, "nome", "resp") == [("Ana", "1"), ("Ana", "2"), ("Bia", "1"), ("Bia", None)]
+
+
+def test_reports_written_by_tasks_equal_those_of_sparks_writer(spark, tables, output, mounted, monkeypatch):
+    def texts(root: str) -> dict[str, str]:
+        folders = rows_of(publishing.index_table(spark, root).read(), "folder")
+        return {folder: joined_parts(f"{root}/{folder}") for (folder,) in folders}
+
+    add_to_tables(Path(tables), form_responses=[a_response(4, "Bia", ["3", "4"]), a_response(5, None)])
+    QUERIES["publish_reports"](spark, tables, mounted(f"{output}-far"))
+    # Bia is now too large for a shard, and must still come between the other two.
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
+    monkeypatch.delattr(DataFrameWriter, "text")
+    QUERIES["publish_reports"](spark, tables, output)
+    assert len(texts(output)) == 6 and texts(output) == texts(f"{output}-far")
