@@ -75,3 +75,9 @@ def test_reports_written_by_tasks_equal_those_of_sparks_writer(spark, tables, ou
     monkeypatch.delattr(DataFrameWriter, "text")
     QUERIES["publish_reports"](spark, tables, output)
     assert len(texts(output)) == 6 and texts(output) == texts(f"{output}-far")
+
+
+def test_a_refresh_writes_its_reports_from_the_tasks(spark, tables, output, monkeypatch):
+    monkeypatch.delattr(DataFrameWriter, "text")
+    assert rows_of(QUERIES["refresh_reports"](spark, tables, output), "round_id", "slip_rows") == [(1, 19), (2, 0)]
+    assert len(list(Path(output, "reports").rglob("part-*"))) == 6
