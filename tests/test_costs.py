@@ -81,3 +81,27 @@ def test_a_refresh_writes_its_reports_from_the_tasks(spark, tables, output, monk
     monkeypatch.delattr(DataFrameWriter, "text")
     assert rows_of(QUERIES["refresh_reports"](spark, tables, output), "round_id", "slip_rows") == [(1, 19), (2, 0)]
     assert len(list(Path(output, "reports").rglob("part-*"))) == 6
+
+
+@pytest.fixture
+def shuffled_by(spark_at_scale, tables, monkeypatch):
+    """A function that runs a query as if on huge tables, and gives the columns of each of its shuffles."""
+    frame_class, plans = type(spark_at_scale.range(1)), []
+    checkpoint = frame_class.checkpoint
+
+    def recording_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    def run(name: str) -> list[str]:
+        plans.append(plan_of(QUERIES[name](spark_at_scale, tables)))
+        return inputs_of("Exchange", plans)
+
+    monkeypatch.setattr(frame_class, "checkpoint", recording_checkpoint)
+    return run
+
+
+@pytest.mark.parametrize("name", ["write_slips"])
+def test_stacked_slips_are_shuffled_once_and_whole(shuffled_by, name):
+    bulky = [columns for columns in shuffled_by(name) if re.search("produto#|c1#", columns)]
+    assert len(bulky) == 1 and "_grid#" in bulky[0]
