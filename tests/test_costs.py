@@ -105,3 +105,9 @@ def shuffled_by(spark_at_scale, tables, monkeypatch):
 def test_stacked_slips_are_shuffled_once_and_whole(shuffled_by, name):
     bulky = [columns for columns in shuffled_by(name) if re.search("produto#|c1#", columns)]
     assert len(bulky) == 1 and "_grid#" in bulky[0]
+
+
+@pytest.mark.parametrize("name", ["submission_slips"])
+def test_slips_are_printed_and_numbered_without_shuffling_a_line(shuffled_by, name):
+    shuffles = shuffled_by(name)
+    assert shuffles and not any(re.search("produto#|c1#", columns) for columns in shuffles)
