@@ -101,7 +101,7 @@ def shuffled_by(spark_at_scale, tables, monkeypatch):
     return run
 
 
-@pytest.mark.parametrize("name", ["write_slips"])
+@pytest.mark.parametrize("name", ["write_slips", "order_slips"])
 def test_stacked_slips_are_shuffled_once_and_whole(shuffled_by, name):
     bulky = [columns for columns in shuffled_by(name) if re.search("produto#|c1#", columns)]
     assert len(bulky) == 1 and "_grid#" in bulky[0]
