@@ -76,7 +76,8 @@ def slip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stack_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header, lines and footer of every customer's slip, numbered within the slip."""
-    rows = slips.number_slip_rows(_slip_rows(OrderBook.load(spark, data_dir, store_lines=True)), CUSTOMER_KEY)
+    book = OrderBook.load(spark, data_dir)
+    rows = book.per_customer(lambda part: slips.number_slip_rows(_slip_rows(part), CUSTOMER_KEY))
     return rows.select(*CUSTOMER_KEY, "line_no", "section", *form.GRID_CELLS)
 
 

@@ -107,7 +107,7 @@ def test_stacked_slips_are_shuffled_once_and_whole(shuffled_by, name):
     assert len(bulky) == 1 and "_grid#" in bulky[0]
 
 
-@pytest.mark.parametrize("name", ["submission_slips"])
+@pytest.mark.parametrize("name", ["submission_slips", "stack_sections"])
 def test_slips_are_printed_and_numbered_without_shuffling_a_line(shuffled_by, name):
     shuffles = shuffled_by(name)
     assert shuffles and not any(re.search("produto#|c1#", columns) for columns in shuffles)
