@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.distributed.joins import attach
-from packhouse.distributed.ordering import pin_order, running_sum
+from packhouse.distributed.joins import attach_in_place, with_shard
+from packhouse.distributed.ordering import running_sum_along
 from packhouse.form import Basket
 from packhouse.functions.baskets import basket_contents
 from packhouse.functions.sums import count_orders
@@ -16,6 +16,8 @@ from packhouse.operators.slips import CUSTOMER_KEY
 # The unit in which the contents of ready baskets are counted.
 _BASKET_UNIT = "cesta"
 
+_PICKED_ITEM = ("round_id", "item_no", "produto")
+
 
 def unpack_baskets(purchases: DataFrame, baskets: Sequence[Basket]) -> DataFrame:
     """The purchases with every ready basket replaced by one line for each of its contents."""
@@ -53,13 +55,16 @@ def flavour_demand(answered: DataFrame) -> DataFrame:
     )
 
 
-def pick_lists(lines: DataFrame, stops: DataFrame) -> DataFrame:
-    """For each item, who gets how much along the route, with the amount handed out and still left."""
-    item = ("round_id", "item_no", "produto")
-    picks = lines.where("qt > 0").groupBy(*item, "nome").agg(F.sum("qt").alias("qt"))
-    routed = attach(picks, stops.select(*CUSTOMER_KEY, "stop_no"), CUSTOMER_KEY, "left")
-    return running_sum(pin_order(routed, [*item, "stop_no"]), item, "qt").select(
-        *item,
+def customer_picks(lines: DataFrame, stops: DataFrame) -> DataFrame:
+    """How much of each item each customer gets, with their ``stop_no``."""
+    routed = attach_in_place(lines.where("qt > 0"), stops.select(*CUSTOMER_KEY, "stop_no"), CUSTOMER_KEY, "left")
+    return routed.groupBy(*with_shard(lines, _PICKED_ITEM), "nome", "stop_no").agg(F.sum("qt").alias("qt"))
+
+
+def pick_lists(picks: DataFrame) -> DataFrame:
+    """For each item of the stored `customer_picks`, who gets how much along the route, and how much is then left."""
+    return running_sum_along(picks, _PICKED_ITEM, "stop_no", "qt").select(
+        *_PICKED_ITEM,
         "stop_no",
         "nome",
         "qt",

@@ -34,7 +34,8 @@ def flavour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def pick_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each item, who gets how much, in delivery order."""
     book = OrderBook.load(spark, data_dir)
-    return packing.pick_lists(book.lines, slips.route_order(book.responses, book.rounds))
+    stops = slips.route_order(book.responses, book.rounds)
+    return packing.pick_lists(book.per_customer(lambda part: packing.customer_picks(part.lines, stops)))
 
 
 def payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:

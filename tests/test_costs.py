@@ -111,3 +111,8 @@ def test_stacked_slips_are_shuffled_once_and_whole(shuffled_by, name):
 def test_slips_are_printed_and_numbered_without_shuffling_a_line(shuffled_by, name):
     shuffles = shuffled_by(name)
     assert shuffles and not any(re.search("produto#|c1#", columns) for columns in shuffles)
+
+
+def test_picks_have_their_stops_before_they_are_shuffled(shuffled_by):
+    picks = [columns for columns in shuffled_by("pick_lists") if "produto#" in columns and "nome#" in columns]
+    assert picks and all("stop_no#" in columns for columns in picks)
