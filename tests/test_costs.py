@@ -116,3 +116,29 @@ def test_slips_are_printed_and_numbered_without_shuffling_a_line(shuffled_by, na
 def test_picks_have_their_stops_before_they_are_shuffled(shuffled_by):
     picks = [columns for columns in shuffled_by("pick_lists") if "produto#" in columns and "nome#" in columns]
     assert picks and all("stop_no#" in columns for columns in picks)
+
+
+@pytest.fixture
+def most_tasks(spark, tables):
+    """A function that runs a query on sixty more sheets, and gives the number of tasks in its widest stage."""
+    ids, context = range(10, 70), spark.sparkContext
+    sheet = a_sheet(["Ana", "1", ""]).replace("\r\n", ",CESTAS PRONTAS\r\n", 1)
+    rounds, exports = [a_round(id_, layout="basket") for id_ in ids], [an_export(id_, id_, sheet) for id_ in ids]
+    add_to_tables(Path(tables), form_rounds=rounds, form_exports=exports)
+
+    def run(name: str) -> int:
+        context.setLocalProperty("spark.jobGroup.id", tables)
+        try:
+            assert QUERIES[name](spark, tables).where("round_id >= 10").select("round_id").distinct().count() == 60
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        tracker = context.statusTracker()
+        stages = [stage for job in tracker.getJobIdsForGroup(tables) for stage in tracker.getJobInfo(job).stageIds]
+        return max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+    return run
+
+
+@pytest.mark.parametrize("name", ["reprice_reports"])
+def test_small_files_do_not_get_a_task_each(most_tasks, name):
+    assert most_tasks(name) < 60
