@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.distributed.partitions import batch_of
+from packhouse.distributed.sessions import moved_to, session_with
 from packhouse.sources.folders import VersionedFolder, matching_paths
 
 
@@ -25,6 +26,8 @@ class Inbox:
         if self.batches():
             new = table.join(reader.parquet(self.path).select(id_column), id_column, "left_anti")
         delivery = VersionedFolder(self.spark, self.path).next_path()
+        # With a file open for each batch, the rows need not be sorted.
+        new = moved_to(session_with(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": n_batches + 1}), new)
         new.withColumn("batch", batch_of(id_column, n_batches)).write.partitionBy("batch").parquet(delivery)
         if not matching_paths(self.spark, f"{delivery}/batch=*"):
             table.limit(0).write.parquet(f"{delivery}/batch=0")

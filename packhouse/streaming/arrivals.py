@@ -55,9 +55,14 @@ def for_each_book(
     """
 
     def on_batch(batch: DataFrame, load: str) -> None:
-        known = forms.reloaded()
-        book = OrderBook.for_arrivals(known, admit(batch, known.rounds, parked_table(table), load))
-        apply(replace(book, forms=with_stored_lists(book.forms, price_lists_table(table))), load)
+        # Spark prunes no columns of a stream's batch, so each of its uses would decode all answers again.
+        batch.persist()
+        try:
+            known = forms.reloaded()
+            book = OrderBook.for_arrivals(known, admit(batch, known.rounds, parked_table(table), load))
+            apply(replace(book, forms=with_stored_lists(book.forms, price_lists_table(table))), load)
+        finally:
+            batch.unpersist()
 
     return for_each_batch(responses, on_batch, table)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from packhouse.cli import find_queries
 from packhouse.distributed import joins
 from packhouse.jobs import handover, publishing
+from packhouse.streaming import arrivals
 from tests.builders import a_response, a_round, a_sheet, add_to_tables, an_export
 from tests.comparing import joined_parts, plan_of, rows_of
 
@@ -142,3 +143,15 @@ def most_tasks(spark, tables):
 @pytest.mark.parametrize("name", ["reprice_reports"])
 def test_small_files_do_not_get_a_task_each(most_tasks, name):
     assert most_tasks(name) < 60
+
+
+def test_a_streams_batch_is_decoded_once_and_then_released(spark, tables, output, monkeypatch):
+    seen, admit = [], arrivals.admit
+
+    def recording_admit(batch, *arguments):
+        seen.append((batch, batch.storageLevel.useMemory))
+        return admit(batch, *arguments)
+
+    monkeypatch.setattr(arrivals, "admit", recording_admit)
+    assert rows_of(QUERIES["stream_hourly_intake"](spark, tables, output), "n_orders") == [(3,)]
+    assert seen and all(was_kept and not batch.storageLevel.useMemory for batch, was_kept in seen)
