@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse.distributed.checkpoints import checkpoint
-from packhouse.distributed.joins import attach
+from packhouse.distributed.joins import attach, broadcast_if_small
 from packhouse.distributed.ordering import number_rows, pin_order
 from packhouse.form import FIXED_FIELDS
 from packhouse.functions.cells import clean
@@ -50,7 +50,13 @@ def consolidate(
         .join(current, "round_id", "left_anti")
         .join(rounds.select("round_id", "headers"), "round_id")
     )
-    chosen = attach(loaded, loaded_headers.select("round_id", "source"), ["round_id", "source"], "left_semi")
+
+    def chosen_from(source: str) -> DataFrame:
+        own = F.col("source") == source
+        round_ids = broadcast_if_small(loaded_headers.where(own).select("round_id"))
+        return attach(loaded.where(own), round_ids, ["round_id"], "left_semi")
+
+    chosen = chosen_from("responses").unionByName(chosen_from("wide"))
     numbered = number_rows(pin_order(chosen, RESPONSE_KEY), ["round_id"], "row_no").drop("response_id")
     cleaned = clean_responses(numbered).withColumn("answers", F.transform("answers", clean))
 

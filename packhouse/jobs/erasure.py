@@ -23,7 +23,10 @@ def without_lapsed_details(responses: DataFrame, rounds: DataFrame, cutoff: date
     last_days = dated.where("nome IS NOT NULL").groupBy("hub_id", "nome").agg(F.max("delivery_date").alias("last_day"))
     erased = F.coalesce(F.col("erased") | (F.coalesce("last_day", "delivery_date") < cutoff), F.lit(False))
     blanked = {field: F.when(~erased, F.col(field)) for field in PERSONAL_FIELDS}
-    judged = attach(dated, last_days, ["hub_id", "nome"], "left")
+    # A recent submission itself shows that its customer has not lapsed, so only the others are shuffled by name.
+    recent = F.coalesce(F.col("delivery_date") >= cutoff, F.lit(False))
+    older = attach(dated.where(~recent), last_days, ["hub_id", "nome"], "left")
+    judged = older.unionByName(dated.where(recent), allowMissingColumns=True)
     return judged.withColumns({**blanked, "erased": erased}).select(*responses.columns)
 
 

@@ -155,3 +155,9 @@ def test_a_streams_batch_is_decoded_once_and_then_released(spark, tables, output
     monkeypatch.setattr(arrivals, "admit", recording_admit)
     assert rows_of(QUERIES["stream_hourly_intake"](spark, tables, output), "n_orders") == [(3,)]
     assert seen and all(was_kept and not batch.storageLevel.useMemory for batch, was_kept in seen)
+
+
+def test_an_erasure_joins_only_old_submissions_by_name(spark, tables, output, executed):
+    QUERIES["erase_lapsed_customers"](spark, tables, output)
+    (rewrite,) = [plan for plan in executed() if f"{output}/consolidated_responses/version=2" in plan]
+    assert re.search(r"Condition : NOT coalesce\(\(delivery_date#\d+ >= 2024-06-01", rewrite)
