@@ -76,7 +76,8 @@ def _write_files(batch: DataFrame, output: str) -> DataFrame:
     text = F.substring(data, 1, F.length(data) - F.col("csv_text").endswith("\n").cast("int")).cast("string")
     batch.where("csv_text IS NOT NULL").select("export_id", text).write.partitionBy("export_id").text(folder, "none")
 
-    written = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    reader = whole_files.for_small_files(spark).read.format("binaryFile")
+    written = reader.option("recursiveFileLookup", True).load(folder)
     path = F.concat(F.lit(f"{folder.removeprefix(f'{output}/')}/"), F.substring_index("path", "/", -2))
     export_id = F.regexp_extract("path", r"/export_id=(-?\d+)/[^/]+\z", 1).cast("bigint")
     return written.select(export_id.alias("export_id"), path.alias("path"), "length")

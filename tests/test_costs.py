@@ -140,7 +140,7 @@ def most_tasks(spark, tables):
     return run
 
 
-@pytest.mark.parametrize("name", ["reprice_reports"])
+@pytest.mark.parametrize("name", ["reprice_reports", "basket_round_reports"])
 def test_small_files_do_not_get_a_task_each(most_tasks, name):
     assert most_tasks(name) < 60
 
