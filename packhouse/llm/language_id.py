@@ -7,7 +7,9 @@ before a text in a known language may have.
 
 import functools
 import itertools
+import math
 import zlib
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -26,6 +28,7 @@ _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 # Besides its whole text, a document gives excerpts of these lengths, from which the model learns short texts.
 _EXCERPT_CHARS = (6, 16, 48)
 _CALIBRATE_EVERY = 5
+_DOCUMENTS_AT_ONCE = 200
 _SUBWORDS_AT_ONCE = 1 << 13
 
 
@@ -81,14 +84,17 @@ def train_language_model(
     rows = docs.select(*(value.alias(name) for name, value in names.items()))
     sample = labelled_sample(rows, rows, max_rows=max_examples, id_col="id", text_col="text", label_col="label")
     counted = map_texts(sample.rows, "text", _count_subwords, "views array<binary>").where(F.size("views") > 0)
-    table = counted.drop("text").toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
+    # The counts arrive a few documents at a time and are kept only as examples, so the driver never holds them twice.
+    pieces = counted.select("label", "draw", "views").repartition(math.ceil(max_examples / _DOCUMENTS_AT_ONCE) or 1)
+    drawn = defaultdict(dict)
+    for label, draw, views in pieces.toLocalIterator():
+        drawn[label][draw] = [_counts(view) for view in views]
 
-    languages = tuple(table["label"].unique().to_pylist())
+    languages = tuple(sorted(drawn))
     training, calibration = [], []
     for language, name in enumerate(languages):
-        own = table["views"].filter([label == name for label in table["label"].to_pylist()])
-        for number, views in enumerate(own.to_pylist(), 1):
-            document = [_example(view, language) for view in views]
+        for number, draw in enumerate(sorted(drawn[name]), 1):
+            document = [_Example(*counts, language) for counts in drawn[name][draw]]
             (training if number % _CALIBRATE_EVERY else calibration).append(document)
 
     examples = list(itertools.chain.from_iterable(training))
@@ -156,9 +162,10 @@ def _count_subwords(texts: list[bytes]) -> dict:
     return {"views": [views(text) for text in texts]}
 
 
-def _example(view: bytes, language: int) -> _Example:
+def _counts(view: bytes) -> tuple[np.ndarray, np.ndarray, int]:
+    """A view's buckets, their shares of its subwords and the number of those, which do not keep the view alive."""
     buckets, counts = np.frombuffer(view, np.uint32).reshape(2, -1)
-    return _Example(buckets, (counts / counts.sum()).astype(np.float32), int(counts.sum()), language)
+    return buckets.copy(), (counts / counts.sum()).astype(np.float32), int(counts.sum())
 
 
 def _descend(

@@ -99,3 +99,11 @@ def test_the_query_is_accurate_on_the_held_out_third(spark, medium_tables):
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, row in predicted.items())
     held_out = [doc for doc in table_rows(medium_tables, "documents") if predicted[doc["doc_id"]].held_out]
     assert np.mean([predicted[doc["doc_id"]].lang_pred == doc["lang"] for doc in held_out]) > 0.99
+
+
+def test_training_fetches_its_sample_in_pieces_whose_size_does_not_matter(spark, monkeypatch):
+    docs = labelled(spark, range(30), 20)
+    monkeypatch.setattr(type(docs), "toArrow", None)
+    whole = train_language_model(docs, max_examples=30)
+    monkeypatch.setattr("packhouse.llm.language_id._DOCUMENTS_AT_ONCE", 7)
+    assert np.array_equal(train_language_model(docs, max_examples=30).embeddings, whole.embeddings)
