@@ -1,14 +1,17 @@
 """Bulky rows are not shuffled or sorted, and small files cost neither a task nor a step on the driver each."""
 
+import random
 import re
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from packhouse.cli import find_queries
 from packhouse.distributed import joins
-from packhouse.jobs import handover, publishing
+from packhouse.distributed.sessions import session_with
+from packhouse.jobs import handover, intake, publishing
+from packhouse.sources.tables import Tables
 from packhouse.streaming import arrivals
 from tests.builders import a_response, a_round, a_sheet, add_to_tables, an_export
 from tests.comparing import joined_parts, plan_of, rows_of
@@ -64,6 +67,46 @@ def test_a_sheet_that_is_staged_beside_others_is_not_sorted_either(spark, tables
     assert rows_of(cells, "nome", "resp") == [("Ana", "1"), ("Ana", "2"), ("Bia", "1"), ("Bia", None)]
 
 
+@pytest.fixture
+def with_bulky_sheet(spark, tables):
+    """A function that runs a query with one more, bulky sheet, and gives its result and how often that was shuffled."""
+    # The surplus cell is made up for the test, and cannot be compressed.
+    sheet = a_sheet(["Caio", "2", "", random.Random(0).randbytes(500_000).hex()])
+    add_to_tables(Path(tables), form_rounds=[a_round(3)], form_exports=[an_export(3, 3, sheet)])
+
+    def shuffled_bytes() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsc.sc().statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def run(name: str, broadcast_bytes: int) -> tuple[DataFrame, int]:
+        before = shuffled_bytes()
+        rows = QUERIES[name](session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}), tables)
+        return rows, round((shuffled_bytes() - before) / len(sheet))
+
+    return run
+
+
+def test_staging_shuffles_a_text_only_to_the_task_that_melts_it(with_bulky_sheet):
+    # That is room for the ids of the downloads, but neither for their rounds nor for their headers.
+    cells, n_shuffles = with_bulky_sheet("stage_round", broadcast_bytes=100)
+    assert n_shuffles == 1
+    assert rows_of(cells.where("round_id > 1"), "nome", "resp") == [("Caio", "2"), ("Caio", None)]
+
+
+def test_rejected_texts_are_kept_when_the_rounds_are_too_many_to_broadcast(spark, spark_at_scale, tables, output):
+    # The broken texts are made up for the test.
+    broken = [(3, 1, '"cut'), (3, 1, '"cut'), (3, 1, "a,b"), (4, 1, None), (4, 1, ""), (None, 1, "c"), (1, 1, "d")]
+    unknown = [(5, 9, a_sheet(["Ana", "1"])), (6, None, a_sheet())]
+    add_to_tables(Path(tables), form_exports=[an_export(*export) for export in broken + unknown])
+
+    def verdicts(given: Tables, folder: str) -> list[tuple]:
+        return rows_of(intake.screen_downloads(given.exports, given.rounds, folder).drop("columns"))
+
+    assert verdicts(Tables(spark_at_scale, tables), output) == verdicts(Tables(spark, tables), f"{output}-few")
+    kept = rows_of(intake.read_quarantine(spark, output), "export_id", "round_id", "csv_text")
+    assert len(kept) == 8 and set(kept) == {*broken, *unknown}
+
+
 def test_reports_written_by_tasks_equal_those_of_sparks_writer(spark, tables, output, mounted, monkeypatch):
     def texts(root: str) -> dict[str, str]:
         folders = rows_of(publishing.index_table(spark, root).read(), "folder")
