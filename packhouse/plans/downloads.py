@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse import form
+from packhouse.distributed.checkpoints import checkpoint
 from packhouse.distributed.joins import attach
 from packhouse.jobs import (
     change_merge,
@@ -169,7 +170,7 @@ def refresh_reports(
     tables, own = Tables(spark, data_dir), form.Settings.of(settings)
     # A round that an earlier call has built must not go back to its first download.
     unbuilt = _first_ids(tables.exports).join(publishing.index_table(spark, output).read(), "round_id", "left_anti")
-    first_arrivals = tables.exports.join(unbuilt, "export_id", "left_semi")
+    first_arrivals = downloads.with_ids(tables.exports, checkpoint(unbuilt))
     for run_no, seen in enumerate([first_arrivals, tables.exports, tables.exports], 1):
         round_reports.refresh_reports(seen, tables.rounds, tables.baskets, output, run_no, own)
     return round_reports.describe_reports(spark, output)

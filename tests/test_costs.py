@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from packhouse.cli import find_queries
 from packhouse.distributed import joins
 from packhouse.distributed.sessions import session_with
+from packhouse.form import IDENTITY_HEADERS
 from packhouse.jobs import handover, intake, publishing
+from packhouse.operators import downloads
 from packhouse.sources.tables import Tables
 from packhouse.streaming import arrivals
-from tests.builders import a_response, a_round, a_sheet, add_to_tables, an_export
+from tests.builders import a_response, a_round, a_sheet, add_to_tables, an_export, csv_of, exports_of, rounds_of
 from tests.comparing import joined_parts, plan_of, rows_of
 
 QUERIES = find_queries()
@@ -127,6 +129,29 @@ def test_a_refresh_writes_its_reports_from_the_tasks(spark, tables, output, monk
     assert len(list(Path(output, "reports").rglob("part-*"))) == 6
 
 
+def test_a_refresh_hands_each_slip_to_the_writer_as_one_text(spark, tables, output, monkeypatch):
+    texts, write_lines = [], publishing.write_lines
+
+    def recording_write(rows, key, line, path_of):
+        texts.extend(text for (text,) in rows_of(rows.where("report = 'pedidos'").select(line)) if text)
+        write_lines(rows, key, line, path_of)
+
+    monkeypatch.setattr(publishing, "write_lines", recording_write)
+    QUERIES["refresh_reports"](spark, tables, output)
+    assert [len(text.split("\n")) for text in texts] == [10, 9]
+
+
+def test_item_cells_are_cut_out_around_the_fixed_fields_without_testing_each(spark):
+    first, second, *others = IDENTITY_HEADERS.values()
+    sheet = csv_of([["a", *others, "b", "c", second, first, "d"], ["1", *others, "", "3", "Ana", "", "4", "5"], ["6"]])
+    exports = exports_of(spark, an_export(1, 1, sheet))
+    current = downloads.current_downloads(downloads.validate_exports(exports, rounds_of(spark, a_round(1))))
+    submissions = downloads.bind_identity(exports, current).orderBy("row_no")
+    assert current.first().headers == ["a", "b", "c", "d"]
+    assert [row.answers for row in submissions.collect()] == [["1", None, "3", "4"], ["6", None, None, None]]
+    assert "array_contains" not in plan_of(submissions)
+
+
 @pytest.fixture
 def shuffled_by(spark_at_scale, tables, monkeypatch):
     """A function that runs a query as if on huge tables, and gives the columns of each of its shuffles."""
